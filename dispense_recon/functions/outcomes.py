@@ -9,6 +9,8 @@ NO_DROP = "NAO QUEDA"
 CANCELLED_NO_DROP = "CANCELADO POR NAO QUEDA"
 CANCELLED_OTHER = "CANCELADO"
 
+IS_DELIVERED = f"outcome = '{DELIVERED}'"
+
 # Each outcome's total, in the order in which a report lists the outcomes.
 TOTAL_COLUMNS = {
     DELIVERED: "delivered_qty",
@@ -23,11 +25,12 @@ def units(quantity: str = "quantity") -> Column:
     return F.expr(_units(quantity))
 
 
-def outcome_quantities() -> list[Column]:
-    """The four totals of a group of report rows, as aggregates that are never null."""
+def outcome_quantities(*outcomes: str) -> list[Column]:
+    """Aggregates, never null, for the totals of some outcomes of report rows; by default all four."""
     return [
         F.expr(f"coalesce(sum(IF(outcome = '{outcome}', {_units('quantity')}, 0)), 0) AS {total}")
         for outcome, total in TOTAL_COLUMNS.items()
+        if outcome in outcomes or not outcomes
     ]
 
 
@@ -37,5 +40,10 @@ def outcome_rank(outcome: str = "outcome") -> Column:
     return F.expr(f"CASE {outcome} {cases} END")
 
 
+def outcome_of_rank(rank: Column) -> Column:
+    """The reverse of `outcome_rank`. Spark aggregates numbers by hashing, but text by sorting."""
+    return F.element_at(F.lit(list(TOTAL_COLUMNS)), rank)
+
+
 def _units(quantity: str) -> str:
     return f"coalesce(abs(CAST({quantity} AS BIGINT)), 0)"

@@ -43,6 +43,11 @@ def with_alarm_fields(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return log.withColumns(fields).withColumn("reason", F.expr(_DEFECT))
 
 
+def is_accepted_alarm(rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether a row of `with_alarm_fields` is a readable alarm. Never null."""
+    return (is_alarm(rules) & F.expr("reason IS NULL")).eqNullSafe(True)
+
+
 def accepted_alarms(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per readable alarm. Identical log rows are separate failures, so all count."""
     return (

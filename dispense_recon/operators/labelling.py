@@ -9,6 +9,9 @@ from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.rules import Rules
 
+IS_CLAIMED = "(verdict IN ('chosen', 'cancellation')) IS TRUE"
+IS_ON_OWN_DATE = "CAST(trans_ts AS DATE) = report_date"
+
 _OUTCOME = f"""
     CASE WHEN role = 'cancel' THEN IF(_by_alarm, '{CANCELLED_NO_DROP}', '{CANCELLED_OTHER}')
          ELSE IF(_by_alarm, '{NO_DROP}', '{DELIVERED}') END
@@ -24,8 +27,7 @@ def label_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFra
     reach. Its bounds tell whether they do, so the four outcomes need no shuffle to be merged, and
     overlapping tenants share one matching.
     """
-    claimed = F.expr("(verdict IN ('chosen', 'cancellation')) IS TRUE")
-    on_own_date = F.expr("CAST(trans_ts AS DATE) = report_date")
+    claimed, on_own_date = F.expr(IS_CLAIMED), F.expr(IS_ON_OWN_DATE)
     displaced = claimed & F.expr("NOT _by_alarm AND alarm_crib BETWEEN first_crib AND last_crib")
     if rules.legacy:
         on_own_date &= ~after_last_full_second("trans_ts")

@@ -54,6 +54,11 @@ def served_dates(rules: Rules, of_cancellation: str | None = None) -> Column:
     return F.expr(f"IF({IS_CANCELLATION}, {of_cancellation}, sequence({own_date}, {latest}))")
 
 
+def can_recur(rules: Rules) -> Column:
+    """Whether an issue or a cancellation can appear in the reports of more than one date."""
+    return F.size(served_dates(rules)) > 1
+
+
 def offer_on(ledger: DataFrame, dates: Column, rules: Rules) -> DataFrame:
     """Each open issue and cancellation once per `report_date` in `dates`, with its `role` there.
 
@@ -84,6 +89,15 @@ def offer_transactions(ledger: DataFrame, incidents: DataFrame, rules: Rules) ->
     return offer_on(lookup(ledger, incident_days, PAIR, "left"), dates, rules).drop("_days")
 
 
+def incident_events(
+    alarms: DataFrame, offers: DataFrame, key: Sequence[str] = INCIDENT
+) -> DataFrame:
+    """Alarms and offers as one table of `role` and time `ts`. Only alarms have a `crib`."""
+    return alarms.selectExpr(*key, "'alarm' AS role", "event_ts AS ts", "crib").unionByName(
+        offers.selectExpr(*key, "role", "trans_ts AS ts"), allowMissingColumns=True
+    )
+
+
 def balance_incidents(
     alarms: DataFrame, offers: DataFrame, key: Sequence[str] = INCIDENT
 ) -> DataFrame:
@@ -91,9 +105,7 @@ def balance_incidents(
 
     Counting needs no order, so this is a single aggregation that every task starts on its own.
     """
-    events = alarms.selectExpr(*key, "'alarm' AS role", "event_ts AS ts", "crib").unionByName(
-        offers.selectExpr(*key, "role", "trans_ts AS ts"), allowMissingColumns=True
-    )
+    events = incident_events(alarms, offers, key)
     counts = events.groupBy(*key).agg(
         F.expr("max(crib) AS crib"),
         F.expr("count_if(role = 'alarm') AS alarms"),

@@ -1,13 +1,31 @@
-"""Summing reports and incidents, with a row of zeros wherever one is expected."""
+"""Summing bookings, reports and incidents, with a row of zeros wherever one is expected."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.outcomes import outcome_quantities
+from dispense_recon.functions.outcomes import outcome_quantities, units
+from dispense_recon.operators.ledger import IS_CANCELLATION, IS_REPORTABLE
 
 # The figures that tell how a run's matching went.
 COUNTERS = ("alarms", "cancels", "pending", "matched", "unmatched")
 
+BOOKED_FIGURES = ("open_issues", "open_issue_qty", "cancellations", "cancelled_qty")
+
+
+def total_bookings(transactions: DataFrame, *key: Column | str) -> DataFrame:
+    """`BOOKED_FIGURES` per key: rows and units of the open issues and of the cancellations."""
+    cancelled = F.expr(IS_CANCELLATION)
+    return (
+        transactions.where(IS_REPORTABLE)
+        .groupBy(*key)
+        .agg(
+            F.count_if(~cancelled).alias("open_issues"),
+            F.sum(F.when(cancelled, 0).otherwise(units())).alias("open_issue_qty"),
+            F.count_if(cancelled).alias("cancellations"),
+            F.sum(F.when(cancelled, units()).otherwise(0)).alias("cancelled_qty"),
+        )
+    )
+
 
 def total_outcomes(report: DataFrame, expected: DataFrame) -> DataFrame:
     """`report_rows` and the four outcome totals, grouped by the columns of `expected`.
