@@ -57,6 +57,10 @@ class Days:
             for first, last in self.spans
         )
 
+    def meets(self, first: date, last: date) -> bool:
+        """Whether any day from `first` to `last` inclusive is one of these."""
+        return any(start <= last and first <= end for start, end in self.spans)
+
     def has_date(self, column: str) -> Column:
         """Whether the named date column holds one of these days."""
         return self._within(column, "DATE")

@@ -26,7 +26,6 @@ REJECTED_TENANTS = TableLayout(
     sort_by=tuple(TENANTS),
 )
 
-# `log_date` is the day of `event_ts`, or that of `received_ts` for an alarm without a time.
 REJECTED_ALARMS = TableLayout(
     "quarantine/alarms",
     {
@@ -74,11 +73,15 @@ def quarantine_alarms(
     untimed = F.expr("event_ts IS NULL") & days.has_time("received_ts")
     rejects = rejected_alarms(log.where(days.has_time("event_ts") | untimed), rules)
     table = REJECTED_ALARMS.at(log.sparkSession, output)
-    dated = rejects.selectExpr("*", "CAST(coalesce(event_ts, received_ts) AS DATE) AS log_date")
-    table.replace(dated, days)
+    table.replace(with_log_date(rejects), days)
     return table
 
 
+def with_log_date(rejects: DataFrame) -> DataFrame:
+    """Add the day under which an alarm is filed: its own, or that of its arrival if it has none."""
+    return rejects.selectExpr("*", "CAST(coalesce(event_ts, received_ts) AS DATE) AS log_date")
+
+
 def quarantine_orphans(tables: SourceTables, output: str) -> StoredTable:
     """Store the issues and cancellations that no report can show, with their defects."""
     tables.checked("crib_transactions", *MASTER_TABLES)

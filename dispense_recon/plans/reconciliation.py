@@ -47,6 +47,7 @@ class Reconciliation:
         self.tables = tables
         self.rules = rules
         self.days = days
+        self.transaction_days = days.widened(rules.days_before, rules.days_after)
 
     @staticmethod
     def read(
@@ -76,14 +77,17 @@ class Reconciliation:
         runs = with_report_date(self.tables["report_runs"], self.rules)
         return runs.where(self.days.has_date("report_date"))
 
-    @cached_property
-    def alarms(self) -> DataFrame:
-        """The readable alarms, whatever their tenant."""
+    def accepted_alarms(self) -> DataFrame:
+        """The readable alarms logged on the days."""
         log = self.tables["event_log"].where(self.days.has_time("event_ts"))
-        if self.rules.legacy:
-            log = log.where(~after_last_full_second("event_ts"))
         return accepted_alarms(log, self.rules)
 
+    @cached_property
+    def alarms(self) -> DataFrame:
+        """The alarms that count, whatever their tenant."""
+        alarms = self.accepted_alarms()
+        return alarms.where(~after_last_full_second("event_ts")) if self.rules.legacy else alarms
+
     @cached_property
     def incidents(self) -> DataFrame:
         """The incidents with their alarm counts, whatever their tenant."""
@@ -91,9 +95,7 @@ class Reconciliation:
 
     def relevant_versions(self) -> Column | None:
         """Which transaction versions can bear on the result; `None` if all can."""
-        if self.days == ALL_DAYS:
-            return None
-        return self.days.widened(self.rules.days_before, self.rules.days_after).has_time("trans_ts")
+        return None if self.days == ALL_DAYS else self.transaction_days.has_time("trans_ts")
 
     @cached_property
     def versions(self) -> DataFrame:

@@ -37,10 +37,9 @@ class ReconciliationAsRun(Reconciliation):
         super().__init__(tables, replace(rules, cancel_horizon_hours=None), days)
         self.runs = runs
 
-    @cached_property
-    def alarms(self) -> DataFrame:
+    def accepted_alarms(self) -> DataFrame:
         """The alarms, once for each run that sees them."""
-        return self._seen_by_runs(super().alarms)
+        return self._seen_by_runs(super().accepted_alarms())
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -82,10 +81,9 @@ class CribSetReconciliation(Reconciliation):
         stand_in = tables.spark.sql(f"SELECT 0L tenant_id, '{spec[0]}' crib_spec, 0 inactive")
         super().__init__(tables.substituting(tenants=stand_in), rules, Days.of([day]))
 
-    @cached_property
-    def alarms(self) -> DataFrame:
+    def accepted_alarms(self) -> DataFrame:
         """The day's alarms at the cribs."""
-        return super().alarms.where(self._covers(F.col("crib")))
+        return super().accepted_alarms().where(self._covers(F.col("crib")))
 
     def relevant_versions(self) -> Column:
         """Versions around the day that are booked to one of the cribs or name a bin of one."""
@@ -118,7 +116,6 @@ class LooseKeyReconciliation(Reconciliation):
         folded["event_log"] = log.withColumn("program_name", program)
         super().__init__(tables.substituting(**folded), rules, days)
 
-    @cached_property
-    def alarms(self) -> DataFrame:
+    def accepted_alarms(self) -> DataFrame:
         """The alarms with folded keys. Their messages are still recognised exactly."""
-        return super().alarms.withColumns({key: fold_key(key) for key in PAIR})
+        return super().accepted_alarms().withColumns({key: fold_key(key) for key in PAIR})

@@ -53,6 +53,8 @@ SOURCE_TABLES: Mapping[str, Schema] = {
     "mail_templates": {"template_name": "string", "html": "string"},
 }
 
+INCIDENT_KEY: Schema = {"report_date": "date", "employee_id": "string", "crib_bin": "string"}
+
 # What a report shows of a transaction.
 TRANSACTION_DETAIL: Schema = {
     "trans_number": "bigint",

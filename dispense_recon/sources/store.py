@@ -55,24 +55,36 @@ class StoredTable:
     path: str
     layout: TableLayout
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
+    def read(self, scope: Container | None = None) -> DataFrame:
+        """The rows that the table holds now.
+
+        Args:
+            scope: Values of the first partition column. The other folders are not even listed.
+        """
         schema = self.layout.schema
-        if not Folder(self.spark, self.path).exists():
+        if scope is not None:
+            paths = [f"{self.path}/{name}" for name in self.partitions(scope)]
+        else:
+            paths = [self.path] if Folder(self.spark, self.path).exists() else []
+        if not paths:
             return blank_rows(self.spark.range(0), schema)
-        stored = self.spark.read.schema(ddl(schema)).parquet(self.path)
+        stored = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
         filled = " OR ".join(f"{column} IS NOT NULL" for column in self.layout.sort_by)
         return stored.where(filled).selectExpr(*schema)
 
-    def partitions(self) -> dict[Any, str]:
-        """The stored values of the first partition column, each with the name of its folder."""
-        column = self.layout.partition_by[0]
-        parse = _PARSE_PARTITION[self.layout.schema[column]]
-        return {
-            parse(name.removeprefix(f"{column}=")): name
+    def partitions(self, scope: Container | None = None) -> list[str]:
+        """The folders of the first partition column: those with a value in `scope`, or all."""
+        return [
+            name
             for name in Folder(self.spark, self.path).names()
-            if name.startswith(f"{column}=")
-        }
+            if name.startswith(f"{self.layout.partition_by[0]}=")
+            and (scope is None or self.partition_value(name) in scope)
+        ]
+
+    def partition_value(self, folder_name: str) -> Any:
+        """The value that a partition's folder stands for."""
+        column, _, text = folder_name.partition("=")
+        return _PARSE_PARTITION[self.layout.schema[column]](text)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
@@ -94,13 +106,13 @@ class StoredTable:
         (column,) = self.layout.partition_by
         folder = Folder(self.spark, self.path)
         # New files get new names, so a file that outlives the write marks an untouched partition.
-        witnesses = {
-            value: folder.any_entry_of(name)
-            for value, name in self.partitions().items()
-            if scope is None or value in scope
-        }
+        witnesses = {name: folder.any_entry_of(name) for name in self.partitions(scope)}
         self.write(rows)
-        emptied = [str(value) for value, file in witnesses.items() if file and folder.exists(file)]
+        emptied = [
+            str(self.partition_value(name))
+            for name, witness in witnesses.items()
+            if witness and folder.exists(witness)
+        ]
         if emptied:
             values = self.spark.range(1).select(F.explode(F.lit(emptied)).alias(column))
             self.write(blank_rows(values, self.layout.schema))

@@ -41,6 +41,10 @@ class SourceTables:
         """The same source with some tables taken from elsewhere, such as the roster file."""
         return SourceTables(self.spark, self.folder, **{**self._substitutes, **tables})
 
+    def reopened(self) -> SourceTables:
+        """The same source with its files listed anew, for jobs that outlive a table's version."""
+        return self.substituting()
+
     def checked(self, *names: str) -> SourceTables:
         """This source, after raising `SchemaError` if a named table breaks its declared schema.
 

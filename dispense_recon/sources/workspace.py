@@ -44,6 +44,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._root)]
 
+    def subfolders_with(self, entry: str) -> list[str]:
+        """The subfolders that hold an entry of the given name."""
+        found = self._file_system.globStatus(self._hadoop_path(self._root, f"*/{entry}"))
+        return [status.getPath().getParent().getName() for status in found or []]
+
     def any_entry_of(self, name: str) -> str | None:
         """The relative path of one entry of the named subfolder, if it has any."""
         entries = self._file_system.listStatusIterator(self._hadoop_path(self._root, name))
