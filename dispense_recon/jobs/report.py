@@ -43,3 +43,9 @@ def read_report(
 def flow_report(spark: SparkSession, source: str) -> DataFrame:
     """Every issue and cancellation with its outcome, for all active tenants and days."""
     return run_report(SourceTables(spark, source), scratch_folder(spark, "report"))
+
+
+def sink_report(spark: SparkSession, source: str) -> DataFrame:
+    """The reports that a run stores, each with its number of rows."""
+    by_report = flow_report(spark, source).groupBy("tenant_id", "report_date")
+    return by_report.count().withColumnRenamed("count", "report_rows")

@@ -32,7 +32,7 @@ RUN_TOTALS = _by_run(
         **dict.fromkeys(TOTAL_COLUMNS.values(), "bigint"),
     },
 )
-# A run is entered here last. A mailer should only take the outbox rows of these runs.
+# A run is entered here once all else is stored.
 FINISHED_RUNS = TableLayout(
     "runs/finished",
     {"run_id": "bigint", "run_ts": "timestamp_ntz", "report_date": "date"},
@@ -70,6 +70,12 @@ def run_scheduled(
         finished.append(step)
 
 
+def read_run_outbox(spark: SparkSession, output: str) -> DataFrame:
+    """The mails of the finished runs, which will not change any more."""
+    finished = FINISHED_RUNS.at(spark, output).read()
+    return RUN_OUTBOX.at(spark, output).read().join(finished, "run_id", "left_semi")
+
+
 def _carry_out(recon: ReconciliationAsRun, run_ids: list[int], output: str) -> None:
     spark = recon.tables.spark
     details = RUN_DETAILS.at(spark, output)
@@ -90,3 +96,10 @@ def scheduled_report_run(spark: SparkSession, source: str) -> DataFrame:
     """What each firing of the daily timer reported to each active tenant."""
     tables = SourceTables(spark, source)
     return run_scheduled(tables, scratch_folder(spark, "scheduled"), tables["report_runs"])
+
+
+def sink_outbox(spark: SparkSession, source: str) -> DataFrame:
+    """The mails that each firing of the daily timer left for the mailer."""
+    tables, output = SourceTables(spark, source), scratch_folder(spark, "scheduled")
+    run_scheduled(tables, output, tables["report_runs"])
+    return read_run_outbox(spark, output)

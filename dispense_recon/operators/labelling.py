@@ -18,28 +18,33 @@ _OUTCOME = f"""
 """
 
 
-def label_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
-    """One row per tenant and offer that the tenant is told about, with its `outcome`.
+def route_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
+    """One row per offer, tenant and way in which the offer reaches that tenant, with `outcome`.
 
-    An offer can reach a tenant in two ways. If an incident claims it, it goes to the tenants of
-    the *alarm's* crib as a no-drop or its cancellation. On its own date it also goes to the
-    tenants of the *transaction's* crib, as booked. The first way prevails for a tenant that both
-    reach. Its bounds tell whether they do, so the four outcomes need no shuffle to be merged, and
-    overlapping tenants share one matching.
+    If an incident claims an offer, it goes to the tenants of the *alarm's* crib as a no-drop or its
+    cancellation. On its own date it also goes to the tenants of the *transaction's* crib, as
+    booked. Tenants come in only here, so overlapping tenants share one matching.
     """
-    claimed, on_own_date = F.expr(IS_CLAIMED), F.expr(IS_ON_OWN_DATE)
-    displaced = claimed & F.expr("NOT _by_alarm AND alarm_crib BETWEEN first_crib AND last_crib")
+    on_own_date = F.expr(IS_ON_OWN_DATE)
     if rules.legacy:
         on_own_date &= ~after_last_full_second("trans_ts")
-        displaced &= F.expr("role = 'cancel'")
-
     routed = (
         weighed.selectExpr("*", "explode(array(true, false)) AS _by_alarm")
-        .where(F.when(F.col("_by_alarm"), claimed).otherwise(on_own_date))
+        .where(F.when(F.expr("_by_alarm"), F.expr(IS_CLAIMED)).otherwise(on_own_date))
         .selectExpr("*", "IF(_by_alarm, alarm_crib, crib) AS _route", f"{_OUTCOME} AS outcome")
     )
-    reached = scope.covering(routed, "_route").where(~displaced)
-    return reached.drop("_by_alarm", "_route", "first_crib", "last_crib")
+    return scope.covering(routed, "_route")
+
+
+def label_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
+    """The routed offers, with an incident's claim prevailing for a tenant that both ways reach.
+
+    The tenant's bounds tell whether they do, so merging the four outcomes needs no shuffle.
+    """
+    displaced = f"NOT _by_alarm AND {IS_CLAIMED} AND alarm_crib BETWEEN first_crib AND last_crib"
+    if rules.legacy:
+        displaced += " AND role = 'cancel'"
+    return route_offers(weighed, scope, rules).where(f"NOT ({displaced})")
 
 
 def present(rows: DataFrame, legacy: bool = False) -> DataFrame:

@@ -124,11 +124,19 @@ def first_per_group(
     return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
-def with_sampled_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `SLICE` for an order that has no natural slices, such as one by text.
+def numbered(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    number: str,
+    sums: Mapping[str, Column | str] | None = None,
+) -> DataFrame:
+    """Add each row's `number` in its group, from 1, and running `sums` as `running` does.
 
-    Spark samples the rows and cuts them into ranges of equal size. `order` must begin with the
-    group's columns. The rows are stored, as a second evaluation could draw another sample.
+    This is for orders without natural slices, such as one by text. Spark samples the rows and cuts
+    them into ranges of equal size. Those are stored, as a second sample could cut elsewhere.
     """
-    ranged = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(ranged, "slices")
+    ranged = rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
+    sums = {number: F.lit(1), **(sums or {})}
+    summed = running(materialize(ranged, "slices"), group, order, F.col(SLICE), sums=sums)
+    return summed.selectExpr(*rows.columns, *sums)

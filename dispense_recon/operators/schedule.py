@@ -1,12 +1,23 @@
 """The firings of the daily timer and the days that they report."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.rules import DEFAULT_RULES, Rules
 
 
+def runs_at(spark: SparkSession, times: Iterable[datetime]) -> DataFrame:
+    """Runs at given wall-clock times. A time is its run's id, so giving it again repeats nothing."""
+    seconds = sorted({f"{time:%Y%m%d%H%M%S}" for time in times})
+    return spark.range(1).select(F.explode(F.lit(seconds)).alias("second")).selectExpr(
+        "CAST(second AS BIGINT) AS run_id", "to_timestamp_ntz(second, 'yyyyMMddHHmmss') AS run_ts"
+    )
+
+
 def with_report_date(report_runs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each run with its `report_date`. The lag gives late rows time to arrive."""
     return report_runs.selectExpr(

@@ -1,10 +1,9 @@
 """How the matching went, incident by incident."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dispense_recon.operators.alarms import INCIDENT, PAIR
-from dispense_recon.operators.ordered import SLICE, running, with_sampled_slices
+from dispense_recon.operators.ordered import numbered
 from dispense_recon.operators.totals import COUNTERS, total_counters
 from dispense_recon.plans.reconciliation import Reconciliation
 
@@ -38,10 +37,9 @@ def running_incident_stats(spark: SparkSession, source: str) -> DataFrame:
     """A tenant's incidents of a day in dispenser order, with the counters as they stand after each."""
     group, order = ["tenant_id", "report_date"], ["crib", *PAIR]
     balance = Reconciliation.read(spark, source).balance().selectExpr(*group, *order, *COUNTERS)
-    sums = {"incident_seq": F.lit(1)} | {f"running_{counter}": counter for counter in COUNTERS}
-    sliced = with_sampled_slices(balance, [*group, *order])
-    return running(sliced, group, order, F.col(SLICE), sums=sums).selectExpr(
-        *group, *PAIR, "crib", *sums
+    sums = {f"running_{counter}": counter for counter in COUNTERS}
+    return numbered(balance, group, order, "incident_seq", sums).selectExpr(
+        *group, *PAIR, "crib", "incident_seq", *sums
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from dispense_recon.functions.text import or_na
 from dispense_recon.operators.joins import lookup
-from dispense_recon.operators.ranges import expand_ranges
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 
@@ -45,8 +44,7 @@ def ledger_build(spark: SparkSession, source: str) -> DataFrame:
 def tenant_crib_scope(spark: SparkSession, source: str) -> DataFrame:
     """Every crib number in an active tenant's range, with its bins and how many tenants get it."""
     recon = Reconciliation.read(spark, source)
-    bounds = recon.tenants.select("tenant_id", "first_crib", "last_crib")
-    cribs = expand_ranges(bounds, "first_crib", "last_crib", "crib")
+    cribs = recon.tenant_cribs()
     bins = recon.tables["stations"].groupBy("crib").agg(F.countDistinct("crib_bin").alias("bins"))
     per_crib = cribs.groupBy("crib").count().join(bins, "crib", "left")
     return lookup(cribs, per_crib, ["crib"]).selectExpr(

@@ -15,7 +15,7 @@ from dispense_recon.operators.joins import repeat_for_each
 from dispense_recon.operators.labelling import label_offers, present
 from dispense_recon.operators.ledger import build_ledger
 from dispense_recon.operators.matching import balance_incidents, offer_transactions, weigh_offers
-from dispense_recon.operators.ranges import CribRanges
+from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from dispense_recon.operators.roster import check_roster, in_state
 from dispense_recon.operators.schedule import with_report_date
 from dispense_recon.operators.totals import total_outcomes
@@ -71,6 +71,11 @@ class Reconciliation:
         """Finds the active tenants that cover a crib."""
         return CribRanges(self.tenants.selectExpr("tenant_id", "first_crib", "last_crib"))
 
+    def tenant_cribs(self) -> DataFrame:
+        """Each active `tenant_id` with every `crib` number in its range, in use or not."""
+        bounds = self.tenants.selectExpr("tenant_id", "first_crib", "last_crib")
+        return expand_ranges(bounds, "first_crib", "last_crib", "crib").select("tenant_id", "crib")
+
     @cached_property
     def runs(self) -> DataFrame:
         """The timer's runs, each with the day that it reports."""
@@ -150,9 +155,9 @@ class Reconciliation:
         shown = present(chosen.withColumn("outcome", F.lit(NO_DROP)), self.rules.legacy)
         return shown.selectExpr("tenant_id", "report_date", *columns, "pending")
 
-    def for_each_tenant(self, calendar: DataFrame) -> DataFrame:
-        """Every active `tenant_id` with every row of a table of days or runs."""
-        return repeat_for_each(self.tenants.select("tenant_id"), calendar)
+    def for_each_tenant(self, calendar: DataFrame, *columns: str) -> DataFrame:
+        """Every active `tenant_id`, with more roster columns, for each of some days or runs."""
+        return repeat_for_each(self.tenants.select("tenant_id", *columns), calendar)
 
     def totals(self) -> DataFrame:
         """The four totals per tenant and day, for scheduled days even without activity."""
