@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.operators.labelling import IS_CLAIMED, IS_ON_OWN_DATE
+from dispense_recon.functions.outcomes import units
+from dispense_recon.operators.labelling import IS_ON_OWN_DATE
 from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import Reconciliation
 
@@ -61,12 +62,12 @@ def _overlapping_tenants(recon: Reconciliation) -> DataFrame:
 
 def _rows_by_route(recon: Reconciliation) -> DataFrame:
     """Report rows and units by the cribs whose tenants get them; a single crib is given twice."""
-    by_alarm, as_booked = f"IF({IS_CLAIMED}, alarm_crib, NULL)", f"IF({IS_ON_OWN_DATE}, crib, NULL)"
+    booked_crib = f"IF({IS_ON_OWN_DATE}, crib, NULL)"
     return (
-        recon.weighed("crib", "units")
+        recon.marked_offers("crib", "quantity")
         .groupBy(
-            F.expr(f"coalesce({by_alarm}, {as_booked}) AS alarm_crib"),
-            F.expr(f"coalesce({as_booked}, {by_alarm}) AS own_crib"),
+            F.expr(f"coalesce(alarm_crib, {booked_crib}) AS alarm_crib"),
+            F.expr(f"coalesce({booked_crib}, alarm_crib) AS own_crib"),
         )
-        .agg(F.expr("count(*) AS row_count"), F.expr("sum(units) AS qty"))
+        .agg(F.expr("count(*) AS row_count"), F.sum(units()).alias("qty"))
     )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.operators.alarms import INCIDENT
-from dispense_recon.operators.matching import incident_events, settle_counts
+from dispense_recon.operators.matching import count_offers, settle_counts
 from dispense_recon.operators.totals import total_counters
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import Rules
 
-_SINCE_MIDNIGHT = "ts - CAST(report_date AS TIMESTAMP_NTZ)"
+_SINCE_MIDNIGHT = "trans_ts - CAST(report_date AS TIMESTAMP_NTZ)"
 
 
 def matching_window_sweep(
@@ -27,31 +27,26 @@ def matching_window_sweep(
     """
     widest = Rules(lookback_hours=max(lookbacks), cancel_horizon_hours=max(horizons))
     recon = Reconciliation.read(spark, source, widest)
-    counted = {"alarms": "role = 'alarm'", "day_issues": "role = 'day'"}
-    for hours in lookbacks:
-        counted[f"evening_{hours}"] = (
-            f"role = 'evening' AND {_SINCE_MIDNIGHT} >= INTERVAL -{hours} HOURS"
-        )
-    for hours in horizons:
-        counted[f"cancels_{hours}"] = (
-            f"role = 'cancel' AND {_SINCE_MIDNIGHT} < INTERVAL {hours} HOURS"
-        )
-    incidents = (
-        incident_events(recon.alarms, recon.offers())
-        .groupBy(*INCIDENT)
-        .agg(
-            F.expr("max(crib) AS crib"),
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()),
-        )
-        .where("alarms > 0")
+    evenings = ", ".join(
+        f"{hours}, count_if(role = 'evening' AND {_SINCE_MIDNIGHT} >= INTERVAL -{hours} HOURS)"
+        for hours in lookbacks
+    )
+    cancels = ", ".join(
+        f"{hours}, count_if(role = 'cancel' AND {_SINCE_MIDNIGHT} < INTERVAL {hours} HOURS)"
+        for hours in horizons
+    )
+    incidents = count_offers(
+        recon.incidents,
+        recon.met_offers(),
+        INCIDENT,
+        "count_if(role = 'day') AS day_issues",
+        f"map({evenings}) AS by_lookback",
+        f"map({cancels}) AS by_horizon",
     )
-
-    evenings = ", ".join(f"{hours}, evening_{hours}" for hours in lookbacks)
-    cancels = ", ".join(f"{hours}, cancels_{hours}" for hours in horizons)
     variants = (
-        recon.scope.covering(incidents)
-        .selectExpr("*", f"explode(map({evenings})) AS (lookback_hours, evening_issues)")
-        .selectExpr("*", f"explode(map({cancels})) AS (horizon_hours, cancels)")
+        recon.scope.covering(incidents, "alarm_crib")
+        .selectExpr("*", "explode(by_lookback) AS (lookback_hours, evening_issues)")
+        .selectExpr("*", "explode(by_horizon) AS (horizon_hours, cancels)")
     )
     expected = (
         recon.tenants.select("tenant_id")

@@ -27,7 +27,7 @@ def item_demand_forecast(
 ) -> DataFrame:
     """A forecast for the seven days from `cutoff`, learned from the weeks before it.
 
-    `actual_qty` and the flat average `baseline_qty` are there to judge it by. Items without demand
+    `actual_qty` and the flat average `baseline_qty` are there to compare it with. Items without demand
     in the history get no forecast.
     """
     days = Days.between(cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=6))

@@ -67,5 +67,9 @@ def rejected_alarms(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def count_incidents(alarms: DataFrame, key: Sequence[str] = INCIDENT) -> DataFrame:
-    """One row per incident, with its `crib` and its number of `alarms`."""
-    return alarms.groupBy(*key).agg(F.expr("max(crib) AS crib"), F.expr("count(*) AS alarms"))
+    """One row per incident, with `alarm_crib`, its number of `alarms` and `first_alarm_ts`."""
+    return alarms.groupBy(*key).agg(
+        F.expr("max(crib) AS alarm_crib"),
+        F.expr("count(*) AS alarms"),
+        F.expr("min(event_ts) AS first_alarm_ts"),
+    )

@@ -1,4 +1,6 @@
-"""From weighed offers to the rows of the tenants' reports."""
+"""From claimed and unclaimed offers to the rows of the tenants' reports."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,6 @@ from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.rules import Rules
 
-IS_CLAIMED = "(verdict IN ('chosen', 'cancellation')) IS TRUE"
 IS_ON_OWN_DATE = "CAST(trans_ts AS DATE) = report_date"
 
 _OUTCOME = f"""
@@ -18,7 +19,7 @@ _OUTCOME = f"""
 """
 
 
-def route_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
+def route_offers(marked: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
     """One row per offer, tenant and way in which the offer reaches that tenant, with `outcome`.
 
     If an incident claims an offer, it goes to the tenants of the *alarm's* crib as a no-drop or its
@@ -29,35 +30,40 @@ def route_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFra
     if rules.legacy:
         on_own_date &= ~after_last_full_second("trans_ts")
     routed = (
-        weighed.selectExpr("*", "explode(array(true, false)) AS _by_alarm")
-        .where(F.when(F.expr("_by_alarm"), F.expr(IS_CLAIMED)).otherwise(on_own_date))
+        marked.selectExpr("*", "explode(array(true, false)) AS _by_alarm")
+        .where(F.when(F.expr("_by_alarm"), F.expr("alarm_crib IS NOT NULL")).otherwise(on_own_date))
         .selectExpr("*", "IF(_by_alarm, alarm_crib, crib) AS _route", f"{_OUTCOME} AS outcome")
     )
     return scope.covering(routed, "_route")
 
 
-def label_offers(weighed: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
+def label_offers(marked: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
     """The routed offers, with an incident's claim prevailing for a tenant that both ways reach.
 
     The tenant's bounds tell whether they do, so merging the four outcomes needs no shuffle.
     """
-    displaced = f"NOT _by_alarm AND {IS_CLAIMED} AND alarm_crib BETWEEN first_crib AND last_crib"
+    displaced = "NOT _by_alarm AND alarm_crib BETWEEN first_crib AND last_crib"
     if rules.legacy:
         displaced += " AND role = 'cancel'"
-    return route_offers(weighed, scope, rules).where(f"NOT ({displaced})")
+    return route_offers(marked, scope, rules).where(f"({displaced}) IS NOT TRUE")
 
 
-def present(rows: DataFrame, legacy: bool = False) -> DataFrame:
-    """Turn whichever ledger columns the rows have into what a report shows.
+def present(rows: DataFrame, details: Collection[str], legacy: bool = False) -> DataFrame:
+    """Turn ledger columns into the named details of a report.
 
     The crib shown is the station's, codes lose their spaces, and missing employee attributes read
     `NA`. This comes last because matching needs the keys as they were booked.
     """
-    columns = set(rows.columns)
-    shown = {name: strip_spaces(name) for name in ("bin", "item", "employee_id") if name in columns}
     attribute = _legacy_attribute if legacy else or_na
-    shown |= {name: attribute(name) for name in ("cost_center", "job_role") if name in columns}
-    return rows.withColumns(shown).drop("crib").withColumnRenamed("station_crib", "crib")
+    shown_by = {
+        "crib": lambda _: F.col("station_crib"),
+        "bin": strip_spaces,
+        "item": strip_spaces,
+        "employee_id": strip_spaces,
+        "cost_center": attribute,
+        "job_role": attribute,
+    }
+    return rows.withColumns({name: shown_by[name](name) for name in details if name in shown_by})
 
 
 def _legacy_attribute(name: str) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.outcomes import units
 from dispense_recon.operators.joins import lookup
 
 IS_ISSUE = "trans_type = 'ISSUE'"
@@ -13,37 +12,38 @@ IS_CANCELLATION = "trans_type = 'CANCL'"
 IS_REPORTABLE = f"({IS_OPEN_ISSUE} OR {IS_CANCELLATION})"
 
 
-def build_ledger(
-    transactions: DataFrame, employees: DataFrame, inventory: DataFrame, stations: DataFrame
-) -> DataFrame:
-    """The transactions that have a time and whose employee, item and bin are all known.
+class Masters:
+    """The master tables with one row per key. Keys match exactly, and null never does."""
 
-    Keys match exactly. `crib` stays the transaction's own and `station_crib` is the station's.
-    The employee's attributes are still raw; they are cleaned where they are shown.
-    """
-    ledger = keep_known_items(transactions.where("trans_ts IS NOT NULL"), inventory)
-    return add_station(add_employee(ledger, employees), stations).withColumn("units", units())
+    def __init__(self, employees: DataFrame, inventory: DataFrame, stations: DataFrame) -> None:
+        self._items = inventory.selectExpr("item")
+        self._employees = _greatest_per_key(employees, "employee_id", "cost_center", "job_role")
+        self._stations = _greatest_per_key(stations, "crib_bin", "crib AS station_crib", "bin")
 
+    def admit(self, transactions: DataFrame) -> DataFrame:
+        """The transactions that have a time and whose employee, item and bin are all known.
 
-def keep_known_items(transactions: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The transactions whose item is in the catalogue."""
-    return lookup(transactions, inventory.select("item"), ["item"], "left_semi")
+        `crib` stays the transaction's own and `station_crib` is the station's. The employee's
+        attributes are still raw; they are cleaned where they are shown.
+        """
+        timed = transactions.where("trans_ts IS NOT NULL")
+        return self.add_station(self.add_employee(self.keep_known_items(timed)))
 
+    def keep_known_items(self, transactions: DataFrame) -> DataFrame:
+        """The transactions whose item is in the catalogue."""
+        return lookup(transactions, self._items, ["item"], "left_semi")
 
-def add_employee(transactions: DataFrame, employees: DataFrame) -> DataFrame:
-    """The transactions of known employees, with `employee_id`, `cost_center` and `job_role`."""
-    unique = _greatest_per_key(employees, "employee_id", "cost_center", "job_role")
-    badged = transactions.withColumnRenamed("issued_to", "employee_id")
-    return lookup(badged, unique, ["employee_id"])
+    def add_employee(self, transactions: DataFrame) -> DataFrame:
+        """The transactions of known employees, with `employee_id`, `cost_center` and `job_role`."""
+        badged = transactions.withColumnRenamed("issued_to", "employee_id")
+        return lookup(badged, self._employees, ["employee_id"])
 
-
-def add_station(transactions: DataFrame, stations: DataFrame) -> DataFrame:
-    """The transactions at known bins, with `station_crib` and `bin`."""
-    unique = _greatest_per_key(stations, "crib_bin", "crib", "bin")
-    return lookup(transactions, unique.withColumnRenamed("crib", "station_crib"), ["crib_bin"])
+    def add_station(self, transactions: DataFrame) -> DataFrame:
+        """The transactions at known bins, with `station_crib` and `bin`."""
+        return lookup(transactions, self._stations, ["crib_bin"])
 
 
 def _greatest_per_key(master: DataFrame, key: str, *attributes: str) -> DataFrame:
     """One whole row per key, so that a repeated master row never multiplies transactions."""
-    chosen = master.groupBy(key).agg(F.max(F.struct(*attributes)).alias("chosen"))
+    chosen = master.groupBy(key).agg(F.expr(f"max(struct({', '.join(attributes)})) AS chosen"))
     return chosen.selectExpr(key, "chosen.*")

@@ -8,12 +8,13 @@ For an incident on day D:
 4. The earliest candidates, one per pending alarm, are the issues that did not drop.
 
 Rather than comparing each incident with its pair's whole history, every transaction is *offered*
-to the few report dates that it can serve. Matching is then an equi-join on the incident's key.
+to the few report dates that it can serve. An equi-join on the incident's key then finds the offers
+that have *met* an incident. They are usually about a tenth, and only they are ever put in order.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.times import after_last_full_second
@@ -30,8 +31,7 @@ _ROLE = f"""
 """
 
 _VERDICT = """
-    CASE WHEN pending IS NULL THEN NULL
-         WHEN role = 'cancel' THEN 'cancellation'
+    CASE WHEN role = 'cancel' THEN 'cancellation'
          WHEN candidate_rank IS NULL THEN 'evening_ignored'
          WHEN candidate_rank <= pending THEN 'chosen'
          ELSE 'spare' END
@@ -59,63 +59,61 @@ def can_recur(rules: Rules) -> Column:
     return F.size(served_dates(rules)) > 1
 
 
-def offer_on(ledger: DataFrame, dates: Column, rules: Rules) -> DataFrame:
+def offer_on(transactions: DataFrame, dates: Column, rules: Rules) -> DataFrame:
     """Each open issue and cancellation once per `report_date` in `dates`, with its `role` there.
 
     The role is `cancel`, `day` for an issue of that date, or `evening` for one of the day before.
     """
     offers = (
-        ledger.where(IS_REPORTABLE)
-        .drop("status")
+        transactions.where(IS_REPORTABLE)
         .withColumn("report_date", F.explode(dates))
-        .withColumn("role", F.expr(_ROLE))
+        .selectExpr("* EXCEPT (status)", f"{_ROLE} AS role")
     )
     if rules.legacy:
         return offers.where(~(F.expr("role = 'day'") & after_last_full_second("trans_ts")))
     return offers
 
 
-def offer_transactions(ledger: DataFrame, incidents: DataFrame, rules: Rules) -> DataFrame:
-    """Offer the ledger's open issues and cancellations to the dates that the rules allow.
+def offer_transactions(transactions: DataFrame, incidents: DataFrame, rules: Rules) -> DataFrame:
+    """Offer the open issues and cancellations to the dates that the rules allow.
 
     Without a horizon a cancellation could serve any earlier date, so it is offered only to those
     on which its pair had an incident. The calendar bounds that list.
     """
     if rules.cancel_horizon_hours is not None:
-        return offer_on(ledger, served_dates(rules), rules)
+        return offer_on(transactions, served_dates(rules), rules)
     incident_days = incidents.groupBy(*PAIR).agg(F.collect_set("report_date").alias("_days"))
     earlier = "filter(coalesce(_days, array()), day -> day < CAST(trans_ts AS DATE))"
     dates = served_dates(rules, f"array_append({earlier}, CAST(trans_ts AS DATE))")
-    return offer_on(lookup(ledger, incident_days, PAIR, "left"), dates, rules).drop("_days")
+    return offer_on(lookup(transactions, incident_days, PAIR, "left"), dates, rules).drop("_days")
 
 
-def incident_events(
-    alarms: DataFrame, offers: DataFrame, key: Sequence[str] = INCIDENT
+def count_offers(
+    incidents: DataFrame, met: DataFrame, key: Sequence[str], *figures: str
 ) -> DataFrame:
-    """Alarms and offers as one table of `role` and time `ts`. Only alarms have a `crib`."""
-    return alarms.selectExpr(*key, "'alarm' AS role", "event_ts AS ts", "crib").unionByName(
-        offers.selectExpr(*key, "role", "trans_ts AS ts"), allowMissingColumns=True
-    )
+    """Every incident with SQL aggregates over the offers that met it, which may be none."""
+    kept = (f"max({column}) AS {column}" for column in incidents.columns if column not in key)
+    rows = met.unionByName(incidents, allowMissingColumns=True)
+    return rows.groupBy(*key).agg(*map(F.expr, (*kept, *figures)))
 
 
 def balance_incidents(
-    alarms: DataFrame, offers: DataFrame, key: Sequence[str] = INCIDENT
+    incidents: DataFrame, met: DataFrame, key: Sequence[str] = INCIDENT
 ) -> DataFrame:
-    """One row per incident, with its alarms set against its cancellations and candidates.
+    """Every incident with its alarms set against its cancellations and candidates.
 
     Counting needs no order, so this is a single aggregation that every task starts on its own.
     """
-    events = incident_events(alarms, offers, key)
-    counts = events.groupBy(*key).agg(
-        F.expr("max(crib) AS crib"),
-        F.expr("count_if(role = 'alarm') AS alarms"),
-        F.expr("count_if(role = 'cancel') AS cancels"),
-        F.expr("count_if(role = 'day') AS day_issues"),
-        F.expr("count_if(role = 'evening') AS evening_issues"),
-        F.expr("min(ts) FILTER (WHERE role = 'alarm') AS first_alarm_ts"),
-        F.expr("min(ts) FILTER (WHERE role = 'cancel') AS first_cancel_ts"),
+    counts = count_offers(
+        incidents,
+        met,
+        key,
+        "count_if(role = 'cancel') AS cancels",
+        "count_if(role = 'day') AS day_issues",
+        "count_if(role = 'evening') AS evening_issues",
+        "min(trans_ts) FILTER (WHERE role = 'cancel') AS first_cancel_ts",
     )
-    return settle_counts(counts.where("alarms > 0"))
+    return settle_counts(counts)
 
 
 def settle_counts(counts: DataFrame) -> DataFrame:
@@ -132,40 +130,37 @@ def settle_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def weigh_offers(
-    offers: DataFrame, incidents: DataFrame, key: Sequence[str] = INCIDENT
-) -> DataFrame:
-    """Every offer with what its incident made of it.
+def weigh_offers(met: DataFrame, key: Sequence[str] = INCIDENT) -> DataFrame:
+    """The offers that met an incident, with what it made of them.
 
     Adds `verdict` (`cancellation`, `chosen`, `spare` or `evening_ignored`), `candidate_rank`, and
-    the incident's `pending`, `candidates` and `alarm_crib`. All are null without an incident.
+    the incident's `pending` and `candidates`.
 
     A shared badge at a busy bin can put a large share of a day's issues into one incident, so
     offers are numbered minute by minute and only the minutes' sizes meet in one window.
     """
-    sliced, in_slice = cut_into_slices(
-        offers, [*key, "role"], ["trans_ts", "trans_number"], minute_slice()
-    )
+    group = [*PAIR, *(column for column in key if column not in PAIR), "role"]
+    sliced, in_slice = cut_into_slices(met, group, ["trans_ts", "trans_number"], minute_slice())
     numbered = sliced.withColumn("_position", F.row_number().over(in_slice))
-    slice_key = [*key, "role", SLICE]
-    sizes = numbered.groupBy(*slice_key).agg(F.expr("max(_position) AS size"))
+    sizes = numbered.groupBy(*group, SLICE).agg(
+        F.expr("max(_position) AS size"), F.expr("max(alarms) AS alarms")
+    )
     return (
-        numbered.join(_place_slices(sizes, incidents, key), slice_key, "left")
-        .withColumn("candidate_rank", F.expr("_candidates_before + _position"))
-        .withColumn("verdict", F.expr(_VERDICT))
-        .drop(SLICE, "_position", "_candidates_before")
+        numbered.join(_place_slices(sizes, key), [*group, SLICE], "left")
+        .selectExpr("*", "_candidates_before + _position AS candidate_rank")
+        .selectExpr(f"* EXCEPT ({SLICE}, _position, _candidates_before)", f"{_VERDICT} AS verdict")
     )
 
 
-def _place_slices(sizes: DataFrame, incidents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each slice of an incident's offers: the incident's counts and the candidates before it."""
+def _place_slices(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each slice of an incident's offers: the incident's counts and the earlier candidates."""
     incident = f"PARTITION BY {', '.join(key)} ORDER BY {SLICE}, role"
 
     def offers(role: str, until: str = "UNBOUNDED FOLLOWING") -> str:
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
         return f"sum(IF(role = '{role}', size, 0)) OVER ({incident} {frame})"
 
-    counted = sizes.join(incidents, list(key)).selectExpr(
+    counted = sizes.selectExpr(
         "*",
         f"{offers('cancel')} AS cancels",
         f"{offers('day')} AS day_issues",
@@ -178,5 +173,19 @@ def _place_slices(sizes: DataFrame, incidents: DataFrame, key: Sequence[str]) ->
              WHEN role = 'evening' AND day_issues = 0 THEN evening_before END
     """
     return settle_counts(counted.withColumn("_candidates_before", F.expr(before))).selectExpr(
-        *key, "role", SLICE, "crib AS alarm_crib", "pending", "candidates", "_candidates_before"
+        *key, "role", SLICE, "pending", "candidates", "_candidates_before"
+    )
+
+
+def mark_claims(offers: DataFrame, weighed: DataFrame, report_key: Sequence[str]) -> DataFrame:
+    """All offers, with `alarm_crib` on those that an incident claims as a no-drop or its answer.
+
+    The offers still lie partitioned by transaction number from the choice of their versions. The
+    report is compared with BETWEEN to keep it out of the join's keys, so that they can stay put.
+    """
+    claims = weighed.where("verdict IN ('chosen', 'cancellation')").selectExpr(
+        *(f"{column} AS _claim_{column}" for column in ("trans_number", *report_key)), "alarm_crib"
     )
+    same_report = (f"{column} BETWEEN _claim_{column} AND _claim_{column}" for column in report_key)
+    condition = " AND ".join(("trans_number = _claim_trans_number", *same_report))
+    return offers.join(claims, F.expr(condition), "left").selectExpr(*offers.columns, "alarm_crib")

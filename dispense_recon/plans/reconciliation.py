@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.days import ALL_DAYS, Days
-from dispense_recon.functions.outcomes import NO_DROP
+from dispense_recon.functions.outcomes import NO_DROP, units
 from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.alarms import INCIDENT, PAIR, accepted_alarms, count_incidents
-from dispense_recon.operators.joins import repeat_for_each
+from dispense_recon.operators.joins import lookup, repeat_for_each
 from dispense_recon.operators.labelling import label_offers, present
-from dispense_recon.operators.ledger import build_ledger
-from dispense_recon.operators.matching import balance_incidents, offer_transactions, weigh_offers
+from dispense_recon.operators.ledger import Masters
+from dispense_recon.operators.matching import (
+    balance_incidents,
+    mark_claims,
+    offer_transactions,
+    weigh_offers,
+)
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from dispense_recon.operators.roster import check_roster, in_state
 from dispense_recon.operators.schedule import with_report_date
@@ -24,8 +29,8 @@ from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import MASTER_TABLES, TRANSACTION_DETAIL
 from dispense_recon.sources.tables import SourceTables
 
-# The ledger columns that the matching itself reads.
-_MATCHING_COLUMNS = ("trans_number", *PAIR, "trans_ts", "trans_type", "status")
+# The transaction columns that the matching itself reads.
+_MATCHING_COLUMNS = ("trans_number", *PAIR, "item", "trans_ts", "trans_type", "status")
 
 
 class Reconciliation:
@@ -113,27 +118,42 @@ class Reconciliation:
         """The current version of each transaction."""
         return current_versions(self.versions)
 
+    @cached_property
+    def masters(self) -> Masters:
+        """The employees, items and stations that admit a transaction to the ledger."""
+        return Masters(*(self.tables[name] for name in MASTER_TABLES))
+
     @cached_property
     def ledger(self) -> DataFrame:
         """The transactions with a time and a known employee, item and bin."""
-        return build_ledger(self.transactions, *(self.tables[name] for name in MASTER_TABLES))
+        return self.masters.admit(self.transactions).withColumn("units", units())
 
     def offers(self, *columns: str) -> DataFrame:
-        """Open issues and cancellations per date that they can serve, with more ledger columns."""
-        offers = offer_transactions(self._ledger_with(*columns), self.incidents, self.rules)
+        """Open issues and cancellations per date that they can serve, in the ledger or not.
+
+        Here and below, `columns` are the ledger columns wanted besides those that matching needs.
+        """
+        offers = offer_transactions(self._transactions_with(*columns), self.incidents, self.rules)
         return offers.where(self.days.has_date("report_date"))
 
-    def weighed(self, *columns: str) -> DataFrame:
-        """The offers with their verdicts, whatever their tenant."""
-        return weigh_offers(self.offers(*columns), self.incidents, self.incident_key)
+    def met_offers(self, *columns: str) -> DataFrame:
+        """The ledger's offers that met an incident, with that incident's columns."""
+        return self._meet(self.offers(*columns))
+
+    def marked_offers(self, *columns: str) -> DataFrame:
+        """All the ledger's offers, with `alarm_crib` on those that an incident claims."""
+        offers = self.offers(*columns)
+        weighed = self._weigh(offers)
+        return self.masters.admit(mark_claims(offers, weighed, self._report_key))
 
     def evidence(self, *columns: str) -> DataFrame:
-        """The offers that met an incident, once for each tenant of that incident."""
-        return self.scope.covering(self.weighed(*columns), "alarm_crib")
+        """The offers that met an incident with their verdicts, once for each of its tenants."""
+        return self.scope.covering(self._weigh(self.offers(*columns), *columns), "alarm_crib")
 
     def balance(self) -> DataFrame:
         """One row per tenant and incident, with its counts."""
-        return self.scope.covering(balance_incidents(self.alarms, self.offers(), self.incident_key))
+        balance = balance_incidents(self.incidents, self.met_offers(), self.incident_key)
+        return self.scope.covering(balance.withColumnRenamed("alarm_crib", "crib"))
 
     def report(self, *columns: str) -> DataFrame:
         """One row per tenant, report date and labelled transaction.
@@ -143,16 +163,15 @@ class Reconciliation:
                 read nor shuffled.
         """
         columns = columns or tuple(TRANSACTION_DETAIL)
-        labelled = label_offers(self.weighed("crib", *_behind(columns)), self.scope, self.rules)
-        report_key = [column for column in self.incident_key if column not in PAIR]
-        shown = present(labelled, self.rules.legacy)
-        return shown.selectExpr("tenant_id", *report_key, *columns, "outcome")
+        marked = self.marked_offers("crib", *_behind(columns))
+        shown = present(label_offers(marked, self.scope, self.rules), columns, self.rules.legacy)
+        return shown.selectExpr("tenant_id", *self._report_key, *columns, "outcome")
 
     def no_drops(self, *columns: str) -> DataFrame:
         """The issues that still need cancelling, with details as in `report` and `pending`."""
         columns = columns or tuple(TRANSACTION_DETAIL)
         chosen = self.evidence(*_behind(columns)).where("verdict = 'chosen'")
-        shown = present(chosen.withColumn("outcome", F.lit(NO_DROP)), self.rules.legacy)
+        shown = present(chosen.withColumn("outcome", F.lit(NO_DROP)), columns, self.rules.legacy)
         return shown.selectExpr("tenant_id", "report_date", *columns, "pending")
 
     def for_each_tenant(self, calendar: DataFrame, *columns: str) -> DataFrame:
@@ -164,8 +183,22 @@ class Reconciliation:
         expected = self.for_each_tenant(self.runs.select("report_date"))
         return total_outcomes(self.report("quantity"), expected).drop("report_rows")
 
-    def _ledger_with(self, *columns: str) -> DataFrame:
-        return self.ledger.selectExpr(*dict.fromkeys((*_MATCHING_COLUMNS, *columns)))
+    @property
+    def _report_key(self) -> list[str]:
+        return [column for column in self.incident_key if column not in PAIR]
+
+    def _transactions_with(self, *columns: str) -> DataFrame:
+        badged = self.transactions.withColumnRenamed("issued_to", "employee_id")
+        wanted = (*_MATCHING_COLUMNS, *columns)
+        return badged.selectExpr(*(column for column in badged.columns if column in wanted))
+
+    def _meet(self, offers: DataFrame) -> DataFrame:
+        """Incidents are joined first, as they leave the master tables far fewer rows to check."""
+        return self.masters.admit(lookup(offers, self.incidents, self.incident_key))
+
+    def _weigh(self, offers: DataFrame, *columns: str) -> DataFrame:
+        carried = dict.fromkeys((*offers.columns, *columns, "alarm_crib", "alarms"))
+        return weigh_offers(self._meet(offers).selectExpr(*carried), self.incident_key)
 
 
 def _behind(details: tuple[str, ...]) -> list[str]:

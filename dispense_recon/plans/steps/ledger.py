@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dispense_recon.functions import text
 from dispense_recon.operators.alarms import PAIR
-from dispense_recon.operators.ledger import (
-    IS_CANCELLATION,
-    IS_OPEN_ISSUE,
-    add_employee,
-    add_station,
-    keep_known_items,
-)
+from dispense_recon.operators.ledger import IS_CANCELLATION, IS_OPEN_ISSUE
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
@@ -22,21 +16,21 @@ def dedupe_transactions(spark: SparkSession, source: str) -> DataFrame:
 def join_employee(spark: SparkSession, source: str) -> DataFrame:
     """The transactions whose employee is known, with that employee's raw attributes."""
     recon = Reconciliation.read(spark, source)
-    joined = add_employee(recon.transactions, recon.tables["employees"])
+    joined = recon.masters.add_employee(recon.transactions)
     return joined.select("trans_number", "employee_id", "cost_center", "job_role")
 
 
 def join_item_exists(spark: SparkSession, source: str) -> DataFrame:
     """The transactions whose item is in the catalogue."""
     recon = Reconciliation.read(spark, source)
-    known = keep_known_items(recon.transactions, recon.tables["inventory"])
+    known = recon.masters.keep_known_items(recon.transactions)
     return known.select("trans_number", "item")
 
 
 def join_station(spark: SparkSession, source: str) -> DataFrame:
     """The transactions whose bin is known, with their own crib and the station's."""
     recon = Reconciliation.read(spark, source)
-    joined = add_station(recon.transactions, recon.tables["stations"])
+    joined = recon.masters.add_station(recon.transactions)
     return joined.select("trans_number", "crib_bin", "crib", "station_crib", "bin")
 
 

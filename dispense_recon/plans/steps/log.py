@@ -59,7 +59,8 @@ def join_tenant_scope(spark: SparkSession, source: str) -> DataFrame:
 def count_alarms(spark: SparkSession, source: str) -> DataFrame:
     """Each tenant's incidents with their number of alarms."""
     recon = Reconciliation.read(spark, source)
-    return recon.scope.covering(recon.incidents).select("tenant_id", *INCIDENT, "crib", "alarms")
+    incidents = recon.incidents.withColumnRenamed("alarm_crib", "crib")
+    return recon.scope.covering(incidents).select("tenant_id", *INCIDENT, "crib", "alarms")
 
 
 def distinct_incidents(spark: SparkSession, source: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dispense_recon.operators.alarms import INCIDENT
-from dispense_recon.operators.joins import lookup
 from dispense_recon.plans.reconciliation import Reconciliation
 
 _MATCH = ("tenant_id", *INCIDENT, "trans_number", "trans_ts")
@@ -43,5 +42,4 @@ def allocate_no_drops(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _offers_to_incidents(recon: Reconciliation, role: str) -> DataFrame:
-    met = lookup(recon.offers().where(role), recon.incidents, INCIDENT)
-    return recon.scope.covering(met).select(*_MATCH)
+    return recon.scope.covering(recon.met_offers().where(role), "alarm_crib").select(*_MATCH)

@@ -53,9 +53,9 @@ class ReconciliationAsRun(Reconciliation):
         earliest = f"greatest(CAST(received_ts AS DATE) - {self.rules.lag_days}, DATE'{first}')"
         latest = f"least(CAST(trans_ts AS DATE), DATE'{last}')"
         dates = f"IF({earliest} <= {latest}, sequence({earliest}, {latest}), array())"
-        ledger = self._ledger_with(*columns, "received_ts", "superseded_ts")
+        versions = self._transactions_with(*columns, "received_ts", "superseded_ts")
         return (
-            self._seen_by_runs(offer_on(ledger, served_dates(self.rules, dates), self.rules))
+            self._seen_by_runs(offer_on(versions, served_dates(self.rules, dates), self.rules))
             .where("superseded_ts IS NULL OR run_ts < superseded_ts")
             .drop("received_ts", "superseded_ts", "run_ts")
         )
