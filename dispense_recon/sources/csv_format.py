@@ -10,6 +10,8 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

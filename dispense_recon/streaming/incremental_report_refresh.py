@@ -27,8 +27,6 @@ class LiveReport(LiveTable):
     layout = REPORT_TABLE
 
     def __init__(self, tables: SourceTables, output: str, rules: Rules = DEFAULT_RULES) -> None:
-        if rules.cancel_horizon_hours is None:
-            raise ValueError("without a horizon, any cancellation could change every earlier day")
         super().__init__(tables.checked(*MASTER_TABLES, "tenants"), output, rules)
         self.alarms = AlarmJournal(self.spark, self.state_folder, rules)
         self.versions = VersionJournal(self.spark, self.state_folder)

@@ -37,6 +37,8 @@ class LiveTable(ABC):
     storage_columns: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, tables: SourceTables, output: str, rules: Rules = DEFAULT_RULES) -> None:
+        if rules.cancel_horizon_hours is None:
+            raise ValueError("a live table needs a horizon, or any batch could change every day")
         self.spark = tables.spark
         self.tables = tables
         self.rules = rules
