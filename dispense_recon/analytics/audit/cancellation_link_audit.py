@@ -21,16 +21,24 @@ _LINK_STATE = """
 
 
 def cancellation_link_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Every cancellation with the state of its link, and whether an alarm explains it."""
+    """Each cancellation checked against the issue that it names and against the alarms."""
     recon = Reconciliation.read(spark, source)
-    targets = recon.transactions.selectExpr(
+    return audit_links(recon.ledger, recon.transactions, recon.alarms)
+
+
+def audit_links(ledger: DataFrame, transactions: DataFrame, alarms: DataFrame) -> DataFrame:
+    """Every cancellation with the state of its link, and whether an alarm explains it.
+
+    The issue that it names is sought among all current `transactions`, in the ledger or not.
+    """
+    targets = transactions.selectExpr(
         "trans_number AS related_key",
         f"{IS_ISSUE} AS is_issue",
         "issued_to",
         "crib_bin AS issued_at",
         "status IS NULL AS still_open",
     )
-    linked = lookup(recon.ledger.where(IS_CANCELLATION), targets, ["related_key"], "left")
+    linked = lookup(ledger.where(IS_CANCELLATION), targets, ["related_key"], "left")
     links = materialize(
         linked.selectExpr(
             "trans_number", "related_key", *PAIR, "trans_ts", "still_open", f"{_FITS} AS fits"
@@ -42,7 +50,7 @@ def cancellation_link_audit(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("related_key")
         .agg(F.expr("min(struct(trans_ts, trans_number)).trans_number AS first_number"))
     )
-    alarmed = recon.alarms.selectExpr(*PAIR, "explode(array(report_date, report_date + 1)) AS day")
+    alarmed = alarms.selectExpr(*PAIR, "explode(array(report_date, report_date + 1)) AS day")
     dated = lookup(links, firsts, ["related_key"], "left").withColumn("day", F.to_date("trans_ts"))
     return flag_found(dated, alarmed, [*PAIR, "day"], "explained").selectExpr(
         "trans_number", "related_key", _LINK_STATE, "explained"

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.operators.totals import BOOKED_FIGURES, total_bookings
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def daily_booked_units(spark: SparkSession, source: str) -> DataFrame:
-    """Each tenant's open issues and cancellations per day as booked, in rows and in units."""
+    """Each tenant's daily bookings before any alarm is matched, as control totals."""
     recon = Reconciliation.read(spark, source)
-    per_crib = total_bookings(recon.ledger, "crib", F.to_date("trans_ts").alias("report_date"))
+    return total_daily_bookings(recon.ledger, recon.scope)
+
+
+def total_daily_bookings(ledger: DataFrame, scope: CribRanges) -> DataFrame:
+    """Each tenant's open issues and cancellations per day as booked, in rows and in units."""
+    per_crib = total_bookings(ledger, "crib", F.to_date("trans_ts").alias("report_date"))
     return (
-        recon.scope.covering(per_crib)
+        scope.covering(per_crib)
         .groupBy("tenant_id", "report_date")
         .agg(*(F.sum(figure).alias(figure) for figure in BOOKED_FIGURES))
     )

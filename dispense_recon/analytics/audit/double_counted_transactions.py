@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from dispense_recon.functions.outcomes import outcome_of_rank, outcome_rank, units
 from dispense_recon.operators.matching import can_recur
 from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.rules import DEFAULT_RULES, Rules
 
 
 def double_counted_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions that a sum over a tenant's daily reports would count twice."""
+    recon = Reconciliation.read(spark, source)
+    return find_double_counts(recon.report("trans_number", "trans_ts", "trans_type", "quantity"))
+
+
+def find_double_counts(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The transactions that appear in two daily reports of one tenant, with both outcomes.
 
     These are late-evening issues taken by the next day's incident, and cancellations that also
     serve the day before. No other row needs to be shuffled.
     """
-    recon = Reconciliation.read(spark, source)
-    report = recon.report("trans_number", "trans_ts", "trans_type", "quantity")
     return (
-        report.where(can_recur(recon.rules))
+        report.where(can_recur(rules))
         .groupBy("tenant_id", "trans_number")
         .agg(
             F.min("report_date").alias("first_date"),

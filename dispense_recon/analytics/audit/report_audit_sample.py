@@ -10,15 +10,20 @@ _STRATUM = ["tenant_id", "outcome"]
 _TICKET = "sha2(concat_ws('|', tenant_id, report_date, trans_number), 256)"
 
 
-def report_audit_sample(spark: SparkSession, source: str, size: int = 20) -> DataFrame:
+def report_audit_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Twenty report rows per tenant and outcome, drawn from all days."""
+    return draw_sample(Reconciliation.read(spark, source).report("trans_number"))
+
+
+def draw_sample(report: DataFrame, size: int = 20) -> DataFrame:
     """Per tenant and outcome, the `size` report rows with the smallest tickets.
 
     A row's `weight` is the number of report rows that it stands for.
     """
-    report = Reconciliation.read(spark, source).report("trans_number")
-    strata = report.groupBy(*_STRATUM).agg(F.expr("count(*) AS stratum_rows"))
+    strata = report.groupBy(*_STRATUM).agg(F.expr("count(trans_number) AS stratum_rows"))
     ticketed = report.withColumn("ticket", F.expr(_TICKET))
     drawn = first_per_group(ticketed, _STRATUM, ["ticket"], size, "draw")
+    weight = f"stratum_rows / least(stratum_rows, {size}) AS weight"
     return drawn.join(strata, _STRATUM).selectExpr(
-        *report.columns, "ticket", "stratum_rows", f"stratum_rows / least(stratum_rows, {size}) AS weight"
+        "tenant_id", "report_date", "trans_number", "outcome", "ticket", "stratum_rows", weight
     )

@@ -21,6 +21,11 @@ def report_restatements(spark: SparkSession, source: str) -> DataFrame:
     runs = first_runs(recon.runs)
     sent = ReconciliationAsRun(recon.tables, runs).report("trans_number", "quantity")
     final = lookup(recon.report("trans_number", "quantity"), runs, ["report_date"])
+    return compare_reports(sent, final)
+
+
+def compare_reports(sent: DataFrame, final: DataFrame) -> DataFrame:
+    """The rows that were added, removed or changed. Both sides carry the `run_id` compared with."""
     return (
         _side(sent, "sent")
         .join(_side(final, "final"), _KEY, "full")

@@ -20,8 +20,12 @@ _CAUSE = """
 
 
 def unmatched_alarm_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Why pending alarms found no issue to cancel, incident by incident."""
+    return explain_unmatched(Reconciliation.read(spark, source))
+
+
+def explain_unmatched(recon: Reconciliation) -> DataFrame:
     """Each incident with unmatched alarms, and the first cause that applies."""
-    recon = Reconciliation.read(spark, source)
     unmatched = recon.balance().where("unmatched > 0")
     unmatched = flag_found(unmatched, recon.tables["employees"], ["employee_id"], "employee_known")
     unmatched = flag_found(unmatched, recon.tables["stations"], ["crib_bin"], "station_known")

@@ -11,16 +11,19 @@ _PEER_GROUP = ("tenant_id", "job_role")
 _PEERS = f"PARTITION BY {', '.join(_PEER_GROUP)}"
 
 
-def consumption_outliers(
-    spark: SparkSession, source: str, min_peers: int = 5, threshold: float = 5
-) -> DataFrame:
+def consumption_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """The employees who, over all days, took far more than their colleagues."""
+    report = Reconciliation.read(spark, source).report("employee_id", "job_role", "quantity")
+    return find_outliers(report)
+
+
+def find_outliers(report: DataFrame, min_peers: int = 5, threshold: float = 5) -> DataFrame:
     """Employees more than `threshold` spreads above the median of their job role at their tenant.
 
     The spread is the median absolute deviation, but at least 1. Both medians are exact and come
     from each group's histogram of totals. A group that drew U units has at most about √(2U)
     different totals, so even a group of millions makes a small window.
     """
-    report = Reconciliation.read(spark, source).report("employee_id", "job_role", "quantity")
     employees = (
         report.where(IS_DELIVERED)
         .groupBy(*_PEER_GROUP, "employee_id")

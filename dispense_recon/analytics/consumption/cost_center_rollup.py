@@ -15,11 +15,15 @@ _GROUP_LEVEL = """
 
 
 def cost_center_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Each tenant's monthly outcomes by cost centre and job role, with subtotals for both levels."""
+    """What each tenant can charge back to its cost centres, month by month."""
     recon = Reconciliation.read(spark, source)
+    return roll_up_cost_centers(recon.report("employee_id", "cost_center", "job_role", "quantity"))
+
+
+def roll_up_cost_centers(report: DataFrame) -> DataFrame:
+    """Each tenant's monthly outcomes by cost centre and job role, with both subtotals."""
     per_employee = (
-        recon.report("employee_id", "cost_center", "job_role", "quantity")
-        .withColumn("month_start", F.trunc("report_date", "MONTH"))
+        report.withColumn("month_start", F.trunc("report_date", "MONTH"))
         .groupBy(*_ROLE, "employee_id")
         .agg(*outcome_quantities())
     )

@@ -8,8 +8,13 @@ from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def daily_item_consumption(spark: SparkSession, source: str) -> DataFrame:
-    """The four totals per tenant, day and item, and how many employees received the item."""
+    """Each tenant's detailed daily consumption."""
     report = Reconciliation.read(spark, source).report("item", "employee_id", "quantity")
+    return total_by_item(report)
+
+
+def total_by_item(report: DataFrame) -> DataFrame:
+    """The four totals per tenant, day and item, and how many employees received the item."""
     return report.groupBy("tenant_id", "report_date", "item").agg(
         *outcome_quantities(),
         F.expr(f"count(DISTINCT IF({IS_DELIVERED}, employee_id, NULL)) AS employees_served"),

@@ -17,8 +17,13 @@ _PREVIOUS_WEEK = """
 
 
 def employee_withdrawals(spark: SparkSession, source: str) -> DataFrame:
-    """Per week from Monday, what each employee received and what is booked but never dropped."""
+    """Each employee's withdrawals per tenant and week, beside those of the week before."""
     report = Reconciliation.read(spark, source).report("item", "employee_id", "quantity")
+    return total_by_employee_week(report)
+
+
+def total_by_employee_week(report: DataFrame) -> DataFrame:
+    """Per week from Monday, what each employee received and what is booked but never dropped."""
     return (
         report.where(F.col("outcome").isin(DELIVERED, NO_DROP))
         .groupBy("tenant_id", "employee_id", F.expr("trunc(report_date, 'WEEK') AS week_start"))

@@ -14,11 +14,16 @@ from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def monthly_statement(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly totals per tenant in which every transaction counts once."""
+    report = Reconciliation.read(spark, source).report("trans_number", "trans_ts", "quantity")
+    return total_by_month(report)
+
+
+def total_by_month(report: DataFrame) -> DataFrame:
     """Each tenant's totals by the month in which the transactions happened.
 
     Where two daily reports list a transaction, the outcome that an alarm explains prevails.
     """
-    report = Reconciliation.read(spark, source).report("trans_number", "trans_ts", "quantity")
     month_start = F.expr("trunc(CAST(trans_ts AS DATE), 'MONTH') AS month_start")
     explained = F.col("outcome").isin(NO_DROP, CANCELLED_NO_DROP)
     return (

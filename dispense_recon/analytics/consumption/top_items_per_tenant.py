@@ -8,9 +8,13 @@ from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
-def top_items_per_tenant(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
+def top_items_per_tenant(spark: SparkSession, source: str) -> DataFrame:
+    """Each tenant's ten most consumed items over all days."""
+    return rank_items(Reconciliation.read(spark, source).report("item", "quantity"))
+
+
+def rank_items(report: DataFrame, top: int = 10) -> DataFrame:
     """The `top` items by units delivered, with their share of all that the tenant consumed."""
-    report = Reconciliation.read(spark, source).report("item", "quantity")
     items = (
         report.where(IS_DELIVERED)
         .groupBy("tenant_id", "item")
@@ -18,7 +22,8 @@ def top_items_per_tenant(spark: SparkSession, source: str, top: int = 10) -> Dat
         .where("delivered_qty > 0")
     )
     totals = items.groupBy("tenant_id").agg(F.sum("delivered_qty").alias("total"))
-    best = first_per_group(items, ["tenant_id"], [F.desc("delivered_qty"), "item"], top, "item_rank")
+    order = [F.desc("delivered_qty"), "item"]
+    best = first_per_group(items, ["tenant_id"], order, top, "item_rank")
     so_far = "sum(delivered_qty) OVER (PARTITION BY tenant_id ORDER BY item_rank)"
     return best.join(totals, "tenant_id").selectExpr(
         "tenant_id",

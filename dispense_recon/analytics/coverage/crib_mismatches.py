@@ -6,18 +6,24 @@ from pyspark.sql import functions as F
 from dispense_recon.functions.cribs import crib_number
 from dispense_recon.operators.joins import flag_found
 from dispense_recon.operators.ledger import IS_CANCELLATION, IS_ISSUE
+from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.sources.workspace import materialize
 
 
 def crib_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """The transactions whose contradictory cribs can send them to the wrong tenant."""
+    recon = Reconciliation.read(spark, source)
+    return find_mismatches(recon.ledger, recon.scope)
+
+
+def find_mismatches(ledger: DataFrame, scope: CribRanges) -> DataFrame:
     """Issues and cancellations whose own crib, station crib and bin name disagree.
 
     `changes_tenant` tells whether some active tenant covers only one of the own and the named crib.
     """
-    recon = Reconciliation.read(spark, source)
     disagreeing = (
-        recon.ledger.where(f"{IS_ISSUE} OR {IS_CANCELLATION}")
+        ledger.where(f"{IS_ISSUE} OR {IS_CANCELLATION}")
         .withColumn("named_crib", crib_number("crib_bin"))
         .where("(crib = station_crib AND crib = named_crib) IS NOT TRUE")
         .select("trans_number", "crib_bin", "crib", "station_crib", "named_crib", "units")
@@ -33,7 +39,7 @@ def crib_mismatches(spark: SparkSession, source: str) -> DataFrame:
             "stack(2, cribs.crib, cribs.named_crib, cribs.named_crib, cribs.crib) AS (crib, other)",
         )
     )
-    one_sided = recon.scope.covering(both_ways).where(
+    one_sided = scope.covering(both_ways).where(
         "(other BETWEEN first_crib AND last_crib) IS NOT TRUE"
     )
     return flag_found(mismatches, one_sided, ["cribs"], "changes_tenant").drop("cribs")

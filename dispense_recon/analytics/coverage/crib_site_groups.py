@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 from dispense_recon.operators.graphs import connected_components
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_ISSUE
+from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.sources.workspace import materialize
 
 
-def crib_site_groups(spark: SparkSession, source: str, min_issues: int = 3) -> DataFrame:
+def crib_site_groups(spark: SparkSession, source: str) -> DataFrame:
+    """The dispensers grouped into sites by the employees that they share."""
+    recon = Reconciliation.read(spark, source)
+    return group_into_sites(recon.ledger, recon.scope)
+
+
+def group_into_sites(ledger: DataFrame, scope: CribRanges, min_issues: int = 3) -> DataFrame:
     """Every crib in use with its site, the site's size, and how many active tenants it has.
 
     Two cribs share a site if one employee drew at least `min_issues` times at each, or if a chain
     of such links connects them. Linking each of an employee's cribs to the lowest of them gives
     the same sites as linking all with all.
     """
-    recon = Reconciliation.read(spark, source)
-    issues = recon.ledger.where(f"{IS_ISSUE} AND crib IS NOT NULL")
+    issues = ledger.where(f"{IS_ISSUE} AND crib IS NOT NULL")
     visits = materialize(issues.groupBy("employee_id", "crib").count(), "visits")
     regular = visits.where(F.col("count") >= min_issues)
     lowest = regular.groupBy("employee_id").agg(F.min("crib").alias("a"))
@@ -30,7 +36,7 @@ def crib_site_groups(spark: SparkSession, source: str, min_issues: int = 3) -> D
         F.expr("min(crib) AS site_id"), F.expr("count(*) AS site_cribs")
     )
     tenants = (
-        recon.scope.covering(cribs)
+        scope.covering(cribs)
         .groupBy("component")
         .agg(F.expr("count(DISTINCT tenant_id) AS site_tenants"))
     )

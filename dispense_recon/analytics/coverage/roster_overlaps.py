@@ -12,19 +12,24 @@ _OVERLAP = ["tenant_a", "tenant_b", "shared_first", "shared_last"]
 
 
 def roster_overlaps(spark: SparkSession, source: str) -> DataFrame:
+    """The active tenants whose ranges overlap, and how much is reported to both."""
+    return measure_overlaps(Reconciliation.read(spark, source))
+
+
+def measure_overlaps(recon: Reconciliation) -> DataFrame:
     """Each two active tenants that share cribs, with the rows and units reported to both.
 
     Report rows are never paired. Who gets a row depends on just two cribs, so rows are summed by
     those first, and only the sums are held against the overlaps.
     """
-    recon = Reconciliation.read(spark, source)
     overlaps = _overlapping_tenants(recon)
     routes = _rows_by_route(recon).selectExpr(
         "*", "explode(array_distinct(array(alarm_crib, own_crib))) AS crib"
     )
     reaches_narrower_once = "crib = alarm_crib OR alarm_crib NOT BETWEEN first_crib AND last_crib"
     reaches_wider = " OR ".join(
-        f"{crib} BETWEEN wider.first_crib AND wider.last_crib" for crib in ("alarm_crib", "own_crib")
+        f"{crib} BETWEEN wider.first_crib AND wider.last_crib"
+        for crib in ("alarm_crib", "own_crib")
     )
     shared = CribRanges(overlaps).covering(routes).where(reaches_narrower_once).where(reaches_wider)
     return (

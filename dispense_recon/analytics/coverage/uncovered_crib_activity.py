@@ -11,12 +11,17 @@ from dispense_recon.sources.workspace import materialize
 
 
 def uncovered_crib_activity(spark: SparkSession, source: str) -> DataFrame:
-    """The cribs in use that no active tenant covers, with their activity and the reason."""
+    """The dispensers that are in use but lie in no active tenant's range."""
     recon = Reconciliation.read(spark, source)
-    movements = recon.ledger.where(f"{IS_ISSUE} OR {IS_CANCELLATION}")
+    return find_uncovered(recon.ledger, recon.alarms, recon.roster)
+
+
+def find_uncovered(ledger: DataFrame, alarms: DataFrame, roster: DataFrame) -> DataFrame:
+    """The cribs in use that no active tenant covers, with their activity and the reason."""
+    movements = ledger.where(f"{IS_ISSUE} OR {IS_CANCELLATION}")
     per_crib = (
         movements.selectExpr("crib", "trans_ts AS ts", "trans_type")
-        .unionByName(recon.alarms.selectExpr("crib", "event_ts AS ts"), allowMissingColumns=True)
+        .unionByName(alarms.selectExpr("crib", "event_ts AS ts"), allowMissingColumns=True)
         .where("crib IS NOT NULL")
         .groupBy("crib")
         .agg(
@@ -28,7 +33,7 @@ def uncovered_crib_activity(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     activity = materialize(per_crib, "crib-activity")
-    listed = in_state(recon.roster, "active", "inactive")
+    listed = in_state(roster, "active", "inactive")
     cover = (
         CribRanges(listed.select("first_crib", "last_crib", "roster_state"))
         .covering(activity)

@@ -10,15 +10,18 @@ from dispense_recon.sources.tables import SourceTables
 _PERCENTILES = (50, 90, 99)
 
 
-def approx_arrival_delay_quantiles(
-    spark: SparkSession, source: str, accuracy: int = 2000
-) -> DataFrame:
+def approx_arrival_delay_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Each dispenser's median, 90th and 99th percentile of upload delay."""
+    return estimate_delays(SourceTables(spark, source)["crib_transactions"])
+
+
+def estimate_delays(transactions: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per crib, the usual and the worst seconds from a transaction to its first arrival.
 
     Each figure is a real delay whose rank is off by at most `1 / accuracy` of the crib's
     transactions. Tasks send small summaries rather than delays, so a busy crib costs no more.
     """
-    originals = original_versions(SourceTables(spark, source)["crib_transactions"])
+    originals = original_versions(transactions)
     delay = seconds_between("trans_ts", "received_ts")
     quantiles = F.percentile_approx(delay, [percent / 100 for percent in _PERCENTILES], accuracy)
     return (

@@ -13,23 +13,25 @@ _ARRIVED_SHARE = """
 
 
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
+    """The share of alarms and transactions that has arrived after each number of days."""
+    recon = Reconciliation.read(spark, source)
+    return profile_lateness(recon.tables["crib_transactions"], recon.alarms)
+
+
+def profile_lateness(transactions: DataFrame, alarms: DataFrame) -> DataFrame:
     """How many alarms, new transactions and changes arrived how many calendar days late.
 
     Every version is counted as a change, and each number's first version is then moved over to
     the new transactions. That takes aggregations only, however often a number repeats.
     """
-    recon = Reconciliation.read(spark, source)
-    versions = (
-        recon.tables["crib_transactions"]
-        .selectExpr("trans_number", "received_ts", _lag_days("trans_ts"))
-        .distinct()
-    )
+    arrivals = transactions.selectExpr("trans_number", "received_ts", _lag_days("trans_ts"))
+    versions = arrivals.distinct()
     originals = versions.groupBy("trans_number").agg(
         F.expr("min_by(lag_days, received_ts) AS lag_days")
     )
     moved = "stack(2, 'new_transaction', 1, 'changed_transaction', -1) AS (row_kind, weight)"
     return (
-        recon.alarms.selectExpr(_lag_days("event_ts"), "'alarm' AS row_kind", "1 AS weight")
+        alarms.selectExpr(_lag_days("event_ts"), "'alarm' AS row_kind", "1 AS weight")
         .union(versions.selectExpr("lag_days", "'changed_transaction' AS row_kind", "1 AS weight"))
         .union(originals.selectExpr("lag_days", moved))
         .groupBy("row_kind", "lag_days")

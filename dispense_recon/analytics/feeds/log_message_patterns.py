@@ -5,20 +5,26 @@ from pyspark.sql import functions as F
 
 from dispense_recon.functions.messages import message_pattern
 from dispense_recon.operators.alarms import is_accepted_alarm, with_alarm_fields
+from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.tables import SourceTables
 
 
 def log_message_patterns(spark: SparkSession, source: str) -> DataFrame:
+    """The whole log reduced to its message patterns."""
+    return count_patterns(SourceTables(spark, source)["event_log"])
+
+
+def count_patterns(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each program's message patterns, with how many of their rows are accepted as alarms."""
     return (
-        with_alarm_fields(SourceTables(spark, source)["event_log"])
+        with_alarm_fields(log, rules)
         .groupBy(
             F.expr("coalesce(program_name, '') AS program_name"),
             message_pattern("message").alias("message_pattern"),
         )
         .agg(
             F.expr("count(*) AS row_count"),
-            F.count_if(is_accepted_alarm()).alias("alarms"),
+            F.count_if(is_accepted_alarm(rules)).alias("alarms"),
             F.expr("min(event_ts) AS first_ts"),
             F.expr("max(event_ts) AS last_ts"),
         )

@@ -11,13 +11,17 @@ _SKETCH_BITS = 14
 _FIGURES = ("employees_served", "employees_hit")
 
 
-def approx_affected_employees(spark: SparkSession, source: str, window_days: int = 7) -> DataFrame:
+def approx_affected_employees(spark: SparkSession, source: str) -> DataFrame:
+    """About how many employees of each tenant were served and met a no-drop, week by week."""
+    return estimate_affected(Reconciliation.read(spark, source))
+
+
+def estimate_affected(recon: Reconciliation, window_days: int = 7) -> DataFrame:
     """Per tenant and scheduled day, about how many employees were served and how many hit.
 
     Both count different employees over the trailing `window_days`. Each tenant's day is reduced to
     two HyperLogLog sketches, so the overlapping windows merge sketches instead of badges.
     """
-    recon = Reconciliation.read(spark, source)
     # Badges are hashed first because the sketch would skip an empty one.
     served = recon.ledger.where(IS_OPEN_ISSUE).selectExpr(
         "crib", "CAST(trans_ts AS DATE) AS day", "xxhash64(employee_id) AS employees_served"

@@ -7,13 +7,17 @@ from dispense_recon.operators.alarms import PAIR
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
-def approx_heavy_alarm_keys(spark: SparkSession, source: str, one_in: int = 1000) -> DataFrame:
+def approx_heavy_alarm_keys(spark: SparkSession, source: str) -> DataFrame:
+    """The employees and bins that together raise at least a thousandth of all alarms."""
+    return find_heavy_pairs(Reconciliation.read(spark, source).alarms)
+
+
+def find_heavy_pairs(alarms: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs that raise at least one in `one_in` of the fleet's alarms.
 
     An estimate would do, but the counts are exact: tasks sum their own alarms before the shuffle,
     and the total comes from that same shuffle, so a sketch would not save a pass over the log.
     """
-    alarms = Reconciliation.read(spark, source).alarms
     pairs = alarms.groupBy(*PAIR).agg(F.expr("count(*) AS estimated_alarms"))
     with_total = pairs.withColumn("total_alarms", pairs.agg(F.sum("estimated_alarms")).scalar())
     return with_total.where(f"estimated_alarms * {one_in} >= total_alarms")

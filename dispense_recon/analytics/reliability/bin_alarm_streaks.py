@@ -9,11 +9,14 @@ from dispense_recon.operators.bursts import alarm_bursts
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
-def bin_alarm_streaks(spark: SparkSession, source: str, min_days: int = 3) -> DataFrame:
+def bin_alarm_streaks(spark: SparkSession, source: str) -> DataFrame:
+    """The bins that raised alarms on three or more days in a row."""
+    return find_streaks(Reconciliation.read(spark, source).alarms)
+
+
+def find_streaks(alarms: DataFrame, min_days: int = 3) -> DataFrame:
     """Each run of at least `min_days` consecutive days on which a bin raised alarms."""
-    by_day = Reconciliation.read(spark, source).alarms.withColumn(
-        "event_ts", F.expr("CAST(report_date AS TIMESTAMP_NTZ)")
-    )
+    by_day = alarms.withColumn("event_ts", F.expr("CAST(report_date AS TIMESTAMP_NTZ)"))
     streak_days = "datediff(CAST(end_ts AS DATE), CAST(start_ts AS DATE)) + 1"
     streaks = alarm_bursts(by_day, timedelta(days=2), F.expr(streak_days) >= min_days)
     return streaks.selectExpr(

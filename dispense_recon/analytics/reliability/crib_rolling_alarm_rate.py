@@ -10,13 +10,18 @@ _TRAILING_WEEK = "PARTITION BY crib ORDER BY report_date RANGE 6 PRECEDING"
 
 
 def crib_rolling_alarm_rate(spark: SparkSession, source: str) -> DataFrame:
-    """Each crib's issues and alarms per day, and its alarms per issue over the trailing week."""
+    """How each dispenser's alarms per issue develop from day to day."""
     recon = Reconciliation.read(spark, source)
-    issues = recon.ledger.where(f"{IS_ISSUE} AND crib IS NOT NULL").selectExpr(
+    return roll_alarm_rates(recon.alarms, recon.ledger)
+
+
+def roll_alarm_rates(alarms: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each crib's issues and alarms per day, and its alarms per issue over the trailing week."""
+    issues = ledger.where(f"{IS_ISSUE} AND crib IS NOT NULL").selectExpr(
         "crib", "CAST(trans_ts AS DATE) AS report_date", "false AS is_alarm"
     )
     return (
-        issues.unionByName(recon.alarms.selectExpr("crib", "report_date", "true AS is_alarm"))
+        issues.unionByName(alarms.selectExpr("crib", "report_date", "true AS is_alarm"))
         .groupBy("crib", "report_date")
         .agg(F.expr("count_if(NOT is_alarm) AS issues"), F.expr("count_if(is_alarm) AS alarms"))
         .selectExpr(

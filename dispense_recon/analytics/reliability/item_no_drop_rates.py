@@ -10,19 +10,25 @@ from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def item_no_drop_rates(spark: SparkSession, source: str) -> DataFrame:
+    """The items compared by how often they fail to drop."""
+    return rate_items(Reconciliation.read(spark, source))
+
+
+def rate_items(recon: Reconciliation) -> DataFrame:
     """Per item across the fleet, the share of its issues that an alarm followed.
 
     Rank by `rate_lower_bound`, which does not let one failure in two issues top the list.
     """
-    recon = Reconciliation.read(spark, source)
     issues = recon.ledger.where(IS_ISSUE).groupBy("item").agg(F.expr("count(*) AS issues"))
     failures = (
-        latest_issue_before(recon.alarms, recon.ledger, recon.rules, "item")
+        latest_issue_before(recon.alarms, recon.transactions, recon.masters, recon.rules, "item")
         .where("issue IS NOT NULL")
         .select("issue.item", "crib_bin", "issue.trans_number")
         .distinct()
         .groupBy("item")
-        .agg(F.expr("count(*) AS failed_issues"), F.expr("count(DISTINCT crib_bin) AS failing_bins"))
+        .agg(
+            F.expr("count(*) AS failed_issues"), F.expr("count(DISTINCT crib_bin) AS failing_bins")
+        )
     )
     failed, tried = F.col("failed_issues"), F.col("issues")
     return (

@@ -14,14 +14,17 @@ _AGE_BAND = """
 
 
 def pending_backlog_aging(spark: SparkSession, source: str) -> DataFrame:
-    """The issues still to cancel per tenant and cost centre, by their age at the latest run."""
+    """The issues that still await cancelling per tenant and cost centre, in bands of age."""
     recon = Reconciliation.read(spark, source)
-    backlog = (
-        recon.no_drops("trans_number", "cost_center", "quantity")
-        .groupBy("tenant_id", "trans_number", "cost_center", "quantity")
-        .agg(F.min("report_date").alias("listed_on"))
+    return age_backlog(recon.no_drops("trans_number", "cost_center", "quantity"), recon.runs)
+
+
+def age_backlog(no_drops: DataFrame, runs: DataFrame) -> DataFrame:
+    """Count each no-drop once, by the days from its first listing to the latest run."""
+    backlog = no_drops.groupBy("tenant_id", "trans_number", "cost_center", "quantity").agg(
+        F.min("report_date").alias("listed_on")
     )
-    latest_run = recon.runs.selectExpr("CAST(max(run_ts) AS DATE) AS today").dropna()
+    latest_run = runs.selectExpr("CAST(max(run_ts) AS DATE) AS today").dropna()
     return (
         repeat_for_each(backlog, latest_run)
         .withColumn("age", F.datediff("today", "listed_on"))

@@ -11,9 +11,15 @@ from dispense_recon.operators.sessions import find_sessions, join_during
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
-def retry_sessions(
-    spark: SparkSession,
-    source: str,
+def retry_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Employees asking one bin again and again within minutes, with or without alarms."""
+    recon = Reconciliation.read(spark, source)
+    return find_retries(recon.ledger, recon.alarms)
+
+
+def find_retries(
+    ledger: DataFrame,
+    alarms: DataFrame,
     max_gap: timedelta = timedelta(minutes=5),
     alarm_delay: timedelta = timedelta(seconds=60),
 ) -> DataFrame:
@@ -21,17 +27,16 @@ def retry_sessions(
 
     `alarms` counts the pair's alarms from the first issue until `alarm_delay` after the last.
     """
-    recon = Reconciliation.read(spark, source)
     pause = max_gap + timedelta(microseconds=1)
-    issues = recon.ledger.where(IS_ISSUE).selectExpr("*", "IF(status IS NULL, units, 0) AS open_qty")
+    issues = ledger.where(IS_ISSUE).selectExpr("*", "IF(status IS NULL, units, 0) AS open_qty")
     sessions = (
         find_sessions(issues, PAIR, "trans_ts", pause, sums=["open_qty"])
         .withColumnRenamed("events", "issues")
         .where("issues >= 2")
     )
-    alarms = recon.alarms.groupBy(*PAIR, "event_ts").count()
+    instants = alarms.groupBy(*PAIR, "event_ts").count()
     return (
-        join_during(sessions, alarms, PAIR, "event_ts", pause, grace=alarm_delay)
+        join_during(sessions, instants, PAIR, "event_ts", pause, grace=alarm_delay)
         .groupBy(*sessions.columns)
         .agg(F.expr("coalesce(sum(count), 0) AS alarms"))
     )

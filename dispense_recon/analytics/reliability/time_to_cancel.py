@@ -11,6 +11,11 @@ from dispense_recon.sources.workspace import materialize
 
 
 def time_to_cancel(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each tenant's incidents get cancelled, and how quickly."""
+    return measure_delays(Reconciliation.read(spark, source).balance())
+
+
+def measure_delays(balance: DataFrame) -> DataFrame:
     """Per tenant, how many incidents were cancelled, and exact quantiles of the seconds it took.
 
     The delay runs from an incident's first alarm to its first cancellation, and is 0 if that came
@@ -18,9 +23,7 @@ def time_to_cancel(spark: SparkSession, source: str) -> DataFrame:
     """
     delay = seconds_between("first_alarm_ts", "greatest(first_cancel_ts, first_alarm_ts)")
     histogram = (
-        Reconciliation.read(spark, source)
-        .balance()
-        .groupBy("tenant_id", F.when(F.col("cancels") > 0, delay).alias("delay"))
+        balance.groupBy("tenant_id", F.when(F.col("cancels") > 0, delay).alias("delay"))
         .agg(F.expr("count(*) AS frequency"))
     )
     delays = materialize(histogram, "delays")
@@ -29,7 +32,8 @@ def time_to_cancel(spark: SparkSession, source: str) -> DataFrame:
         F.expr("sum(IF(delay IS NULL, 0, frequency)) AS cancelled_incidents"),
     )
     cancelled = delays.where("delay IS NOT NULL")
-    ranked = running(cancelled, ["tenant_id"], ["delay"], F.floor("delay"), sums={"rank": "frequency"})
+    second = F.floor("delay")
+    ranked = running(cancelled, ["tenant_id"], ["delay"], second, sums={"rank": "frequency"})
     quantiles = (
         lookup(ranked, tenants, ["tenant_id"])
         .groupBy("tenant_id")

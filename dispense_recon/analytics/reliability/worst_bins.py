@@ -5,18 +5,26 @@ from pyspark.sql import functions as F
 
 from dispense_recon.operators.ledger import IS_ISSUE
 from dispense_recon.operators.ordered import first_per_group
+from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
-def worst_bins(spark: SparkSession, source: str, top: int = 10, min_issues: int = 10) -> DataFrame:
-    """Each tenant's `top` bins by alarms per issue, among those with at least `min_issues`."""
+def worst_bins(spark: SparkSession, source: str) -> DataFrame:
+    """The ten bins of each tenant that fail most often for their use."""
     recon = Reconciliation.read(spark, source)
-    alarms = recon.alarms.groupBy("crib_bin").agg(
+    return rank_bins(recon.alarms, recon.ledger, recon.scope)
+
+
+def rank_bins(
+    alarms: DataFrame, ledger: DataFrame, scope: CribRanges, top: int = 10, min_issues: int = 10
+) -> DataFrame:
+    """Each tenant's `top` bins by alarms per issue, among those with at least `min_issues`."""
+    alarmed = alarms.groupBy("crib_bin").agg(
         F.expr("max(crib) AS crib"), F.expr("count(*) AS alarms")
     )
-    issues = recon.ledger.where(IS_ISSUE).groupBy("crib_bin").agg(F.expr("count(*) AS issues"))
-    bins = alarms.join(issues.where(F.col("issues") >= min_issues), "crib_bin")
-    rated = recon.scope.covering(bins).withColumn("alarm_rate", F.expr("alarms / issues"))
+    issues = ledger.where(IS_ISSUE).groupBy("crib_bin").agg(F.expr("count(*) AS issues"))
+    bins = alarmed.join(issues.where(F.col("issues") >= min_issues), "crib_bin")
+    rated = scope.covering(bins).withColumn("alarm_rate", F.expr("alarms / issues"))
     order = [F.desc("alarm_rate"), F.desc("alarms"), "crib_bin"]
     return first_per_group(rated, ["tenant_id"], order, top, "bin_rank").select(
         "tenant_id", "bin_rank", "crib_bin", "alarms", "issues", "alarm_rate"

@@ -1,6 +1,7 @@
 """How the matching responds to its two time windows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +10,30 @@ from dispense_recon.operators.alarms import INCIDENT
 from dispense_recon.operators.matching import count_offers, settle_counts
 from dispense_recon.operators.totals import total_counters
 from dispense_recon.plans.reconciliation import Reconciliation
-from dispense_recon.rules import Rules
+from dispense_recon.rules import DEFAULT_RULES, Rules
+from dispense_recon.sources.tables import SourceTables
 
 _SINCE_MIDNIGHT = "trans_ts - CAST(report_date AS TIMESTAMP_NTZ)"
 
 
-def matching_window_sweep(
-    spark: SparkSession,
-    source: str,
-    lookbacks: Sequence[int] = (0, 2, 6),
-    horizons: Sequence[int] = (24, 48, 96),
+def matching_window_sweep(spark: SparkSession, source: str) -> DataFrame:
+    """Each tenant's counters under the usual time windows and under shorter and longer ones."""
+    return sweep_windows(SourceTables(spark, source), lookbacks=(0, 2, 6), horizons=(24, 48, 96))
+
+
+def sweep_windows(
+    tables: SourceTables,
+    lookbacks: Sequence[int],
+    horizons: Sequence[int],
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each active tenant's counters over all days, for every look-back with every horizon (hours).
 
     The ledger is read and shuffled once, for the widest windows. Each narrower window is just
     another count in the same aggregation.
     """
-    widest = Rules(lookback_hours=max(lookbacks), cancel_horizon_hours=max(horizons))
-    recon = Reconciliation.read(spark, source, widest)
+    widest = replace(rules, lookback_hours=max(lookbacks), cancel_horizon_hours=max(horizons))
+    recon = Reconciliation(tables, widest)
     evenings = ", ".join(
         f"{hours}, count_if(role = 'evening' AND {_SINCE_MIDNIGHT} >= INTERVAL -{hours} HOURS)"
         for hours in lookbacks

@@ -12,7 +12,10 @@ from dispense_recon.plans.reconciliation import Reconciliation
 def nearest_issue_match(spark: SparkSession, source: str) -> DataFrame:
     """Each alarm with the issue just before it, if any. Several alarms can point to one issue."""
     recon = Reconciliation.read(spark, source)
-    return latest_issue_before(recon.alarms, recon.ledger, recon.rules, "status").select(
+    tied = latest_issue_before(
+        recon.alarms, recon.transactions, recon.masters, recon.rules, "status"
+    )
+    return tied.select(
         *PAIR,
         "event_ts",
         "alarms",

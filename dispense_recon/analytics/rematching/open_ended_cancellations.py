@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 
 from dispense_recon.operators.alarms import INCIDENT, PAIR
 from dispense_recon.operators.ledger import IS_CANCELLATION
+from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def open_ended_cancellations(spark: SparkSession, source: str) -> DataFrame:
+    """How each incident balances when its day is rerun with no limit on cancellations."""
+    recon = Reconciliation.read(spark, source)
+    return balance_without_horizon(recon.alarms, recon.ledger, recon.scope)
+
+
+def balance_without_horizon(alarms: DataFrame, ledger: DataFrame, scope: CribRanges) -> DataFrame:
     """Each incident's cancellations of its two days, beside all that came on or after its day.
 
     Cancellations are summed per pair and day, and then from the latest day backwards. No incident
     is joined to its pair's later history, and a window holds one row per calendar day.
     """
-    recon = Reconciliation.read(spark, source)
-    cancellations = recon.ledger.where(IS_CANCELLATION).selectExpr(
+    cancellations = ledger.where(IS_CANCELLATION).selectExpr(
         "CAST(trans_ts AS DATE) AS report_date", *PAIR, "trans_ts", "units"
     )
     pair_days = (
-        recon.alarms.select(*INCIDENT, "crib")
+        alarms.select(*INCIDENT, "crib")
         .unionByName(cancellations, allowMissingColumns=True)
         .groupBy(*INCIDENT)
         .agg(
@@ -38,7 +44,7 @@ def open_ended_cancellations(spark: SparkSession, source: str) -> DataFrame:
         f"sum(day_qty) OVER ({backwards}) AS open_cancel_qty",
         f"max(day_last_ts) OVER ({backwards}) AS last_cancel_ts",
     ).where("alarms > 0")
-    return recon.scope.covering(incidents).selectExpr(
+    return scope.covering(incidents).selectExpr(
         "tenant_id",
         *INCIDENT,
         "alarms",

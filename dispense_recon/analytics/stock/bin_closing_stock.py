@@ -1,5 +1,7 @@
 """Every bin's stock at the end of each day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,21 @@ from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def bin_closing_stock(spark: SparkSession, source: str) -> DataFrame:
-    """A bin's last reading up to each day of the scheduled period, carried over idle days.
+    """Every bin's stock at the end of each day from the first scheduled day to the last."""
+    recon = Reconciliation.read(spark, source)
+    readings = stock_readings(recon.transactions, recon.tables["stations"])
+    return close_days(readings, *Days.found_in(recon.runs, "report_date").ends)
+
+
+def close_days(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """A bin's last reading up to each day of a period, carried over idle days.
 
     Readings are reduced to one per bin and day first, with all history before the period folded
     into its first day. Each of those then stands until the bin's next one.
     """
-    recon = Reconciliation.read(spark, source)
-    first, last = (f"DATE'{day}'" for day in Days.found_in(recon.runs, "report_date").ends)
+    first, last = f"DATE'{first_day}'", f"DATE'{last_day}'"
     closings = (
-        stock_readings(recon.transactions, recon.tables["stations"])
-        .selectExpr("*", f"greatest(CAST(trans_ts AS DATE), {first}) AS day")
+        readings.selectExpr("*", f"greatest(CAST(trans_ts AS DATE), {first}) AS day")
         .where(f"day <= {last}")
         .groupBy("crib_bin", "day")
         .agg(

@@ -9,14 +9,17 @@ from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def stock_continuity_breaks(spark: SparkSession, source: str) -> DataFrame:
-    """The readings that differ from the one before less the units booked. A loss is negative."""
+    """The transactions after which a bin's stock is not what their booking implies."""
     recon = Reconciliation.read(spark, source)
-    readings = stock_readings(recon.transactions, recon.tables["stations"]).select(
-        "crib_bin", *READING_ORDER, "quantity", "bin_qty"
-    )
+    return find_breaks(stock_readings(recon.transactions, recon.tables["stations"]))
+
+
+def find_breaks(readings: DataFrame) -> DataFrame:
+    """The readings that differ from the one before less the units booked. A loss is negative."""
+    levels = readings.select("crib_bin", *READING_ORDER, "quantity", "bin_qty")
     remembered = F.struct("trans_number", "bin_qty")
     return (
-        with_previous(readings, ["crib_bin"], READING_ORDER, minute_slice(), remembered)
+        with_previous(levels, ["crib_bin"], READING_ORDER, minute_slice(), remembered)
         .selectExpr(
             "trans_number",
             "crib_bin",

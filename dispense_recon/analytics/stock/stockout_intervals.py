@@ -9,23 +9,27 @@ from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def stockout_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """The periods in which a bin stood empty, with the alarms raised meanwhile."""
+    recon = Reconciliation.read(spark, source)
+    readings = stock_readings(recon.transactions, recon.tables["stations"])
+    return find_stockouts(readings, recon.alarms)
+
+
+def find_stockouts(readings: DataFrame, alarms: DataFrame) -> DataFrame:
     """Each run of readings without stock, with when it ended and the alarms raised meanwhile.
 
     A bin's readings and alarms are put into one order and cut after every reading with stock. A
     piece then holds one run, the reading that ends it, and the alarms in between. Of those, the
     ones that follow an empty reading count.
     """
-    recon = Reconciliation.read(spark, source)
-    readings = stock_readings(recon.transactions, recon.tables["stations"]).selectExpr(
-        "crib_bin", *READING_ORDER, "bin_qty <= 0 AS empty"
-    )
-    alarms = (
-        recon.alarms.groupBy("crib_bin", F.col("event_ts").alias("trans_ts"))
+    levels = readings.selectExpr("crib_bin", *READING_ORDER, "bin_qty <= 0 AS empty")
+    instants = (
+        alarms.groupBy("crib_bin", F.col("event_ts").alias("trans_ts"))
         .agg(F.expr("count(*) AS alarms"))
         .withColumn("trans_number", F.lit(LAST_NUMBER))
     )
     timeline = running(
-        readings.unionByName(alarms, allowMissingColumns=True),
+        levels.unionByName(instants, allowMissingColumns=True),
         ["crib_bin"],
         [*READING_ORDER, "alarms"],
         minute_slice(),

@@ -79,7 +79,10 @@ def _outbox(args: Arguments) -> None:
 def _scheduled(args: Arguments) -> None:
     """Carry out the daily runs that are not finished yet."""
     tables = _tables(args)
-    runs = runs_at(tables.spark, args.at) if args.at else tables.checked("report_runs")["report_runs"]
+    if args.at:
+        runs = runs_at(tables.spark, args.at)
+    else:
+        runs = tables.checked("report_runs")["report_runs"]
     _print_count(run_scheduled(tables, args.output, runs, _rules(args)), "tenant reports")
 
 

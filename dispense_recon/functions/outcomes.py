@@ -26,7 +26,7 @@ def units(quantity: str = "quantity") -> Column:
 
 
 def outcome_quantities(*outcomes: str) -> list[Column]:
-    """Aggregates, never null, for the totals of some outcomes of report rows; by default all four."""
+    """Aggregates, never null, that total some outcomes of report rows; by default all four."""
     return [
         F.expr(f"coalesce(sum(IF(outcome = '{outcome}', {_units('quantity')}, 0)), 0) AS {total}")
         for outcome, total in TOTAL_COLUMNS.items()

@@ -16,15 +16,21 @@ _DISTANCE = """
 """
 
 
-def employee_usage_segments(
-    spark: SparkSession, source: str, segments: int = 8, min_issues: int = 10, seed: int = 7
+def employee_usage_segments(spark: SparkSession, source: str) -> DataFrame:
+    """The employees grouped into eight segments by the mix of products that they draw."""
+    recon = Reconciliation.read(spark, source)
+    return segment_employees(recon.ledger, recon.tables["inventory"])
+
+
+def segment_employees(
+    ledger: DataFrame, inventory: DataFrame, segments: int = 8, min_issues: int = 10, seed: int = 7
 ) -> DataFrame:
     """Each regular employee's k-means `segment`, and their `distance` from its mean profile.
 
     A profile is the share of an employee's open issues in each product family, which is the first
     two characters of the item.
     """
-    profiles = materialize(_profiles(Reconciliation.read(spark, source), min_issues), "profiles")
+    profiles = materialize(_profiles(ledger, inventory, min_issues), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("shares"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
@@ -40,11 +46,11 @@ def employee_usage_segments(
     )
 
 
-def _profiles(recon: Reconciliation, min_issues: int) -> DataFrame:
+def _profiles(ledger: DataFrame, inventory: DataFrame, min_issues: int) -> DataFrame:
     """Per employee, `issues` and the array of `shares` over the catalogue's families."""
-    families = recon.tables["inventory"].selectExpr(f"sort_array(collect_set({_FAMILY}))")
+    families = inventory.selectExpr(f"sort_array(collect_set({_FAMILY}))")
     return (
-        recon.ledger.where(IS_OPEN_ISSUE)
+        ledger.where(IS_OPEN_ISSUE)
         .groupBy("employee_id", F.expr(f"{_FAMILY} AS family"))
         .agg(F.expr("count(*) AS drawn"))
         .groupBy("employee_id")

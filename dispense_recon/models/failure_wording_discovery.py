@@ -23,9 +23,12 @@ _WORDING = ("program_name", "message_pattern", "known_alarm")
 _BETWEEN_WORDS = r"[\s\p{Z},;:()\[\]=]+|\.(?=\s|\z)"
 
 
-def failure_wording_discovery(
-    spark: SparkSession, source: str, min_lift: float = 3, min_cases: int = 5
-) -> DataFrame:
+def failure_wording_discovery(spark: SparkSession, source: str) -> DataFrame:
+    """The log's wordings, scored by whether they mean that an item failed to drop."""
+    return score_wordings(Reconciliation.read(spark, source))
+
+
+def score_wordings(recon: Reconciliation, min_lift: float = 3, min_cases: int = 5) -> DataFrame:
     """Each wording that names an employee and a bin, with how often a cancellation follows it.
 
     `base_rate` is the share of ordinary cases, with an issue but no alarm, that get a cancellation.
@@ -34,9 +37,8 @@ def failure_wording_discovery(
     known alarm is listed as a yardstick. Other wordings are judged only on cases without a known
     alarm, so a harmless message that tends to accompany one gets no credit for its cancellation.
     """
-    recon = Reconciliation.read(spark, source)
     messages, cases = side_by_side(
-        spark,
+        recon.tables.spark,
         lambda: materialize(_daily_messages(recon), "messages"),
         lambda: materialize(_cases(recon), "cases"),
     )

@@ -14,6 +14,7 @@ from dispense_recon.days import Days
 from dispense_recon.operators.joins import lookup, repeat_for_each
 from dispense_recon.operators.ledger import IS_OPEN_ISSUE
 from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import materialize
 
 # A request for more units than this is taken for a typing mistake that will not come again.
@@ -23,15 +24,20 @@ _PRIOR_REQUESTS = 200
 
 
 def item_demand_forecast(
-    spark: SparkSession, source: str, cutoff: date = date(2024, 3, 25), history_weeks: int = 4
+    spark: SparkSession, source: str, cutoff: date = date(2024, 3, 25)
 ) -> DataFrame:
+    """Each tenant's expected daily demand per item in the week from `cutoff`."""
+    return forecast_week(SourceTables(spark, source), cutoff)
+
+
+def forecast_week(tables: SourceTables, cutoff: date, history_weeks: int = 4) -> DataFrame:
     """A forecast for the seven days from `cutoff`, learned from the weeks before it.
 
-    `actual_qty` and the flat average `baseline_qty` are there to compare it with. Items without demand
-    in the history get no forecast.
+    `actual_qty` and the flat average `baseline_qty` are there to compare it with. Items without
+    demand in the history get no forecast.
     """
     days = Days.between(cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=6))
-    demand = materialize(_daily_demand(Reconciliation.read(spark, source, days=days)), "demand")
+    demand = materialize(_daily_demand(Reconciliation(tables, days=days)), "demand")
     history = demand.where(F.col("day") < cutoff)
     levels = (
         history.groupBy("tenant_id", "item")

@@ -30,9 +30,14 @@ _RECENT_PRIOR_REQUESTS = 5
 def no_drop_risk_model(
     spark: SparkSession, source: str, cutoff: date = date(2024, 3, 25)
 ) -> DataFrame:
-    """Train on the issues before `cutoff`; give each later one its `risk` and what happened."""
+    """Each request from `cutoff` on, with its predicted risk of a no-drop alarm."""
     recon = Reconciliation.read(spark, source)
-    labelled = label_issues(recon.ledger.where(IS_ISSUE), recon.alarms).selectExpr(
+    return score_risk(recon.ledger, recon.alarms, cutoff)
+
+
+def score_risk(ledger: DataFrame, alarms: DataFrame, cutoff: date) -> DataFrame:
+    """Train on the issues before `cutoff`; give each later one its `risk` and what happened."""
+    labelled = label_issues(ledger.where(IS_ISSUE), alarms).selectExpr(
         "trans_number",
         "crib_bin",
         "item",
@@ -45,16 +50,17 @@ def no_drop_risk_model(
     )
     examples = materialize(labelled, "examples")
     is_past = F.col("day") < cutoff
-    requests, alarms = (
+    requests, failures = (
         examples.where(is_past).selectExpr("count(*)", "count_if(alarmed_that_day)").first()
     )
-    if 0 < alarms < requests:
-        features = with_features(examples)
-        training = features.where(is_past).selectExpr("features", "DOUBLE(alarmed_that_day) AS label")
+    if 0 < failures < requests:
+        stored = materialize(with_features(examples), "features")
+        features = stored.withColumn("features", array_to_vector("features"))
+        training = features.where(is_past).withColumn("label", F.expr("DOUBLE(alarmed_that_day)"))
         model = LogisticRegression(regParam=1 / requests, maxIter=25, tol=1e-4).fit(training)
         scored = model.transform(features).withColumn("risk", vector_to_array("probability")[1])
     else:
-        base_rate = (alarms + _PRIOR_ALARMS) / (requests + _PRIOR_REQUESTS)
+        base_rate = (failures + _PRIOR_ALARMS) / (requests + _PRIOR_REQUESTS)
         scored = examples.withColumn("risk", F.lit(base_rate))
     return scored.where(~is_past).select("trans_number", "crib_bin", "alarmed", "risk")
 
@@ -90,17 +96,18 @@ def label_issues(issues: DataFrame, alarms: DataFrame) -> DataFrame:
 
 
 def with_features(examples: DataFrame) -> DataFrame:
-    """Add the vector `features`, drawn from the example itself and from earlier days only."""
+    """Add the array `features`, drawn from the example itself and from earlier days only."""
     bins = _record(examples, "crib_bin", recent_days=(2, 7))
     items = _record(examples, "item")
-    known = lookup(lookup(examples, bins, ["crib_bin", "day"]), items, ["item", "day"])
+    known = lookup(examples, bins, ["crib_bin", "day"], "left")
+    known = lookup(known, items, ["item", "day"], "left")
     log_odds = [f"ln({rate} / (1 - {rate}))" for rate in (*bins.columns[2:], *items.columns[2:])]
     # An alarm names its employee in one word, so it can never be tied to a badge with a space.
     own = ["ln(least(greatest(units, 1), 10))", "DOUBLE(is_retry)", "DOUBLE(badge_has_space)"]
     # A retry already shows that the bin is failing, which leaves less for its record to tell.
     on_retry = [f"IF(is_retry, {feature}, 0)" for feature in log_odds]
     values = F.expr(f"array({', '.join((*log_odds, *own, *on_retry))})")
-    return known.withColumn("features", array_to_vector(values))
+    return known.withColumn("features", values)
 
 
 def _record(examples: DataFrame, key: str, recent_days: tuple[int, ...] = ()) -> DataFrame:

@@ -75,7 +75,9 @@ def _count_directly(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
-def _multiply_tiles(contents: DataFrame, basket: Sequence[str], bands: int, lanes: int) -> DataFrame:
+def _multiply_tiles(
+    contents: DataFrame, basket: Sequence[str], bands: int, lanes: int
+) -> DataFrame:
     """Baskets are dealt into bands and items into lanes. A tile is one band in up to two lanes."""
 
     def multiply(tile: tuple, entries: pd.DataFrame) -> pd.DataFrame:

@@ -10,7 +10,7 @@ from dispense_recon.operators.sessions import find_sessions, join_during
 
 
 def burst_spans(alarms: DataFrame, pause: timedelta) -> DataFrame:
-    """Each bin's runs of alarms without a gap of `pause`, with `start_ts`, `end_ts` and `alarms`."""
+    """Each bin's runs of alarms with no gap of `pause`: `start_ts`, `end_ts` and `alarms`."""
     sessions = find_sessions(alarms, ["crib_bin"], "event_ts", pause)
     return sessions.withColumnRenamed("events", "alarms")
 

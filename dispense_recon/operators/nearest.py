@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from dispense_recon.operators.alarms import INCIDENT
 from dispense_recon.operators.joins import lookup
-from dispense_recon.operators.ledger import IS_ISSUE
+from dispense_recon.operators.ledger import IS_ISSUE, Masters
 from dispense_recon.operators.matching import served_dates
 from dispense_recon.operators.ordered import LAST_NUMBER, minute_slice, running
 from dispense_recon.rules import Rules
 
 
 def latest_issue_before(
-    alarms: DataFrame, ledger: DataFrame, rules: Rules, *columns: str
+    alarms: DataFrame, transactions: DataFrame, masters: Masters, rules: Rules, *columns: str
 ) -> DataFrame:
-    """Each instant at which a pair raised `alarms`, with the last `issue` up to that instant.
+    """Each instant at which a pair raised `alarms`, with the ledger's last `issue` up to then.
 
     `issue` is a struct of `trans_ts`, `trans_number` and `columns`. It can have any status, and is
     null if there was none since the evening before the alarm.
@@ -22,16 +22,20 @@ def latest_issue_before(
     This is an as-of join without pairs: alarms and issues are put into one order, and every row
     takes the latest issue so far.
     """
-    instants = alarms.groupBy(*INCIDENT, "event_ts").agg(F.expr("count(*) AS alarms"))
-    issues = ledger.where(IS_ISSUE).withColumn("report_date", F.explode(served_dates(rules)))
-    issues = lookup(issues, alarms.select(*INCIDENT).distinct(), INCIDENT, "left_semi")
+    instants = (
+        alarms.groupBy(*INCIDENT, F.col("event_ts").alias("ts"))
+        .agg(F.expr("count(*) AS alarms"))
+        .withColumn("trans_number", F.lit(LAST_NUMBER))
+    )
+    offered = transactions.where(IS_ISSUE).withColumns(
+        {"employee_id": F.col("issued_to"), "report_date": F.explode(served_dates(rules))}
+    )
+    met = lookup(offered.drop("issued_to"), alarms.select(*INCIDENT).distinct(), INCIDENT)
     fields = ", ".join(("trans_ts", "trans_number", *columns))
-    timeline = issues.selectExpr(
+    issues = masters.admit(met).selectExpr(
         *INCIDENT, "trans_ts AS ts", "trans_number", f"struct({fields}) AS issue"
-    ).unionByName(
-        instants.selectExpr(*INCIDENT, "event_ts AS ts", f"{LAST_NUMBER} AS trans_number", "alarms"),
-        allowMissingColumns=True,
     )
+    timeline = issues.unionByName(instants, allowMissingColumns=True)
     order = ["ts", "trans_number", "alarms"]
     return (
         running(timeline, INCIDENT, order, minute_slice("ts"), maxima={"issue": "issue"})

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.operators.ordered import first_per_group
@@ -11,9 +11,10 @@ from dispense_recon.rules import DEFAULT_RULES, Rules
 
 
 def runs_at(spark: SparkSession, times: Iterable[datetime]) -> DataFrame:
-    """Runs at given wall-clock times. A time is its run's id, so giving it again repeats nothing."""
+    """Runs at wall-clock times. A time is its run's id, so giving it again repeats nothing."""
     seconds = sorted({f"{time:%Y%m%d%H%M%S}" for time in times})
-    return spark.range(1).select(F.explode(F.lit(seconds)).alias("second")).selectExpr(
+    firings = spark.range(1).select(F.explode(F.lit(seconds)).alias("second"))
+    return firings.selectExpr(
         "CAST(second AS BIGINT) AS run_id", "to_timestamp_ntz(second, 'yyyyMMddHHmmss') AS run_ts"
     )
 
@@ -31,12 +32,15 @@ def first_runs(runs: DataFrame) -> DataFrame:
 
 
 def missed_days(runs: DataFrame) -> DataFrame:
-    """The unreported days between reported ones, each with the time at which runs resumed."""
+    """The unreported days between reported ones, each with the time at which runs resumed.
+
+    The reported days are gathered in one row, which the calendar bounds.
+    """
     reported = runs.groupBy("report_date").agg(F.min("run_ts").alias("resumed_ts"))
-    # One window over all rows is safe here: there is one row per calendar day.
-    previous = F.lag("report_date").over(Window.orderBy("report_date"))
-    return (
-        reported.withColumn("previous", previous)
-        .where("previous < report_date - 1")
-        .selectExpr("explode(sequence(previous + 1, report_date - 1)) AS report_date", "resumed_ts")
+    calendar = reported.selectExpr("sort_array(collect_list(struct(*))) AS days")
+    neighbours = "inline(arrays_zip(days, slice(days, 2, size(days)))) AS (earlier, later)"
+    gaps = calendar.selectExpr(neighbours).where("later.report_date > earlier.report_date + 1")
+    return gaps.selectExpr(
+        "explode(sequence(earlier.report_date + 1, later.report_date - 1)) AS report_date",
+        "later.resumed_ts",
     )

@@ -7,6 +7,7 @@ that also agree in `received_ts` are copies of one version.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispense_recon.functions.times import wall_clock
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import first_per_group
 
@@ -27,16 +28,19 @@ def versions_where(transactions: DataFrame, wanted: Column) -> DataFrame:
     Filtering by date before choosing versions would revive a transaction that a correction has
     moved to another day, and filtering afterwards would shuffle all history. A stub has only
     `trans_number` and `received_ts`: enough to win the choice, and then to be dropped for having
-    no time. Stubs are only sought among the rows received since the first wanted one.
+    no time. One small job finds the wanted versions' range of numbers and their first arrival.
+    Numbers are given on arrival, so those bounds let the search for stubs skip most files.
     """
     chosen = transactions.where(wanted)
-    since = chosen.agg(F.min("received_ts")).scalar()
-    others = transactions.where(~wanted.eqNullSafe(True) & (F.col("received_ts") > since))
-    stubs = lookup(
-        others.select("trans_number", "received_ts"),
-        chosen.select("trans_number").distinct(),
-        ["trans_number"],
-        "left_semi",
+    lowest, highest, since = chosen.selectExpr(
+        "min(trans_number)", "max(trans_number)", "min(received_ts)"
+    ).first()
+    if since is None:
+        return chosen
+    stubs = (
+        transactions.where(F.col("trans_number").between(lowest, highest))
+        .where((F.col("received_ts") > wall_clock(since)) & ~wanted.eqNullSafe(True))
+        .select("trans_number", "received_ts")
     )
     return chosen.unionByName(stubs, allowMissingColumns=True)
 

@@ -1,7 +1,8 @@
 -- Each incident's alarms against the cancellations and open issues of its employee and bin.
 WITH counted AS (
     SELECT i.tenant_id, i.report_date, i.employee_id, i.crib_bin, i.crib, i.alarms,
-           count(*) FILTER (l.is_cancellation AND l.trans_date - i.report_date IN (0, 1)) AS cancels,
+           count(*) FILTER (l.is_cancellation AND l.trans_date - i.report_date IN (0, 1))
+               AS cancels,
            count(*) FILTER (l.is_open_issue AND l.trans_date = i.report_date) AS same_day,
            count(*) FILTER (
                l.is_open_issue AND l.trans_date = i.report_date - 1 AND hour(l.trans_ts) >= 22

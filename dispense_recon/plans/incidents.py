@@ -34,7 +34,7 @@ def reconciliation_stats(spark: SparkSession, source: str) -> DataFrame:
 
 
 def running_incident_stats(spark: SparkSession, source: str) -> DataFrame:
-    """A tenant's incidents of a day in dispenser order, with the counters as they stand after each."""
+    """A tenant's incidents of a day in dispenser order, with the counters after each."""
     group, order = ["tenant_id", "report_date"], ["crib", *PAIR]
     balance = Reconciliation.read(spark, source).balance().selectExpr(*group, *order, *COUNTERS)
     sums = {f"running_{counter}": counter for counter in COUNTERS}
@@ -44,7 +44,7 @@ def running_incident_stats(spark: SparkSession, source: str) -> DataFrame:
 
 
 def match_evidence(spark: SparkSession, source: str) -> DataFrame:
-    """Every transaction that was weighed for an incident and what became of it, to settle disputes."""
+    """Every transaction weighed for an incident and what became of it, to settle disputes."""
     evidence = Reconciliation.read(spark, source).evidence("quantity")
     return evidence.selectExpr(*_EVIDENCE, "verdict", "candidate_rank")
 

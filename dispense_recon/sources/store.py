@@ -88,13 +88,22 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._arranged(rows).write.parquet(self.path, "append", list(self.layout.partition_by))
+        writer = self._sorted(rows.selectExpr(*self.layout.schema)).write
+        writer.parquet(self.path, "append", list(self.layout.partition_by))
 
-    def write(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions that they fall in; all others stay."""
+    def write(self, rows: DataFrame, gather: bool = True) -> None:
+        """Make `rows` the content of the partitions that they fall in; all others stay.
+
+        Args:
+            gather: Shuffle each partition's rows together first, so that not every task writes a
+                file into every partition. Spark still splits large partitions over many tasks.
+        """
         if not self.layout.partition_by:
             raise ValueError(f"{self.layout.name} has no partitions, so it can only be appended to")
-        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
+        rows = rows.selectExpr(*self.layout.schema)
+        if gather:
+            rows = rows.hint("rebalance", *self.layout.partition_by)
+        writer = self._sorted(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.layout.partition_by))
 
     def replace(self, rows: DataFrame, scope: Container | None = None) -> None:
@@ -117,11 +126,8 @@ class StoredTable:
             values = self.spark.range(1).select(F.explode(F.lit(emptied)).alias(column))
             self.write(blank_rows(values, self.layout.schema))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, letting Spark split large partitions over several tasks."""
-        layout = self.layout
-        gathered = rows.selectExpr(*layout.schema).hint("rebalance", *layout.partition_by)
-        return gathered.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
 
 
 def blank_rows(keys: DataFrame, schema: Schema) -> DataFrame:

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, in the shared folder that `spark.checkpoint.dir` names."""
+    """A path that nothing uses yet, in the shared folder that `spark.checkpoint.dir` names.
+
+    Like Spark's own checkpoints there, it is left to the folder's retention rule. Nothing in it is
+    needed once the application has ended.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -15,7 +19,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="dispense-recon-")
         context.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -87,8 +87,9 @@ class VersionJournal:
 
     def current(self, days: Days) -> DataFrame:
         """The transactions whose current version is dated on one of the days."""
-        newest = [F.desc("received_ts")]
-        latest = first_per_group(self._journal.read(days), ["trans_number", "day"], newest, 1, "age")
+        # A version ties with its own stubs on other days, and goes before them.
+        newest = [F.desc("received_ts"), F.desc_nulls_last("trans_ts")]
+        latest = first_per_group(self._journal.read(days), ["trans_number"], newest, 1, "age")
         return latest.where("trans_ts IS NOT NULL").selectExpr(*CRIB_TRANSACTIONS)
 
     def _stubs(self, versions: DataFrame, batch_id: int) -> DataFrame:
@@ -102,11 +103,12 @@ class VersionJournal:
             ["trans_number"],
             "left_semi",
         )
+        across_days = Window.partitionBy("trans_number")
         return (
             arrived.union(known)
             .groupBy("trans_number", "day")
             .agg(F.max("received_ts").alias("newest_here"))
-            .withColumn("received_ts", F.max("newest_here").over(Window.partitionBy("trans_number")))
+            .withColumn("received_ts", F.max("newest_here").over(across_days))
             .where("newest_here < received_ts")
             .drop("newest_here")
         )

@@ -106,7 +106,12 @@ class LiveTable(ABC):
             feed: arrivals.where(f"feed = '{feed}'").selectExpr(*SOURCE_TABLES[feed])
             for feed in self.feeds
         }
-        self.apply(batch, batch_id)
+        # Each use of a batch would otherwise read the files of all feeds again.
+        arrivals.persist()
+        try:
+            self.apply(batch, batch_id)
+        finally:
+            arrivals.unpersist()
 
     def _cut_history(self, loads: int) -> list[Column]:
         """Conditions on `received_ts`, in time order, of which every row meets exactly one."""

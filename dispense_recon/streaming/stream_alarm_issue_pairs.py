@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dispense_recon.days import Days
 from dispense_recon.functions.times import interval, time_cell
 from dispense_recon.operators.alarms import PAIR
-from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_ISSUE
 from dispense_recon.session import side_by_side
 from dispense_recon.sources.store import TableLayout
@@ -57,22 +56,27 @@ class AlarmIssuePairs(LiveTable):
             lambda: Days.of(issues.add(new_issues, batch_id)),
         )
         days = (alarm_days | issue_days).widened(1, 1)
-        pairs = self._pair(
-            issues.read(days).groupBy(*_ISSUE).agg(F.min("batch_id").alias("issue_batch")),
-            alarms.read(days).groupBy(*PAIR, "event_ts").agg(F.min("batch_id").alias("alarm_batch")),
-        ).selectExpr("*", "greatest(issue_batch, alarm_batch) AS batch_id")
-        self.table.write(pairs.where(f"batch_id = {batch_id}"))
+        is_new = F.expr(f"min(batch_id) = {batch_id} AS is_new")
+        pairs = self._new_pairs(
+            issues.read(days).groupBy(*_ISSUE).agg(is_new),
+            alarms.read(days).groupBy(*PAIR, "event_ts").agg(is_new),
+        )
+        self.table.write(pairs.withColumn("batch_id", F.lit(batch_id)), gather=False)
+
+    def _new_pairs(self, issues: DataFrame, alarms: DataFrame) -> DataFrame:
+        """Join on time cells as wide as the window, so an alarm looks into just two of them.
 
-    def _pair(self, issues: DataFrame, alarms: DataFrame) -> DataFrame:
-        """Join on time cells as wide as the window: an alarm's issues lie in its own or the last."""
+        Every alarm looks for new issues, but only a new one also looks for old ones.
+        """
         cell = time_cell("event_ts", self.window)
-        nearby = lookup(
-            issues.withColumn("cell", time_cell("trans_ts", self.window)),
-            alarms.withColumn("cell", F.explode(F.array(cell, cell - 1))),
-            [*PAIR, "cell"],
+        searches = alarms.withColumn("cell", F.explode(F.array(cell, cell - 1))).withColumn(
+            "is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))")
         )
+        placed = issues.withColumn("cell", time_cell("trans_ts", self.window))
         issued = F.col("trans_ts")
-        return nearby.where(F.col("event_ts").between(issued, issued + interval(self.window)))
+        return placed.join(searches, [*PAIR, "cell", "is_new"]).where(
+            F.col("event_ts").between(issued, issued + interval(self.window))
+        )
 
 
 def stream_alarm_issue_pairs(spark: SparkSession, source: str) -> DataFrame:

@@ -38,7 +38,8 @@ class JamBursts(LiveTable):
         alarms = AlarmJournal(self.spark, self.state_folder, self.rules)
         if touched := alarms.add(batch["event_log"], batch_id):
             start_days, extent = self._reach(alarms, touched)
-            bursts = alarm_bursts(alarms.read(extent), self.pause, F.col("alarms") >= self.min_alarms)
+            is_jam = F.col("alarms") >= self.min_alarms
+            bursts = alarm_bursts(alarms.read(extent), self.pause, is_jam)
             dated = bursts.withColumn("start_date", F.to_date("start_ts"))
             self.table.replace(dated.where(start_days.has_date("start_date")), start_days)
 

@@ -55,12 +55,13 @@ def test_function_of_text(spark, name):
 
 def test_times_in_an_hour_that_the_zone_skips_stay_where_they_are(spark):
     skipped, before = "TIMESTAMP_NTZ'2024-03-10 02:30:00.25'", "TIMESTAMP_NTZ'2024-03-10 01:30'"
-    results = evaluate(spark, start_of_hour(skipped).cast("string"), seconds_between(before, skipped))
-    assert results == ["2024-03-10 02:00:00", 3600.25]
+    hour, elapsed = start_of_hour(skipped).cast("string"), seconds_between(before, skipped)
+    assert evaluate(spark, hour, elapsed) == ["2024-03-10 02:00:00", 3600.25]
 
 
 def test_wilson_bound_matches_published_values(spark):
-    bounds = (wilson_lower_bound(F.lit(hits), F.lit(n)) for hits, n in [(0, 20), (81, 263), (1, 29)])
+    counts = [(0, 20), (81, 263), (1, 29)]
+    bounds = (wilson_lower_bound(F.lit(hits), F.lit(trials)) for hits, trials in counts)
     assert evaluate(spark, *bounds) == pytest.approx([0, 0.2553, 0.0061], abs=1e-4)
 
 

@@ -35,7 +35,8 @@ def labelled_issues(source: str) -> pd.DataFrame:
 
 
 def risks(spark, source: str, cutoff: date) -> pd.DataFrame:
-    return no_drop_risk_model(spark, source, cutoff).toPandas().set_index("trans_number").sort_index()
+    scored = no_drop_risk_model(spark, source, cutoff).toPandas()
+    return scored.set_index("trans_number").sort_index()
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -92,7 +93,9 @@ def test_forecast_covers_the_items_with_demand_and_ignores_the_future(spark, awk
                 history[row["tenant_id"], row["item"]] += row["units"]
     week = [AWKWARD_CUTOFF + timedelta(days=ahead) for ahead in range(7)]
     expected = [
-        (*key, day, demand[*key, day], total / 28) for key, total in (+history).items() for day in week
+        (*key, day, demand[*key, day], total / 28)
+        for key, total in (+history).items()
+        for day in week
     ]
     forecast = rows_of(item_demand_forecast(spark, awkward, AWKWARD_CUTOFF))
     assert [row[:5] for row in forecast] == sorted(expected)
@@ -141,7 +144,8 @@ def test_a_wording_is_found_by_its_cancellations_and_a_bystander_is_not(spark, t
             log_row(noon, "Badge E1 accepted"),
             log_row(noon, None),
         ]
-    source = write_source(tmp_path, **{**TABLES, "event_log": log, "crib_transactions": transactions})
+    tables = TABLES | {"event_log": log, "crib_transactions": transactions}
+    source = write_source(tmp_path, **tables)
     columns = ("message_pattern", "known_alarm", "cases", "cancelled_cases", "means_failure")
     assert rows_of(failure_wording_discovery(spark, source), *columns) == [
         ("Flap opened by # at #", False, 12, 0, False),

@@ -60,7 +60,8 @@ def test_running_aggregates_equal_the_plain_window(events):
 
 def test_previous_row_equals_the_plain_lag(events):
     sliced = with_previous(events, ["key"], ORDER, minute_slice(), F.col("trans_number"))
-    assert_same_rows(sliced, events.withColumn("previous", F.lag("trans_number").over(whole_group())))
+    plain = events.withColumn("previous", F.lag("trans_number").over(whole_group()))
+    assert_same_rows(sliced, plain)
 
 
 def test_numbering_equals_the_plain_window_across_sampled_slices(events, spark_settings):

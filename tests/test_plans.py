@@ -35,7 +35,7 @@ def final_plan(capsys, spark_settings):
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 @pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL], ids=["broadcast", "shuffled"])

@@ -1,4 +1,4 @@
-"""Round trips through CSV files and a database, and the scratch folder."""
+"""Rows survive CSV files and a database unchanged, and scratch lies in a shared place."""
 
 import random
 import uuid
@@ -60,12 +60,14 @@ def test_bad_rows_of_a_hand_kept_roster_do_not_stop_the_others(spark, tmp_path):
 class EmbeddedDatabase:
     """An in-memory Derby database inside the test's JVM, filled with plain SQL."""
 
+    TYPES = {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
+
     def __init__(self, spark, tables: dict[str, list[dict]]) -> None:
         self.url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
         connection = spark._jvm.java.sql.DriverManager.getConnection(f"{self.url};create=true")
         self.execute = connection.createStatement().execute
         for name, schema in DATABASE_TABLES.items():
-            types = [{"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}.get(t, t) for t in schema.values()]
+            types = [self.TYPES.get(kind, kind) for kind in schema.values()]
             if name in MASTER_TABLES:
                 types[0] = "VARCHAR(99)"
             columns = ", ".join(map(" ".join, zip(schema, types, strict=True)))
@@ -142,14 +144,14 @@ def test_a_table_without_partitions_is_never_overwritten(spark, tmp_path):
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs://shared/checkpoints/"})
     first, second = scratch_folder(session, "work"), scratch_folder(session, "work")
-    assert first.startswith("hdfs://shared/checkpoints/work-") and first != second
+    assert first.startswith("hdfs://shared/checkpoints/app-1/work-") and first != second
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
