@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.outcomes import units
-from dispense_recon.operators.labelling import IS_ON_OWN_DATE
 from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import Reconciliation
 
@@ -24,12 +23,12 @@ def measure_overlaps(recon: Reconciliation) -> DataFrame:
     """
     overlaps = _overlapping_tenants(recon)
     routes = _rows_by_route(recon).selectExpr(
-        "*", "explode(array_distinct(array(alarm_crib, own_crib))) AS crib"
+        "*", "explode(array_distinct(array(alarm_crib, booked_crib))) AS crib"
     )
     reaches_narrower_once = "crib = alarm_crib OR alarm_crib NOT BETWEEN first_crib AND last_crib"
     reaches_wider = " OR ".join(
         f"{crib} BETWEEN wider.first_crib AND wider.last_crib"
-        for crib in ("alarm_crib", "own_crib")
+        for crib in ("alarm_crib", "booked_crib")
     )
     shared = CribRanges(overlaps).covering(routes).where(reaches_narrower_once).where(reaches_wider)
     return (
@@ -67,12 +66,11 @@ def _overlapping_tenants(recon: Reconciliation) -> DataFrame:
 
 def _rows_by_route(recon: Reconciliation) -> DataFrame:
     """Report rows and units by the cribs whose tenants get them; a single crib is given twice."""
-    booked_crib = f"IF({IS_ON_OWN_DATE}, crib, NULL)"
     return (
-        recon.marked_offers("crib", "quantity")
+        recon.marked_offers("quantity")
         .groupBy(
-            F.expr(f"coalesce(alarm_crib, {booked_crib}) AS alarm_crib"),
-            F.expr(f"coalesce({booked_crib}, alarm_crib) AS own_crib"),
+            F.expr("coalesce(alarm_crib, booked_crib) AS alarm_crib"),
+            F.expr("coalesce(booked_crib, alarm_crib) AS booked_crib"),
         )
         .agg(F.expr("count(*) AS row_count"), F.sum(units()).alias("qty"))
     )

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -52,6 +53,8 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     arguments.run(arguments)
 
 
@@ -83,7 +86,8 @@ def _scheduled(args: Arguments) -> None:
         runs = runs_at(tables.spark, args.at)
     else:
         runs = tables.checked("report_runs")["report_runs"]
-    _print_count(run_scheduled(tables, args.output, runs, _rules(args)), "tenant reports")
+    totals = run_scheduled(tables, args.output, runs, _rules(args), args.attachments)
+    _print_count(totals, "tenant reports")
 
 
 def _catch_up(args: Arguments) -> None:
@@ -207,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument(
         "--at", type=datetime.fromisoformat, nargs="+", help="run times in place of report_runs"
     )
+    scheduled.add_argument("--attachments", action="store_true", help="also write the CSV files")
 
     crib_set = command("crib-set", _crib_set, job)
     crib_set.add_argument("--cribs", required=True, help="N or LO-HI")

@@ -18,7 +18,8 @@ def begins_with_words(message: Column, words: str) -> Column:
 
 def word_at(message: Column | str, position: int) -> Column:
     """The word at `position`, counted from 0; null if the message is shorter."""
-    return F.get(F.split(message, " ", position + 2), position)
+    before, through = (F.substring_index(message, " ", words) for words in (position, position + 1))
+    return F.when(F.octet_length(before) < F.octet_length(message), last_word(through))
 
 
 def last_word(message: Column | str) -> Column:

@@ -38,7 +38,7 @@ def run_crib_set_report(
     name = f"{CRIB_SET_TABLE.name}/cribs={recon.first_crib}-{recon.last_crib}"
     table = replace(CRIB_SET_TABLE, name=name).at(tables.spark, output)
     table.replace(recon.report(), recon.days)
-    detail = table.read().where(recon.days.has_date("report_date")).drop("report_date")
+    detail = table.read(recon.days).drop("report_date")
     return CribSetReport(detail, detail.agg(*outcome_quantities()))
 
 

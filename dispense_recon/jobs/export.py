@@ -18,7 +18,8 @@ def run_export(
     Returns the folder of the files. A rerun replaces those of its days.
     """
     folder = f"{output}/report_files"
-    write_report_files(run_report(tables, output, days, rules), folder, days)
+    report = run_report(tables, output, days, rules)
+    write_report_files(report, folder, replacing=days.has_date("report_date"))
     return folder
 
 

@@ -28,7 +28,7 @@ def run_outbox(
     template = find_template(tables["mail_templates"])
     table = OUTBOX_TABLE.at(tables.spark, output)
     table.replace(compose_notifications(totals, recon.tenants, template), days)
-    return table.read().where(days.has_date("report_date"))
+    return table.read(days)
 
 
 def notification_outbox(spark: SparkSession, source: str) -> DataFrame:

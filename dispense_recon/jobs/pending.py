@@ -29,7 +29,7 @@ def run_pending(
     recon = Reconciliation(tables.checked(*DATABASE_TABLES, "tenants"), rules, days)
     table = PENDING_TABLE.at(tables.spark, output)
     with_quarantine(recon, output, lambda: table.replace(recon.no_drops(), days))
-    return table.read().where(days.has_date("report_date"))
+    return table.read(days)
 
 
 def pending_no_drops(spark: SparkSession, source: str) -> DataFrame:

@@ -11,10 +11,14 @@ from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
 
-# A day is found by its folder and a tenant by the order inside the files. A folder per tenant
-# would hold a few dozen rows for most of them.
+# A day is found by its folder, and a tenant by the statistics of the sorted files in it. A folder
+# per tenant would hold a few dozen rows for most of them.
 REPORT_TABLE = TableLayout(
-    "report", REPORT, partition_by=("report_date",), sort_by=("tenant_id", "trans_number")
+    "report",
+    REPORT,
+    partition_by=("report_date",),
+    sort_by=("tenant_id", "trans_number"),
+    keep_together="tenant_id DIV 1024",
 )
 
 
@@ -29,14 +33,14 @@ def run_report(
     recon = Reconciliation(tables.checked(*DATABASE_TABLES, "tenants"), rules, days)
     table = REPORT_TABLE.at(tables.spark, output)
     with_quarantine(recon, output, lambda: table.replace(recon.report(), days))
-    return table.read().where(days.has_date("report_date"))
+    return table.read(days)
 
 
 def read_report(
     spark: SparkSession, output: str, days: Days = ALL_DAYS, tenant_id: int | None = None
 ) -> DataFrame:
     """The stored report for some days, of one tenant or of all."""
-    rows = REPORT_TABLE.at(spark, output).read().where(days.has_date("report_date"))
+    rows = REPORT_TABLE.at(spark, output).read(days)
     return rows if tenant_id is None else rows.where(rows["tenant_id"] == tenant_id)
 
 

@@ -1,27 +1,34 @@
 """The daily job: each firing of the timer reports one past day to every active tenant."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.outcomes import TOTAL_COLUMNS
 from dispense_recon.jobs.quarantine import with_quarantine
+from dispense_recon.jobs.report import REPORT_TABLE
 from dispense_recon.operators.notifications import compose_notifications, find_template
 from dispense_recon.operators.schedule import with_report_date
 from dispense_recon.operators.totals import total_outcomes
 from dispense_recon.plans.variants import ReconciliationAsRun
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.session import side_by_side
+from dispense_recon.sources.report_files import FILE_KEY, write_report_files
 from dispense_recon.sources.schemas import DATABASE_TABLES, NOTIFICATION, REPORT, Schema
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
-def _by_run(name: str, schema: Schema, *sort_by: str) -> TableLayout:
-    return TableLayout(name, {"run_id": "bigint", **schema}, ("run_id",), ("tenant_id", *sort_by))
+def _by_run(name: str, schema: Schema) -> TableLayout:
+    columns = {"run_id": "bigint", **schema}
+    return TableLayout(name, columns, ("run_id",), ("tenant_id",), REPORT_TABLE.keep_together)
 
 
-RUN_DETAILS = _by_run("runs/details", REPORT, "trans_number")
+RUN_DETAILS = _by_run("runs/details", REPORT)
 RUN_OUTBOX = _by_run("runs/outbox", NOTIFICATION)
 RUN_TOTALS = _by_run(
     "runs/totals",
@@ -46,6 +53,7 @@ def run_scheduled(
     output: str,
     runs: DataFrame,
     rules: Rules = DEFAULT_RULES,
+    attachments: bool = False,
     runs_per_step: int = 50,
 ) -> DataFrame:
     """Carry out the runs that are not finished yet, and return the totals of all given runs.
@@ -56,6 +64,7 @@ def run_scheduled(
 
     Args:
         runs: The timer's firings, with `run_id` and `run_ts`.
+        attachments: Also write the CSV file that goes with each mail, under `runs/files/`.
     """
     spark = tables.checked(*DATABASE_TABLES, "tenants", "mail_templates").spark
     runs = with_report_date(runs, rules)
@@ -67,7 +76,10 @@ def run_scheduled(
             return RUN_TOTALS.at(spark, output).read().join(runs, "run_id", "left_semi")
         step = runs.where(F.col("run_id").isin(run_ids))
         _carry_out(ReconciliationAsRun(tables, step, rules), run_ids, output)
+        if attachments:
+            _write_attachments(spark, run_ids, output)
         finished.append(step)
+        log.info("finished the runs %s", run_ids)
 
 
 def read_run_outbox(spark: SparkSession, output: str) -> DataFrame:
@@ -82,7 +94,7 @@ def _carry_out(recon: ReconciliationAsRun, run_ids: list[int], output: str) -> N
     with_quarantine(recon, output, lambda: details.replace(recon.report(), run_ids))
 
     expected = recon.for_each_tenant(recon.runs.select("run_id", "report_date"))
-    totals = total_outcomes(details.read().where(F.col("run_id").isin(run_ids)), expected)
+    totals = total_outcomes(details.read(run_ids), expected)
     template = find_template(recon.tables["mail_templates"])
     mails = compose_notifications(totals, recon.tenants, template)
     side_by_side(
@@ -92,6 +104,15 @@ def _carry_out(recon: ReconciliationAsRun, run_ids: list[int], output: str) -> N
     )
 
 
+def _write_attachments(spark: SparkSession, run_ids: list[int], output: str) -> None:
+    write_report_files(
+        RUN_DETAILS.at(spark, output).read(run_ids),
+        f"{output}/runs/files",
+        replacing=F.col("run_id").isin(run_ids),
+        key=("run_id", *FILE_KEY),
+    )
+
+
 def scheduled_report_run(spark: SparkSession, source: str) -> DataFrame:
     """What each firing of the daily timer reported to each active tenant."""
     tables = SourceTables(spark, source)

@@ -11,28 +11,31 @@ from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.rules import Rules
 
-IS_ON_OWN_DATE = "CAST(trans_ts AS DATE) = report_date"
-
 _OUTCOME = f"""
     CASE WHEN role = 'cancel' THEN IF(_by_alarm, '{CANCELLED_NO_DROP}', '{CANCELLED_OTHER}')
-         ELSE IF(_by_alarm, '{NO_DROP}', '{DELIVERED}') END
+         ELSE IF(_by_alarm, '{NO_DROP}', '{DELIVERED}') END AS outcome
 """
 
 
-def route_offers(marked: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
+def booked_crib(rules: Rules) -> Column:
+    """An offer's own crib if it is offered to the date on which it was booked, else null."""
+    on_own_date = F.expr("CAST(trans_ts AS DATE) = report_date")
+    if rules.legacy:
+        on_own_date &= ~after_last_full_second("trans_ts")
+    return F.when(on_own_date, F.col("crib"))
+
+
+def route_offers(marked: DataFrame, scope: CribRanges) -> DataFrame:
     """One row per offer, tenant and way in which the offer reaches that tenant, with `outcome`.
 
-    If an incident claims an offer, it goes to the tenants of the *alarm's* crib as a no-drop or its
-    cancellation. On its own date it also goes to the tenants of the *transaction's* crib, as
-    booked. Tenants come in only here, so overlapping tenants share one matching.
+    It goes to the tenants of its `alarm_crib` as a no-drop or its cancellation, and to the tenants
+    of its `booked_crib` as booked. Tenants come in only here, so overlapping tenants share one
+    matching.
     """
-    on_own_date = F.expr(IS_ON_OWN_DATE)
-    if rules.legacy:
-        on_own_date &= ~after_last_full_second("trans_ts")
     routed = (
         marked.selectExpr("*", "explode(array(true, false)) AS _by_alarm")
-        .where(F.when(F.expr("_by_alarm"), F.expr("alarm_crib IS NOT NULL")).otherwise(on_own_date))
-        .selectExpr("*", "IF(_by_alarm, alarm_crib, crib) AS _route", f"{_OUTCOME} AS outcome")
+        .selectExpr("*", "IF(_by_alarm, alarm_crib, booked_crib) AS _route", _OUTCOME)
+        .where("_route IS NOT NULL")
     )
     return scope.covering(routed, "_route")
 
@@ -45,7 +48,7 @@ def label_offers(marked: DataFrame, scope: CribRanges, rules: Rules) -> DataFram
     displaced = "NOT _by_alarm AND alarm_crib BETWEEN first_crib AND last_crib"
     if rules.legacy:
         displaced += " AND role = 'cancel'"
-    return route_offers(marked, scope, rules).where(f"({displaced}) IS NOT TRUE")
+    return route_offers(marked, scope).where(f"({displaced}) IS NOT TRUE")
 
 
 def present(rows: DataFrame, details: Collection[str], legacy: bool = False) -> DataFrame:

@@ -36,7 +36,7 @@ class Masters:
     def add_employee(self, transactions: DataFrame) -> DataFrame:
         """The transactions of known employees, with `employee_id`, `cost_center` and `job_role`."""
         badged = transactions.withColumnRenamed("issued_to", "employee_id")
-        return lookup(badged, self._employees, ["employee_id"])
+        return lookup(badged.where("employee_id IS NOT NULL"), self._employees, ["employee_id"])
 
     def add_station(self, transactions: DataFrame) -> DataFrame:
         """The transactions at known bins, with `station_crib` and `bin`."""

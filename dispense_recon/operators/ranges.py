@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 # A range is indexed under at most 2**_CELL_BITS + 1 cells.
 _CELL_BITS = 8
 # An index row is a handful of numbers, so this many stay below about 100 MB.
-MAX_BROADCAST_CELLS = 1_000_000
+MAX_BROADCAST_CELLS = 500_000
 _CHUNK = 10_000
 
 

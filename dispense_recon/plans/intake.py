@@ -47,6 +47,7 @@ def tenant_crib_scope(spark: SparkSession, source: str) -> DataFrame:
     cribs = recon.tenant_cribs()
     bins = recon.tables["stations"].groupBy("crib").agg(F.countDistinct("crib_bin").alias("bins"))
     per_crib = cribs.groupBy("crib").count().join(bins, "crib", "left")
-    return lookup(cribs, per_crib, ["crib"]).selectExpr(
+    # Spark would size the expanded ranges by the roster, and so take any number of them for small.
+    return lookup(cribs, per_crib.hint("merge"), ["crib"]).selectExpr(
         "tenant_id", "crib", "coalesce(bins, 0) AS bins", "count AS covering_tenants"
     )

@@ -12,7 +12,7 @@ from dispense_recon.functions.outcomes import NO_DROP, units
 from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.alarms import INCIDENT, PAIR, accepted_alarms, count_incidents
 from dispense_recon.operators.joins import lookup, repeat_for_each
-from dispense_recon.operators.labelling import label_offers, present
+from dispense_recon.operators.labelling import booked_crib, label_offers, present
 from dispense_recon.operators.ledger import Masters
 from dispense_recon.operators.matching import (
     balance_incidents,
@@ -37,7 +37,8 @@ class Reconciliation:
     """Lazy DataFrames for every stage from the source tables to the report.
 
     Tenants and dates are columns, so one plan covers all tenants and any set of days. Limiting
-    `days` limits what is read, and gives exactly those days' rows of the unlimited result.
+    `days` limits what is read, and gives exactly those days' rows of the unlimited result. Building
+    a plan runs up to two small jobs, which size the roster and bound the search for later versions.
 
     Example:
         >>> recon = Reconciliation.read(spark, "s3a://fleet/tables", days=Days.of([yesterday]))
@@ -141,10 +142,13 @@ class Reconciliation:
         return self._meet(self.offers(*columns))
 
     def marked_offers(self, *columns: str) -> DataFrame:
-        """All the ledger's offers, with `alarm_crib` on those that an incident claims."""
-        offers = self.offers(*columns)
-        weighed = self._weigh(offers)
-        return self.masters.admit(mark_claims(offers, weighed, self._report_key))
+        """All the ledger's offers, with the cribs whose tenants are told of them.
+
+        `alarm_crib` is set where an incident claims the offer, `booked_crib` on its own date.
+        """
+        offers = self.offers("crib", *columns)
+        marked = self.masters.admit(mark_claims(offers, self._weigh(offers), self._report_key))
+        return marked.withColumn("booked_crib", booked_crib(self.rules))
 
     def evidence(self, *columns: str) -> DataFrame:
         """The offers that met an incident with their verdicts, once for each of its tenants."""
@@ -163,7 +167,7 @@ class Reconciliation:
                 read nor shuffled.
         """
         columns = columns or tuple(TRANSACTION_DETAIL)
-        marked = self.marked_offers("crib", *_behind(columns))
+        marked = self.marked_offers(*_behind(columns))
         shown = present(label_offers(marked, self.scope, self.rules), columns, self.rules.legacy)
         return shown.selectExpr("tenant_id", *self._report_key, *columns, "outcome")
 
@@ -180,8 +184,15 @@ class Reconciliation:
 
     def totals(self) -> DataFrame:
         """The four totals per tenant and day, for scheduled days even without activity."""
-        expected = self.for_each_tenant(self.runs.select("report_date"))
-        return total_outcomes(self.report("quantity"), expected).drop("report_rows")
+        # Offers that will get the same labels are summed before they are dealt out to tenants.
+        summed = (
+            self.marked_offers("quantity")
+            .groupBy(*self._report_key, "alarm_crib", "booked_crib", "role")
+            .agg(F.sum(units()).alias("quantity"))
+        )
+        labelled = label_offers(summed, self.scope, self.rules)
+        expected = self.for_each_tenant(self.runs.select(*self._report_key))
+        return total_outcomes(labelled, expected).drop("report_rows")
 
     @property
     def _report_key(self) -> list[str]:

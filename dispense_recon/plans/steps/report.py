@@ -13,7 +13,7 @@ from dispense_recon.sources.report_files import with_headers
 def label_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Every label that a transaction earns for a tenant and day, before one of them prevails."""
     recon = Reconciliation.read(spark, source)
-    routed = route_offers(recon.marked_offers("crib"), recon.scope, recon.rules)
+    routed = route_offers(recon.marked_offers(), recon.scope)
     return routed.select("tenant_id", "report_date", "trans_number", "outcome")
 
 

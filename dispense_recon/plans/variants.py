@@ -41,6 +41,11 @@ class ReconciliationAsRun(Reconciliation):
         """The alarms, once for each run that sees them."""
         return self._seen_by_runs(super().accepted_alarms())
 
+    def relevant_versions(self) -> Column:
+        """Versions from the first day on that had arrived by the day of the last run."""
+        until_last_run = Days.between(last=self.days.ends[1]).widened(0, self.rules.lag_days)
+        return super().relevant_versions() & until_last_run.has_time("received_ts")
+
     @cached_property
     def transactions(self) -> DataFrame:
         """Every version that was current for some run, with the time when it ceased to be."""

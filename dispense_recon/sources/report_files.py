@@ -3,10 +3,11 @@
 A file lies in `<folder>/report_date=<day>/tenant_id=<tenant>/`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.functions.outcomes import outcome_rank
 from dispense_recon.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from dispense_recon.sources.schemas import REPORT, ddl
@@ -32,32 +33,34 @@ HEADERS = {
 }
 
 
-def with_headers(report: DataFrame) -> DataFrame:
+def with_headers(report: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
     """Report rows with their detail columns named as in the files."""
     headed = (f"{column} AS `{header}`" for column, header in HEADERS.items())
-    return report.selectExpr(*FILE_KEY, *headed)
+    return report.selectExpr(*key, *headed)
 
 
-def write_report_files(report: DataFrame, folder: str, days: Days = ALL_DAYS) -> None:
-    """Replace the files of `days` with the given report rows, listed in blocks by outcome.
+def write_report_files(
+    report: DataFrame, folder: str, replacing: Column, key: Sequence[str] = FILE_KEY
+) -> None:
+    """Write one file per `key`, with its rows in blocks by outcome.
 
-    A file from an earlier run whose rows are all gone is replaced by one with a blank line. Finding
-    those reads `report` a second time, so pass a stored table rather than a long plan.
+    An earlier file whose key satisfies `replacing` and that now has no rows is replaced by one with
+    a blank line. Finding those reads `report` again, so pass a stored table, not a long plan.
     """
-    spark = report.sparkSession
+    spark, types = report.sparkSession, dict(report.dtypes)
     if _holds_files(spark, folder):
-        on_file = spark.read.format("binaryFile").load(folder)
         emptied = (
-            on_file.selectExpr(*(f"CAST({key} AS {REPORT[key]})" for key in FILE_KEY))
-            .where(days.has_date("report_date"))
-            .subtract(report.select(*FILE_KEY).distinct())
+            spark.read.load(folder, format="binaryFile")
+            .selectExpr(*(f"CAST({column} AS {types[column]})" for column in key))
+            .where(replacing)
+            .subtract(report.select(*key).distinct())
         )
-        report = report.unionByName(blank_rows(emptied, REPORT))
+        report = report.unionByName(blank_rows(emptied, types))
     # A file has one writer, so this is the one shuffle whose largest group cannot be split.
-    in_order = report.repartition(*FILE_KEY).sortWithinPartitions(
-        *FILE_KEY, outcome_rank(), "trans_ts", "trans_number"
+    in_order = report.repartition(*key).sortWithinPartitions(
+        *key, outcome_rank(), "trans_ts", "trans_number"
     )
-    writer = with_headers(in_order).write.partitionBy(*FILE_KEY).options(**WRITE_OPTIONS)
+    writer = with_headers(in_order, key).write.partitionBy(*key).options(**WRITE_OPTIONS)
     writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
 
 
@@ -82,4 +85,4 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holds_files(spark: SparkSession, folder: str) -> bool:
-    return any(name.startswith("report_date=") for name in Folder(spark, folder).names())
+    return any("=" in name for name in Folder(spark, folder).names())

@@ -31,12 +31,15 @@ class TableLayout:
         partition_by: The columns that become folders.
         sort_by: The order inside a file, which lets a filter on these columns skip most of it.
             Every row has a value in at least one of them.
+        keep_together: SQL for a value by which a large partition is divided into files, so that
+            rows which are read together are not spread over all of them.
     """
 
     name: str
     schema: Schema
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...]
+    keep_together: str = "0"
 
     def at(self, spark: SparkSession, output: str) -> StoredTable:
         """The table with this layout in an output folder."""
@@ -98,13 +101,15 @@ class StoredTable:
             gather: Shuffle each partition's rows together first, so that not every task writes a
                 file into every partition. Spark still splits large partitions over many tasks.
         """
-        if not self.layout.partition_by:
-            raise ValueError(f"{self.layout.name} has no partitions, so it can only be appended to")
-        rows = rows.selectExpr(*self.layout.schema)
+        layout = self.layout
+        if not layout.partition_by:
+            raise ValueError(f"{layout.name} has no partitions, so it can only be appended to")
+        rows = rows.selectExpr(*layout.schema)
         if gather:
-            rows = rows.hint("rebalance", *self.layout.partition_by)
+            grouped = rows.selectExpr("*", f"{layout.keep_together} AS _together")
+            rows = grouped.hint("rebalance", *layout.partition_by, "_together").drop("_together")
         writer = self._sorted(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", list(self.layout.partition_by))
+        writer.parquet(self.path, "overwrite", list(layout.partition_by))
 
     def replace(self, rows: DataFrame, scope: Container | None = None) -> None:
         """Like `write`, and also empty the stored partitions in `scope` that get no rows.

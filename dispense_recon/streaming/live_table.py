@@ -1,5 +1,6 @@
 """What all live tables share: reading the feeds, running the stream, and replaying history."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -18,6 +19,8 @@ from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 Batch = Mapping[str, DataFrame]
 
 
@@ -75,12 +78,14 @@ class LiveTable(ABC):
     def replay(self, inbox: str, loads: int = 3) -> DataFrame:
         """Fill a new table from the source's history, and return it.
 
-        The history is delivered to the inbox in `loads` of similar size, in the order in which it
+        The history is delivered to a new inbox in `loads` of similar size, in the order in which it
         was received. A stream started on the same inbox afterwards goes on from there.
         """
-        for in_load in self._cut_history(loads):
+        for load, in_load in enumerate(self._cut_history(loads)):
+            # Replaying into an inbox that is in use would count its log rows twice.
+            mode = "append" if load else "errorifexists"
             deliveries = (
-                partial(self.tables[feed].where(in_load).write.parquet, f"{inbox}/{feed}", "append")
+                partial(self.tables[feed].where(in_load).write.parquet, f"{inbox}/{feed}", mode)
                 for feed in self.feeds
             )
             side_by_side(self.spark, *deliveries)
@@ -112,6 +117,7 @@ class LiveTable(ABC):
             self.apply(batch, batch_id)
         finally:
             arrivals.unpersist()
+        log.info("applied batch %d to %s", batch_id, self.table.path)
 
     def _cut_history(self, loads: int) -> list[Column]:
         """Conditions on `received_ts`, in time order, of which every row meets exactly one."""

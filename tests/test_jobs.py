@@ -156,6 +156,20 @@ def test_a_run_sees_all_that_had_arrived_by_its_time_and_nothing_later(tables, o
     assert rows_of(totals.where("tenant_id = 1")) == [(1, 1, DAY, 2, 2, 0, 5, 0)]
 
 
+def test_two_runs_for_one_day_each_get_their_attachments(spark, tables, output):
+    late = issue(604, "2024-03-10 09:00", "E6", "20-1", received_ts=at("2024-03-12 12:00"))
+    source = tables(crib_transactions=[*TABLES["crib_transactions"], late])
+    runs = runs_at(spark, [at("2024-03-12 06:30"), at("2024-03-12 16:00")])
+    scheduled.run_scheduled(source, str(output), runs, attachments=True)
+
+    def attached(run_id: int) -> list[int]:
+        lines = read_report_files(spark, f"{output}/runs/files/run_id={run_id}")
+        return [number for (number,) in rows_of(lines.where("tenant_id = 2"), "trans_number")]
+
+    assert attached(20240312063000) == [601, 602, 603]
+    assert attached(20240312160000) == [601, 602, 603, 604]
+
+
 def test_catching_up_adds_only_the_missed_days_and_is_repeatable(spark, tables, output):
     runs = records("report_runs", (1, at("2024-03-11 06:30")), (2, at("2024-03-13 06:30")))
     source = tables(report_runs=runs)

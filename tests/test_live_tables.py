@@ -6,7 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from dispense_recon import Rules, SourceTables
 from dispense_recon.streaming.incremental_report_refresh import LiveReport
@@ -98,6 +98,13 @@ def test_deadlines_need_a_horizon(spark, example, tmp_path, kind):
         kind(SourceTables(spark, example), str(tmp_path), Rules(cancel_horizon_hours=None))
 
 
+def test_history_is_never_replayed_into_an_inbox_in_use(feeder, tmp_path):
+    fed = feeder(IncidentCounts)
+    fed.deliver(event_log=[alarm("2024-03-10 08:00")])
+    with pytest.raises(AnalysisException, match="already exists"):
+        fed.live.replay(str(tmp_path / "in"))
+
+
 def test_an_older_version_that_arrives_later_adds_nothing(feeder):
     fed = feeder(HourlyUnits)
     fed.deliver(crib_transactions=[issue(1, "2024-03-10 08:30", quantity=2)])
