@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Days:
-    """A set of days, held as ordered inclusive spans. `date.min` and `date.max` are open ends."""
+    """A set of days, held as ordered inclusive spans. An open span runs to the calendar's end."""
 
     spans: tuple[tuple[date, date], ...]
 
@@ -94,9 +94,7 @@ class Days:
 
 
 def _shift(day: date, days: int) -> date:
-    """Move a day, leaving open ends open and never leaving the calendar."""
-    if day in (date.min, date.max):
-        return day
+    """Move a day, but no further than the ends of the calendar."""
     return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 

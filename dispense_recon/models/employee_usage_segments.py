@@ -32,10 +32,14 @@ def segment_employees(
     """
     profiles = materialize(_profiles(ledger, inventory, min_issues), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("shares"))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if profiles.selectExpr("min(shares) <=> max(shares)").first()[0]:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(k=segments, seed=seed, initSteps=5, maxIter=30, predictionCol="segment")
+        # The block solver fails on fewer different points than segments.
+        k_means = KMeans(
+            k=segments, seed=seed, initSteps=5, maxIter=30, solver="row", predictionCol="segment"
+        )
         assigned = k_means.fit(profiles).transform(profiles)
     # The fitted centres lag one step behind the last assignment, so the means are taken anew.
     one_per_segment = assigned.groupBy("segment").agg(

@@ -47,6 +47,7 @@ class UncancelledAlarms(LiveTable):
             .where(IS_CANCELLATION)
             .select(F.explode(served_dates(self.rules)), "issued_to", "crib_bin")
             .toDF(*INCIDENT)
+            .where(f"report_date >= DATE'{date.min}'")
         )
         alarm_days, answered_days, (due_before, due_now) = side_by_side(
             self.spark,

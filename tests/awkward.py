@@ -97,7 +97,8 @@ def _moment(chance: random.Random) -> datetime:
 
 
 def _by_a_bad_clock(chance: random.Random, moment: datetime) -> datetime | None:
-    return chance.choice([moment] * 40 + [None, at("2000-01-01"), at("1969-12-31 23:59:59.5")])
+    wrong = [None, at("2000-01-01"), at("1969-12-31 23:59:59.5"), datetime.min, datetime.max]
+    return chance.choice([moment] * 50 + wrong)
 
 
 def _arrival(chance: random.Random, moment: datetime) -> datetime:

@@ -40,6 +40,11 @@ def test_open_ends_stay_open():
     assert Days.of([CALENDAR[1]]).widened(1, None) == Days.between(CALENDAR[0])
 
 
+def test_the_calendars_ends_are_days_like_any_other():
+    assert Days.of([date.min]).widened(1, 1) == Days.between(last=date(1, 1, 2))
+    assert Days.of([date.max]).widened(1, 1) == Days.between(first=date(9999, 12, 30))
+
+
 def test_a_reversed_span_is_refused():
     with pytest.raises(ValueError, match="lies after"):
         Days.between(CALENDAR[1], CALENDAR[0])

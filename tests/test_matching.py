@@ -1,5 +1,6 @@
 """The matching under other rules and for some days only, against loops over the same rows."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
 
@@ -21,8 +22,11 @@ def ledger_in_order(source: str) -> list[dict]:
 
 def one_report(ledger: list, alarms: list, cribs: range, day: date, rules: Rules) -> dict[int, str]:
     midnight = datetime.combine(day, time())
-    evening = midnight - timedelta(hours=rules.lookback_hours)
-    deadline = midnight + timedelta(hours=rules.cancel_horizon_hours or 10**6)
+    horizon = rules.cancel_horizon_hours or math.inf
+
+    def hour(row: dict) -> float:
+        return (row["trans_ts"] - midnight) / timedelta(hours=1)
+
     labels = {
         row["trans_number"]: "ENTREGUE" if row["is_open_issue"] else "CANCELADO"
         for row in ledger
@@ -35,10 +39,10 @@ def one_report(ledger: list, alarms: list, cribs: range, day: date, rules: Rules
     )
     for pair, count in incidents.items():
         own = [row for row in ledger if (row["employee_id"], row["crib_bin"]) == pair]
-        cancels = [r for r in own if r["is_cancellation"] and midnight <= r["trans_ts"] < deadline]
+        cancels = [row for row in own if row["is_cancellation"] and 0 <= hour(row) < horizon]
         issues = [row for row in own if row["is_open_issue"]]
         same_day = [row for row in issues if row["trans_date"] == day]
-        candidates = same_day or [row for row in issues if evening <= row["trans_ts"] < midnight]
+        candidates = same_day or [row for row in issues if -rules.lookback_hours <= hour(row) < 0]
         chosen = candidates[: max(count - len(cancels), 0)]
         labels |= {row["trans_number"]: "CANCELADO POR NAO QUEDA" for row in cancels}
         labels |= {row["trans_number"]: "NAO QUEDA" for row in chosen}

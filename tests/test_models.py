@@ -128,6 +128,19 @@ def test_segments_are_tight_and_distances_exact(request, spark, source):
     assert np.isclose(found.distance, nearest).mean() >= 0.9
 
 
+@pytest.mark.parametrize("habits", [1, 2, 3])
+def test_fewer_habits_than_segments_get_one_segment_each(spark, tmp_path, habits):
+    issues = [
+        issue(badge * 10 + n, "2024-03-10", f"E{badge}", item="GL 01" if gloves else "MK02")
+        for badge in range(1, 7)
+        for n, gloves in enumerate(turn < badge % habits for turn in range(10))
+    ]
+    source = write_source(tmp_path, **TABLES | {"crib_transactions": issues})
+    found = employee_usage_segments(spark, source).toPandas()
+    assert len(found) == 6 and found.segment.nunique() == habits
+    assert np.allclose(found.distance, 0)
+
+
 def test_a_wording_is_found_by_its_cancellations_and_a_bystander_is_not(spark, tmp_path):
     # The wordings are made up for the test.
     log, transactions = [], []
