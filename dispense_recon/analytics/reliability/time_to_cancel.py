@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from dispense_recon.functions.times import seconds_between
 from dispense_recon.operators.joins import lookup
-from dispense_recon.operators.ordered import running
+from dispense_recon.operators.ordered import numbered
 from dispense_recon.plans.reconciliation import Reconciliation
-from dispense_recon.sources.workspace import materialize
 
 
 def time_to_cancel(spark: SparkSession, source: str) -> DataFrame:
@@ -19,21 +18,18 @@ def measure_delays(balance: DataFrame) -> DataFrame:
     """Per tenant, how many incidents were cancelled, and exact quantiles of the seconds it took.
 
     The delay runs from an incident's first alarm to its first cancellation, and is 0 if that came
-    first. A tenant's delays are ranked second by second, so no task sorts them all.
+    first. A tenant's delays are ranked in slices, so no task sorts them all.
     """
     delay = seconds_between("first_alarm_ts", "greatest(first_cancel_ts, first_alarm_ts)")
     histogram = (
-        balance.groupBy("tenant_id", F.when(F.col("cancels") > 0, delay).alias("delay"))
-        .agg(F.expr("count(*) AS frequency"))
+        balance.withColumn("delay", F.when(F.col("cancels") > 0, delay))
+        .groupBy("tenant_id", "delay")
+        .agg(F.expr("count(*) AS frequency"), F.expr("count(delay) AS cancelled"))
     )
-    delays = materialize(histogram, "delays")
-    tenants = delays.groupBy("tenant_id").agg(
-        F.expr("sum(frequency) AS incidents"),
-        F.expr("sum(IF(delay IS NULL, 0, frequency)) AS cancelled_incidents"),
+    ranked = numbered(histogram, ["tenant_id"], ["delay"], "place", sums={"rank": "cancelled"})
+    tenants = ranked.groupBy("tenant_id").agg(
+        F.expr("sum(frequency) AS incidents"), F.expr("max(rank) AS cancelled_incidents")
     )
-    cancelled = delays.where("delay IS NOT NULL")
-    second = F.floor("delay")
-    ranked = running(cancelled, ["tenant_id"], ["delay"], second, sums={"rank": "frequency"})
     quantiles = (
         lookup(ranked, tenants, ["tenant_id"])
         .groupBy("tenant_id")

@@ -9,11 +9,11 @@ within its day says which cancellation it gets, and the two meet in a join on a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.times import MINUTE, time_cell
+from dispense_recon.functions.times import time_cell
 from dispense_recon.operators.alarms import PAIR
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_CANCELLATION
-from dispense_recon.operators.ordered import minute_slice, running
+from dispense_recon.operators.ordered import running, slice_width, time_slices
 from dispense_recon.operators.ranges import expand_ranges
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.session import side_by_side
@@ -55,15 +55,15 @@ def _alarm_turns(alarms: DataFrame) -> DataFrame:
         .groupBy(*_PAIR_DAY, "event_ts")
         .agg(F.expr("count(*) AS copies"))
     )
-    minute = time_cell("event_ts", MINUTE)
-    return running(instants, _PAIR_DAY, ["event_ts"], minute, sums={"last_turn": "copies"})
+    slices = time_cell("event_ts", slice_width(alarms.sparkSession))
+    return running(instants, _PAIR_DAY, ["event_ts"], slices, sums={"last_turn": "copies"})
 
 
 def _cancellation_places(cancellations: DataFrame) -> DataFrame:
     """Each cancellation with its `place` among those of its pair and day."""
     order = ["trans_ts", "trans_number"]
     dated = cancellations.selectExpr(*PAIR, "CAST(trans_ts AS DATE) AS day", *order)
-    return running(dated, _PAIR_DAY, order, minute_slice(), sums={"place": F.lit(1)})
+    return running(dated, _PAIR_DAY, order, time_slices(dated), sums={"place": F.lit(1)})
 
 
 def _carry_over_days(instants: DataFrame, cancels: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE = timedelta(minutes=1)
-
 
 def wall_clock(moment: datetime | date) -> Column:
     """A timestamp literal without a zone."""

@@ -6,7 +6,7 @@ ordinary issue do. The unit of evidence is a *case*: one employee, bin and day.
 message all day thus counts once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.messages import message_pattern
@@ -75,9 +75,14 @@ def score_wordings(recon: Reconciliation, min_lift: float = 3, min_cases: int =
     )
 
 
+def _variable_words() -> Column:
+    """The words, of all lines, that can be keys: those with a digit, as a pattern blanks them."""
+    return F.filter(F.split("message", _BETWEEN_WORDS), lambda word: word.rlike("[0-9]"))
+
+
 def _daily_messages(recon: Reconciliation) -> DataFrame:
-    """Each message once per program and day, at its first time, with a `digest` of its text."""
-    log = recon.tables["event_log"].dropna(subset=["event_ts", "message"])
+    """Each message that can name two keys, once per program and day, with its `digest`."""
+    log = recon.tables["event_log"].dropna(subset="event_ts").where(F.size(_variable_words()) >= 2)
     return (
         with_alarm_fields(log, recon.rules)
         .groupBy(
@@ -101,9 +106,7 @@ def _named_pairs(messages: DataFrame, recon: Reconciliation) -> DataFrame:
         .union(recon.tables["stations"].selectExpr("crib_bin", "false"))
         .distinct()
     )
-    words = messages.select(
-        "digest", F.posexplode(F.split("message", _BETWEEN_WORDS)).alias("place", "word")
-    )
+    words = messages.select("digest", F.posexplode(_variable_words()).alias("place", "word"))
     return (
         lookup(words, keys, ["word"])
         .groupBy("digest")

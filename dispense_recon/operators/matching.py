@@ -21,7 +21,7 @@ from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.alarms import INCIDENT, PAIR
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_CANCELLATION, IS_REPORTABLE
-from dispense_recon.operators.ordered import SLICE, cut_into_slices, minute_slice
+from dispense_recon.operators.ordered import SLICE, cut_into_slices, time_slices
 from dispense_recon.rules import Rules
 
 _ROLE = f"""
@@ -137,10 +137,10 @@ def weigh_offers(met: DataFrame, key: Sequence[str] = INCIDENT) -> DataFrame:
     the incident's `pending` and `candidates`.
 
     A shared badge at a busy bin can put a large share of a day's issues into one incident, so
-    offers are numbered minute by minute and only the minutes' sizes meet in one window.
+    offers are numbered in slices of time and only the slices' sizes meet in one window.
     """
     group = [*PAIR, *(column for column in key if column not in PAIR), "role"]
-    sliced, in_slice = cut_into_slices(met, group, ["trans_ts", "trans_number"], minute_slice())
+    sliced, in_slice = cut_into_slices(met, group, ["trans_ts", "trans_number"], time_slices(met))
     numbered = sliced.withColumn("_position", F.row_number().over(in_slice))
     sizes = numbered.groupBy(*group, SLICE).agg(
         F.expr("max(_position) AS size"), F.expr("max(alarms) AS alarms")

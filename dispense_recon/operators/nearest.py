@@ -7,7 +7,7 @@ from dispense_recon.operators.alarms import INCIDENT
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_ISSUE, Masters
 from dispense_recon.operators.matching import served_dates
-from dispense_recon.operators.ordered import LAST_NUMBER, minute_slice, running
+from dispense_recon.operators.ordered import LAST_NUMBER, running, time_slices
 from dispense_recon.rules import Rules
 
 
@@ -38,7 +38,7 @@ def latest_issue_before(
     timeline = issues.unionByName(instants, allowMissingColumns=True)
     order = ["ts", "trans_number", "alarms"]
     return (
-        running(timeline, INCIDENT, order, minute_slice("ts"), maxima={"issue": "issue"})
+        running(timeline, INCIDENT, order, time_slices(timeline, "ts"), maxima={"issue": "issue"})
         .where("alarms IS NOT NULL")
         .selectExpr(*INCIDENT, "ts AS event_ts", "alarms", "issue")
     )

@@ -10,28 +10,44 @@ summaries. Rows with a null in a group column belong to no group and are left ou
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.times import MINUTE, time_cell
+from dispense_recon.functions.times import time_cell
 from dispense_recon.sources.workspace import materialize
 
 SLICE = "_slice"
-# Transactions that tie on a full minute are sliced in blocks of 2**18 numbers.
-_TIE_BLOCK_BITS = 18
+# Stands in for the number of a row that goes after all transactions of its instant.
 LAST_NUMBER = 2**63 - 1
 
+_SLICE_SECONDS = (3600, 900, 300, 60, 15, 5, 1)
+_SLICES_PER_PARTITION = 4
+_NUMBERS_PER_BLOCK = 10_000
 
-def minute_slice(timestamp: str = "trans_ts", number: str = "trans_number") -> Column:
-    """Slices for rows that are ordered by a time and then by a transaction number.
 
-    Coarse and reset clocks put many rows on the first instant of a minute. Those rows come first
-    in it and are ordered by number alone, so they are cut further by number.
+def slice_width(spark: SparkSession) -> timedelta:
+    """The widest slice of time that still spreads one day of one group over the whole shuffle.
+
+    Narrower slices would balance no better and only make more summaries.
+    """
+    needed = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    widths = [timedelta(seconds=seconds) for seconds in _SLICE_SECONDS]
+    return next((width for width in widths if timedelta(days=1) / width >= needed), widths[-1])
+
+
+def time_slices(rows: DataFrame, timestamp: str = "trans_ts") -> Column:
+    """Slices for rows that are ordered by a time and then by `trans_number`.
+
+    Coarse and reset clocks put many rows on the first instant of a slice. Those rows come first in
+    it and are ordered by number alone, so they are cut further by number.
     """
-    on_the_minute = f"extract(SECOND FROM {timestamp}) = 0"
-    block = F.expr(f"IF({on_the_minute}, {number} >> {_TIE_BLOCK_BITS}, {LAST_NUMBER}) AS block")
-    return F.struct(time_cell(timestamp, MINUTE).alias("minute"), block)
+    width = slice_width(rows.sparkSession)
+    cell = time_cell(timestamp, width)
+    opens_cell = cell != time_cell(f"{timestamp} - INTERVAL 1 MICROSECOND", width)
+    block = F.when(opens_cell, F.expr(f"trans_number DIV {_NUMBERS_PER_BLOCK}"))
+    return F.struct(cell.alias("cell"), block.otherwise(LAST_NUMBER).alias("block"))
 
 
 def cut_into_slices(

@@ -1,5 +1,6 @@
 """Keeping the report table current."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,14 @@ from dispense_recon.sources.tables import SourceTables
 from dispense_recon.streaming.journals import AlarmJournal, Journal, VersionJournal
 from dispense_recon.streaming.live_table import Batch, LiveTable
 
+_REJECTED_ALARMS = replace(REJECTED_ALARMS, name="quarantine/streamed_alarms")
+
 
 class LiveReport(LiveTable):
     """The report table. After each batch it equals a fresh report over all rows received so far.
 
     Changes to the roster or the master tables reach a day only when a batch touches that day.
+    Unreadable alarms are set aside in `quarantine/streamed_alarms`.
     """
 
     feeds = ("event_log", "crib_transactions")
@@ -30,7 +34,7 @@ class LiveReport(LiveTable):
         super().__init__(tables.checked(*MASTER_TABLES, "tenants"), output, rules)
         self.alarms = AlarmJournal(self.spark, self.state_folder, rules)
         self.versions = VersionJournal(self.spark, self.state_folder)
-        self.rejected_alarms = Journal(self.spark, self.state_folder, REJECTED_ALARMS)
+        self.rejected_alarms = Journal(self.spark, output, _REJECTED_ALARMS)
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Record the batch, and replace the reports of the days that it can affect."""

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from dispense_recon.operators.baskets import co_occurrences
 from dispense_recon.operators.graphs import connected_components, trace_to_roots
-from dispense_recon.operators.ordered import minute_slice, numbered, running, with_previous
+from dispense_recon.operators.ordered import (
+    numbered,
+    running,
+    slice_width,
+    time_slices,
+    with_previous,
+)
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from tests.building import at
 from tests.comparing import assert_same_rows, rows_of
@@ -28,7 +34,7 @@ def frame(spark, rows, *columns):
 def events(spark):
     """One hot key, a third of whose rows sit on a reset clock's single instant."""
     chance = random.Random(3)
-    seconds = [0] * 20 + [step * 12.5 for step in range(40)]
+    seconds = [0] * 20 + [step * 187.5 for step in range(40)]
     rows = [
         (
             chance.choice(["hot"] * 8 + ["a", "b", f"lone {number}"]),
@@ -48,9 +54,8 @@ def whole_group():
 
 def test_running_aggregates_equal_the_plain_window(events):
     rare = F.expr("IF(amount = 3, struct(trans_ts, trans_number), NULL)")
-    sliced = running(
-        events, ["key"], ORDER, minute_slice(), sums={"total": "amount"}, maxima={"latest": rare}
-    )
+    aggregates = {"sums": {"total": "amount"}, "maxima": {"latest": rare}}
+    sliced = running(events, ["key"], ORDER, time_slices(events), **aggregates)
     plain = events.withColumns(
         {"total": F.sum("amount").over(whole_group()), "latest": F.max(rare).over(whole_group())}
     )
@@ -59,7 +64,7 @@ def test_running_aggregates_equal_the_plain_window(events):
 
 
 def test_previous_row_equals_the_plain_lag(events):
-    sliced = with_previous(events, ["key"], ORDER, minute_slice(), F.col("trans_number"))
+    sliced = with_previous(events, ["key"], ORDER, time_slices(events), F.col("trans_number"))
     plain = events.withColumn("previous", F.lag("trans_number").over(whole_group()))
     assert_same_rows(sliced, plain)
 
@@ -71,10 +76,16 @@ def test_numbering_equals_the_plain_window_across_sampled_slices(events, spark_s
 
 
 def test_a_reset_clock_does_not_make_one_large_slice(events):
-    sizes = events.where("key = 'hot'").groupBy(minute_slice()).count()
+    sizes = events.where("key = 'hot'").groupBy(time_slices(events)).count()
     assert sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.15
 
 
+@pytest.mark.parametrize(("partitions", "seconds"), [(8, 900), (200, 60), (50_000, 1)])
+def test_slices_get_narrower_as_the_shuffle_gets_wider(spark, spark_settings, partitions, seconds):
+    with spark_settings({"spark.sql.shuffle.partitions": str(partitions)}):
+        assert slice_width(spark) == timedelta(seconds=seconds)
+
+
 @pytest.mark.parametrize("max_broadcast_cells", [0, 10**6])
 def test_ranges_of_any_width_find_their_cribs(spark, max_broadcast_cells):
     chance = random.Random(5)
