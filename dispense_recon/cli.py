@@ -1,8 +1,8 @@
 """Reconcile vending dispensers' no-drop alarms with their transaction ledger."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -18,14 +18,16 @@ from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.pending import run_pending
 from dispense_recon.jobs.quarantine import quarantine_alarms, quarantine_orphans, quarantine_tenants
 from dispense_recon.jobs.report import run_report
-from dispense_recon.jobs.scheduled import run_scheduled
+from dispense_recon.jobs.scheduled import FINISHED_RUNS, run_scheduled
 from dispense_recon.jobs.snapshot import control_figures, take_snapshot
+from dispense_recon.operators.notifications import DAILY_TEMPLATE
 from dispense_recon.operators.schedule import runs_at
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.session import build_session
 from dispense_recon.sources.database import Database
 from dispense_recon.sources.roster_file import read_roster_file
 from dispense_recon.sources.tables import SourceTables
+from dispense_recon.sources.template_file import read_template_file
 from dispense_recon.streaming.incremental_report_refresh import LiveReport
 from dispense_recon.streaming.stream_alarm_issue_pairs import AlarmIssuePairs
 from dispense_recon.streaming.stream_hourly_units import HourlyUnits
@@ -47,8 +49,6 @@ LIVE_TABLES = {
     )
 }
 
-Arguments = argparse.Namespace
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -58,28 +58,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.run(arguments)
 
 
-def _report(args: Arguments) -> None:
+def _report(args: Namespace) -> None:
     """Store the labelled transactions of all active tenants."""
     _print_count(run_report(_tables(args), args.output, _days(args), _rules(args)), "report rows")
 
 
-def _pending(args: Arguments) -> None:
+def _pending(args: Namespace) -> None:
     """Store the issues that still need cancelling."""
     issues = run_pending(_tables(args), args.output, _days(args), _rules(args))
     _print_count(issues, "issues to cancel")
 
 
-def _export(args: Arguments) -> None:
+def _export(args: Namespace) -> None:
     """Store the report and write one CSV file per tenant and day."""
     print(f"files in {run_export(_tables(args), args.output, _days(args), _rules(args))}")
 
 
-def _outbox(args: Arguments) -> None:
+def _outbox(args: Namespace) -> None:
     """Store the summary mail of each tenant and scheduled day."""
     _print_count(run_outbox(_tables(args), args.output, _days(args), _rules(args)), "mails")
 
 
-def _scheduled(args: Arguments) -> None:
+def _scheduled(args: Namespace) -> None:
     """Carry out the daily runs that are not finished yet."""
     tables = _tables(args)
     if args.at:
@@ -90,18 +90,21 @@ def _scheduled(args: Arguments) -> None:
     _print_count(totals, "tenant reports")
 
 
-def _catch_up(args: Arguments) -> None:
+def _catch_up(args: Namespace) -> None:
     """Report the days that no run has reported."""
-    _print_count(run_catch_up(_tables(args), args.output, _rules(args)), "tenant reports")
+    tables = _tables(args)
+    if args.finished_runs:
+        tables = tables.substituting(report_runs=FINISHED_RUNS.at(tables.spark, args.output).read())
+    _print_count(run_catch_up(tables, args.output, _rules(args)), "tenant reports")
 
 
-def _crib_set(args: Arguments) -> None:
+def _crib_set(args: Namespace) -> None:
     """Report some cribs for one day and print the four totals."""
     report = run_crib_set_report(_tables(args), args.output, args.cribs, args.day, _rules(args))
     report.totals.show()
 
 
-def _quarantine(args: Arguments) -> None:
+def _quarantine(args: Namespace) -> None:
     """Set aside the roster rows, alarms and transactions that no report can use."""
     tables = _tables(args).checked("tenants", "event_log")
     alarms = quarantine_alarms(tables["event_log"], args.output, rules=_rules(args))
@@ -110,7 +113,7 @@ def _quarantine(args: Arguments) -> None:
     _print_count(quarantine_orphans(tables, args.output).read(), "transactions")
 
 
-def _stream(args: Arguments) -> None:
+def _stream(args: Namespace) -> None:
     """Keep a live table current from the files that arrive in an inbox."""
     live = LIVE_TABLES[args.table](_tables(args), args.output, _rules(args))
     if args.replay:
@@ -119,13 +122,13 @@ def _stream(args: Arguments) -> None:
     _print_count(live.read(), f"rows in {live.table.path}")
 
 
-def _snapshot(args: Arguments) -> None:
+def _snapshot(args: Namespace) -> None:
     """Copy the source database into a new folder and print control figures."""
     snapshot = take_snapshot(_spark(args), Database.from_file(args.settings), args.output)
     control_figures(snapshot).orderBy("table_name", "column_name").show(100, truncate=False)
 
 
-def _query(args: Arguments) -> None:
+def _query(args: Namespace) -> None:
     """Run a query, and print its first rows or store all of them."""
     result = all_queries()[args.name](_spark(args), args.source)
     if args.output:
@@ -134,28 +137,31 @@ def _query(args: Arguments) -> None:
         result.show(args.rows, truncate=60)
 
 
-def _list_queries(args: Arguments) -> None:
+def _list_queries(args: Namespace) -> None:
     """List the queries."""
     for name, query in all_queries().items():
         print(f"{name:32}{_summary(query)}")
 
 
-def _spark(args: Arguments) -> SparkSession:
+def _spark(args: Namespace) -> SparkSession:
     return build_session(args.master)
 
 
-def _tables(args: Arguments) -> SourceTables:
+def _tables(args: Namespace) -> SourceTables:
     tables = SourceTables(_spark(args), args.source)
     if args.roster:
-        return tables.substituting(tenants=read_roster_file(tables.spark, args.roster))
+        tables = tables.substituting(tenants=read_roster_file(tables.spark, args.roster))
+    if args.template:
+        daily = read_template_file(tables.spark, args.template, DAILY_TEMPLATE)
+        tables = tables.substituting(mail_templates=daily)
     return tables
 
 
-def _days(args: Arguments) -> Days:
+def _days(args: Namespace) -> Days:
     return Days.between(args.first_day, args.last_day)
 
 
-def _rules(args: Arguments) -> Rules:
+def _rules(args: Namespace) -> Rules:
     return Rules(**{field.name: getattr(args, field.name) for field in fields(Rules)})
 
 
@@ -171,11 +177,12 @@ def _hours_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
+def _job_options() -> ArgumentParser:
+    job = ArgumentParser(add_help=False)
     job.add_argument("source", help="folder of the source tables")
     job.add_argument("output", help="folder for the job's tables")
     job.add_argument("--roster", help="CSV file to read in place of the tenants table")
+    job.add_argument("--template", help="HTML file to read in place of the mail_templates table")
     rules = job.add_argument_group("rules")
     rules.add_argument("--program-name")
     rules.add_argument("--alarm-prefix")
@@ -185,16 +192,23 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--cancel-horizon-hours", type=_hours_or_none, help="a number, or 'none'")
     rules.add_argument("--legacy", action="store_true", help="produce the legacy layout")
     job.set_defaults(**vars(DEFAULT_RULES))
+    return job
+
 
-    period = argparse.ArgumentParser(add_help=False)
+def _period_options() -> ArgumentParser:
+    period = ArgumentParser(add_help=False)
     period.add_argument("--first-day", type=date.fromisoformat, metavar="YYYY-MM-DD")
     period.add_argument("--last-day", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    return period
 
-    parser = argparse.ArgumentParser(prog="dispense-recon", description=__doc__)
+
+def _parser() -> ArgumentParser:
+    job, period = _job_options(), _period_options()
+    parser = ArgumentParser(prog="dispense-recon", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
+    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         summary = _summary(run)
         added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(run=run)
@@ -204,7 +218,6 @@ def _parser() -> argparse.ArgumentParser:
     command("pending", _pending, job, period)
     command("export", _export, job, period)
     command("outbox", _outbox, job, period)
-    command("catch-up", _catch_up, job)
     command("quarantine", _quarantine, job)
 
     scheduled = command("scheduled", _scheduled, job)
@@ -213,6 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     scheduled.add_argument("--attachments", action="store_true", help="also write the CSV files")
 
+    catch_up = command("catch-up", _catch_up, job)
+    catch_up.add_argument(
+        "--finished-runs", action="store_true", help="go by the output's runs, not by report_runs"
+    )
+
     crib_set = command("crib-set", _crib_set, job)
     crib_set.add_argument("--cribs", required=True, help="N or LO-HI")
     crib_set.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")

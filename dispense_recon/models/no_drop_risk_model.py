@@ -101,7 +101,8 @@ def with_features(examples: DataFrame) -> DataFrame:
     items = _record(examples, "item")
     known = lookup(examples, bins, ["crib_bin", "day"], "left")
     known = lookup(known, items, ["item", "day"], "left")
-    log_odds = [f"ln({rate} / (1 - {rate}))" for rate in (*bins.columns[2:], *items.columns[2:])]
+    rates = (*bins.columns[2:], *items.columns[2:])
+    log_odds = [f"ln({rate} / greatest(1 - {rate}, 1e-6))" for rate in rates]
     # An alarm names its employee in one word, so it can never be tied to a badge with a space.
     own = ["ln(least(greatest(units, 1), 10))", "DOUBLE(is_retry)", "DOUBLE(badge_has_space)"]
     # A retry already shows that the bin is failing, which leaves less for its record to tell.

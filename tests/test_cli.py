@@ -1,9 +1,17 @@
 """The command line, run inside the tests' Spark session."""
 
+from pathlib import Path
+
 import pytest
 
 from dispense_recon.catalog import all_queries
 from dispense_recon.cli import main
+from dispense_recon.jobs.scheduled import read_run_outbox
+from dispense_recon.sources.schemas import DATABASE_TABLES
+from tests.building import write_table
+from tests.worked_example import TABLES
+
+EXAMPLES = Path(__file__).parents[1] / "examples"
 
 
 @pytest.fixture
@@ -31,6 +39,20 @@ def test_job(run, example, tmp_path, command, printed):
     assert printed.replace(" ", "") in "".join(run(name, example, tmp_path, *options).split())
 
 
+def test_daily_runs_need_only_the_database_tables_and_two_files(run, spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    for table in DATABASE_TABLES:
+        write_table(source / f"{table}.parquet", table, TABLES[table])
+    files = ["--roster", EXAMPLES / "roster.csv", "--template", EXAMPLES / "daily.html"]
+
+    run("scheduled", source, output, *files, "--at", "2024-03-11T06:30", "2024-03-13T06:30")
+    mails = read_run_outbox(spark, str(output))
+    mail = mails.where("tenant_id = 2 AND report_date = '2024-03-09'").first()
+    assert "<h1>Example Shipyard, 2024-03-09</h1>" in mail.html_body
+    assert "<td>Delivered</td><td>6</td>" in mail.html_body
+    assert run("catch-up", source, output, *files, "--finished-runs") == "2 tenant reports\n"
+
+
 def test_a_stream_can_replay_its_source_with_a_roster_file(run, example, tmp_path):
     roster = tmp_path / "roster.csv"
     roster.write_text("tenant_id,tenant_name,crib_spec,emails,inactive\n9,Only,50,,0\n")
