@@ -8,11 +8,15 @@ from dispense_recon.operators.ledger import IS_OPEN_ISSUE
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
-def items_taken_together(spark: SparkSession, source: str, min_baskets: int = 5) -> DataFrame:
+def items_taken_together(spark: SparkSession, source: str) -> DataFrame:
+    """The items that employees tend to draw on the same day."""
+    return find_companions(Reconciliation.read(spark, source).ledger)
+
+
+def find_companions(ledger: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of items that one employee drew on one day at least `min_baskets` times, fleet-wide.
 
     A `lift` above 1 means that they meet more often than chance would have it.
     """
-    issues = Reconciliation.read(spark, source).ledger.where(IS_OPEN_ISSUE)
-    dated = issues.withColumn("day", F.to_date("trans_ts"))
+    dated = ledger.where(IS_OPEN_ISSUE).withColumn("day", F.to_date("trans_ts"))
     return co_occurrences(dated, ["employee_id", "day"], min_baskets)

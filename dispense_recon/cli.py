@@ -14,6 +14,7 @@ from dispense_recon.days import Days
 from dispense_recon.jobs.catch_up import run_catch_up
 from dispense_recon.jobs.crib_set import run_crib_set_report
 from dispense_recon.jobs.export import run_export
+from dispense_recon.jobs.ledger import run_ledger
 from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.pending import run_pending
 from dispense_recon.jobs.quarantine import quarantine_alarms, quarantine_orphans, quarantine_tenants
@@ -63,6 +64,11 @@ def _report(args: Namespace) -> None:
     _print_count(run_report(_tables(args), args.output, _days(args), _rules(args)), "report rows")
 
 
+def _ledger(args: Namespace) -> None:
+    """Store the current transactions with their employee and station."""
+    _print_count(run_ledger(_tables(args), args.output, _days(args)), "ledger rows")
+
+
 def _pending(args: Namespace) -> None:
     """Store the issues that still need cancelling."""
     issues = run_pending(_tables(args), args.output, _days(args), _rules(args))
@@ -215,6 +221,7 @@ def _parser() -> ArgumentParser:
         return added
 
     command("report", _report, job, period)
+    command("ledger", _ledger, job, period)
     command("pending", _pending, job, period)
     command("export", _export, job, period)
     command("outbox", _outbox, job, period)

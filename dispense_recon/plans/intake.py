@@ -7,6 +7,7 @@ from dispense_recon.functions.text import or_na
 from dispense_recon.operators.joins import lookup
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
+from dispense_recon.sources.schemas import LEDGER
 
 
 def alarm_extract(
@@ -18,27 +19,8 @@ def alarm_extract(
 
 def ledger_build(spark: SparkSession, source: str) -> DataFrame:
     """Current transactions with their employee and station: the ledger that every report reads."""
-    return (
-        Reconciliation.read(spark, source)
-        .ledger.withColumns({name: or_na(name) for name in ("cost_center", "job_role")})
-        .selectExpr(
-            "trans_number",
-            "crib",
-            "crib_bin",
-            "item",
-            "employee_id",
-            "trans_ts",
-            "quantity",
-            "trans_type",
-            "status",
-            "bin_qty",
-            "station_crib",
-            "bin",
-            "cost_center",
-            "job_role",
-            "units",
-        )
-    )
+    cleaned = {name: or_na(name) for name in ("cost_center", "job_role")}
+    return Reconciliation.read(spark, source).ledger.withColumns(cleaned).selectExpr(*LEDGER)
 
 
 def tenant_crib_scope(spark: SparkSession, source: str) -> DataFrame:

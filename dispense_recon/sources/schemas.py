@@ -1,4 +1,4 @@
-"""The declared columns and types of the source tables, the report and the mails."""
+"""The declared columns and types of the source tables, the ledger, the report and the mails."""
 
 from collections.abc import Mapping
 
@@ -53,6 +53,24 @@ SOURCE_TABLES: Mapping[str, Schema] = {
     "mail_templates": {"template_name": "string", "html": "string"},
 }
 
+LEDGER: Schema = {
+    "trans_number": "bigint",
+    "crib": "bigint",
+    "crib_bin": "string",
+    "item": "string",
+    "employee_id": "string",
+    "trans_ts": "timestamp_ntz",
+    "quantity": "int",
+    "trans_type": "string",
+    "status": "string",
+    "bin_qty": "int",
+    "station_crib": "bigint",
+    "bin": "string",
+    "cost_center": "string",
+    "job_role": "string",
+    "units": "bigint",
+}
+
 INCIDENT_KEY: Schema = {"report_date": "date", "employee_id": "string", "crib_bin": "string"}
 
 # What a report shows of a transaction.

@@ -27,6 +27,7 @@ def run(spark, capsys):
     ("command", "printed"),
     [
         ("report --first-day 2024-03-10 --last-day 2024-03-10 --legacy", "15 report rows"),
+        ("ledger --last-day 2024-03-09", "3 ledger rows"),
         ("pending --lookback-hours 0 --cancel-horizon-hours none", "3 issues to cancel"),
         ("scheduled --at 2024-03-10T02:30", "5 tenant reports"),
         ("catch-up", "0 tenant reports"),

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dispense_recon import Days, SourceTables
+from dispense_recon import Days, Reconciliation, SourceTables
+from dispense_recon.analytics.consumption.monthly_statement import total_by_month
+from dispense_recon.analytics.reliability.retry_sessions import find_retries
 from dispense_recon.jobs import scheduled
 from dispense_recon.jobs.catch_up import run_catch_up
 from dispense_recon.jobs.crib_set import run_crib_set_report
 from dispense_recon.jobs.export import run_export
+from dispense_recon.jobs.ledger import run_ledger
 from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.quarantine import REJECTED_ALARMS, REJECTED_TENANTS
 from dispense_recon.jobs.report import read_report, run_report
@@ -22,7 +25,7 @@ from dispense_recon.operators.schedule import runs_at
 from dispense_recon.sources.report_files import read_report_files
 from dispense_recon.sources.tables import SchemaError
 from tests.building import alarm, at, cancellation, data_files, issue, records, tenant, write_source
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_spec
 from tests.worked_example import DAY, TABLES
 
 DAY_BEFORE, DAY_AFTER = date(2024, 3, 9), date(2024, 3, 11)
@@ -63,6 +66,14 @@ def test_a_rerun_replaces_its_own_days_even_emptied_ones_and_no_others(spark, ta
     assert rejected.read().isEmpty()
 
 
+def test_analyses_give_the_same_results_on_the_stored_tables(spark, awkward, output):
+    source = SourceTables(spark, awkward)
+    retries = find_retries(run_ledger(source, str(output)), Reconciliation(source).alarms)
+    assert_same_rows(retries, run_spec("retry_sessions", awkward))
+    months = total_by_month(run_report(source, str(output)))
+    assert_same_rows(months, run_spec("monthly_statement", awkward))
+
+
 def test_a_source_that_breaks_its_schema_stops_the_job_before_it_writes(tables, output):
     source = tables()
     pq.write_table(pa.table({"crib_bin": ["10-1"], "crib": ["ten"]}), source.path("stations"))
