@@ -98,6 +98,20 @@ def test_deadlines_need_a_horizon(spark, example, tmp_path, kind):
         kind(SourceTables(spark, example), str(tmp_path), Rules(cancel_horizon_hours=None))
 
 
+def test_a_running_stream_takes_its_files_in_limited_batches(feeder, tmp_path):
+    live = feeder(IncidentCounts).live
+    for name in "ab":
+        file = tmp_path / "in" / "event_log" / f"{name}.parquet"
+        write_table(file, "event_log", [alarm("2024-03-10 08:00")])
+    query = live.start(str(tmp_path / "in"), every="1 second", max_files_per_batch=1)
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert rows_of(live.read(), "tenant_id", "alarms") == [(1, 2)]
+    journaled = {file.parent.name for file in data_files(tmp_path / "output" / "state")}
+    assert journaled == {"batch_id=0", "batch_id=1"}
+
+
 def test_history_is_never_replayed_into_an_inbox_in_use(feeder, tmp_path):
     fed = feeder(IncidentCounts)
     fed.deliver(event_log=[alarm("2024-03-10 08:00")])

@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from dispense_recon import SourceTables
+from dispense_recon.cli import main
 from dispense_recon.jobs.quarantine import REJECTED_TENANTS
 from dispense_recon.jobs.roster import load_roster
 from dispense_recon.jobs.scheduled import FINISHED_RUNS
@@ -119,6 +120,13 @@ def test_rows_that_arrive_during_a_copy_wait_for_the_next(spark):
     assert rows_of(opened, "trans_number") == [(1,)]
 
 
+def test_the_snapshot_command_prints_control_figures(spark, tmp_path, capsys):
+    embedded = EmbeddedDatabase(spark, {"inventory": [{"item": "GL 01"}] * 2})
+    (tmp_path / "db.ini").write_text(f"[database]\nurl = {embedded.url}\n")
+    main(["snapshot", str(tmp_path / "db.ini"), str(tmp_path / "snapshot")])
+    assert "|inventory|item|2|0|1|10|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_an_unreachable_database_is_an_error_and_leaves_nothing(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="not found"):
         take_snapshot(spark, Database("jdbc:derby:memory:nowhere"), str(tmp_path / "snapshot"))
