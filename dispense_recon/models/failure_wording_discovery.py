@@ -4,12 +4,14 @@ Staff cancel a failed issue whether or not its alarm could be parsed. A wording
 failure if the employee and bin that it names get a cancellation far more often than those of an
 ordinary issue do. The unit of evidence is a *case*: one employee, bin and day. A bin that repeats a
 message all day thus counts once.
+
+A *wording* is a message's whole text, with `#` for the employee and the bin that it names and for
+every other word that holds a digit.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.messages import message_pattern
 from dispense_recon.functions.statistics import wilson_lower_bound
 from dispense_recon.operators.alarms import INCIDENT, is_accepted_alarm, with_alarm_fields
 from dispense_recon.operators.joins import lookup
@@ -20,7 +22,8 @@ from dispense_recon.session import side_by_side
 from dispense_recon.sources.workspace import materialize
 
 _WORDING = ("program_name", "message_pattern", "known_alarm")
-_BETWEEN_WORDS = r"[\s\p{Z},;:()\[\]=]+|\.(?=\s|\z)"
+# A word ends at white space and punctuation, but at a full stop only if that ends a sentence.
+_WORD = r"(?:[^\s\p{Z},;:()\[\]=.]++|\.(?!\s|\z))++"
 
 
 def failure_wording_discovery(spark: SparkSession, source: str) -> DataFrame:
@@ -50,7 +53,8 @@ def score_wordings(recon: Reconciliation, min_lift: float = 3, min_cases: int =
     base_rate = (cancelled + 1) / (ordinary + 2)
 
     mentions = (
-        lookup(messages.drop("message"), _named_pairs(messages, recon), ["digest"])
+        lookup(messages, _named_pairs(messages, recon), ["digest"])
+        .withColumn("message_pattern", _wording())
         .groupBy(*_WORDING, *INCIDENT)
         .agg(F.min("event_ts").alias("event_ts"))
     )
@@ -75,14 +79,21 @@ def score_wordings(recon: Reconciliation, min_lift: float = 3, min_cases: int =
     )
 
 
-def _variable_words() -> Column:
-    """The words, of all lines, that can be keys: those with a digit, as a pattern blanks them."""
-    return F.filter(F.split("message", _BETWEEN_WORDS), lambda word: word.rlike("[0-9]"))
+def _all_matches(pattern: str) -> Column:
+    return F.regexp_extract_all("message", F.lit(pattern), 0)
+
+
+def _wording() -> Column:
+    def blanked(piece: Column) -> Column:
+        varies = piece.rlike("[0-9]") | piece.isin(F.col("employee_id"), F.col("crib_bin"))
+        return F.when(varies, "#").otherwise(piece)
+
+    return F.array_join(F.transform(_all_matches(f"(?s){_WORD}|."), blanked), "")
 
 
 def _daily_messages(recon: Reconciliation) -> DataFrame:
-    """Each message that can name two keys, once per program and day, with its `digest`."""
-    log = recon.tables["event_log"].dropna(subset="event_ts").where(F.size(_variable_words()) >= 2)
+    """Each message once per program and day, with its `digest`."""
+    log = recon.tables["event_log"].dropna(subset=["event_ts", "message"])
     return (
         with_alarm_fields(log, recon.rules)
         .groupBy(
@@ -92,9 +103,7 @@ def _daily_messages(recon: Reconciliation) -> DataFrame:
             "report_date",
         )
         .agg(F.min("event_ts").alias("event_ts"))
-        .withColumns(
-            {"message_pattern": message_pattern("message"), "digest": F.unhex(F.md5("message"))}
-        )
+        .withColumn("digest", F.unhex(F.md5("message")))
     )
 
 
@@ -106,7 +115,8 @@ def _named_pairs(messages: DataFrame, recon: Reconciliation) -> DataFrame:
         .union(recon.tables["stations"].selectExpr("crib_bin", "false"))
         .distinct()
     )
-    words = messages.select("digest", F.posexplode(_variable_words()).alias("place", "word"))
+    texts = messages.select("digest", "message").distinct()
+    words = texts.select("digest", F.posexplode(_all_matches(_WORD)).alias("place", "word"))
     return (
         lookup(words, keys, ["word"])
         .groupBy("digest")

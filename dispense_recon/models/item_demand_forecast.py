@@ -17,8 +17,6 @@ from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import materialize
 
-# A request for more units than this is taken for a typing mistake that will not come again.
-_PLAUSIBLE_UNITS = 20
 # A tenant's rhythm starts out as this many requests in the rhythm of the whole fleet.
 _PRIOR_REQUESTS = 200
 
@@ -43,7 +41,7 @@ def forecast_week(tables: SourceTables, cutoff: date, history_weeks: int = 4) ->
         history.groupBy("tenant_id", "item")
         .agg(
             F.expr(f"sum(qty) / {7 * history_weeks} AS baseline_qty"),
-            F.expr(f"sum(plausible_qty) / {history_weeks} AS weekly_qty"),
+            F.expr(f"sum(qty) / {history_weeks} AS weekly_qty"),
         )
         .where("baseline_qty > 0")
     )
@@ -67,11 +65,7 @@ def _daily_demand(recon: Reconciliation) -> DataFrame:
     return (
         recon.scope.covering(issues)
         .groupBy("tenant_id", "item", F.to_date("trans_ts").alias("day"))
-        .agg(
-            F.expr("count(*) AS requests"),
-            F.expr("sum(units) AS qty"),
-            F.expr(f"sum(least(units, {_PLAUSIBLE_UNITS})) AS plausible_qty"),
-        )
+        .agg(F.expr("count(*) AS requests"), F.expr("sum(units) AS qty"))
     )
 
 

@@ -2,7 +2,7 @@
 
 Bins differ for good, and they also jam for a few days at a time. A logistic regression therefore
 weighs the bin's long and recent record and the item's record, all as they stood the evening before,
-together with what the request itself shows: its size, and whether it repeats an earlier one.
+together with what the request itself shows: its size, and whether an alarm can name its badge.
 """
 
 from datetime import date, timedelta
@@ -43,7 +43,6 @@ def score_risk(ledger: DataFrame, alarms: DataFrame, cutoff: date) -> DataFrame:
         "item",
         "day",
         "units",
-        "related_key IS NOT NULL AS is_retry",
         "contains(employee_id, ' ') AS badge_has_space",
         "alarmed",
         "alarmed_that_day",
@@ -104,10 +103,8 @@ def with_features(examples: DataFrame) -> DataFrame:
     rates = (*bins.columns[2:], *items.columns[2:])
     log_odds = [f"ln({rate} / greatest(1 - {rate}, 1e-6))" for rate in rates]
     # An alarm names its employee in one word, so it can never be tied to a badge with a space.
-    own = ["ln(least(greatest(units, 1), 10))", "DOUBLE(is_retry)", "DOUBLE(badge_has_space)"]
-    # A retry already shows that the bin is failing, which leaves less for its record to tell.
-    on_retry = [f"IF(is_retry, {feature}, 0)" for feature in log_odds]
-    values = F.expr(f"array({', '.join((*log_odds, *own, *on_retry))})")
+    own = ["ln(greatest(units, 1))", "DOUBLE(badge_has_space)"]
+    values = F.expr(f"array({', '.join((*log_odds, *own))})")
     return known.withColumn("features", values)
 
 

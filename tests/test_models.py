@@ -57,14 +57,15 @@ def test_risk_beats_the_bins_plain_record_and_the_constant_rate(spark, medium_sa
     assert ((scored.risk - future.alarmed) ** 2).mean() < constant_error
 
 
-def test_risk_ignores_status_and_the_alarms_of_its_own_day(spark, awkward, tmp_path):
+def test_risk_ignores_status_links_and_the_alarms_of_its_own_day(spark, awkward, tmp_path):
     issues = labelled_issues(awkward)
     scored = risks(spark, awkward, AWKWARD_CUTOFF)
     assert scored.alarmed.equals(issues.alarmed[issues.trans_date >= AWKWARD_CUTOFF])
     assert scored.risk.between(0, 1).all()
 
     tables = awkward_tables()
-    tables["crib_transactions"] = [{**row, "status": "X"} for row in tables["crib_transactions"]]
+    unseen = {"status": "X", "related_key": None}
+    tables["crib_transactions"] = [row | unseen for row in tables["crib_transactions"]]
     tables["event_log"] = [
         row for row in tables["event_log"] if row["event_ts"] and row["event_ts"] < at("2024-03-12")
     ]
@@ -73,6 +74,14 @@ def test_risk_ignores_status_and_the_alarms_of_its_own_day(spark, awkward, tmp_p
     assert np.allclose(blind.risk[first_day], scored.risk[first_day], atol=1e-6)
 
 
+def test_risk_tells_large_requests_from_larger_ones(spark, tmp_path):
+    times = [at("2024-03-20 08:00") + timedelta(hours=2 * step) for step in range(70)]
+    issues = [issue(n, time, quantity=500 if n % 2 else 20) for n, time in enumerate(times)]
+    tables = {"crib_transactions": issues, "event_log": [alarm(time) for time in times[1::2]]}
+    scored = risks(spark, write_source(tmp_path, **TABLES | tables), CUTOFF)
+    assert len(scored) and ((scored.risk > 0.5) == scored.alarmed).all()
+
+
 def test_risk_without_a_past_alarm_is_low_but_not_zero(spark, example):
     scored = risks(spark, example, date(2024, 3, 10))
     assert len(scored) and scored.risk.between(0.01, 0.1).all()
@@ -84,6 +93,13 @@ def test_forecast_beats_the_flat_average(spark, medium_sample):
     assert errors.forecast_qty < errors.baseline_qty
 
 
+def test_a_steady_bulk_demand_is_forecast_in_full(spark, tmp_path):
+    noons = [at("2024-02-26 12:00") + timedelta(days=day) for day in range(35)]
+    issues = [issue(number, noon, quantity=100) for number, noon in enumerate(noons)]
+    source = write_source(tmp_path, **TABLES | {"crib_transactions": issues})
+    assert np.allclose(rows_of(item_demand_forecast(spark, source), "forecast_qty"), [[100]] * 7)
+
+
 def test_forecast_covers_the_items_with_demand_and_ignores_the_future(spark, awkward, tmp_path):
     demand, history = Counter(), Counter()
     for row in run_spec("booked_transactions", awkward).to_pylist():
@@ -163,5 +179,24 @@ def test_a_wording_is_found_by_its_cancellations_and_a_bystander_is_not(spark, t
     assert rows_of(failure_wording_discovery(spark, source), *columns) == [
         ("Flap opened by # at #", False, 12, 0, False),
         ("No Drop detected on issue attempt by employee # at #", True, 12, 12, True),
-        ("Spiral stuck", False, 12, 12, True),
+        ("Spiral stuck\nbadge #, slot (#).", False, 12, 12, True),
+    ]
+
+
+def test_wordings_are_told_apart_by_any_line_and_badges_need_no_digit(spark, tmp_path):
+    # The wordings are made up for the test.
+    badges = ["POOL", "GUEST", *(f"E{n}" for n in range(1, 9))]
+    log, transactions = [], []
+    for step in range(12):
+        noon, unlucky = at("2024-03-01 12:00") + timedelta(days=3 * step), badges[step % 2]
+        transactions += [issue(step * 100 + n, noon, badge) for n, badge in enumerate(badges)]
+        transactions.append(cancellation(step * 100 + 50, noon + timedelta(hours=1), unlucky))
+        log.append(log_row(noon, f"Motor report\nstuck for {unlucky} at 10-1"))
+        log.append(log_row(noon, "Motor report\nfine for E1 at 10-1"))
+    employees = [{"employee_id": badge} for badge in badges]
+    tables = TABLES | {"event_log": log, "crib_transactions": transactions, "employees": employees}
+    found = failure_wording_discovery(spark, write_source(tmp_path, **tables))
+    assert rows_of(found, "message_pattern", "cases", "means_failure") == [
+        ("Motor report\nfine for # at #", 12, False),
+        ("Motor report\nstuck for # at #", 12, True),
     ]
