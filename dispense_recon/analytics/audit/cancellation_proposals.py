@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.outcomes import units
+from dispense_recon.operators.ledger import IS_CANCELLATION
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def cancellation_proposals(spark: SparkSession, source: str) -> DataFrame:
-    """One ready-to-book cancellation for every issue that did not drop."""
-    return propose_cancellations(Reconciliation.read(spark, source).evidence("crib", "quantity"))
+    """One ready-to-book cancellation for every issue that did not drop and has none yet."""
+    recon = Reconciliation.read(spark, source)
+    return propose_cancellations(recon.evidence("crib", "quantity"), recon.transactions)
 
 
-def propose_cancellations(evidence: DataFrame) -> DataFrame:
+def propose_cancellations(evidence: DataFrame, transactions: DataFrame) -> DataFrame:
     """Turn the chosen issues into rows shaped like transactions, with the day first `listed_on`.
 
     The work list names an issue once per tenant and report date, and shows its codes without
-    spaces. A booking must happen once, with the keys exactly as the issue has them.
+    spaces. A booking must happen once, with the keys exactly as the issue has them. So an issue
+    gets no proposal if a cancellation among the current `transactions` names it, however late.
+
+    The quantity is the issue's with the opposite sign, also where that sign was wrong. An issue
+    whose quantity is null or 0, or has no opposite in its type, cannot be reversed and is left out.
     """
+    cancelled = transactions.where(IS_CANCELLATION).select("related_key").distinct()
     return (
         evidence.where("verdict = 'chosen'")
         .groupBy(
@@ -26,8 +32,10 @@ def propose_cancellations(evidence: DataFrame) -> DataFrame:
             "crib_bin",
             "item",
             F.col("employee_id").alias("issued_to"),
-            (-units()).alias("quantity"),
+            F.expr("try_subtract(0, quantity) AS quantity"),
             F.lit("CANCL").alias("trans_type"),
         )
         .agg(F.min("report_date").alias("listed_on"))
+        .where("quantity != 0")
+        .join(cancelled, "related_key", "left_anti")
     )
