@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.days import ALL_DAYS, Days
+from dispense_recon.operators.ledger import with_filled_attributes
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.sources.schemas import LEDGER, MASTER_TABLES
 from dispense_recon.sources.store import TableLayout
@@ -24,7 +25,7 @@ LEDGER_TABLE = TableLayout(
 def run_ledger(tables: SourceTables, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Store the ledger rows dated on `days`, in place of those stored before, and return them."""
     recon = Reconciliation(tables.checked("crib_transactions", *MASTER_TABLES), days=days)
-    dated = recon.ledger.withColumn("trans_date", F.to_date("trans_ts"))
+    dated = with_filled_attributes(recon.ledger).withColumn("trans_date", F.to_date("trans_ts"))
     table = LEDGER_TABLE.at(tables.spark, output)
     table.replace(dated.where(days.has_date("trans_date")), days)
     return table.read(days)

@@ -40,13 +40,17 @@ def route_offers(marked: DataFrame, scope: CribRanges) -> DataFrame:
     return scope.covering(routed, "_route")
 
 
-def label_offers(marked: DataFrame, scope: CribRanges, rules: Rules) -> DataFrame:
+def label_offers(marked: DataFrame, scope: CribRanges, list_twice: bool = False) -> DataFrame:
     """The routed offers, with an incident's claim prevailing for a tenant that both ways reach.
 
     The tenant's bounds tell whether they do, so merging the four outcomes needs no shuffle.
+
+    Args:
+        list_twice: Leave a no-drop among the delivered issues as well. A cancellation still gets
+            one outcome.
     """
     displaced = "NOT _by_alarm AND alarm_crib BETWEEN first_crib AND last_crib"
-    if rules.legacy:
+    if list_twice:
         displaced += " AND role = 'cancel'"
     return route_offers(marked, scope).where(f"({displaced}) IS NOT TRUE")
 

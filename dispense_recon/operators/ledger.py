@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dispense_recon.functions.text import or_na
 from dispense_recon.operators.joins import lookup
 
 IS_ISSUE = "trans_type = 'ISSUE'"
@@ -43,6 +44,11 @@ class Masters:
         return lookup(transactions, self._stations, ["crib_bin"])
 
 
+def with_filled_attributes(ledger: DataFrame) -> DataFrame:
+    """The ledger as it is handed out, with `NA` for a missing cost centre or job role."""
+    return ledger.withColumns({name: or_na(name) for name in ("cost_center", "job_role")})
+
+
 def _greatest_per_key(master: DataFrame, key: str, *attributes: str) -> DataFrame:
     """One whole row per key, so that a repeated master row never multiplies transactions."""
     chosen = master.groupBy(key).agg(F.expr(f"max(struct({', '.join(attributes)})) AS chosen"))

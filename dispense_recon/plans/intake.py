@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.text import or_na
 from dispense_recon.operators.joins import lookup
+from dispense_recon.operators.ledger import with_filled_attributes
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import LEDGER
@@ -19,8 +19,7 @@ def alarm_extract(
 
 def ledger_build(spark: SparkSession, source: str) -> DataFrame:
     """Current transactions with their employee and station: the ledger that every report reads."""
-    cleaned = {name: or_na(name) for name in ("cost_center", "job_role")}
-    return Reconciliation.read(spark, source).ledger.withColumns(cleaned).selectExpr(*LEDGER)
+    return with_filled_attributes(Reconciliation.read(spark, source).ledger).selectExpr(*LEDGER)
 
 
 def tenant_crib_scope(spark: SparkSession, source: str) -> DataFrame:

@@ -168,7 +168,8 @@ class Reconciliation:
         """
         columns = columns or tuple(TRANSACTION_DETAIL)
         marked = self.marked_offers(*_behind(columns))
-        shown = present(label_offers(marked, self.scope, self.rules), columns, self.rules.legacy)
+        labelled = label_offers(marked, self.scope, list_twice=self.rules.legacy)
+        shown = present(labelled, columns, self.rules.legacy)
         return shown.selectExpr("tenant_id", *self._report_key, *columns, "outcome")
 
     def no_drops(self, *columns: str) -> DataFrame:
@@ -190,7 +191,7 @@ class Reconciliation:
             .groupBy(*self._report_key, "alarm_crib", "booked_crib", "role")
             .agg(F.sum(units()).alias("quantity"))
         )
-        labelled = label_offers(summed, self.scope, self.rules)
+        labelled = label_offers(summed, self.scope, list_twice=self.rules.legacy)
         expected = self.for_each_tenant(self.runs.select(*self._report_key))
         return total_outcomes(labelled, expected).drop("report_rows")
 

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.outcomes import CANCELLED_OTHER, outcome_rank
-from dispense_recon.operators.labelling import route_offers
+from dispense_recon.operators.labelling import label_offers
 from dispense_recon.operators.ordered import numbered
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.sources.report_files import with_headers
 
 
 def label_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Every label that a transaction earns for a tenant and day, before one of them prevails."""
+    """Every label that a transaction earns for a tenant and day: a no-drop is delivered too."""
     recon = Reconciliation.read(spark, source)
-    routed = route_offers(recon.marked_offers(), recon.scope)
-    return routed.select("tenant_id", "report_date", "trans_number", "outcome")
+    labelled = label_offers(recon.marked_offers(), recon.scope, list_twice=True)
+    return labelled.select("tenant_id", "report_date", "trans_number", "outcome")
 
 
 def union_with_precedence(spark: SparkSession, source: str) -> DataFrame:

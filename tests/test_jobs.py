@@ -68,7 +68,9 @@ def test_a_rerun_replaces_its_own_days_even_emptied_ones_and_no_others(spark, ta
 
 def test_analyses_give_the_same_results_on_the_stored_tables(spark, awkward, output):
     source = SourceTables(spark, awkward)
-    retries = find_retries(run_ledger(source, str(output)), Reconciliation(source).alarms)
+    ledger = run_ledger(source, str(output))
+    assert_same_rows(ledger.drop("related_key", "trans_date"), run_spec("ledger_build", awkward))
+    retries = find_retries(ledger, Reconciliation(source).alarms)
     assert_same_rows(retries, run_spec("retry_sessions", awkward))
     months = total_by_month(run_report(source, str(output)))
     assert_same_rows(months, run_spec("monthly_statement", awkward))

@@ -6,6 +6,7 @@ import pytest
 
 from dispense_recon import Days, Reconciliation, Rules
 from dispense_recon.plans.incidents import reconciliation_stats
+from dispense_recon.plans.steps.report import label_outcomes
 from tests.comparing import rows_of
 from tests.worked_example import DAY
 
@@ -39,6 +40,14 @@ def test_outcomes(reports, legacy, expected):
     assert listed == expected
 
 
+def test_before_one_label_prevails_only_no_drops_have_two(spark, example):
+    labels = label_outcomes(spark, example).where(f"report_date = '{DAY}'")
+    expected = {**REPORT, (1, "ENTREGUE"): [101, 102, 103, 402]}
+    assert rows_of(labels, "tenant_id", "outcome", "trans_number") == sorted(
+        (*key, number) for key, numbers in expected.items() for number in numbers
+    )
+
+
 def test_codes_lose_their_spaces_and_attributes_keep_them(reports):
     shown = rows_of(reports[False], "trans_number", "item", "cost_center", "job_role")
     assert (101, "GL01", "CC 10", "Line Lead") in shown
