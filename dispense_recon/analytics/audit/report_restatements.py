@@ -6,6 +6,7 @@ from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.schedule import first_runs
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.plans.variants import ReconciliationAsRun
+from dispense_recon.sources.tables import SourceTables
 
 _KEY = ["tenant_id", "report_date", "trans_number", "run_id"]
 _CHANGE_KIND = """
@@ -17,11 +18,10 @@ _CHANGE_KIND = """
 
 def report_restatements(spark: SparkSession, source: str) -> DataFrame:
     """The rows in which a day's report as it stands now differs from its first run's."""
-    recon = Reconciliation.read(spark, source)
-    runs = first_runs(recon.runs)
-    sent = ReconciliationAsRun(recon.tables, runs).report("trans_number", "quantity")
-    final = lookup(recon.report("trans_number", "quantity"), runs, ["report_date"])
-    return compare_reports(sent, final)
+    tables, compared = SourceTables(spark, source), ("trans_number", "quantity")
+    as_run = ReconciliationAsRun(tables, first_runs(Reconciliation(tables).runs))
+    final = Reconciliation(tables, days=as_run.days).report(*compared)
+    return compare_reports(as_run.report(*compared), lookup(final, as_run.runs, ["report_date"]))
 
 
 def compare_reports(sent: DataFrame, final: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dispense_recon.operators.ledger import IS_OPEN_ISSUE
 from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.sources.tables import SourceTables
 
 # 2**14 registers give a standard error below 1%. Sketches of few employees stay tiny.
 _SKETCH_BITS = 14
@@ -13,15 +14,17 @@ _FIGURES = ("employees_served", "employees_hit")
 
 def approx_affected_employees(spark: SparkSession, source: str) -> DataFrame:
     """About how many employees of each tenant were served and met a no-drop, week by week."""
-    return estimate_affected(Reconciliation.read(spark, source))
+    return estimate_affected(SourceTables(spark, source))
 
 
-def estimate_affected(recon: Reconciliation, window_days: int = 7) -> DataFrame:
+def estimate_affected(tables: SourceTables, window_days: int = 7) -> DataFrame:
     """Per tenant and scheduled day, about how many employees were served and how many hit.
 
     Both count different employees over the trailing `window_days`. Each tenant's day is reduced to
     two HyperLogLog sketches, so the overlapping windows merge sketches instead of badges.
     """
+    schedule = Reconciliation(tables)
+    recon = Reconciliation(tables, days=schedule.scheduled_days.widened(window_days - 1, 0))
     # Badges are hashed first because the sketch would skip an empty one.
     served = recon.ledger.where(IS_OPEN_ISSUE).selectExpr(
         "crib", "CAST(trans_ts AS DATE) AS day", "xxhash64(employee_id) AS employees_served"
@@ -37,5 +40,5 @@ def estimate_affected(recon: Reconciliation, window_days: int = 7) -> DataFrame:
         .groupBy("tenant_id", "report_date")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(figure)).alias(figure) for figure in _FIGURES))
     )
-    expected = recon.for_each_tenant(recon.runs.select("report_date"))
+    expected = recon.for_each_tenant(schedule.runs.select("report_date"))
     return expected.join(estimates, ["tenant_id", "report_date"], "left").fillna(0)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.days import Days
 from dispense_recon.operators.stock import stock_readings
 from dispense_recon.plans.reconciliation import Reconciliation
 
@@ -14,7 +13,7 @@ def bin_closing_stock(spark: SparkSession, source: str) -> DataFrame:
     """Every bin's stock at the end of each day from the first scheduled day to the last."""
     recon = Reconciliation.read(spark, source)
     readings = stock_readings(recon.transactions, recon.tables["stations"])
-    return close_days(readings, *Days.found_in(recon.runs, "report_date").ends)
+    return close_days(readings, *recon.scheduled_days.ends)
 
 
 def close_days(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -23,11 +23,11 @@ def run_outbox(
 
     A rerun replaces its days' mails, so no tenant gets two for one day.
     """
-    recon = Reconciliation(tables.checked(*SOURCE_TABLES), rules, days)
-    totals = recon.totals().join(recon.runs, "report_date", "left_semi")
+    scheduled = Reconciliation(tables.checked(*SOURCE_TABLES), rules, days).scheduled_days
+    recon = Reconciliation(tables, rules, scheduled)
     template = find_template(tables["mail_templates"])
     table = OUTBOX_TABLE.at(tables.spark, output)
-    table.replace(compose_notifications(totals, recon.tenants, template), days)
+    table.replace(compose_notifications(recon.totals(), recon.tenants, template), days)
     return table.read(days)
 
 

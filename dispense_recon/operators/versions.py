@@ -11,6 +11,9 @@ from dispense_recon.functions.times import wall_clock
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import first_per_group
 
+# So many numbers take about 30 MB when broadcast.
+MAX_BROADCAST_NUMBERS = 1_000_000
+
 
 def current_versions(transactions: DataFrame) -> DataFrame:
     """One row per transaction: the version that was received last."""
@@ -22,24 +25,34 @@ def original_versions(transactions: DataFrame) -> DataFrame:
     return _one_per(transactions, ["trans_number"], F.asc("received_ts"))
 
 
-def versions_where(transactions: DataFrame, wanted: Column) -> DataFrame:
+def versions_where(
+    transactions: DataFrame, wanted: Column, max_broadcast: int = MAX_BROADCAST_NUMBERS
+) -> DataFrame:
     """The versions that satisfy `wanted`, and a stub for each other one that may supersede them.
 
     Filtering by date before choosing versions would revive a transaction that a correction has
     moved to another day, and filtering afterwards would shuffle all history. A stub has only
     `trans_number` and `received_ts`: enough to win the choice, and then to be dropped for having
-    no time. One small job finds the wanted versions' range of numbers and their first arrival.
-    Numbers are given on arrival, so those bounds let the search for stubs skip most files.
+    no time.
+
+    One small job counts the wanted versions and finds their range of numbers and first arrival,
+    which let the search for stubs skip files. The wanted numbers are then broadcast, so that no
+    other stub is shuffled. If there are too many, they are broadcast as blocks of numbers, just
+    wide enough that the range holds no more than `max_broadcast` of them.
     """
     chosen = transactions.where(wanted)
-    lowest, highest, since = chosen.selectExpr(
-        "min(trans_number)", "max(trans_number)", "min(received_ts)"
+    count, lowest, highest, since = chosen.selectExpr(
+        "count(*)", "min(trans_number)", "max(trans_number)", "min(received_ts)"
     ).first()
     if since is None:
         return chosen
+    bits = 0 if count <= max_broadcast else ((highest - lowest) // max_broadcast).bit_length()
+    block = F.shiftright("trans_number", min(bits, 63))
+    blocks = F.broadcast(chosen.select(block.alias("_block")).distinct())
     stubs = (
         transactions.where(F.col("trans_number").between(lowest, highest))
         .where((F.col("received_ts") > wall_clock(since)) & ~wanted.eqNullSafe(True))
+        .join(blocks, block == F.col("_block"), "left_semi")
         .select("trans_number", "received_ts")
     )
     return chosen.unionByName(stubs, allowMissingColumns=True)

@@ -88,6 +88,11 @@ class Reconciliation:
         runs = with_report_date(self.tables["report_runs"], self.rules)
         return runs.where(self.days.has_date("report_date"))
 
+    @cached_property
+    def scheduled_days(self) -> Days:
+        """Those of the days that some run reports."""
+        return Days.found_in(self.runs, "report_date")
+
     def accepted_alarms(self) -> DataFrame:
         """The readable alarms logged on the days."""
         log = self.tables["event_log"].where(self.days.has_time("event_ts"))

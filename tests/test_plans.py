@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispense_recon import Days, Reconciliation
+from dispense_recon import Days, Reconciliation, SourceTables
 from dispense_recon.catalog import all_queries
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ranges import CribRanges
+from dispense_recon.operators.versions import versions_where
+from dispense_recon.sources.store import StoredTable
+from tests.building import at, issue, write_source
+from tests.comparing import rows_of
 
 # As on a cluster, where no table but the calendar is small.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,6 +65,32 @@ def test_days_and_the_alarm_prefix_reach_the_scans(spark, small_sample, final_pl
     assert "GreaterThanOrEqual(trans_ts,2024-03-11T00:00)" in whole_rows
 
 
+@pytest.mark.parametrize(
+    "name", ["notification_outbox", "report_restatements", "approx_affected_employees"]
+)
+def test_queries_about_scheduled_days_read_only_those(spark, example, final_plan, name):
+    to_store = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "replace", lambda table, rows, days: to_store.append(rows))
+        result = all_queries()[name](spark, example)
+    plan = final_plan(to_store[0] if to_store else result)
+    whole_rows = [scan for scan in scans(plan, "crib_transactions") if "issued_to" in scan]
+    for column, found in (("event_ts", scans(plan, "event_log")), ("trans_ts", whole_rows)):
+        assert found and all(f"GreaterThanOrEqual({column},2024-03-" in scan for scan in found)
+
+
+@pytest.mark.parametrize(
+    ("max_broadcast", "stubs"), [(5, [0, 1, 2, 3, 63]), (4, [*range(16), *range(48, 64)])]
+)
+def test_only_wanted_numbers_or_their_blocks_get_stubs(spark, tmp_path, max_broadcast, stubs):
+    versions = [issue(number, "2024-03-10") for number in (0, 1, 2, 3, 63)]
+    versions += [issue(number, "2024-03-20") for number in range(100)]
+    source = SourceTables(spark, write_source(tmp_path, crib_transactions=versions))
+    wanted = Days.of([at("2024-03-10").date()]).has_time("trans_ts")
+    found = versions_where(source["crib_transactions"], wanted, max_broadcast)
+    assert rows_of(found.where("trans_ts IS NULL"), "trans_number") == list(zip(stubs))
+
+
 def test_totals_read_no_detail_columns(spark, small_sample, final_plan):
     plan = final_plan(Reconciliation.read(spark, small_sample).totals())
     assert not re.search("bin_qty|related_key|cost_center|tenant_name", plan)
