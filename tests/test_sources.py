@@ -120,6 +120,14 @@ def test_rows_that_arrive_during_a_copy_wait_for_the_next(spark):
     assert rows_of(opened, "trans_number") == [(1,)]
 
 
+def test_a_stray_time_does_not_leave_one_connection_with_nearly_all_rows(spark):
+    rows = [issue(number, f"2024-03-10 08:{number:02}:00.5") for number in range(39)]
+    embedded = EmbeddedDatabase(spark, {"crib_transactions": [*rows, issue(99, "2000-01-01")]})
+    opened = Database(embedded.url, rows_per_connection=10).read(spark, "crib_transactions")
+    shares = opened.selectExpr("spark_partition_id() AS connection").groupBy("connection").count()
+    assert rows_of(shares, "count") == [(10,)] * 4
+
+
 def test_the_snapshot_command_prints_control_figures(spark, tmp_path, capsys):
     embedded = EmbeddedDatabase(spark, {"inventory": [{"item": "GL 01"}] * 2})
     (tmp_path / "db.ini").write_text(f"[database]\nurl = {embedded.url}\n")
