@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from dispense_recon.functions.statistics import wilson_lower_bound
 from dispense_recon.operators.ledger import IS_ISSUE
-from dispense_recon.operators.nearest import latest_issue_before
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
@@ -21,7 +20,7 @@ def rate_items(recon: Reconciliation) -> DataFrame:
     """
     issues = recon.ledger.where(IS_ISSUE).groupBy("item").agg(F.expr("count(*) AS issues"))
     failures = (
-        latest_issue_before(recon.alarms, recon.transactions, recon.masters, recon.rules, "item")
+        recon.alarms_with_latest_issue("item")
         .where("issue IS NOT NULL")
         .select("issue.item", "crib_bin", "issue.trans_number")
         .distinct()

@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from dispense_recon.functions.times import seconds_between
 from dispense_recon.operators.alarms import PAIR
-from dispense_recon.operators.nearest import latest_issue_before
 from dispense_recon.plans.reconciliation import Reconciliation
 
 
 def nearest_issue_match(spark: SparkSession, source: str) -> DataFrame:
     """Each alarm with the issue just before it, if any. Several alarms can point to one issue."""
-    recon = Reconciliation.read(spark, source)
-    tied = latest_issue_before(
-        recon.alarms, recon.transactions, recon.masters, recon.rules, "status"
-    )
+    tied = Reconciliation.read(spark, source).alarms_with_latest_issue("status")
     return tied.select(
         *PAIR,
         "event_ts",

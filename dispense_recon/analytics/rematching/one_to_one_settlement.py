@@ -13,7 +13,7 @@ from dispense_recon.functions.times import time_cell
 from dispense_recon.operators.alarms import PAIR
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_CANCELLATION
-from dispense_recon.operators.ordered import running, slice_width, time_slices
+from dispense_recon.operators.ordered import numbered, running, slice_width
 from dispense_recon.operators.ranges import expand_ranges
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.session import side_by_side
@@ -63,13 +63,13 @@ def _cancellation_places(cancellations: DataFrame) -> DataFrame:
     """Each cancellation with its `place` among those of its pair and day."""
     order = ["trans_ts", "trans_number"]
     dated = cancellations.selectExpr(*PAIR, "CAST(trans_ts AS DATE) AS day", *order)
-    return running(dated, _PAIR_DAY, order, time_slices(dated), sums={"place": F.lit(1)})
+    return numbered(dated, _PAIR_DAY, order, "place")
 
 
 def _carry_over_days(instants: DataFrame, cancels: DataFrame) -> DataFrame:
     """Per pair and day: its earlier alarms, and the cancellations taken and left by the day before.
 
-    Nothing is carried over an idle day, so the fold runs along consecutive days only.
+    Nothing is carried over an idle day, so each streak of days is folded on its own, once.
     """
     counts = (
         instants.selectExpr(*_PAIR_DAY, "last_turn AS alarms", "0L AS cancels")
@@ -78,22 +78,26 @@ def _carry_over_days(instants: DataFrame, cancels: DataFrame) -> DataFrame:
         .agg(F.expr("max(alarms) AS alarms"), F.expr("max(cancels) AS cancels"))
     )
     pair = ", ".join(PAIR)
-    streak = f"PARTITION BY {pair}, streak ORDER BY day"
-    steps = counts.selectExpr(
-        "*",
-        f"sum(alarms) OVER (PARTITION BY {pair} ORDER BY day) - alarms AS earlier_alarms",
-        f"day - row_number() OVER (PARTITION BY {pair} ORDER BY day) AS streak",
-    ).selectExpr("*", f"lag(alarms - cancels, 1, 0) OVER ({streak}) AS shortfall_before")
-    taken = f"""
-        aggregate(
-            collect_list(struct(shortfall_before, cancels)) OVER ({streak}),
-            0L,
-            (taken, step) -> least(greatest(taken + step.shortfall_before, 0), step.cancels)
-        ) AS taken_cancels
+    streaks = (
+        counts.selectExpr(
+            "*",
+            f"sum(alarms) OVER (PARTITION BY {pair} ORDER BY day) - alarms AS earlier_alarms",
+            f"day - row_number() OVER (PARTITION BY {pair} ORDER BY day) AS streak",
+        )
+        .groupBy(*PAIR, "streak")
+        .agg(F.expr("sort_array(collect_list(struct(day, alarms, cancels, earlier_alarms))) days"))
+    )
+    # How many cancellations the alarms of the day before still want from each day.
+    wanted = """
+        aggregate(days, array(0L), (wanted, step) -> array_append(wanted, greatest(
+            least(element_at(wanted, -1), step.cancels) + step.alarms - step.cancels, 0
+        ))) AS wanted
     """
     return (
-        steps.selectExpr("*", taken)
-        .where("alarms > 0")
+        streaks.selectExpr(*PAIR, "days", wanted)
+        .selectExpr(*PAIR, "inline(arrays_zip(days, wanted))")
+        .where("days.alarms > 0")
+        .selectExpr(*PAIR, "days.*", "least(wanted, days.cancels) AS taken_cancels")
         .selectExpr(
             *_PAIR_DAY, "earlier_alarms", "taken_cancels", "cancels - taken_cancels AS free_cancels"
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.operators.ordered import time_slices, with_previous
+from dispense_recon.operators.ordered import with_previous
 from dispense_recon.operators.stock import READING_ORDER, stock_readings
 from dispense_recon.plans.reconciliation import Reconciliation
 
@@ -19,7 +19,7 @@ def find_breaks(readings: DataFrame) -> DataFrame:
     levels = readings.select("crib_bin", *READING_ORDER, "quantity", "bin_qty")
     remembered = F.struct("trans_number", "bin_qty")
     return (
-        with_previous(levels, ["crib_bin"], READING_ORDER, time_slices(levels), remembered)
+        with_previous(levels, ["crib_bin"], READING_ORDER, remembered)
         .selectExpr(
             "trans_number",
             "crib_bin",

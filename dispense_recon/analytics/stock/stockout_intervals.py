@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.operators.ordered import LAST_NUMBER, running, time_slices
+from dispense_recon.operators.ordered import LAST_NUMBER, running
 from dispense_recon.operators.stock import READING_ORDER, stock_readings
 from dispense_recon.plans.reconciliation import Reconciliation
 
@@ -32,7 +32,6 @@ def find_stockouts(readings: DataFrame, alarms: DataFrame) -> DataFrame:
         levels.unionByName(instants, allowMissingColumns=True),
         ["crib_bin"],
         [*READING_ORDER, "alarms"],
-        time_slices(levels),
         sums={"stocked_so_far": F.expr("IF(NOT empty, 1, 0)")},
         maxima={"state": F.expr("IF(alarms IS NULL, struct(trans_ts, trans_number, empty), NULL)")},
     )

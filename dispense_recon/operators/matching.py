@@ -130,17 +130,21 @@ def settle_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def weigh_offers(met: DataFrame, key: Sequence[str] = INCIDENT) -> DataFrame:
+def weigh_offers(
+    met: DataFrame, key: Sequence[str] = INCIDENT, stuck: Sequence[int] = ()
+) -> DataFrame:
     """The offers that met an incident, with what it made of them.
 
     Adds `verdict` (`cancellation`, `chosen`, `spare` or `evening_ignored`), `candidate_rank`, and
     the incident's `pending` and `candidates`.
 
     A shared badge at a busy bin can put a large share of a day's issues into one incident, so
-    offers are numbered in slices of time and only the slices' sizes meet in one window.
+    offers are numbered in slices of time and only the slices' sizes meet in one window. `stuck`
+    names the instants that hold too many offers for one slice.
     """
     group = [*PAIR, *(column for column in key if column not in PAIR), "role"]
-    sliced, in_slice = cut_into_slices(met, group, ["trans_ts", "trans_number"], time_slices(met))
+    slices = time_slices(met, stuck=stuck)
+    sliced, in_slice = cut_into_slices(met, group, ["trans_ts", "trans_number"], slices)
     numbered = sliced.withColumn("_position", F.row_number().over(in_slice))
     sizes = numbered.groupBy(*group, SLICE).agg(
         F.expr("max(_position) AS size"), F.expr("max(alarms) AS alarms")
@@ -175,17 +179,3 @@ def _place_slices(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
     return settle_counts(counted.withColumn("_candidates_before", F.expr(before))).selectExpr(
         *key, "role", SLICE, "pending", "candidates", "_candidates_before"
     )
-
-
-def mark_claims(offers: DataFrame, weighed: DataFrame, report_key: Sequence[str]) -> DataFrame:
-    """All offers, with `alarm_crib` on those that an incident claims as a no-drop or its answer.
-
-    The offers still lie partitioned by transaction number from the choice of their versions. The
-    report is compared with BETWEEN to keep it out of the join's keys, so that they can stay put.
-    """
-    claims = weighed.where("verdict IN ('chosen', 'cancellation')").selectExpr(
-        *(f"{column} AS _claim_{column}" for column in ("trans_number", *report_key)), "alarm_crib"
-    )
-    same_report = (f"{column} BETWEEN _claim_{column} AND _claim_{column}" for column in report_key)
-    condition = " AND ".join(("trans_number = _claim_trans_number", *same_report))
-    return offers.join(claims, F.expr(condition), "left").selectExpr(*offers.columns, "alarm_crib")

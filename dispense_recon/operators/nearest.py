@@ -1,5 +1,7 @@
 """Tying alarms to issues by time of day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,12 @@ from dispense_recon.rules import Rules
 
 
 def latest_issue_before(
-    alarms: DataFrame, transactions: DataFrame, masters: Masters, rules: Rules, *columns: str
+    alarms: DataFrame,
+    transactions: DataFrame,
+    masters: Masters,
+    rules: Rules,
+    *columns: str,
+    stuck: Sequence[int] = (),
 ) -> DataFrame:
     """Each instant at which a pair raised `alarms`, with the ledger's last `issue` up to then.
 
@@ -20,7 +27,7 @@ def latest_issue_before(
     null if there was none since the evening before the alarm.
 
     This is an as-of join without pairs: alarms and issues are put into one order, and every row
-    takes the latest issue so far.
+    takes the latest issue so far. `stuck` names the instants that hold too many issues for a task.
     """
     instants = (
         alarms.groupBy(*INCIDENT, F.col("event_ts").alias("ts"))
@@ -36,9 +43,9 @@ def latest_issue_before(
         *INCIDENT, "trans_ts AS ts", "trans_number", f"struct({fields}) AS issue"
     )
     timeline = issues.unionByName(instants, allowMissingColumns=True)
-    order = ["ts", "trans_number", "alarms"]
+    order, slices = ["ts", "trans_number", "alarms"], time_slices(timeline, "ts", stuck)
     return (
-        running(timeline, INCIDENT, order, time_slices(timeline, "ts"), maxima={"issue": "issue"})
+        running(timeline, INCIDENT, order, slices, maxima={"issue": "issue"})
         .where("alarms IS NOT NULL")
         .selectExpr(*INCIDENT, "ts AS event_ts", "alarms", "issue")
     )

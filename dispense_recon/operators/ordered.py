@@ -4,9 +4,11 @@ A window partitioned by bin sends all rows of the busiest bin to one task. The o
 each group into *slices* along its order, work on every slice separately, and then pass one summary
 row per slice along the group. The result is exactly that of the plain window.
 
-A slice is any non-null value that never falls as the order advances, such as the minute of the
-time by which rows are ordered. The largest task then holds one slice's rows or one group's
-summaries. Rows with a null in a group column belong to no group and are left out.
+A slice is any non-null value that never falls as the order advances. The largest task then holds
+one slice's rows or one group's summaries. A group that spans a day or two is cut by the clock, which
+costs nothing. Any other is cut into ranges of equally many rows, so that it has no more summaries
+than the shuffle has partitions. Rows with a null in a group column belong to no group and are left
+out.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +27,8 @@ LAST_NUMBER = 2**63 - 1
 _SLICE_SECONDS = (3600, 900, 300, 60, 15, 5, 1)
 _SLICES_PER_PARTITION = 4
 _NUMBERS_PER_BLOCK = 10_000
+_INSTANT = timedelta(microseconds=1)
+_MOST_STUCK_INSTANTS = 64
 
 
 def slice_width(spark: SparkSession) -> timedelta:
@@ -37,24 +41,39 @@ def slice_width(spark: SparkSession) -> timedelta:
     return next((width for width in widths if timedelta(days=1) / width >= needed), widths[-1])
 
 
-def time_slices(rows: DataFrame, timestamp: str = "trans_ts") -> Column:
+def stuck_instants(transactions: DataFrame, least_rows: int = _NUMBERS_PER_BLOCK) -> list[int]:
+    """The times, in microseconds, on which stuck, coarse or reset clocks have put the most rows.
+
+    Runs one job that sketches a single column. Its answer only ever changes how work is divided.
+    """
+    instants = transactions.select(time_cell("trans_ts", _INSTANT).alias("instant")).dropna()
+    (commonest,) = instants.selectExpr(f"approx_top_k(instant, {_MOST_STUCK_INSTANTS})").first()
+    return sorted(instant for instant, rows in commonest if rows >= least_rows)
+
+
+def time_slices(rows: DataFrame, timestamp: str = "trans_ts", stuck: Sequence[int] = ()) -> Column:
     """Slices for rows that are ordered by a time and then by `trans_number`.
 
-    Coarse and reset clocks put many rows on the first instant of a slice. Those rows come first in
-    it and are ordered by number alone, so they are cut further by number.
+    The rows on one of the `stuck` instants are ordered by number alone, so they are cut by number.
     """
-    width = slice_width(rows.sparkSession)
-    cell = time_cell(timestamp, width)
-    opens_cell = cell != time_cell(f"{timestamp} - INTERVAL 1 MICROSECOND", width)
-    block = F.when(opens_cell, F.expr(f"trans_number DIV {_NUMBERS_PER_BLOCK}"))
-    return F.struct(cell.alias("cell"), block.otherwise(LAST_NUMBER).alias("block"))
+    cell = time_cell(timestamp, slice_width(rows.sparkSession))
+    if not stuck:
+        return cell
+    instant = time_cell(timestamp, _INSTANT)
+    passed = sum((instant >= each).cast("int") for each in stuck)
+    block = F.when(instant.isin(*stuck), F.expr(f"trans_number DIV {_NUMBERS_PER_BLOCK}"))
+    parts = {"cell": cell, "passed": passed, "block": block.otherwise(LAST_NUMBER)}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def cut_into_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_of: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_of: Column | None = None
 ) -> tuple[DataFrame, WindowSpec]:
     """The rows with the column `SLICE`, and the window that orders them within their slice.
 
+    Without `slice_of`, Spark samples the rows and cuts them into ranges of equal size. Those are
+    stored, as a second sample could cut elsewhere.
+
     All other columns break ties. This makes a retried task repeat its result. It also makes the
     summaries depend on the same columns as the rows, so that Spark serves both from one shuffle
     instead of computing the input twice. Select the columns that you need beforehand.
@@ -62,14 +81,17 @@ def cut_into_slices(
     others = [column for column in rows.columns if column not in (*group, *order)]
     grouped = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in group))
     window = Window.partitionBy(*group, SLICE).orderBy(*order, *others)
-    return grouped.withColumn(SLICE, slice_of), window
+    if slice_of is not None:
+        return grouped.withColumn(SLICE, slice_of), window
+    ranged = grouped.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
+    return materialize(ranged, "slices"), window
 
 
 def running(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    slice_of: Column,
+    slice_of: Column | None = None,
     *,
     sums: Mapping[str, Column | str] | None = None,
     maxima: Mapping[str, Column | str] | None = None,
@@ -109,23 +131,26 @@ def running(
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_of: Column, value: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
-    """Add the column `previous`: the `value` of the row before in the group, null for the first."""
-    sliced, in_slice = cut_into_slices(rows, group, order, slice_of)
-    local = sliced.withColumns(
-        {
-            "previous": F.lag(value).over(in_slice),
-            "_opens": F.lag(F.lit(False), default=True).over(in_slice),
-            "_closes": F.lead(F.lit(False), default=True).over(in_slice),
-        }
+    """Add the column `previous`: the `value` of the row before in the group, null for the first.
+
+    Only a group that runs on from one range into the next hands a value over, so that happens
+    fewer times in all than there are ranges.
+    """
+    sliced, in_slice = cut_into_slices(rows, group, order)
+    along_group = Window.partitionBy(*group).orderBy(SLICE)
+    handed_over = (
+        sliced.groupBy(*group, SLICE)
+        .agg(F.max(F.struct(*order, value.alias("value"))).alias("_last"))
+        .withColumn("_last", F.lag("_last").over(along_group))
+        .where("_last IS NOT NULL")
     )
-    # Only the first and last rows of the slices meet; inner rows stay with their own slice.
-    meeting_place = F.expr(f"IF(_opens OR _closes, NULL, {SLICE})")
-    across_slices = Window.partitionBy(*group, meeting_place).orderBy(SLICE, "_closes")
-    previous = F.when(F.col("_opens"), F.lag(value).over(across_slices))
-    return local.withColumn("previous", previous.otherwise(F.col("previous"))).drop(
-        SLICE, "_opens", "_closes"
+    before = F.lag(F.struct(*order, value.alias("value"))).over(in_slice)
+    return (
+        sliced.join(handed_over, [*group, SLICE], "left")
+        .withColumn("previous", F.coalesce(before, "_last").value)
+        .select(*rows.columns, "previous")
     )
 
 
@@ -147,12 +172,6 @@ def numbered(
     number: str,
     sums: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Add each row's `number` in its group, from 1, and running `sums` as `running` does.
-
-    This is for orders without natural slices, such as one by text. Spark samples the rows and cuts
-    them into ranges of equal size. Those are stored, as a second sample could cut elsewhere.
-    """
-    ranged = rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
+    """Add each row's `number` in its group, from 1, and running `sums` as `running` does."""
     sums = {number: F.lit(1), **(sums or {})}
-    summed = running(materialize(ranged, "slices"), group, order, F.col(SLICE), sums=sums)
-    return summed.selectExpr(*rows.columns, *sums)
+    return running(rows, group, order, sums=sums).selectExpr(*rows.columns, *sums)

@@ -14,12 +14,9 @@ from dispense_recon.operators.alarms import INCIDENT, PAIR, accepted_alarms, cou
 from dispense_recon.operators.joins import lookup, repeat_for_each
 from dispense_recon.operators.labelling import booked_crib, label_offers, present
 from dispense_recon.operators.ledger import Masters
-from dispense_recon.operators.matching import (
-    balance_incidents,
-    mark_claims,
-    offer_transactions,
-    weigh_offers,
-)
+from dispense_recon.operators.matching import balance_incidents, offer_transactions, weigh_offers
+from dispense_recon.operators.nearest import latest_issue_before
+from dispense_recon.operators.ordered import stuck_instants
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from dispense_recon.operators.roster import check_roster, in_state
 from dispense_recon.operators.schedule import with_report_date
@@ -38,7 +35,8 @@ class Reconciliation:
 
     Tenants and dates are columns, so one plan covers all tenants and any set of days. Limiting
     `days` limits what is read, and gives exactly those days' rows of the unlimited result. Building
-    a plan runs up to two small jobs, which size the roster and bound the search for later versions.
+    a plan runs up to three small jobs, which size the roster, bound the search for later versions
+    and look for stuck clocks.
 
     Example:
         >>> recon = Reconciliation.read(spark, "s3a://fleet/tables", days=Days.of([yesterday]))
@@ -134,30 +132,52 @@ class Reconciliation:
         """The transactions with a time and a known employee, item and bin."""
         return self.masters.admit(self.transactions).withColumn("units", units())
 
-    def offers(self, *columns: str) -> DataFrame:
-        """Open issues and cancellations per date that they can serve, in the ledger or not.
+    @cached_property
+    def stuck_instants(self) -> list[int]:
+        """The times that so many transactions share that they must be ordered in parts."""
+        versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
+        return stuck_instants(versions if relevant is None else versions.where(relevant))
+
+    def offer(self, transactions: DataFrame, *columns: str) -> DataFrame:
+        """The open issues and cancellations among some transactions, per date that they can serve.
 
         Here and below, `columns` are the ledger columns wanted besides those that matching needs.
         """
-        offers = offer_transactions(self._transactions_with(*columns), self.incidents, self.rules)
+        offers = offer_transactions(narrowed(transactions, *columns), self.incidents, self.rules)
         return offers.where(self.days.has_date("report_date"))
 
     def met_offers(self, *columns: str) -> DataFrame:
-        """The ledger's offers that met an incident, with that incident's columns."""
-        return self._meet(self.offers(*columns))
+        """The ledger's offers that met an incident, with that incident's columns.
+
+        Incidents are joined first, as they leave the master tables far fewer rows to check.
+        """
+        met = lookup(self.offer(self.transactions, *columns), self.incidents, self.incident_key)
+        return self.masters.admit(met).select(*dict.fromkeys((*met.columns, *columns)))
 
     def marked_offers(self, *columns: str) -> DataFrame:
         """All the ledger's offers, with the cribs whose tenants are told of them.
 
-        `alarm_crib` is set where an incident claims the offer, `booked_crib` on its own date.
+        `alarm_crib` is set where an incident claims the offer, `booked_crib` on its own date. The
+        master tables and the incidents are joined once. Only the offers that met an incident then
+        go on to be weighed.
         """
-        offers = self.offers("crib", *columns)
-        marked = self.masters.admit(mark_claims(offers, self._weigh(offers), self._report_key))
-        return marked.withColumn("booked_crib", booked_crib(self.rules))
+        offers = self.offer(self.ledger, "crib", *columns)
+        incidents = self.incidents.select(*self.incident_key, "alarm_crib", "alarms")
+        joined = lookup(offers, incidents, self.incident_key, "left")
+        weighed = self._weigh(joined.where("alarms IS NOT NULL")).selectExpr(
+            *offers.columns, "IF(verdict IN ('chosen', 'cancellation'), alarm_crib, NULL)"
+        )
+        unmet = joined.where("alarms IS NULL").drop("alarms")
+        return unmet.union(weighed).withColumn("booked_crib", booked_crib(self.rules))
 
     def evidence(self, *columns: str) -> DataFrame:
         """The offers that met an incident with their verdicts, once for each of its tenants."""
-        return self.scope.covering(self._weigh(self.offers(*columns), *columns), "alarm_crib")
+        return self.scope.covering(self._weigh(self.met_offers(*columns)), "alarm_crib")
+
+    def alarms_with_latest_issue(self, *columns: str) -> DataFrame:
+        """Each instant at which a pair raised alarms, with the ledger's last `issue` up to then."""
+        inputs = self.alarms, self.transactions, self.masters, self.rules
+        return latest_issue_before(*inputs, *columns, stuck=self.stuck_instants)
 
     def balance(self) -> DataFrame:
         """One row per tenant and incident, with its counts."""
@@ -204,18 +224,15 @@ class Reconciliation:
     def _report_key(self) -> list[str]:
         return [column for column in self.incident_key if column not in PAIR]
 
-    def _transactions_with(self, *columns: str) -> DataFrame:
-        badged = self.transactions.withColumnRenamed("issued_to", "employee_id")
-        wanted = (*_MATCHING_COLUMNS, *columns)
-        return badged.selectExpr(*(column for column in badged.columns if column in wanted))
+    def _weigh(self, met: DataFrame) -> DataFrame:
+        return weigh_offers(met, self.incident_key, self.stuck_instants)
 
-    def _meet(self, offers: DataFrame) -> DataFrame:
-        """Incidents are joined first, as they leave the master tables far fewer rows to check."""
-        return self.masters.admit(lookup(offers, self.incidents, self.incident_key))
 
-    def _weigh(self, offers: DataFrame, *columns: str) -> DataFrame:
-        carried = dict.fromkeys((*offers.columns, *columns, "alarm_crib", "alarms"))
-        return weigh_offers(self._meet(offers).selectExpr(*carried), self.incident_key)
+def narrowed(transactions: DataFrame, *columns: str) -> DataFrame:
+    """Transactions with the columns that matching needs, and with those they have of `columns`."""
+    badged = transactions.withColumnRenamed("issued_to", "employee_id")
+    wanted = (*_MATCHING_COLUMNS, *columns)
+    return badged.selectExpr(*(column for column in badged.columns if column in wanted))
 
 
 def _behind(details: tuple[str, ...]) -> list[str]:

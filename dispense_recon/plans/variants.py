@@ -15,7 +15,7 @@ from dispense_recon.operators.alarms import INCIDENT, PAIR
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.matching import offer_on, served_dates
 from dispense_recon.operators.versions import versions_over_runs
-from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.plans.reconciliation import Reconciliation, narrowed
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.tables import SourceTables
 
@@ -51,14 +51,14 @@ class ReconciliationAsRun(Reconciliation):
         """Every version that was current for some run, with the time when it ceased to be."""
         return versions_over_runs(self.versions, self.runs)
 
-    def offers(self, *columns: str) -> DataFrame:
+    def offer(self, transactions: DataFrame, *columns: str) -> DataFrame:
         """Open issues and cancellations, once for each run that they can serve."""
         first, last = self.days.ends
         # Runs for earlier dates than these had fired before the cancellation was received.
         earliest = f"greatest(CAST(received_ts AS DATE) - {self.rules.lag_days}, DATE'{first}')"
         latest = f"least(CAST(trans_ts AS DATE), DATE'{last}')"
         dates = f"IF({earliest} <= {latest}, sequence({earliest}, {latest}), array())"
-        versions = self._transactions_with(*columns, "received_ts", "superseded_ts")
+        versions = narrowed(transactions, *columns, "received_ts", "superseded_ts")
         return (
             self._seen_by_runs(offer_on(versions, served_dates(self.rules, dates), self.rules))
             .where("superseded_ts IS NULL OR run_ts < superseded_ts")

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from dispense_recon.operators.baskets import co_occurrences
 from dispense_recon.operators.graphs import connected_components, trace_to_roots
 from dispense_recon.operators.ordered import (
+    SLICE,
+    cut_into_slices,
     numbered,
     running,
     slice_width,
+    stuck_instants,
     time_slices,
     with_previous,
 )
@@ -32,9 +35,9 @@ def frame(spark, rows, *columns):
 
 @pytest.fixture(scope="module")
 def events(spark):
-    """One hot key, a third of whose rows sit on a reset clock's single instant."""
+    """One hot key, with many rows on a reset clock's instant and on one where a clock stuck."""
     chance = random.Random(3)
-    seconds = [0] * 20 + [step * 187.5 for step in range(40)]
+    seconds = [0, 1312.5] * 20 + [step * 187.5 for step in range(40)]
     rows = [
         (
             chance.choice(["hot"] * 8 + ["a", "b", f"lone {number}"]),
@@ -52,10 +55,19 @@ def whole_group():
     return Window.partitionBy("key").orderBy(*ORDER)
 
 
-def test_running_aggregates_equal_the_plain_window(events):
+@pytest.fixture
+def many_ranges(spark_settings):
+    with spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize("cut", ["by the clock", "also by number", "into ranges"])
+def test_running_aggregates_equal_the_plain_window(events, many_ranges, cut):
+    stuck = stuck_instants(events, 5) if cut == "also by number" else []
+    slices = None if cut == "into ranges" else time_slices(events, stuck=stuck)
     rare = F.expr("IF(amount = 3, struct(trans_ts, trans_number), NULL)")
     aggregates = {"sums": {"total": "amount"}, "maxima": {"latest": rare}}
-    sliced = running(events, ["key"], ORDER, time_slices(events), **aggregates)
+    sliced = running(events, ["key"], ORDER, slices, **aggregates)
     plain = events.withColumns(
         {"total": F.sum("amount").over(whole_group()), "latest": F.max(rare).over(whole_group())}
     )
@@ -63,20 +75,28 @@ def test_running_aggregates_equal_the_plain_window(events):
     assert_same_rows(sliced.selectExpr(*shown), plain.selectExpr(*shown))
 
 
-def test_previous_row_equals_the_plain_lag(events):
-    sliced = with_previous(events, ["key"], ORDER, time_slices(events), F.col("trans_number"))
+def test_previous_row_equals_the_plain_lag(events, many_ranges):
+    sliced = with_previous(events, ["key"], ORDER, F.col("trans_number"))
     plain = events.withColumn("previous", F.lag("trans_number").over(whole_group()))
     assert_same_rows(sliced, plain)
 
 
-def test_numbering_equals_the_plain_window_across_sampled_slices(events, spark_settings):
-    with spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sliced = numbered(events, ["key"], ORDER, "place")
+def test_numbering_equals_the_plain_window_across_sampled_slices(events, many_ranges):
+    sliced = numbered(events, ["key"], ORDER, "place")
     assert_same_rows(sliced, events.withColumn("place", F.count("*").over(whole_group())))
 
 
-def test_a_reset_clock_does_not_make_one_large_slice(events):
-    sizes = events.where("key = 'hot'").groupBy(time_slices(events)).count()
+def test_a_long_history_has_no_more_summaries_than_the_shuffle_has_partitions(spark, many_ranges):
+    times = "TIMESTAMP_NTZ'2000-01-01' + make_dt_interval(0, id) AS trans_ts"
+    years = spark.range(50_000).selectExpr("'hot' AS key", times, "id AS trans_number")
+    sizes = rows_of(cut_into_slices(years, ["key"], ORDER)[0].groupBy(SLICE).count(), "count")
+    assert len(sizes) == 8 and max(sizes) < (12_000,)
+
+
+def test_neither_a_reset_nor_a_stuck_clock_makes_one_large_slice(events):
+    stuck = stuck_instants(events, 100)
+    sizes = events.where("key = 'hot'").groupBy(time_slices(events, stuck=stuck)).count()
+    assert len(stuck) == 2
     assert sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.15
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from dispense_recon import Days, Reconciliation, SourceTables
 from dispense_recon.catalog import all_queries
+from dispense_recon.operators import ordered
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.operators.versions import versions_where
 from dispense_recon.sources.store import StoredTable
+from dispense_recon.sources.workspace import materialize
 from tests.building import at, issue, write_source
 from tests.comparing import rows_of
 
@@ -49,12 +51,27 @@ def scans(plan: str, table: str) -> list[str]:
 def test_each_large_table_is_read_once_without_python_or_cross_join(
     spark, small_sample, spark_settings, final_plan, name, settings
 ):
-    with spark_settings(settings):
-        plan = final_plan(all_queries()[name](spark, small_sample))
+    plans = []
+
+    def store(rows: DataFrame, purpose: str) -> DataFrame:
+        plans.append(final_plan(rows))
+        return materialize(rows, purpose)
+
+    with spark_settings(settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "materialize", store)
+        plans.append(final_plan(all_queries()[name](spark, small_sample)))
+    plan = "\n".join(plans)
     assert len(scans(plan, "crib_transactions")) == len(scans(plan, "event_log")) == 1
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
 
+def test_the_report_joins_each_master_table_once(spark, small_sample, spark_settings, final_plan):
+    with spark_settings(NOTHING_IS_SMALL):
+        plan = final_plan(Reconciliation.read(spark, small_sample).report())
+    assert all(len(scans(plan, table)) == 1 for table in ("employees", "inventory", "stations"))
+    assert len(re.findall(r"\bExchange ", plan)) <= 18
+
+
 def test_days_and_the_alarm_prefix_reach_the_scans(spark, small_sample, final_plan):
     recon = Reconciliation.read(spark, small_sample, days=Days.of([date(2024, 3, 12)]))
     plan = final_plan(recon.report())
