@@ -76,8 +76,9 @@ def _content(elements: list[Element]) -> set[Element]:
     """The elements whose own text is content.
 
     The best container is the one whose children's densities have the largest sum. The threshold is
-    the lowest density on the path from it to the body. Other subtrees are added if their own path
-    stays at the threshold and they continue the best one, and lists of links below it are left out.
+    the lowest density on the path from it to the body. Other large subtrees are added if their own
+    path stays at the threshold. Short blocks, such as headings, fall below any threshold; they are
+    kept inside and beside the best subtree, where only lists of links are held to it.
     """
     candidates = _without_furniture(elements)
     density, sums = _densities(candidates)
@@ -89,13 +90,13 @@ def _content(elements: list[Element]) -> set[Element]:
     reached, content = {None}, set()
     for element in candidates:
         is_dense = density[element] >= threshold
-        if element.parent in content:
+        if element.parent in content or _continues(element, root):
             if is_dense or not _is_link_list(element):
                 content.add(element)
         elif element.parent in reached and is_dense:
             reached.add(element)
             rivals = not best.article and sums[element] >= _RIVAL_SHARE * sums[best]
-            if element is root or (element not in path and (rivals or _continues(element, root))):
+            if element is root or (rivals and element not in path):
                 content.add(element)
     return set() if root.link_chars == root.chars and _is_link_list(root) else content
 
