@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dispense_recon.llm.documents import KEY, corpus_size, with_findings
 from dispense_recon.llm.occurrences import Buckets, Hashed, occurrences
 from dispense_recon.llm.tasks import apply_to_texts, settle
-from dispense_recon.llm.words import ranges, run_hashes, split_words
+from dispense_recon.llm.words import ranges, run_hashes, split_words, words_of
 
 WINDOW_WORDS = 35
 # Longer windows can be made to collide, because the hashes are taken modulo a power of two.
@@ -49,10 +49,12 @@ def cut_repeats(
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents with the `text` that `cut_repeats` leaves, less those that it uses up."""
-    # Spark would cut the texts once more to evaluate a filter, so the row is exploded instead.
-    used_up = (F.size("removed") > 0) & (F.col("kept_text") == "")
-    rest = F.when(~used_up, F.array(F.col("doc").withField("text", F.col("kept_text"))))
-    return cut_repeats(docs, window).select(F.inline(rest))
+    # This is judged by the intervals, as a filter on `kept_text` would cut the texts once more.
+    first = F.get("removed", 0)
+    used_up = F.when(first["start"] == 0, first["end"] == F.size(words_of("doc.text")))
+    left = cut_repeats(docs, window).where(~used_up.otherwise(False))
+    shortened = F.col("doc").withField("text", F.col("kept_text"))
+    return left.select(shortened.alias("doc")).select("doc.*")
 
 
 def _hash_windows(texts: pa.Array, window: int) -> Hashed:
