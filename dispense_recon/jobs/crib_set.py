@@ -1,5 +1,6 @@
-"""A report on demand for some cribs and one day, without the roster."""
+"""A report, or the matching alone, on demand for some cribs and one day, without the roster."""
 
+import hashlib
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
@@ -7,7 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispense_recon.crib_sets import Cribs, CribSet
 from dispense_recon.functions.outcomes import outcome_quantities, units
+from dispense_recon.jobs.quarantine import quarantine_alarms
+from dispense_recon.operators.totals import COUNTERS
 from dispense_recon.plans.variants import CribSetReconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import DATABASE_TABLES, TRANSACTION_DETAIL
@@ -30,23 +34,58 @@ class CribSetReport(NamedTuple):
     totals: DataFrame
 
 
+class CribSetMatching(NamedTuple):
+    """The issues to cancel, and one row with the five counters."""
+
+    no_drops: DataFrame
+    counters: DataFrame
+
+
 def run_crib_set_report(
-    tables: SourceTables, output: str, cribs: int | str, day: date, rules: Rules = DEFAULT_RULES
+    tables: SourceTables, output: str, cribs: Cribs, day: date, rules: Rules = DEFAULT_RULES
 ) -> CribSetReport:
-    """Report one crib, or a range such as `"1-12"`, for a day. Each set has its own table."""
+    """Report one crib, or a set such as `"1-12,40"`, for a day. Each set has its own table."""
     recon = CribSetReconciliation(tables.checked(*DATABASE_TABLES), cribs, day, rules)
-    name = f"{CRIB_SET_TABLE.name}/cribs={recon.first_crib}-{recon.last_crib}"
+    name = f"{CRIB_SET_TABLE.name}/cribs={_folder_name(recon.cribs)}"
     table = replace(CRIB_SET_TABLE, name=name).at(tables.spark, output)
     table.replace(recon.report(), recon.days)
     detail = table.read(recon.days).drop("report_date")
     return CribSetReport(detail, detail.agg(*outcome_quantities()))
 
 
+def match_crib_set(
+    tables: SourceTables, output: str, cribs: Cribs, day: date, rules: Rules = DEFAULT_RULES
+) -> CribSetMatching:
+    """Match a day's alarms at some cribs, without building their report.
+
+    Only the alarm's crib must be in the set, wherever its issues were booked. The day's unreadable
+    alarms go to the quarantine in `output`, and nothing else is stored.
+    """
+    recon = CribSetReconciliation(tables.checked(*DATABASE_TABLES), cribs, day, rules)
+    quarantine_alarms(tables["event_log"], output, recon.days, rules)
+    sums = (f"coalesce(sum({counter}), 0) AS {counter}" for counter in COUNTERS)
+    no_drops = recon.no_drops().drop("tenant_id", "report_date")
+    return CribSetMatching(no_drops, recon.balance().selectExpr(*sums))
+
+
+def crib_set_no_drops(
+    spark: SparkSession, source: str, cribs: Cribs = "1-12", day: date = date(2024, 3, 12)
+) -> DataFrame:
+    """One day's issues at some cribs that did not drop and still need cancelling."""
+    output = scratch_folder(spark, "crib-set")
+    return match_crib_set(SourceTables(spark, source), output, cribs, day).no_drops
+
+
 def crib_set_report(
-    spark: SparkSession, source: str, cribs: int | str = "1-12", day: date = date(2024, 3, 12)
+    spark: SparkSession, source: str, cribs: Cribs = "1-12", day: date = date(2024, 3, 12)
 ) -> DataFrame:
     """One day's labelled transactions at some cribs, each with the total of its outcome."""
     output = scratch_folder(spark, "crib-set")
     detail = run_crib_set_report(SourceTables(spark, source), output, cribs, day).detail
     four_totals = detail.groupBy("outcome").agg(F.sum(units()).alias("outcome_qty"))
     return detail.join(F.broadcast(four_totals), "outcome").select(*detail.columns, "outcome_qty")
+
+
+def _folder_name(cribs: CribSet) -> str:
+    """The set spelt out, or its digest if that is shorter."""
+    return min(str(cribs), hashlib.sha256(str(cribs).encode()).hexdigest(), key=len)

@@ -138,12 +138,12 @@ class Reconciliation:
         versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
         return stuck_instants(versions if relevant is None else versions.where(relevant))
 
-    def offer(self, transactions: DataFrame, *columns: str) -> DataFrame:
-        """The open issues and cancellations among some transactions, per date that they can serve.
+    def offers(self, *columns: str) -> DataFrame:
+        """Open issues and cancellations per date that they can serve, in the ledger or not.
 
         Here and below, `columns` are the ledger columns wanted besides those that matching needs.
         """
-        offers = offer_transactions(narrowed(transactions, *columns), self.incidents, self.rules)
+        offers = offer_transactions(self._transactions_with(*columns), self.incidents, self.rules)
         return offers.where(self.days.has_date("report_date"))
 
     def met_offers(self, *columns: str) -> DataFrame:
@@ -151,24 +151,26 @@ class Reconciliation:
 
         Incidents are joined first, as they leave the master tables far fewer rows to check.
         """
-        met = lookup(self.offer(self.transactions, *columns), self.incidents, self.incident_key)
-        return self.masters.admit(met).select(*dict.fromkeys((*met.columns, *columns)))
+        met = lookup(self.offers(*columns), self.incidents, self.incident_key)
+        return self._admit(met, columns)
 
     def marked_offers(self, *columns: str) -> DataFrame:
-        """All the ledger's offers, with the cribs whose tenants are told of them.
+        """The ledger's offers, with the cribs whose tenants are told of them.
 
-        `alarm_crib` is set where an incident claims the offer, `booked_crib` on its own date. The
-        master tables and the incidents are joined once. Only the offers that met an incident then
-        go on to be weighed.
+        `alarm_crib` is set where an incident claims the offer, `booked_crib` on its own date.
+        Offers that met an incident are weighed, and the others go on only if they are booked. Each
+        passes the master tables once, in the one branch or the other.
         """
-        offers = self.offer(self.ledger, "crib", *columns)
-        incidents = self.incidents.select(*self.incident_key, "alarm_crib", "alarms")
-        joined = lookup(offers, incidents, self.incident_key, "left")
-        weighed = self._weigh(joined.where("alarms IS NOT NULL")).selectExpr(
-            *offers.columns, "IF(verdict IN ('chosen', 'cancellation'), alarm_crib, NULL)"
+        offers = self.offers("crib", *columns).dropna(subset=[*PAIR, "trans_ts"])
+        booked = offers.withColumn("booked_crib", booked_crib(self.rules))
+        joined = lookup(booked, self.incidents.drop("first_alarm_ts"), self.incident_key, "left")
+        weighed = self._weigh(self._admit(joined.where("alarms IS NOT NULL"), columns)).withColumn(
+            "alarm_crib", F.expr("IF(verdict IN ('chosen', 'cancellation'), alarm_crib, NULL)")
         )
-        unmet = joined.where("alarms IS NULL").drop("alarms")
-        return unmet.union(weighed).withColumn("booked_crib", booked_crib(self.rules))
+        # As a single condition this stays above the join, so both branches share its shuffle.
+        unmet = joined.where("IF(alarms IS NULL, booked_crib, NULL) IS NOT NULL")
+        unmet = self._admit(unmet.drop("alarms"), columns)
+        return unmet.union(weighed.select(unmet.columns))
 
     def evidence(self, *columns: str) -> DataFrame:
         """The offers that met an incident with their verdicts, once for each of its tenants."""
@@ -224,15 +226,16 @@ class Reconciliation:
     def _report_key(self) -> list[str]:
         return [column for column in self.incident_key if column not in PAIR]
 
-    def _weigh(self, met: DataFrame) -> DataFrame:
-        return weigh_offers(met, self.incident_key, self.stuck_instants)
+    def _transactions_with(self, *columns: str) -> DataFrame:
+        badged = self.transactions.withColumnRenamed("issued_to", "employee_id")
+        wanted = (*_MATCHING_COLUMNS, *columns)
+        return badged.selectExpr(*(column for column in badged.columns if column in wanted))
 
+    def _admit(self, offers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        return self.masters.admit(offers).selectExpr(*dict.fromkeys((*offers.columns, *columns)))
 
-def narrowed(transactions: DataFrame, *columns: str) -> DataFrame:
-    """Transactions with the columns that matching needs, and with those they have of `columns`."""
-    badged = transactions.withColumnRenamed("issued_to", "employee_id")
-    wanted = (*_MATCHING_COLUMNS, *columns)
-    return badged.selectExpr(*(column for column in badged.columns if column in wanted))
+    def _weigh(self, met: DataFrame) -> DataFrame:
+        return weigh_offers(met, self.incident_key, self.stuck_instants)
 
 
 def _behind(details: tuple[str, ...]) -> list[str]:

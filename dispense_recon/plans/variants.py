@@ -1,6 +1,5 @@
 """The reconciliation from other points of view."""
 
-import re
 from dataclasses import replace
 from datetime import date
 from functools import cached_property
@@ -8,14 +7,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispense_recon.crib_sets import Cribs, CribSet
 from dispense_recon.days import ALL_DAYS, Days
-from dispense_recon.functions.cribs import CRIB_SPEC, crib_number
+from dispense_recon.functions.cribs import crib_number
 from dispense_recon.functions.text import fold_key
 from dispense_recon.operators.alarms import INCIDENT, PAIR
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.matching import offer_on, served_dates
 from dispense_recon.operators.versions import versions_over_runs
-from dispense_recon.plans.reconciliation import Reconciliation, narrowed
+from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.tables import SourceTables
 
@@ -51,14 +51,14 @@ class ReconciliationAsRun(Reconciliation):
         """Every version that was current for some run, with the time when it ceased to be."""
         return versions_over_runs(self.versions, self.runs)
 
-    def offer(self, transactions: DataFrame, *columns: str) -> DataFrame:
+    def offers(self, *columns: str) -> DataFrame:
         """Open issues and cancellations, once for each run that they can serve."""
         first, last = self.days.ends
         # Runs for earlier dates than these had fired before the cancellation was received.
         earliest = f"greatest(CAST(received_ts AS DATE) - {self.rules.lag_days}, DATE'{first}')"
         latest = f"least(CAST(trans_ts AS DATE), DATE'{last}')"
         dates = f"IF({earliest} <= {latest}, sequence({earliest}, {latest}), array())"
-        versions = narrowed(transactions, *columns, "received_ts", "superseded_ts")
+        versions = self._transactions_with(*columns, "received_ts", "superseded_ts")
         return (
             self._seen_by_runs(offer_on(versions, served_dates(self.rules, dates), self.rules))
             .where("superseded_ts IS NULL OR run_ts < superseded_ts")
@@ -73,30 +73,30 @@ class CribSetReconciliation(Reconciliation):
     """One day of some cribs, as if a single tenant covered just them. The roster is not read.
 
     Args:
-        cribs: One crib, or a range such as `"1-12"`.
+        cribs: One crib, several, or a text such as `"1-12,40"`.
     """
 
     def __init__(
-        self, tables: SourceTables, cribs: int | str, day: date, rules: Rules = DEFAULT_RULES
+        self, tables: SourceTables, cribs: Cribs, day: date, rules: Rules = DEFAULT_RULES
     ) -> None:
-        spec = re.fullmatch(CRIB_SPEC, str(cribs))
-        if not spec or int(spec[1]) > int(spec[2] or spec[1]):
-            raise ValueError(f"cribs must read N or LO-HI with LO <= HI, not {cribs!r}")
-        self.first_crib, self.last_crib = int(spec[1]), int(spec[2] or spec[1])
-        stand_in = tables.spark.sql(f"SELECT 0L tenant_id, '{spec[0]}' crib_spec, 0 inactive")
+        self.cribs = CribSet.of(cribs)
+        first, last = self.cribs.ends
+        stand_in = tables.spark.sql(f"SELECT 0L tenant_id, '{first}-{last}' crib_spec, 0 inactive")
         super().__init__(tables.substituting(tenants=stand_in), rules, Days.of([day]))
 
     def accepted_alarms(self) -> DataFrame:
         """The day's alarms at the cribs."""
-        return super().accepted_alarms().where(self._covers(F.col("crib")))
+        return super().accepted_alarms().where(self.cribs.covers(F.col("crib")))
 
     def relevant_versions(self) -> Column:
         """Versions around the day that are booked to one of the cribs or name a bin of one."""
-        at_cribs = self._covers(F.col("crib")) | self._covers(crib_number("crib_bin"))
+        at_cribs = self.cribs.covers(F.col("crib")) | self.cribs.covers(crib_number("crib_bin"))
         return super().relevant_versions() & at_cribs
 
-    def _covers(self, crib: Column) -> Column:
-        return crib.between(self.first_crib, self.last_crib)
+    def marked_offers(self, *columns: str) -> DataFrame:
+        """The offers, of which those booked in a gap between the cribs count only if claimed."""
+        booked = F.when(self.cribs.covers(F.col("booked_crib")), F.col("booked_crib"))
+        return super().marked_offers(*columns).withColumn("booked_crib", booked)
 
 
 class LooseKeyReconciliation(Reconciliation):
