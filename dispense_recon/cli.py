@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from dispense_recon.catalog import all_queries
 from dispense_recon.days import Days
 from dispense_recon.jobs.catch_up import run_catch_up
-from dispense_recon.jobs.crib_set import run_crib_set_report
+from dispense_recon.jobs.crib_set import match_crib_set, run_crib_set_report
 from dispense_recon.jobs.export import run_export
 from dispense_recon.jobs.ledger import run_ledger
 from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.pending import run_pending
 from dispense_recon.jobs.quarantine import quarantine_alarms, quarantine_orphans, quarantine_tenants
 from dispense_recon.jobs.report import run_report
-from dispense_recon.jobs.scheduled import FINISHED_RUNS, run_scheduled
+from dispense_recon.jobs.run_tables import FINISHED_RUNS
+from dispense_recon.jobs.scheduled import run_scheduled
 from dispense_recon.jobs.snapshot import control_figures, take_snapshot
 from dispense_recon.operators.notifications import DAILY_TEMPLATE
 from dispense_recon.operators.schedule import runs_at
@@ -110,6 +111,13 @@ def _crib_set(args: Namespace) -> None:
     report.totals.show()
 
 
+def _match(args: Namespace) -> None:
+    """Match some cribs' alarms of one day, and print the issues to cancel and the counters."""
+    matching = match_crib_set(_tables(args), args.output, args.cribs, args.day, _rules(args))
+    matching.no_drops.orderBy("trans_ts", "trans_number").show(args.rows, truncate=60)
+    matching.counters.show()
+
+
 def _quarantine(args: Namespace) -> None:
     """Set aside the roster rows, alarms and transactions that no report can use."""
     tables = _tables(args).checked("tenants", "event_log")
@@ -238,9 +246,12 @@ def _parser() -> ArgumentParser:
         "--finished-runs", action="store_true", help="go by the output's runs, not by report_runs"
     )
 
-    crib_set = command("crib-set", _crib_set, job)
-    crib_set.add_argument("--cribs", required=True, help="N or LO-HI")
-    crib_set.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    cribs = ArgumentParser(add_help=False)
+    cribs.add_argument("--cribs", required=True, help="N or LO-HI, or several with commas")
+    cribs.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command("crib-set", _crib_set, job, cribs)
+    match = command("match", _match, job, cribs)
+    match.add_argument("--rows", type=int, default=100, help="how many issues to print")
 
     stream = command("stream", _stream, job)
     stream.add_argument("--table", required=True, choices=LIVE_TABLES)

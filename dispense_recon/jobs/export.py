@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.jobs.report import run_report
 from dispense_recon.rules import DEFAULT_RULES, Rules
-from dispense_recon.sources.report_files import read_report_files, write_report_files
+from dispense_recon.sources.report_files import read_report_files, replace_report_files
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
 
@@ -15,11 +15,12 @@ def run_export(
 ) -> str:
     """Bring the report table up to date for `days` and write one CSV file per tenant and day.
 
-    Returns the folder of the files. A rerun replaces those of its days.
+    Returns the folder of the files. A rerun replaces those of its days, and leaves none for a
+    tenant that no longer has rows on one of them.
     """
     folder = f"{output}/report_files"
     report = run_report(tables, output, days, rules)
-    write_report_files(report, folder, replacing=days.has_date("report_date"))
+    replace_report_files(report, folder, replacing=days.has_date("report_date"))
     return folder
 
 

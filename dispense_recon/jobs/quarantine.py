@@ -91,12 +91,12 @@ def quarantine_orphans(tables: SourceTables, output: str) -> StoredTable:
     return table
 
 
-def with_quarantine(recon: Reconciliation, output: str, action: Callable[[], None]) -> None:
-    """Run a job's main action while the roster rows and alarms that it skips are set aside."""
+def with_quarantine(recon: Reconciliation, output: str, *actions: Callable[[], None]) -> None:
+    """Run a job's own actions while the roster rows and alarms that it skips are set aside."""
     tables = recon.tables
     side_by_side(
         tables.spark,
-        action,
+        *actions,
         partial(quarantine_tenants, tables["tenants"], output),
         partial(quarantine_alarms, tables["event_log"], output, recon.days, recon.rules),
     )

@@ -5,17 +5,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.outcomes import TOTAL_COLUMNS
+from dispense_recon.jobs.attachments import attach_reports
 from dispense_recon.jobs.quarantine import with_quarantine
-from dispense_recon.jobs.report import REPORT_TABLE
+from dispense_recon.jobs.run_tables import (
+    FINISHED_RUNS,
+    RUN_ATTACHMENTS,
+    RUN_COUNTERS,
+    RUN_DETAILS,
+    RUN_OUTBOX,
+    RUN_TOTALS,
+)
 from dispense_recon.operators.notifications import compose_notifications, find_template
 from dispense_recon.operators.schedule import with_report_date
-from dispense_recon.operators.totals import total_outcomes
+from dispense_recon.operators.totals import total_counters, total_outcomes
 from dispense_recon.plans.variants import ReconciliationAsRun
 from dispense_recon.rules import DEFAULT_RULES, Rules
-from dispense_recon.session import side_by_side
-from dispense_recon.sources.report_files import FILE_KEY, write_report_files
-from dispense_recon.sources.schemas import DATABASE_TABLES, NOTIFICATION, REPORT, Schema
+from dispense_recon.sources.schemas import DATABASE_TABLES
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
@@ -23,31 +28,6 @@ from dispense_recon.sources.workspace import scratch_folder
 log = logging.getLogger(__name__)
 
 
-def _by_run(name: str, schema: Schema) -> TableLayout:
-    columns = {"run_id": "bigint", **schema}
-    return TableLayout(name, columns, ("run_id",), ("tenant_id",), REPORT_TABLE.keep_together)
-
-
-RUN_DETAILS = _by_run("runs/details", REPORT)
-RUN_OUTBOX = _by_run("runs/outbox", NOTIFICATION)
-RUN_TOTALS = _by_run(
-    "runs/totals",
-    {
-        "tenant_id": "bigint",
-        "report_date": "date",
-        "report_rows": "bigint",
-        **dict.fromkeys(TOTAL_COLUMNS.values(), "bigint"),
-    },
-)
-# A run is entered here once all else is stored.
-FINISHED_RUNS = TableLayout(
-    "runs/finished",
-    {"run_id": "bigint", "run_ts": "timestamp_ntz", "report_date": "date"},
-    partition_by=(),
-    sort_by=("run_id",),
-)
-
-
 def run_scheduled(
     tables: SourceTables,
     output: str,
@@ -64,7 +44,7 @@ def run_scheduled(
 
     Args:
         runs: The timer's firings, with `run_id` and `run_ts`.
-        attachments: Also write the CSV file that goes with each mail, under `runs/files/`.
+        attachments: Also write the CSV file that goes with each mail, and their manifest.
     """
     spark = tables.checked(*DATABASE_TABLES, "tenants", "mail_templates").spark
     runs = with_report_date(runs, rules)
@@ -77,50 +57,61 @@ def run_scheduled(
         step = runs.where(F.col("run_id").isin(run_ids))
         _carry_out(ReconciliationAsRun(tables, step, rules), run_ids, output)
         if attachments:
-            _write_attachments(spark, run_ids, output)
+            attach_reports(spark, output, run_ids)
         finished.append(step)
         log.info("finished the runs %s", run_ids)
 
 
-def read_run_outbox(spark: SparkSession, output: str) -> DataFrame:
-    """The mails of the finished runs, which will not change any more."""
+def read_finished(spark: SparkSession, output: str, table: TableLayout) -> DataFrame:
+    """One of the run tables' rows for the finished runs, which will not change any more."""
     finished = FINISHED_RUNS.at(spark, output).read()
-    return RUN_OUTBOX.at(spark, output).read().join(finished, "run_id", "left_semi")
+    return table.at(spark, output).read().join(finished, "run_id", "left_semi")
+
+
+def read_run_outbox(spark: SparkSession, output: str) -> DataFrame:
+    """The mails of the finished runs."""
+    return read_finished(spark, output, RUN_OUTBOX)
 
 
 def _carry_out(recon: ReconciliationAsRun, run_ids: list[int], output: str) -> None:
     spark = recon.tables.spark
-    details = RUN_DETAILS.at(spark, output)
-    with_quarantine(recon, output, lambda: details.replace(recon.report(), run_ids))
-
     expected = recon.for_each_tenant(recon.runs.select("run_id", "report_date"))
-    totals = total_outcomes(details.read(run_ids), expected)
-    template = find_template(recon.tables["mail_templates"])
-    mails = compose_notifications(totals, recon.tenants, template)
-    side_by_side(
-        spark,
-        lambda: RUN_TOTALS.at(spark, output).replace(totals, run_ids),
-        lambda: RUN_OUTBOX.at(spark, output).replace(mails, run_ids),
-    )
+    counters = total_counters(recon.balance(), expected)
+
+    def store(layout: TableLayout, rows: DataFrame) -> None:
+        layout.at(spark, output).replace(rows, run_ids)
 
+    def store_report() -> None:
+        store(RUN_DETAILS, recon.report())
+        store(RUN_TOTALS, total_outcomes(RUN_DETAILS.at(spark, output).read(run_ids), expected))
+        totals = RUN_TOTALS.at(spark, output).read(run_ids)
+        template = find_template(recon.tables["mail_templates"])
+        store(RUN_OUTBOX, compose_notifications(totals, recon.tenants, template))
 
-def _write_attachments(spark: SparkSession, run_ids: list[int], output: str) -> None:
-    write_report_files(
-        RUN_DETAILS.at(spark, output).read(run_ids),
-        f"{output}/runs/files",
-        replacing=F.col("run_id").isin(run_ids),
-        key=("run_id", *FILE_KEY),
-    )
+    with_quarantine(recon, output, store_report, lambda: store(RUN_COUNTERS, counters))
 
 
 def scheduled_report_run(spark: SparkSession, source: str) -> DataFrame:
     """What each firing of the daily timer reported to each active tenant."""
-    tables = SourceTables(spark, source)
-    return run_scheduled(tables, scratch_folder(spark, "scheduled"), tables["report_runs"])
+    return _after_all_runs(spark, source, RUN_TOTALS)
+
+
+def scheduled_run_counters(spark: SparkSession, source: str) -> DataFrame:
+    """How the matching went at each firing of the daily timer, for each active tenant."""
+    return _after_all_runs(spark, source, RUN_COUNTERS)
 
 
 def sink_outbox(spark: SparkSession, source: str) -> DataFrame:
     """The mails that each firing of the daily timer left for the mailer."""
+    return _after_all_runs(spark, source, RUN_OUTBOX)
+
+
+def run_attachment_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """The file that each mail of each run attaches, with what that file holds."""
+    return _after_all_runs(spark, source, RUN_ATTACHMENTS)
+
+
+def _after_all_runs(spark: SparkSession, source: str, table: TableLayout) -> DataFrame:
     tables, output = SourceTables(spark, source), scratch_folder(spark, "scheduled")
-    run_scheduled(tables, output, tables["report_runs"])
-    return read_run_outbox(spark, output)
+    run_scheduled(tables, output, tables["report_runs"], attachments=table is RUN_ATTACHMENTS)
+    return read_finished(spark, output, table)

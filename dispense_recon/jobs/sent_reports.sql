@@ -1,28 +1,8 @@
 -- What each run labelled for each tenant, from the rows received by its time.
-WITH runs AS ${scheduled_runs},
-active AS ${active_tenants},
-seen AS (
-    SELECT r.run_id, r.report_date, t.*
-    FROM runs AS r
-    JOIN crib_transactions AS t ON t.received_ts <= r.run_ts
-    QUALIFY row_number() OVER (PARTITION BY r.run_id, trans_number ORDER BY received_ts DESC) = 1
-), ledger AS (
-    SELECT *, issued_to AS employee_id, CAST(trans_ts AS DATE) AS trans_date,
-           trans_type = 'CANCL' AS is_cancellation
-    FROM seen
-    WHERE issued_to IN (SELECT employee_id FROM employees)
-      AND item IN (SELECT item FROM inventory)
-      AND crib_bin IN (SELECT crib_bin FROM stations)
-      AND (trans_type = 'CANCL' AND trans_ts >= report_date
-           OR trans_type = 'ISSUE' AND status IS NULL
-              AND trans_ts >= report_date - INTERVAL 2 HOUR AND trans_ts < report_date + 1)
-), incidents AS (
-    SELECT r.run_id, t.tenant_id, a.employee_id, a.crib_bin, count(*) AS alarms
-    FROM ${alarm_extract} AS a
-    JOIN runs AS r ON r.report_date = a.report_date AND a.received_ts <= r.run_ts
-    JOIN active AS t ON a.crib BETWEEN t.first_crib AND t.last_crib
-    GROUP BY ALL
-), weighed AS (
+WITH active AS ${active_tenants},
+ledger AS ${ledger_seen_by_runs},
+incidents AS ${incidents_seen_by_runs},
+weighed AS (
     SELECT i.tenant_id, l.*,
            i.alarms - count(*) FILTER (l.is_cancellation) OVER incident AS pending,
            max(l.trans_date) FILTER (NOT l.is_cancellation) OVER incident AS candidate_date

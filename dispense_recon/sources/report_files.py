@@ -5,16 +5,18 @@ A file lies in `<folder>/report_date=<day>/tenant_id=<tenant>/`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.outcomes import outcome_rank
+from dispense_recon.operators.joins import lookup
 from dispense_recon.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
-from dispense_recon.sources.schemas import REPORT, ddl
+from dispense_recon.sources.schemas import REPORT, Schema, ddl
 from dispense_recon.sources.store import blank_rows
-from dispense_recon.sources.workspace import Folder
+from dispense_recon.sources.workspace import Folder, materialize
 
 FILE_KEY = ("report_date", "tenant_id")
+_COLUMNS: Schema = {"run_id": "bigint", **REPORT}
 
 # The column headers that tenants' spreadsheets expect, in order.
 HEADERS = {
@@ -39,50 +41,62 @@ def with_headers(report: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
     return report.selectExpr(*key, *headed)
 
 
-def write_report_files(
-    report: DataFrame, folder: str, replacing: Column, key: Sequence[str] = FILE_KEY
-) -> None:
-    """Write one file per `key`, with its rows in blocks by outcome.
+def write_report_files(report: DataFrame, files: DataFrame, folder: str) -> None:
+    """Write one file for each row of `files`, whose columns are the key, in place of any before.
 
-    An earlier file whose key satisfies `replacing` and that now has no rows is replaced by one with
-    a blank line. Finding those reads `report` again, so pass a stored table, not a long plan.
+    A file holds the header and then its rows of `report`, if any, in blocks by outcome.
     """
-    spark, types = report.sparkSession, dict(report.dtypes)
-    if _holds_files(spark, folder):
-        emptied = (
-            spark.read.load(folder, format="binaryFile")
-            .selectExpr(*(f"CAST({column} AS {types[column]})" for column in key))
-            .where(replacing)
-            .subtract(report.select(*key).distinct())
-        )
-        report = report.unionByName(blank_rows(emptied, types))
+    key, order = files.columns, ("block", "trans_ts", "trans_number")
+    line = F.to_csv(F.struct(*HEADERS), WRITE_OPTIONS).alias("line")
+    lines = report.withColumn("block", outcome_rank()).select(*key, *order, line)
+    headers = files.withColumn("line", F.lit(",".join(HEADERS.values())))
     # A file has one writer, so this is the one shuffle whose largest group cannot be split.
-    in_order = report.repartition(*key).sortWithinPartitions(
-        *key, outcome_rank(), "trans_ts", "trans_number"
+    by_file = lines.unionByName(headers, allowMissingColumns=True).repartition(*key)
+    writer = by_file.sortWithinPartitions(*key, *order).select(*key, "line").write.partitionBy(*key)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+
+
+def replace_report_files(report: DataFrame, folder: str, replacing: Column) -> None:
+    """Leave a file for each tenant and day that has rows, and no other that `replacing` selects.
+
+    `report` is read more than once, so pass a stored table, not a long plan.
+    """
+    spark = report.sparkSession
+    files, written = report.select(*FILE_KEY).distinct(), Folder(spark, folder)
+    earlier = spark.read.load(folder, format="binaryFile") if written.exists() else None
+    if earlier is None or earlier.isEmpty():
+        write_report_files(report, files, folder)
+        return
+    keys = earlier.selectExpr(*(f"CAST({column} AS {REPORT[column]})" for column in FILE_KEY))
+    emptied = materialize(keys.where(replacing).subtract(files), "emptied-files")
+    # Spark replaces only what it writes, so the emptied files first become placeholders.
+    write_report_files(report, files.union(emptied), folder)
+    for day, tenant in emptied.toLocalIterator():
+        written.take_back_placeholder(f"report_date={day}/tenant_id={tenant}")
+
+
+def read_lines(
+    spark: SparkSession, folder: str, key: Sequence[str] = FILE_KEY, within: Sequence[str] = ("",)
+) -> DataFrame:
+    """The report rows in the files of a folder, or of the subfolders named in `within`."""
+    schema = {column: _COLUMNS[column] for column in (*key, *HEADERS)}
+    exists = Folder(spark, folder).exists
+    paths = [f"{folder}/{name}" for name in within if exists(name or ".")]
+    if not paths:
+        return blank_rows(spark.range(0), schema)
+    stored = {HEADERS.get(column, column): data_type for column, data_type in schema.items()}
+    reader = spark.read.schema(ddl(stored)).options(basePath=folder, **READ_OPTIONS)
+    return reader.csv(paths, mode="FAILFAST", enforceSchema=False).selectExpr(
+        *key, *(f"`{header}` AS {column}" for column, header in HEADERS.items())
     )
-    writer = with_headers(in_order, key).write.partitionBy(*key).options(**WRITE_OPTIONS)
-    writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """The report rows in the files, each with its `line_number` among its file's data lines."""
-    if _holds_files(spark, folder):
-        stored = {HEADERS.get(column, column): data_type for column, data_type in REPORT.items()}
-        reader = spark.read.schema(ddl(stored)).options(**READ_OPTIONS)
-        lines = reader.csv(folder, mode="FAILFAST", enforceSchema=False).selectExpr(
-            *FILE_KEY, *(f"`{header}` AS {column}" for column, header in HEADERS.items())
-        )
-    else:
-        lines = blank_rows(spark.range(0), REPORT)
-    # A file with quoted line breaks is never split, so its lines are read in order.
-    in_file = Window.partitionBy(*FILE_KEY).orderBy("_read_order")
-    return (
-        lines.where("trans_number IS NOT NULL")
-        .withColumn("_read_order", F.monotonically_increasing_id())
-        .withColumn("line_number", F.row_number().over(in_file).cast("bigint"))
-        .selectExpr("tenant_id", "report_date", "line_number", *HEADERS)
+    # A file with quoted line breaks is never split, so its lines get consecutive positions.
+    lines = read_lines(spark, folder).withColumn("position", F.monotonically_increasing_id())
+    lines = materialize(lines, "report-lines")
+    openings = lines.groupBy(*FILE_KEY).agg(F.min("position").alias("opening"))
+    return lookup(lines, openings, FILE_KEY).selectExpr(
+        "tenant_id", "report_date", "position - opening + 1 AS line_number", *HEADERS
     )
-
-
-def _holds_files(spark: SparkSession, folder: str) -> bool:
-    return any("=" in name for name in Folder(spark, folder).names())

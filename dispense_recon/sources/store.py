@@ -1,12 +1,13 @@
 """The partitioned Parquet tables that jobs keep in their output folder.
 
-Nothing here deletes a path. A partition changes only when Spark's dynamic partition overwrite
-swaps it for a newly written one, so any write can be repeated after a failure.
+A partition changes only when Spark's dynamic partition overwrite swaps it for a newly written one,
+so any write can be repeated after a failure. The only file ever deleted here is a placeholder that
+the same call has written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Collection, Container
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -50,8 +51,9 @@ class TableLayout:
 class StoredTable:
     """One table in one output folder. It need not exist yet.
 
-    Spark cannot write a partition without rows. A partition that has lost all of its rows therefore
-    holds a single *blank* row of nulls, which `read` leaves out.
+    Spark cannot write a partition without rows. One that loses all its rows is therefore replaced
+    by a placeholder with a row of nulls, which is then taken back. Should a job stop in between,
+    `read` leaves that row out, and the rerun clears it.
     """
 
     spark: SparkSession
@@ -64,11 +66,13 @@ class StoredTable:
         Args:
             scope: Values of the first partition column. The other folders are not even listed.
         """
-        schema = self.layout.schema
         if scope is not None:
-            paths = [f"{self.path}/{name}" for name in self.partitions(scope)]
-        else:
-            paths = [self.path] if Folder(self.spark, self.path).exists() else []
+            return self.read_folders(self.partitions(scope))
+        return self.read_folders([""] if Folder(self.spark, self.path).exists() else [])
+
+    def read_folders(self, names: Collection[str]) -> DataFrame:
+        """The rows below some of the table's subfolders."""
+        schema, paths = self.layout.schema, [f"{self.path}/{name}" for name in names]
         if not paths:
             return blank_rows(self.spark.range(0), schema)
         stored = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*paths)
@@ -77,11 +81,13 @@ class StoredTable:
 
     def partitions(self, scope: Container | None = None) -> list[str]:
         """The folders of the first partition column: those with a value in `scope`, or all."""
+        folder, prefix = Folder(self.spark, self.path), f"{self.layout.partition_by[0]}="
+        if isinstance(scope, Collection):
+            return list(filter(folder.exists, (f"{prefix}{value}" for value in scope)))
         return [
             name
-            for name in Folder(self.spark, self.path).names()
-            if name.startswith(f"{self.layout.partition_by[0]}=")
-            and (scope is None or self.partition_value(name) in scope)
+            for name in folder.names()
+            if name.startswith(prefix) and (scope is None or self.partition_value(name) in scope)
         ]
 
     def partition_value(self, folder_name: str) -> Any:
@@ -122,14 +128,13 @@ class StoredTable:
         # New files get new names, so a file that outlives the write marks an untouched partition.
         witnesses = {name: folder.any_entry_of(name) for name in self.partitions(scope)}
         self.write(rows)
-        emptied = [
-            str(self.partition_value(name))
-            for name, witness in witnesses.items()
-            if witness and folder.exists(witness)
-        ]
+        emptied = [name for name, file in witnesses.items() if file and folder.exists(file)]
         if emptied:
-            values = self.spark.range(1).select(F.explode(F.lit(emptied)).alias(column))
-            self.write(blank_rows(values, self.layout.schema))
+            values = F.lit([str(self.partition_value(name)) for name in emptied])
+            keys = self.spark.range(1).select(F.explode(values).alias(column))
+            self.write(blank_rows(keys, self.layout.schema))
+            for name in emptied:
+                folder.take_back_placeholder(name)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)

@@ -31,7 +31,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class Folder:
-    """A read-only view of a folder on any file system that Spark can use."""
+    """A folder on any file system that Spark can use."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -42,18 +42,29 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._file_system.exists(self._hadoop_path(self._root, name))
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
-        if not self.exists():
+    def names(self, name: str = ".") -> list[str]:
+        """The entries of the folder, or of the named subfolder; none if it does not exist."""
+        if not self.exists(name):
             return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._root)]
-
-    def subfolders_with(self, entry: str) -> list[str]:
-        """The subfolders that hold an entry of the given name."""
-        found = self._file_system.globStatus(self._hadoop_path(self._root, f"*/{entry}"))
-        return [status.getPath().getParent().getName() for status in found or []]
+        entries = self._file_system.listStatus(self._hadoop_path(self._root, name))
+        return [status.getPath().getName() for status in entries]
 
     def any_entry_of(self, name: str) -> str | None:
         """The relative path of one entry of the named subfolder, if it has any."""
         entries = self._file_system.listStatusIterator(self._hadoop_path(self._root, name))
         return f"{name}/{entries.next().getPath().getName()}" if entries.hasNext() else None
+
+    def take_back_placeholder(self, name: str) -> None:
+        """Remove the file that the caller has just had Spark write into the named subfolder."""
+        for file in self._written_files(name):
+            self._file_system.delete(file, False)
+
+    def name_written_files(self, subfolders: str, file_name: str) -> None:
+        """Name the one file that Spark has just written into each subfolder of a glob pattern."""
+        for file in self._written_files(subfolders):
+            if not self._file_system.rename(file, self._hadoop_path(file.getParent(), file_name)):
+                raise OSError(f"cannot rename {file.toString()}")
+
+    def _written_files(self, subfolders: str) -> list:
+        found = self._file_system.globStatus(self._hadoop_path(self._root, f"{subfolders}/part-*"))
+        return [status.getPath() for status in found or []]

@@ -32,6 +32,7 @@ def run(spark, capsys):
         ("scheduled --at 2024-03-10T02:30", "5 tenant reports"),
         ("catch-up", "0 tenant reports"),
         ("crib-set --cribs 10-11 --day 2024-03-10", "|1|8|4|0|"),
+        ("match --cribs 10,50 --day 2024-03-10", "|9|3|7|4|3|"),
         ("quarantine", "2 alarms 1 roster rows 3 transactions"),
     ],
 )

@@ -13,13 +13,15 @@ from dispense_recon import Days, Reconciliation, SourceTables
 from dispense_recon.analytics.consumption.monthly_statement import total_by_month
 from dispense_recon.analytics.reliability.retry_sessions import find_retries
 from dispense_recon.jobs import scheduled
+from dispense_recon.jobs.attachments import attach_reports
 from dispense_recon.jobs.catch_up import run_catch_up
-from dispense_recon.jobs.crib_set import run_crib_set_report
+from dispense_recon.jobs.crib_set import match_crib_set, run_crib_set_report
 from dispense_recon.jobs.export import run_export
 from dispense_recon.jobs.ledger import run_ledger
 from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.quarantine import REJECTED_ALARMS, REJECTED_TENANTS
 from dispense_recon.jobs.report import read_report, run_report
+from dispense_recon.jobs.run_tables import RUN_ATTACHMENTS, RUN_COUNTERS
 from dispense_recon.operators.notifications import compose_notifications
 from dispense_recon.operators.schedule import runs_at
 from dispense_recon.sources.report_files import read_report_files
@@ -64,6 +66,8 @@ def test_a_rerun_replaces_its_own_days_even_emptied_ones_and_no_others(spark, ta
     ]
     assert earlier_files and earlier_files <= data_files(output)
     assert rejected.read().isEmpty()
+    stored = read_report(spark, str(output))
+    assert_same_rows(spark.read.parquet(str(output / "report")).select(stored.columns), stored)
 
 
 def test_analyses_give_the_same_results_on_the_stored_tables(spark, awkward, output):
@@ -97,10 +101,15 @@ def test_export_writes_one_file_per_tenant_and_day_and_a_rerun_replaces_it(spark
     assert [line[0] for line in lines] == ["103", "302", "101", "102", "402", "202", "501"]
 
     run_export(tables(tenants=[tenant(2, "20")]), str(output), Days.of([DAY]))
-    assert len(data_files(output / "report_files")) == len(files)
+    assert [file.parent.name for file in data_files(output / "report_files")] == ["tenant_id=2"]
     lines = rows_of(read_report_files(spark, folder), "tenant_id", "line_number", "trans_number")
     assert lines == [(2, 1, 602), (2, 2, 603), (2, 3, 601)]
 
+    run_export(tables(), str(output), Days.of([DAY_BEFORE]))
+    other_day = data_files(output / "report_files" / f"report_date={DAY_BEFORE}")
+    run_export(tables(tenants=[]), str(output), Days.of([DAY]))
+    assert other_day and data_files(output / "report_files") == other_day
+
 
 def test_a_rerun_adds_no_second_mail(tables, output):
     run_outbox(tables(), str(output))
@@ -141,7 +150,7 @@ def test_scheduled_runs_resume_after_a_stop_and_finished_ones_stay(spark, tables
     first_run = {file for file in data_files(output) if "run_id=20240311063000" in file.parts}
 
     totals = scheduled.run_scheduled(tables(), str(output), runs)
-    assert len(first_run) == 3 and first_run <= data_files(output)
+    assert len(first_run) == 4 and first_run <= data_files(output)
     assert rows_of(totals.where("tenant_id = 1"), "report_date", "report_rows") == [
         (DAY_BEFORE, 3),
         (DAY, 7),
@@ -167,6 +176,8 @@ def test_a_run_sees_all_that_had_arrived_by_its_time_and_nothing_later(tables, o
     )
     totals = scheduled.run_scheduled(source, str(output), source["report_runs"])
     assert rows_of(totals.where("tenant_id = 1")) == [(1, 1, DAY, 2, 2, 0, 5, 0)]
+    counters = scheduled.read_finished(source.spark, str(output), RUN_COUNTERS)
+    assert rows_of(counters)[:2] == [(1, 1, DAY, 1, 1, 1, 0, 0, 0), (1, 2, DAY, 0, 0, 0, 0, 0, 0)]
 
 
 def test_two_runs_for_one_day_each_get_their_attachments(spark, tables, output):
@@ -183,6 +194,22 @@ def test_two_runs_for_one_day_each_get_their_attachments(spark, tables, output):
     assert attached(20240312160000) == [601, 602, 603, 604]
 
 
+def test_every_mail_has_one_named_file_even_without_activity_or_after_a_rerun(spark, tables, output):
+    source = tables()
+    scheduled.run_scheduled(source, str(output), source["report_runs"], attachments=True)
+    attach_reports(spark, str(output), [1])
+
+    manifest = scheduled.read_finished(spark, str(output), RUN_ATTACHMENTS).toArrow()
+    figures = rows_of(manifest, "tenant_id", "report_rows", "total_qty")
+    assert figures == [(1, 7, 13), (2, 3, 14), (4, 0, 0), (5, 1, 3), (6, 2, 2)]
+    listed = {output / path: rows for path, rows in rows_of(manifest, "file_path", "report_rows")}
+    assert set(listed) == set((output / "runs" / "files").glob("*/*/*/[!.]*"))
+    for file, rows in listed.items():
+        header, *lines = file.read_text("utf-8").splitlines()
+        assert file.name == "RelatorioEspFluxo2024-03-10.csv"
+        assert header.endswith("Função,Binquantity,resultado") and len(lines) == rows
+
+
 def test_catching_up_adds_only_the_missed_days_and_is_repeatable(spark, tables, output):
     runs = records("report_runs", (1, at("2024-03-11 06:30")), (2, at("2024-03-13 06:30")))
     source = tables(report_runs=runs)
@@ -207,7 +234,23 @@ def test_a_crib_set_gets_all_four_totals_even_without_activity(tables, output):
     assert rows_of(idle.totals) == [(0, 0, 0, 0)]
 
 
-@pytest.mark.parametrize("cribs", ["12-1", "1 to 3", -1])
+def test_a_crib_set_leaves_out_the_cribs_in_its_gaps(tables, output):
+    detail = run_crib_set_report(tables(tenants=[]), str(output), [50, 11, 50], DAY).detail
+    assert rows_of(detail, "trans_number") == [(501,), (701,), (702,)]
+
+
+def test_matching_alone_needs_no_roster_and_gives_counters_even_without_alarms(tables, output):
+    booked_elsewhere = issue(901, "2024-03-10 13:00", "E8", "10-1", crib=77)
+    source = tables(tenants=[], crib_transactions=[*TABLES["crib_transactions"], booked_elsewhere])
+    matching = match_crib_set(source, str(output), [11, 10, 11], DAY)
+    chosen = rows_of(matching.no_drops, "trans_number", "pending")
+    assert chosen == [(101, 2), (102, 2), (302, 1), (402, 3), (901, 1)]
+    assert rows_of(matching.counters) == [(9, 2, 7, 5, 2)]
+    assert REJECTED_ALARMS.at(source.spark, str(output)).read().count() == 2
+    assert rows_of(match_crib_set(source, str(output), 20, DAY).counters) == [(0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("cribs", ["12-1", "1 to 3", "1,", -1, []])
 def test_an_unreadable_crib_set_is_refused(tables, output, cribs):
     with pytest.raises(ValueError, match="LO-HI"):
         run_crib_set_report(tables(), str(output), cribs, DAY)
