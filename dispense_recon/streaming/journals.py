@@ -1,8 +1,9 @@
 """The record of all that a stream has received, from which any day can be derived again."""
 
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Callable, Container
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispense_recon.days import Days
@@ -10,32 +11,99 @@ from dispense_recon.operators.alarms import accepted_alarms
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.rules import Rules
+from dispense_recon.session import side_by_side
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS, INCIDENT_KEY
 from dispense_recon.sources.store import TableLayout
-from dispense_recon.sources.workspace import Folder
+from dispense_recon.sources.workspace import Folder, materialize
+
+NUMBERS_PER_BLOCK = 100_000
+
+
+def number_block(numbers_per_block: int) -> Column:
+    """A transaction's `block` of numbers, which unlike its day it never leaves."""
+    return F.expr(f"trans_number DIV {numbers_per_block} AS block")
 
 
 class Journal:
-    """A table with one more level of folders, by batch, so a repeated batch overwrites itself."""
+    """A table that takes in batches, at a cost that depends on the partitions they touch alone.
+
+    Within a partition, a batch's rows lie in a folder `batches=<n>-<n>`, so a repeated batch
+    overwrites itself. Once a partition has `fan_in` folders in a finished span of `fan_in` batches,
+    or of a power of that, they are merged into one for the span. A partition is therefore read from
+    a few dozen folders however many batches there have been.
 
-    def __init__(self, spark: SparkSession, folder: str, layout: TableLayout) -> None:
-        self._table = TableLayout(
-            layout.name,
-            {**layout.schema, "batch_id": "bigint"},
-            (*layout.partition_by, "batch_id"),
-            layout.sort_by,
-        ).at(spark, folder)
+    A folder whose span lies inside another's is never read again, and is left to retention.
+
+    Args:
+        condense: Drops the rows that others make needless. It runs on all that is written.
+    """
+
+    fan_in = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: TableLayout,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        (self._partition,) = layout.partition_by
+        schema = {**layout.schema, "batch_id": "bigint", "batches": "string"}
+        by_span = TableLayout(layout.name, schema, (self._partition, "batches"), layout.sort_by)
+        self._table = by_span.at(spark, folder)
+        self._folder = Folder(spark, self._table.path)
+        self._condense = condense
 
     def add(self, rows: DataFrame, batch_id: int) -> list:
         """Record a batch's rows, and return the partitions that they fell in."""
-        table = self._table
-        table.write(rows.withColumn("batch_id", F.lit(batch_id)))
-        touched = Folder(table.spark, table.path).subfolders_with(f"batch_id={batch_id}")
-        return [table.partition_value(name) for name in touched]
+        _, found = side_by_side(
+            self._table.spark,
+            lambda: self._write(rows.withColumn("batch_id", F.lit(batch_id)), batch_id, batch_id),
+            rows.select(self._partition).distinct().collect,
+        )
+        touched = [value for (value,) in found]
+        for (first, last), folders in self._due_for_merging(touched, batch_id).items():
+            self._write(self._table.read_folders(folders), first, last)
+        return touched
 
     def read(self, partitions: Container | None = None) -> DataFrame:
         """The rows of all batches, with their `batch_id`, in some partitions or in all."""
-        return self._table.read(partitions)
+        in_force = (self._in_force(name).values() for name in self._table.partitions(partitions))
+        folders = [folder for of_partition in in_force for folder in of_partition]
+        return self._table.read_folders(folders).drop("batches")
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        marks = {"batch_id": F.col("batch_id").cast("bigint"), "batches": F.lit(f"{first}-{last}")}
+        self._table.write(self._condense(rows).withColumns(marks))
+
+    def _in_force(self, partition: str) -> dict[int, str]:
+        """A partition's folders that no other has taken in, by their first batch."""
+        names = (name.removeprefix("batches=") for name in self._folder.names(partition))
+        spans = (tuple(map(int, name.split("-"))) for name in names)
+        folders, covered = {}, -1
+        for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if last > covered:
+                folders[first], covered = f"{partition}/batches={first}-{last}", last
+        return folders
+
+    def _due_for_merging(self, touched: list, batch_id: int) -> dict[tuple[int, int], list[str]]:
+        due = defaultdict(list)
+        for partition in self._table.partitions(touched) if batch_id >= self.fan_in else ():
+            by_span = defaultdict(list)
+            for first, folder in self._in_force(partition).items():
+                by_span[self._finished_span(first, batch_id)].append(folder)
+            for span, folders in by_span.items():
+                if len(folders) >= self.fan_in:
+                    due[span] += folders
+        return due
+
+    def _finished_span(self, batch: int, current: int) -> tuple[int, int]:
+        """The widest span around a batch that ends before the current one, which may come again."""
+        width = 1
+        while batch // (width * self.fan_in) < current // (width * self.fan_in):
+            width *= self.fan_in
+        first = batch // width * width
+        return first, first + width - 1
 
 
 class AlarmJournal:
@@ -67,6 +135,9 @@ class VersionJournal:
     A new version can move a transaction to another day. The day that it leaves then gets a stub
     with just the number and the newer `received_ts`. Each day thus knows on its own which of its
     rows are current, and a batch touches every day whose rows it changes.
+
+    An index by block of numbers tells on which days a transaction has been. A batch looks into the
+    blocks of its own numbers only, however old the transactions that it corrects.
     """
 
     LAYOUT = TableLayout(
@@ -75,9 +146,18 @@ class VersionJournal:
         partition_by=("day",),
         sort_by=("trans_number",),
     )
+    INDEX_LAYOUT = TableLayout(
+        "days_by_number",
+        {"trans_number": "bigint", "day": "date", "received_ts": "timestamp_ntz", "block": "bigint"},
+        partition_by=("block",),
+        sort_by=("trans_number",),
+    )
+    # This cannot be changed once the journal exists.
+    numbers_per_block = NUMBERS_PER_BLOCK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._journal = Journal(spark, folder, self.LAYOUT)
+        self._journal = Journal(spark, folder, self.LAYOUT, _newest_per_day)
+        self._index = Journal(spark, folder, self.INDEX_LAYOUT, _newest_per_day)
 
     def add(self, versions: DataFrame, batch_id: int) -> Days:
         """Record a batch's versions, and return the days that gain or lose one."""
@@ -93,22 +173,20 @@ class VersionJournal:
         return latest.where("trans_ts IS NOT NULL").selectExpr(*CRIB_TRANSACTIONS)
 
     def _stubs(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        arrived = versions.select("trans_number", "day", "received_ts")
-        # Numbers are given on arrival, so this bound lets the scan skip nearly all older files.
-        lowest = arrived.agg(F.min("trans_number")).scalar()
-        history = self._journal.read().where(f"batch_id < {batch_id}")
-        known = lookup(
-            history.where(F.col("trans_number") >= lowest).select(*arrived.columns),
-            arrived.select("trans_number").distinct(),
-            ["trans_number"],
-            "left_semi",
-        )
+        block = number_block(self.numbers_per_block)
+        arrived = versions.select("trans_number", "day", "received_ts", block)
+        known = self._index.read(self._index.add(arrived, batch_id))
         across_days = Window.partitionBy("trans_number")
-        return (
-            arrived.union(known)
+        stubs = (
+            lookup(known, arrived.select("trans_number").distinct(), ["trans_number"], "left_semi")
             .groupBy("trans_number", "day")
             .agg(F.max("received_ts").alias("newest_here"))
             .withColumn("received_ts", F.max("newest_here").over(across_days))
             .where("newest_here < received_ts")
-            .drop("newest_here")
         )
+        return materialize(stubs.drop("newest_here"), "stubs")
+
+
+def _newest_per_day(versions: DataFrame) -> DataFrame:
+    newest = first_per_group(versions, ["trans_number", "day"], [F.desc("received_ts")], 1, "age")
+    return newest.drop("age")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dispense_recon.operators.versions import current_versions
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS
 from dispense_recon.sources.store import TableLayout
-from dispense_recon.streaming.journals import Journal
+from dispense_recon.streaming.journals import NUMBERS_PER_BLOCK, Journal, number_block
 from dispense_recon.streaming.live_table import Batch, LiveTable
 
 
@@ -14,9 +14,8 @@ class CurrentTransactions(LiveTable):
 
     The table is partitioned by blocks of transaction numbers, which unlike its day a transaction
     never leaves. Numbers are given on arrival, so a load rewrites the newest blocks and those in
-    which it corrects something. Blocks wrap around, which bounds the number of folders however
-    sparse the numbers are. For a large fleet set `numbers_per_block` to about a day's worth; it
-    cannot be changed once the table exists.
+    which it corrects something, and reads no others. For a large fleet set `numbers_per_block` to a
+    few files' worth; it cannot be changed once the table exists.
     """
 
     feeds = ("crib_transactions",)
@@ -27,15 +26,14 @@ class CurrentTransactions(LiveTable):
         sort_by=("trans_number",),
     )
     storage_columns = ("block",)
-    numbers_per_block = 100_000
-    max_blocks = 4096
+    numbers_per_block = NUMBERS_PER_BLOCK
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Insert the load's new numbers, and replace the versions that it supersedes."""
-        block = f"pmod(trans_number DIV {self.numbers_per_block}, {self.max_blocks}) AS block"
-        loads = Journal(self.spark, self.state_folder, self.layout)
-        if blocks := loads.add(batch["crib_transactions"].selectExpr("*", block), batch_id):
-            self.table.write(current_versions(loads.read(set(blocks))))
+        versions = batch["crib_transactions"].select("*", number_block(self.numbers_per_block))
+        loads = Journal(self.spark, self.state_folder, self.layout, current_versions)
+        if blocks := loads.add(versions, batch_id):
+            self.table.write(current_versions(loads.read(blocks)))
 
 
 def transaction_upsert(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from dispense_recon import Rules, SourceTables
+from dispense_recon.sources.store import StoredTable, TableLayout
 from dispense_recon.streaming.incremental_report_refresh import LiveReport
+from dispense_recon.streaming.journals import Journal
 from dispense_recon.streaming.live_table import LiveTable
 from dispense_recon.streaming.stream_alarm_issue_pairs import AlarmIssuePairs
 from dispense_recon.streaming.stream_hourly_units import HourlyUnits
@@ -92,6 +94,38 @@ def test_the_report_follows_late_rows_and_leaves_other_days_alone(feeder, tmp_pa
     assert old_files and old_files <= data_files(tmp_path / "output")
 
 
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        (CurrentTransactions, {"block=0", "block=4100"}),
+        (HourlyUnits, {"block=0", "block=4100", "day=2024-03-01", "day=2024-03-20"}),
+    ],
+)
+def test_a_load_with_an_old_correction_reads_only_its_own_blocks_and_days(feeder, kind, expected):
+    fed, folders = feeder(kind), []
+    for day in range(1, 6):
+        fed.deliver(crib_transactions=[issue((day - 1) * 100_000, f"2024-03-0{day} 08:00")])
+    load = [issue(0, "2024-03-20 08:00"), issue(410_000_000, "2024-03-20 09:00")]
+    with pytest.MonkeyPatch.context() as patch:
+        read = StoredTable.read_folders
+        patch.setattr(StoredTable, "read_folders", lambda *of: folders.extend(of[1]) or read(*of))
+        fed.deliver(crib_transactions=load)
+    assert {folder.partition("/")[0] for folder in folders} == expected
+    assert len(fed.rows()) == 6
+
+
+def test_a_journal_merges_old_batches_and_loses_or_doubles_none(spark, tmp_path):
+    layout = TableLayout("rows", {"number": "bigint", "part": "bigint"}, ("part",), ("number",))
+    journal = Journal(spark, str(tmp_path), layout)
+    journal.fan_in = 2
+    for batch in (0, 1, 2, 3, 4, 4, 5, 6, 7, 8, 8, 9, 10):
+        rows = spark.sql(f"SELECT {batch}L AS number, explode(array(0L, {batch % 5 + 1})) AS part")
+        assert sorted(journal.add(rows, batch)) == [0, batch % 5 + 1]
+    assert rows_of(journal.read(), "number", "batch_id") == sorted([(n, n) for n in range(11)] * 2)
+    in_force = {Path(file).parent.name for file in journal.read([0]).inputFiles()}
+    assert in_force == {"batches=0-7", "batches=8-9", "batches=10-10"}
+
+
 @pytest.mark.parametrize("kind", [LiveReport, UncancelledAlarms])
 def test_deadlines_need_a_horizon(spark, example, tmp_path, kind):
     with pytest.raises(ValueError, match="horizon"):
@@ -109,7 +143,7 @@ def test_a_running_stream_takes_its_files_in_limited_batches(feeder, tmp_path):
     query.stop()
     assert rows_of(live.read(), "tenant_id", "alarms") == [(1, 2)]
     journaled = {file.parent.name for file in data_files(tmp_path / "output" / "state")}
-    assert journaled == {"batch_id=0", "batch_id=1"}
+    assert journaled == {"batches=0-0", "batches=1-1"}
 
 
 def test_history_is_never_replayed_into_an_inbox_in_use(feeder, tmp_path):
