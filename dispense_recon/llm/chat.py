@@ -34,7 +34,7 @@ def format_conversations(
     part has `part_tokens`. Each row begins like a conversation, and no turn is ever cut.
 
     Turns are ordered by `turn` with nulls last, then by role and text. Repeated rows all appear. A
-    null role or text counts as empty, and null ids form one conversation. Other columns are ignored.
+    null role or text counts as empty, and null ids are one conversation. Other columns are ignored.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -87,7 +87,8 @@ def _assemble(
     template = chat_template(vocabulary)
 
     def sequences() -> Iterator[dict]:
-        for (conv_id, section), turns in groupby(rows_in(batches), itemgetter("conv_id", "section")):
+        sections = groupby(rows_in(batches), itemgetter("conv_id", "section"))
+        for (conv_id, section), turns in sections:
             for part, segments in enumerate(_parts(turns, template, part_tokens)):
                 ids, mask = splice([template.marker(BEGIN), *segments])
                 place = {"conv_id": conv_id, "section": section, "part": part}

@@ -139,8 +139,8 @@ def domain_mixing_rates(spark: SparkSession, source: str) -> DataFrame:
 
 def domain_classifier(spark: SparkSession, source: str) -> DomainClassifier:
     """The classifier learnt from the `labels` table: low quality, or else a text's language."""
-    docs = read_table(spark, source, "documents")
-    marks = read_table(spark, source, "labels").groupBy("doc_id").agg(F.min("quality").alias("mark"))
+    docs, judged = read_table(spark, source, "documents"), read_table(spark, source, "labels")
+    marks = judged.groupBy("doc_id").agg(F.min("quality").alias("mark"))
     labels = lookup(docs.select("doc_id", "lang"), marks, ["doc_id"]).selectExpr(
         "doc_id", f"CASE mark WHEN 0 THEN '{LOW_QUALITY}' WHEN 1 THEN lang END AS domain"
     )
