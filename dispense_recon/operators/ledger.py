@@ -17,7 +17,7 @@ class Masters:
     """The master tables with one row per key. Keys match exactly, and null never does."""
 
     def __init__(self, employees: DataFrame, inventory: DataFrame, stations: DataFrame) -> None:
-        self._items = inventory.selectExpr("item")
+        self._items = inventory.selectExpr("item").distinct()
         self._employees = _greatest_per_key(employees, "employee_id", "cost_center", "job_role")
         self._stations = _greatest_per_key(stations, "crib_bin", "crib AS station_crib", "bin")
 
@@ -32,7 +32,8 @@ class Masters:
 
     def keep_known_items(self, transactions: DataFrame) -> DataFrame:
         """The transactions whose item is in the catalogue."""
-        return lookup(transactions, self._items, ["item"], "left_semi")
+        # Spark would move a semi-join below earlier joins, which leave it far fewer rows to check.
+        return lookup(transactions, self._items, ["item"])
 
     def add_employee(self, transactions: DataFrame) -> DataFrame:
         """The transactions of known employees, with `employee_id`, `cost_center` and `job_role`."""

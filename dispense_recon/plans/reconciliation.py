@@ -161,13 +161,14 @@ class Reconciliation:
         Offers that met an incident are weighed, and the others go on only if they are booked. Each
         passes the master tables once, in the one branch or the other.
         """
-        offers = self.offers("crib", *columns).dropna(subset=[*PAIR, "trans_ts"])
-        booked = offers.withColumn("booked_crib", booked_crib(self.rules))
+        filled = " AND ".join(f"{name} IS NOT NULL" for name in (*self.incident_key, "trans_ts"))
+        offers = self.offers("crib", *columns).where(filled)
+        booked = offers.withColumn("booked_crib", booked_crib(self.rules)).drop("crib")
         joined = lookup(booked, self.incidents.drop("first_alarm_ts"), self.incident_key, "left")
         weighed = self._weigh(self._admit(joined.where("alarms IS NOT NULL"), columns)).withColumn(
             "alarm_crib", F.expr("IF(verdict IN ('chosen', 'cancellation'), alarm_crib, NULL)")
         )
-        # As a single condition this stays above the join, so both branches share its shuffle.
+        # As a single condition this stays above the join, so the branches can share its shuffle.
         unmet = joined.where("IF(alarms IS NULL, booked_crib, NULL) IS NOT NULL")
         unmet = self._admit(unmet.drop("alarms"), columns)
         return unmet.union(weighed.select(unmet.columns))

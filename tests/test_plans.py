@@ -69,7 +69,10 @@ def test_the_report_joins_each_master_table_once(spark, small_sample, spark_sett
     with spark_settings(NOTHING_IS_SMALL):
         plan = final_plan(Reconciliation.read(spark, small_sample).report())
     assert all(len(scans(plan, table)) == 1 for table in ("employees", "inventory", "stations"))
-    assert len(re.findall(r"\bExchange ", plan)) <= 18
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)", plan)
+    assert len(shuffles) <= 19
+    # By the incident's key go the alarms, the slices' sizes and, just once, the offers.
+    assert sum(bool(re.match(r"(if \(isnull\()?report_date", keys)) for keys in shuffles) == 3
 
 
 def test_days_and_the_alarm_prefix_reach_the_scans(spark, small_sample, final_plan):
