@@ -5,7 +5,7 @@ each group into *slices* along its order, work on every slice separately, and th
 row per slice along the group. The result is exactly that of the plain window.
 
 A slice is any non-null value that never falls as the order advances. The largest task then holds
-one slice's rows or one group's summaries. A group that spans a day or two is cut by the clock, which
+one slice's rows or one group's summaries. A group of a day or two is cut by the clock, which
 costs nothing. Any other is cut into ranges of equally many rows, so that it has no more summaries
 than the shuffle has partitions. Rows with a null in a group column belong to no group and are left
 out.

@@ -148,7 +148,12 @@ class VersionJournal:
     )
     INDEX_LAYOUT = TableLayout(
         "days_by_number",
-        {"trans_number": "bigint", "day": "date", "received_ts": "timestamp_ntz", "block": "bigint"},
+        {
+            "trans_number": "bigint",
+            "day": "date",
+            "received_ts": "timestamp_ntz",
+            "block": "bigint",
+        },
         partition_by=("block",),
         sort_by=("trans_number",),
     )

@@ -7,7 +7,7 @@ versions and contradictory cribs all meet each other.
 import random
 from datetime import date, datetime, time, timedelta
 
-from tests.building import TEMPLATE, alarm, at, records, tenant
+from tests.building import TEMPLATE, alarm, at, issue, records, tenant
 
 # A month's end, and a weekend on which the test session's zone skips an hour.
 DAYS = [date(2024, 2, 29), date(2024, 3, 1), *(date(2024, 3, day) for day in range(9, 14))]
@@ -37,8 +37,12 @@ _CORRUPTIONS = [
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     chance = random.Random(seed)
+    seldom_heard = [
+        issue(4000, "2024-02-29 08:00", crib_bin="60-A"),
+        issue(4001, "2024-03-10 08:00", crib_bin="60-A", received_ts=at("2024-03-12 22:00")),
+    ]
     return {
-        "crib_transactions": _transactions(chance, 900),
+        "crib_transactions": [*_transactions(chance, 900), *seldom_heard],
         "event_log": _log(chance, 450),
         "employees": records(
             "employees",

@@ -194,7 +194,7 @@ def test_two_runs_for_one_day_each_get_their_attachments(spark, tables, output):
     assert attached(20240312160000) == [601, 602, 603, 604]
 
 
-def test_every_mail_has_one_named_file_even_without_activity_or_after_a_rerun(spark, tables, output):
+def test_every_mail_has_one_named_file_even_when_idle_or_after_a_rerun(spark, tables, output):
     source = tables()
     scheduled.run_scheduled(source, str(output), source["report_runs"], attachments=True)
     attach_reports(spark, str(output), [1])
