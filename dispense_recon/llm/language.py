@@ -7,9 +7,10 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispense_recon.llm.sampling import sample_per_class
 from dispense_recon.llm.tasks import (
     Columns,
     apply_to_texts,
@@ -130,19 +131,11 @@ def _usual_cosines(examples: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, most: int) -> DataFrame:
-    """The `most` different texts of each language with the lowest hashes, numbered as `lot`.
-
-    Texts whose hash is far too high to be among them are dropped before anything is shuffled.
-    """
-    hashed = examples.where(F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
-    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash")).take(MAX_LANGUAGES + 1)
+    lettered, hashed = examples.where(F.col("text").rlike(r"\p{L}")), F.xxhash64("text")
+    sizes = lettered.groupBy("lang").agg(F.approx_count_distinct(hashed)).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, (2 * most + 50) / n)))
-    share = shares.cast("map<string, double>")[F.col("lang")]
-    likely = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= share).distinct()
-    by_hash = Window.partitionBy("lang").orderBy("hash")
-    return likely.withColumn("lot", F.row_number().over(by_hash)).where(F.col("lot") <= most)
+    return sample_per_class(lettered, "lang", hashed, dict(sizes), most)
 
 
 @cache

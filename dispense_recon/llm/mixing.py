@@ -12,10 +12,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.llm.documents import KEY, key_columns, with_findings
+from dispense_recon.llm.sampling import sample_per_class
 from dispense_recon.llm.words import words_of
 from dispense_recon.sources.workspace import materialize
 
@@ -70,8 +71,7 @@ def fit_domain_classifier(
     sizes = dict(labels.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
-    by_lot = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
-    examples = labels.withColumn("lot", F.row_number().over(by_lot)).where(f"lot <= {max_examples}")
+    examples = sample_per_class(labels, "domain", F.xxhash64("doc_id"), sizes, max_examples)
     words = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
     words = words.select("domain", F.explode(words_of("text")).alias("word"))
     counts = words.groupBy(_feature("word")).agg(
