@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -15,11 +15,14 @@ from dispense_recon.llm.chat_template import BEGIN, ChatTemplate, Segment, chat_
 from dispense_recon.llm.tasks import Columns, in_batches, map_partitions, rows_in
 
 _PLACE = "conv_id long, section long, part int"
-_FORMATTED = f"{_PLACE}, input_ids array<int>, loss_mask array<boolean>, text string"
+_FORMATTED = f"{_PLACE}, whole boolean, input_ids array<int>, loss_mask array<boolean>, text string"
+_READ_BACK = (
+    *("conv_id", "section", "part", "whole", "input_ids", "loss_mask"),
+    "bigint(length(text)) AS part_chars",
+)
 _TURNS = f"{_PLACE}, position int, role string, text string, trained_text string, part_chars long"
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
-    " formatted_chars long"
+_DIGEST = (
+    "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long"
 )
 
 
@@ -28,10 +31,11 @@ def format_conversations(
 ) -> DataFrame:
     """Assemble rows of `conv_id`, `turn`, `role` and `text` into sequences to train on.
 
-    Returns `conv_id`, `section`, `part`, `input_ids`, `loss_mask` and the rendered `text`, in the
-    template of `chat_template`. An ordinary conversation is one row. A long one is spread over
-    tasks in sections of `section_turns` turn numbers, and a section is cut between turns once a
-    part has `part_tokens`. Each row begins like a conversation, and no turn is ever cut.
+    Returns `conv_id`, `section`, `part`, `whole`, `input_ids`, `loss_mask` and the rendered `text`,
+    in the template of `chat_template`. A long conversation is spread over tasks in sections of
+    `section_turns` turn numbers, and a section is cut between turns once a part has `part_tokens`.
+    An ordinary one is part 0 of section 0 and nothing else, and that row is marked `whole`. Each
+    row begins like a conversation, and no turn is ever cut.
 
     Turns are ordered by `turn` with nulls last, then by role and text. Repeated rows all appear. A
     null role or text counts as empty, and null ids are one conversation. Other columns are ignored.
@@ -43,8 +47,11 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    # A row without a role tells section 0 that there are others, which spares the texts a join.
+    spread = rows.where("section IS DISTINCT FROM 0").select("conv_id").distinct()
+    rows = rows.unionByName(spread.withColumn("section", F.lit(0)), allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
+        "conv_id", "section", F.isnotnull("role"), F.asc_nulls_last("turn"), "role", "text"
     )
     vocabulary = Path(vocabulary_path).read_bytes()
     assemble = partial(_assemble, vocabulary=vocabulary, part_tokens=part_tokens)
@@ -57,11 +64,8 @@ def read_turns(formatted: DataFrame, vocabulary_path: str) -> DataFrame:
     Returns the row's `conv_id`, `section` and `part`, the turn's `position` in it, its `role` and
     `text`, the `trained_text` under the mask, and `part_chars`, the length of the rendered row.
     """
-    rows = formatted.selectExpr(
-        "conv_id", "section", "part", "bigint(length(text)) AS part_chars", "input_ids", "loss_mask"
-    )
     read = partial(_read_turns, vocabulary=Path(vocabulary_path).read_bytes())
-    return map_partitions(rows, read, _TURNS)
+    return map_partitions(formatted.selectExpr(*_READ_BACK), read, _TURNS)
 
 
 def conversation_digests(formatted: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -70,15 +74,20 @@ def conversation_digests(formatted: DataFrame, vocabulary_path: str) -> DataFram
     Returns `conv_id`, `n_turns`, `turns_sha256` (over role, newline, text and newline of each
     turn), `loss_chars` and `loss_sha256` (over the text under the mask), and `formatted_chars`.
 
-    A SHA-256 digest cannot be computed in parts, so this last step streams a conversation's decoded
-    turns through one task, in constant memory.
+    A `whole` row is digested where it lies, so its texts are not shuffled. A SHA-256 digest cannot
+    be computed in parts, so the decoded turns of any other conversation stream through one task,
+    in constant memory.
     """
+    read = partial(_digest_whole_rows, vocabulary=Path(vocabulary_path).read_bytes())
     ordered = (
-        read_turns(formatted, vocabulary_path)
+        map_partitions(formatted.selectExpr(*_READ_BACK), read, f"{_TURNS}, {_DIGEST}")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part", "position")
     )
-    return map_partitions(ordered, _digest_conversations, _DIGESTS)
+    digests = map_partitions(ordered, _digest_the_rest, f"conv_id long, {_DIGEST}")
+    return digests.withColumns(
+        {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    )
 
 
 def _assemble(
@@ -87,45 +96,73 @@ def _assemble(
     template = chat_template(vocabulary)
 
     def sequences() -> Iterator[dict]:
-        sections = groupby(rows_in(batches), itemgetter("conv_id", "section"))
-        for (conv_id, section), turns in sections:
-            for part, segments in enumerate(_parts(turns, template, part_tokens)):
+        for (conv_id, section), rows in groupby(rows_in(batches), itemgetter("conv_id", "section")):
+            first = next(rows)
+            is_notice = first["role"] is None
+            parts = _parts(rows if is_notice else chain([first], rows), template, part_tokens)
+            for part, (segments, is_last) in enumerate(parts):
                 ids, mask = splice([template.marker(BEGIN), *segments])
-                place = {"conv_id": conv_id, "section": section, "part": part}
+                whole = section == part == 0 and is_last and not is_notice
+                place = {"conv_id": conv_id, "section": section, "part": part, "whole": whole}
                 yield place | {"input_ids": ids, "loss_mask": mask, "text": template.render(ids)}
 
     return in_batches(sequences(), "text")
 
 
-def _parts(turns: Iterable[dict], template: ChatTemplate, limit: int) -> Iterator[list[Segment]]:
+def _parts(
+    turns: Iterable[dict], template: ChatTemplate, limit: int
+) -> Iterator[tuple[list[Segment], bool]]:
+    """The segments of each part of a section, and whether that part is the last."""
     segments, tokens = [], 0
     for turn in turns:
         if tokens >= limit:
-            yield segments
+            yield segments, False
             segments, tokens = [], 0
         for segment in template.segments(turn["role"], turn["text"]):
             segments.append(segment)
             tokens += len(segment.ids)
-    yield segments
+    if segments:
+        yield segments, True
 
 
-def _read_turns(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[Columns]:
+def _turns_by_row(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[list[dict]]:
     template = chat_template(vocabulary)
+    for batch in batches:
+        places = batch.drop_columns(["input_ids", "loss_mask"]).to_pylist()
+        for place, *lists in zip(places, batch["input_ids"], batch["loss_mask"], strict=True):
+            turns = template.turns(*(each.values.to_numpy(zero_copy_only=False) for each in lists))
+            yield [place | turn._asdict() | {"position": n} for n, turn in enumerate(turns)]
+
+
+def _read_turns(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[Columns]:
+    return in_batches(chain.from_iterable(_turns_by_row(batches, vocabulary)), "text")
+
+
+def _digest_whole_rows(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[Columns]:
+    """A digest for each whole row, and the turns of the others, each with nulls for the rest."""
+    no_digest = dict.fromkeys(_digest(None, []))
+
+    def digests_and_turns() -> Iterator[dict]:
+        for turns in _turns_by_row(batches, vocabulary):
+            if turns and turns[0]["whole"]:
+                yield dict.fromkeys(turns[0]) | _digest(turns[0]["conv_id"], turns)
+            else:
+                yield from (no_digest | turn for turn in turns)
+
+    return in_batches(digests_and_turns(), "text")
 
-    def turns() -> Iterator[dict]:
-        for batch in batches:
-            places = batch.drop_columns(["input_ids", "loss_mask"]).to_pylist()
-            for place, *lists in zip(places, batch["input_ids"], batch["loss_mask"], strict=True):
-                arrays = (each.values.to_numpy(zero_copy_only=False) for each in lists)
-                for position, turn in enumerate(template.turns(*arrays)):
-                    yield place | turn._asdict() | {"position": position}
 
-    return in_batches(turns(), "text")
+def _digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    names = list(_digest(None, []))
 
+    def digests() -> Iterator[dict]:
+        for (conv_id, done), rows in groupby(rows_in(batches), itemgetter("conv_id", "n_turns")):
+            if done:
+                yield from ({name: row[name] for name in names} for row in rows)
+            else:
+                yield _digest(conv_id, rows)
 
-def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    conversations = groupby(rows_in(batches), itemgetter("conv_id"))
-    return in_batches((_digest(*each) for each in conversations), "turns_sha256")
+    return in_batches(digests(), "turns_sha256")
 
 
 def _digest(conv_id: int | None, turns: Iterable[dict]) -> dict:
@@ -137,4 +174,4 @@ def _digest(conv_id: int | None, turns: Iterable[dict]) -> dict:
         figures["n_turns"] += 1
         figures["loss_chars"] += len(turn["trained_text"])
         figures["formatted_chars"] += 0 if turn["position"] else turn["part_chars"]
-    return figures | {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+    return figures | {"turns_sha256": said.digest(), "loss_sha256": trained.digest()}

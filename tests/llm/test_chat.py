@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dispense_recon.llm.chat import conversation_digests, format_conversations
+from dispense_recon.llm.chat import conversation_digests, format_conversations, read_turns
 from dispense_recon.llm.chat_template import MARKERS, chat_template, escape, splice, unescape
 from dispense_recon.llm.queries import CHAT_VOCABULARY
 from dispense_recon.llm.tokens import vocabulary_file
@@ -93,6 +93,17 @@ def test_odd_and_long_conversations_read_back_whole(spark, limits):
         assert formatted.where("conv_id < 3 AND size(input_ids) > 60").isEmpty()
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [0, None], 4: [-1, 0], 5: [8, 9], None: [0, 4]}
+    rows = [(conv_id, n, "assistant", "ok") for conv_id, turns in numbers.items() for n in turns]
+    rows += [(6, 0, "user", "long " * 60), (6, 1, "assistant", "ok"), (7, 0, "user", "long " * 60)]
+    formatted = format_conversations(table(spark, TURNS, rows), VOCABULARY, 4, 50)
+    assert rows_of(formatted.where("whole"), "conv_id") == [(1,), (7,)]
+    assert rows_of(conversation_digests(formatted, VOCABULARY), *FIGURES) == digested_plainly(rows)
+    said = ordered((conv_id, role, text) for conv_id, _, role, text in rows)
+    assert rows_of(read_turns(formatted, VOCABULARY), "conv_id", "role", "text") == said
+
+
 def test_an_empty_table_stays_empty(spark):
     formatted = format_conversations(table(spark, TURNS, []), VOCABULARY)
     assert conversation_digests(formatted, VOCABULARY).collect() == []
