@@ -8,6 +8,7 @@
    any size with one comparison for each.
 4. All candidates that are still apart are verified in tiles of bounded size. A tile returns only
    the links that join two groups, so no stage makes a row for every pair in a group.
+5. Where links are to be counted, all candidates meet in such tiles, which return a sum per node.
 """
 
 from collections.abc import Iterator
@@ -41,6 +42,7 @@ _SETS = (
     "doc_id long, key_id long, key_text int, size long, fingerprint binary, shingles array<long>"
 )
 _INDEX = "node long, size long, typicality double, shingles array<long>, signatures array<long>"
+_TILE = ("low", "high")
 # In a tile a set weighs at least this many shingles, which bounds the number of sets there.
 _LEAST_WEIGHT = 250
 
@@ -71,7 +73,9 @@ class JaccardJoin:
         return denominator * overlap >= numerator * (size + other_size - overlap)
 
 
-def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = False
+) -> DataFrame:
     """Group the documents that are linked, directly or through others, by similar shingles.
 
     A document's set is its different runs of `shingle_words` words, with A to Z in lower case. A
@@ -82,8 +86,12 @@ def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     `component_size` (the group's rows). Repeated rows are copies of each other. Rows with a null or
     shared id are documents like any other, and a group of null ids has a null `component_id`. Other
     columns are ignored. Texts are processed whole, in memory proportional to the longest.
+
+    `count_links` adds `n_links`: the other rows, copies included, that a row links with directly.
+    That takes a comparison for every two different texts in a group of near copies, which grouping
+    alone does not. The comparisons are spread over tiles, and no pair becomes a row.
     """
-    return _grouped(docs, join).select("doc_id", "n_shingles", "component_id", "component_size")
+    return _grouped(docs, join, count_links).drop(*KEY, "leads")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -94,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return once.join(leaders.distinct(), list(KEY), "left_semi").select("doc.*")
 
 
-def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _grouped(docs: DataFrame, join: JaccardJoin, count_links: bool = False) -> DataFrame:
     sets = _shingle_sets(docs.select(F.col("doc_id").cast("long"), "text"), join)
     nodes = (
         sets.where("fingerprint IS NOT NULL")
@@ -109,7 +117,8 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     index = _index(nodes.select("node", "size", "shingles"), join)
     pivots = _pivots(index)
     around_pivots = label_components(_pivot_links(index, pivots, join), join.task_links)
-    remaining = _remaining_links(index, pivots, around_pivots, join)
+    tiles = _tiles(index, pivots, around_pivots, join)
+    remaining = map_groups(tiles, _TILE, partial(_verify_tile, join=join), "a long, b long")
 
     labelled = nodes.selectExpr("fingerprint", "rows", "leader", "node")
     for labels in (around_pivots, label_components(remaining, join.task_links)):
@@ -119,6 +128,8 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         F.min("leader").alias("leader"), F.sum("rows").alias("rows")
     )
     members = lookup(labelled.select("fingerprint", "node"), groups, ["node"])
+    if count_links:
+        members = members.join(_link_counts(nodes, index, pivots, join), "fingerprint")
     return lookup(sets.drop("shingles"), members, ["fingerprint"], "left").selectExpr(
         *KEY,
         "doc_id",
@@ -127,6 +138,7 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         " AS component_id",
         "coalesce(rows, 1) AS component_size",
         "coalesce(leader.key_id = key_id AND leader.key_text = key_text, true) AS leads",
+        *(["coalesce(links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -234,10 +246,23 @@ def _pivot_links(index: DataFrame, pivots: DataFrame, join: JaccardJoin) -> Data
     return linked.selectExpr("node AS a", "pivot AS b")
 
 
-def _remaining_links(
+def _link_counts(
+    nodes: DataFrame, index: DataFrame, pivots: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """For each node's `fingerprint`, the `links` of any one of its rows."""
+    none_joined = index.selectExpr("node", "node AS component").limit(0)
+    tiles = _tiles(index.join(nodes.select("node", "rows"), "node"), pivots, none_joined, join)
+    counts = map_groups(tiles, _TILE, partial(_count_tile, join=join), "node long, links long")
+    to_others = counts.groupBy("node").agg(F.sum("links").alias("to_others"))
+    return nodes.join(to_others, "node", "left").selectExpr(
+        "fingerprint", "rows - 1 + coalesce(to_others, 0) AS links"
+    )
+
+
+def _tiles(
     index: DataFrame, pivots: DataFrame, components: DataFrame, join: JaccardJoin
 ) -> DataFrame:
-    """Links between the given components, and single nodes, that join all that belongs together.
+    """The index dealt out so that any two linked nodes of different components share one tile.
 
     A *family* is a component or else, under a negative number, the single nodes of one pivot. It is
     cut into blocks of bounded weight. A node meets the blocks of each family in which it has a
@@ -277,26 +302,47 @@ def _remaining_links(
         "explode(transform(sequence(0L, other_blocks - 1), n -> xxhash64(other, n))) AS visited",
     )
     visitors = index.join(members.select("node", "component"), "node")
-    tiles = lookup(visits, visitors, ["node"]).withColumns(
+    return lookup(visits, visitors, ["node"]).withColumns(
         {"low": F.least("block", "visited"), "high": F.greatest("block", "visited")}
     )
-    return map_groups(tiles, ["low", "high"], partial(_verify_tile, join=join), "a long, b long")
 
 
 def _verify_tile(tile: pa.Table, join: JaccardJoin) -> Columns:
-    """Verify the candidates between two blocks, or in one, unless they are joined up already."""
+    """Just enough links between the tile's components to join all that belong together."""
+    before = tile["component"].to_numpy()
+    groups = before.copy()
+    for row, linked in _links_in(tile, groups, join):
+        if len(linked):
+            groups[np.isin(groups, groups[linked])] = groups[row]
+    a, b = np.unique(np.stack([before, groups])[:, before != groups], axis=1)
+    return {"a": a, "b": b}
+
+
+def _count_tile(tile: pa.Table, join: JaccardJoin) -> Columns:
+    """For each node, the rows of the nodes that it links with in this tile."""
+    nodes, rows = tile["node"].to_numpy(), tile["rows"].to_numpy()
+    links = np.zeros(len(tile), np.int64)
+    for row, linked in _links_in(tile, nodes, join):
+        links[row] += rows[linked].sum()
+        links[linked] += rows[row]
+    return {"node": nodes[links > 0], "links": links[links > 0]}
+
+
+def _links_in(
+    tile: pa.Table, groups: np.ndarray, join: JaccardJoin
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Verify each pair of candidates between two blocks, or in one, unless they share a group.
+
+    Yields a row with the rows that it links with. The caller may merge `groups` as it goes.
+    """
     shingles, signatures = _bit_sets(tile["shingles"]), _bit_sets(tile["signatures"])
-    sizes, blocks, before = (tile[name].to_numpy() for name in ("size", "block", "component"))
-    groups, waiting = before.copy(), blocks == tile["high"][0].as_py()
+    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
+    waiting = blocks == tile["high"][0].as_py()
     for row in np.flatnonzero(blocks == tile["low"][0].as_py()):
         waiting[row] = False
         others = np.flatnonzero(waiting & (groups != groups[row]))
         others = others[_overlaps(signatures, row, others) > 0]
-        linked = others[join.links(_overlaps(shingles, row, others), sizes[row], sizes[others])]
-        if len(linked):
-            groups[np.isin(groups, groups[linked])] = groups[row]
-    a, b = np.unique(np.stack([before, groups])[:, before != groups], axis=1)
-    return {"a": a, "b": b}
+        yield row, others[join.links(_overlaps(shingles, row, others), sizes[row], sizes[others])]
 
 
 def _bit_sets(lists: pa.ChunkedArray) -> np.ndarray:

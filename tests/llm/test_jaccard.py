@@ -122,6 +122,18 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, join):
     assert rows_of(found) == grouped_plainly(rows, join)
 
 
+def test_link_counts_equal_those_of_comparing_all_pairs(spark):
+    join = JaccardJoin(3, 0.8, class_limits=(2, 9), block_shingles=2000)
+    rows = [*families(), *ODD_DOCUMENTS]
+    sets = [shingles(text, join.shingle_words) for _, text in rows]
+    pairs = combinations(range(len(rows)), 2)
+    ends = Counter(n for a, b in pairs if are_similar(sets[a], sets[b], join.ratio) for n in (a, b))
+    found = jaccard_components(documents(spark, rows), join, count_links=True)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "component_size", "n_links"]
+    expected = ordered((doc_id, ends[place]) for place, (doc_id, _) in enumerate(rows))
+    assert rows_of(found, "doc_id", "n_links") == expected
+
+
 def test_one_row_of_each_group_stays_and_a_pair_on_the_threshold_is_a_group(spark):
     on_threshold = [(3, prose(1, 84)), (2, prose(1, 104).upper())]
     below = [(4, prose(2, 83)), (5, prose(2, 104))]
