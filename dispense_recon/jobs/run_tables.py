@@ -16,7 +16,8 @@ def _counts(*names: str) -> Schema:
     return dict.fromkeys(names, "bigint")
 
 
-RUN_DETAILS = _by_run("runs/details", REPORT)
+# `crib_bin` is not shown to tenants. It ties a row to the incident that claimed it.
+RUN_DETAILS = _by_run("runs/details", {**REPORT, "crib_bin": "string"})
 RUN_TOTALS = _by_run("runs/totals", _counts("report_rows", *TOTAL_COLUMNS.values()))
 RUN_COUNTERS = _by_run("runs/counters", _counts("incidents", *COUNTERS))
 RUN_OUTBOX = _by_run("runs/outbox", NOTIFICATION)

@@ -15,12 +15,14 @@ from dispense_recon.jobs.run_tables import (
     RUN_OUTBOX,
     RUN_TOTALS,
 )
+from dispense_recon.operators.matching import balance_from_report
 from dispense_recon.operators.notifications import compose_notifications, find_template
 from dispense_recon.operators.schedule import with_report_date
 from dispense_recon.operators.totals import total_counters, total_outcomes
 from dispense_recon.plans.variants import ReconciliationAsRun
 from dispense_recon.rules import DEFAULT_RULES, Rules
-from dispense_recon.sources.schemas import DATABASE_TABLES
+from dispense_recon.session import side_by_side
+from dispense_recon.sources.schemas import DATABASE_TABLES, TRANSACTION_DETAIL
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
@@ -74,21 +76,32 @@ def read_run_outbox(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _carry_out(recon: ReconciliationAsRun, run_ids: list[int], output: str) -> None:
+    """Match the transactions once, and derive all that follows from the stored details."""
     spark = recon.tables.spark
     expected = recon.for_each_tenant(recon.runs.select("run_id", "report_date"))
-    counters = total_counters(recon.balance(), expected)
 
     def store(layout: TableLayout, rows: DataFrame) -> None:
         layout.at(spark, output).replace(rows, run_ids)
 
-    def store_report() -> None:
-        store(RUN_DETAILS, recon.report())
-        store(RUN_TOTALS, total_outcomes(RUN_DETAILS.at(spark, output).read(run_ids), expected))
-        totals = RUN_TOTALS.at(spark, output).read(run_ids)
+    def stored(layout: TableLayout) -> DataFrame:
+        return layout.at(spark, output).read(run_ids)
+
+    def store_mails() -> None:
+        store(RUN_TOTALS, total_outcomes(stored(RUN_DETAILS), expected))
         template = find_template(recon.tables["mail_templates"])
-        store(RUN_OUTBOX, compose_notifications(totals, recon.tenants, template))
+        store(RUN_OUTBOX, compose_notifications(stored(RUN_TOTALS), recon.tenants, template))
+
+    def store_counters() -> None:
+        incidents = recon.scope.covering(recon.incidents, "alarm_crib")
+        key = ("tenant_id", *recon.incident_key)
+        balance = balance_from_report(incidents, stored(RUN_DETAILS), key)
+        store(RUN_COUNTERS, total_counters(balance, expected))
+
+    def store_report() -> None:
+        store(RUN_DETAILS, recon.report(*TRANSACTION_DETAIL, "crib_bin"))
+        side_by_side(spark, store_mails, store_counters)
 
-    with_quarantine(recon, output, store_report, lambda: store(RUN_COUNTERS, counters))
+    with_quarantine(recon, output, store_report)
 
 
 def scheduled_report_run(spark: SparkSession, source: str) -> DataFrame:

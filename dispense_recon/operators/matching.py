@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispense_recon.functions.outcomes import CANCELLED_NO_DROP, NO_DROP
 from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.alarms import INCIDENT, PAIR
 from dispense_recon.operators.joins import lookup
@@ -116,6 +117,24 @@ def balance_incidents(
     return settle_counts(counts)
 
 
+def balance_from_report(incidents: DataFrame, report: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every incident's five counters, read off a report that has the columns of its `key`.
+
+    A report lists each cancellation and issue that an incident claimed, so no transaction has to be
+    matched again, and the counters cannot disagree with what was reported.
+    """
+    counts = count_offers(
+        incidents.select(*key, "alarms"),
+        report.where(F.col("outcome").isin(CANCELLED_NO_DROP, NO_DROP)).select(*key, "outcome"),
+        key,
+        f"count_if(outcome = '{CANCELLED_NO_DROP}') AS cancels",
+        f"count_if(outcome = '{NO_DROP}') AS matched",
+    )
+    return counts.selectExpr("*", "greatest(alarms - cancels, 0) AS pending").selectExpr(
+        "*", "pending - matched AS unmatched"
+    )
+
+
 def settle_counts(counts: DataFrame) -> DataFrame:
     """Derive an incident's balance from `alarms`, `cancels`, `day_issues` and `evening_issues`."""
     return counts.selectExpr(
