@@ -1,10 +1,13 @@
 """Working folders that every executor can reach, and looking into folders."""
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder that `spark.checkpoint.dir` names.
@@ -66,5 +69,7 @@ class Folder:
                 raise OSError(f"cannot rename {file.toString()}")
 
     def _written_files(self, subfolders: str) -> list:
-        found = self._file_system.globStatus(self._hadoop_path(self._root, f"{subfolders}/part-*"))
+        """The folder's own path is taken literally, so that no other folder can match."""
+        root = _GLOB_CHARACTER.sub(r"\\\g<0>", self._root.toString())
+        found = self._file_system.globStatus(self._hadoop_path(f"{root}/{subfolders}/part-*"))
         return [status.getPath() for status in found or []]

@@ -17,12 +17,22 @@ from dispense_recon.jobs.snapshot import control_figures, take_snapshot
 from dispense_recon.sources.database import Database
 from dispense_recon.sources.roster_file import read_roster_file, write_roster_file
 from dispense_recon.sources.schemas import DATABASE_TABLES, MASTER_TABLES
-from dispense_recon.sources.workspace import scratch_folder
+from dispense_recon.sources.workspace import Folder, scratch_folder
 from tests.awkward import awkward_tables
 from tests.building import issue, log_row, tenant, write_source
 from tests.comparing import assert_same_rows, rows_of, run_spec
 
 
+@pytest.mark.parametrize("name", ["out*", "out?", "out[12]", "out{1,2}"])
+def test_a_folder_named_like_a_pattern_takes_back_only_its_own_file(spark, tmp_path, name):
+    own, foreign = (tmp_path / folder / "day=1" / "part-0" for folder in (name, "out1"))
+    for file in (own, foreign):
+        file.parent.mkdir(parents=True)
+        file.touch()
+    Folder(spark, str(tmp_path / name)).take_back_placeholder("day=1")
+    assert foreign.exists() and not own.exists()
+
+
 def test_any_text_survives_the_roster_file(spark, tmp_path):
     # Made-up strings of the characters that CSV gives a meaning to.
     chance = random.Random(4)
