@@ -25,11 +25,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and outlives executors."""
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute rows once into a scratch table, which cuts their lineage and outlives executors.
+
+    `options` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
