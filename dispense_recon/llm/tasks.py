@@ -1,9 +1,7 @@
 """Running array code inside Spark tasks, on slices of bounded size."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from dispense_recon.session import make_importable
 from dispense_recon.sources.workspace import materialize
 
 Columns = Mapping[str, Any]
@@ -87,19 +86,7 @@ def arrow_layout(spark: SparkSession, schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let a local session's Python workers find this library, wherever the session was started.
-
-    On a cluster the library is installed on the executors or sent with `--py-files`.
-    """
-    context = spark.sparkContext
-    if context.master.partition("[")[0] == "local":
-        known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-        paths = dict.fromkeys([*filter(None, known), str(Path(__file__).resolve().parents[2])])
-        context.environment["PYTHONPATH"] = os.pathsep.join(paths)
-
-
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
+def settle(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Store rows in the shared scratch folder, and have Spark free the shuffles that made them.
 
     Spark would otherwise keep those on the executors' disks until the next garbage collection.
@@ -108,7 +95,7 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, **options)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -1,6 +1,7 @@
 """Words and runs of words. A word is a run of anything but ASCII white space."""
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """A text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 class Words(NamedTuple):
     """The words of some texts, end to end."""
 
