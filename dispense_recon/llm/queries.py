@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from dispense_recon.llm.jaccard import JaccardJoin, jaccard_components
 from dispense_recon.llm.language import fit_language_model, identify_languages
 from dispense_recon.llm.main_text import extract_main_text
+from dispense_recon.llm.merkle import audit_documents, write_manifest
 from dispense_recon.llm.mixing import DomainClassifier, Mixture, fit_domain_classifier, mixing_rates
 from dispense_recon.llm.packing import pack_documents
+from dispense_recon.llm.phrases import mine_collocations
 from dispense_recon.llm.quality import assess_quality
 from dispense_recon.llm.substrings import cut_repeats
 from dispense_recon.llm.tokens import vocabulary_file
 from dispense_recon.llm.top_k import is_finite, top_k_search
+from dispense_recon.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from dispense_recon.llm.warc import read_warc, write_warc
-from dispense_recon.llm.words import words_of
+from dispense_recon.llm.words import ascii_lower, words_of
 from dispense_recon.operators.joins import lookup
 from dispense_recon.sources.workspace import materialize, scratch_folder
 
@@ -24,6 +27,14 @@ CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 LOW_QUALITY = "low_quality"
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.13, LOW_QUALITY: 0.02}
 
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet table `<source>/<name>.parquet`."""
@@ -145,3 +156,27 @@ def domain_classifier(spark: SparkSession, source: str) -> DomainClassifier:
         "doc_id", f"CASE mark WHEN 0 THEN '{LOW_QUALITY}' WHEN 1 THEN lang END AS domain"
     )
     return fit_domain_classifier(docs, labels)
+
+
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's address is allowed: by `URL_RULES`, or else by a model of their cases."""
+    return judge_urls(read_table(spark, source, "pages"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts stick together most."""
+    return mine_collocations(read_table(spark, source, "documents"))
+
+
+def manifest_audit(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """A copy of some documents held against their manifest, with a digest for each proof."""
+    manifest = write_manifest(docs, scratch_folder(docs.sparkSession, "manifest"))
+    return audit_documents(manifest, presented).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(proof, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
