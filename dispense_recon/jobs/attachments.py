@@ -1,37 +1,31 @@
 """The report file that goes with each mail of a run, and the manifest that tells the mailer."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.outcomes import units
 from dispense_recon.jobs.run_tables import RUN_ATTACHMENTS, RUN_DETAILS, RUN_OUTBOX
-from dispense_recon.sources.report_files import FILE_KEY, read_lines, write_report_files
-from dispense_recon.sources.workspace import Folder
+from dispense_recon.sources.named_files import FileTree
+from dispense_recon.sources.report_files import FILE_KEY, file_name, write_report_files
 
 FILES = "runs/files"
 
-_KEY = ("run_id", *FILE_KEY)
+_KEY = ["run_id", *FILE_KEY]
 
 
 def attach_reports(spark: SparkSession, output: str, run_ids: list[int]) -> None:
     """Write a named CSV file for every stored mail of some runs, and enter it in the manifest.
 
-    A tenant without activity gets a file with just the header. Every run and tenant has a folder of
-    its own, which a rerun replaces. The manifest's `report_rows` and `total_qty` are counted in the
-    files as they read back, so a mailer can hold them against the totals that the mail states.
+    A tenant without activity gets a file with just the header. Every run and tenant has a path of
+    its own, at which the task that writes the file also puts it. The manifest is stored last, so it
+    names no file that is not complete.
     """
-    folder = f"{output}/{FILES}"
-    mails = RUN_OUTBOX.at(spark, output).read(run_ids)
-    mails = mails.withColumn("file_name", F.concat("report_name", F.lit(".csv")))
-    write_report_files(RUN_DETAILS.at(spark, output).read(run_ids), mails.select(*_KEY), folder)
-    for run_id, file_name in mails.select("run_id", "file_name").distinct().collect():
-        Folder(spark, folder).name_written_files(f"run_id={run_id}/*/*", file_name)
-
-    lines = read_lines(spark, folder, _KEY, [f"run_id={run_id}" for run_id in run_ids])
-    figures = lines.groupBy(*_KEY).agg(
-        F.count("*").alias("report_rows"), F.sum(units()).alias("total_qty")
-    )
-    pattern = "/".join((FILES, *(f"{column}=%s" for column in _KEY), "%s"))
-    path = F.format_string(pattern, *(F.col(name).cast("string") for name in (*_KEY, "file_name")))
-    manifest = mails.join(figures, list(_KEY), "left").fillna(0).withColumn("file_path", path)
-    RUN_ATTACHMENTS.at(spark, output).replace(manifest, run_ids)
+    mails = RUN_OUTBOX.at(spark, output).read(run_ids).select(*_KEY, "to_header", "subject")
+    details = RUN_DETAILS.at(spark, output).read(run_ids)
+    files = write_report_files(details, mails.select(*_KEY), f"{output}/{FILES}")
+    located = {"file_name": file_name(), "file_path": F.concat(F.lit(f"{FILES}/"), "file_path")}
+    RUN_ATTACHMENTS.at(spark, output).replace(mails.join(files, _KEY).withColumns(located), run_ids)
+
+
+def damaged_attachments(spark: SparkSession, output: str, run_ids: list[int]) -> DataFrame:
+    """The manifest rows of some runs whose file is missing or changed, and must not be sent."""
+    return FileTree.at(spark, output).damaged(RUN_ATTACHMENTS.at(spark, output).read(run_ids))

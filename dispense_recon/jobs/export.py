@@ -1,30 +1,59 @@
-"""Exporting the detail reports as files."""
+"""Exporting the detail reports as files, with a manifest of each day's files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.jobs.report import run_report
 from dispense_recon.rules import DEFAULT_RULES, Rules
-from dispense_recon.sources.report_files import read_report_files, replace_report_files
+from dispense_recon.sources.named_files import FileTree
+from dispense_recon.sources.report_files import FILE_ENTRY, read_listed_files, replace_report_files
+from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.workspace import scratch_folder
 
+FILES = "report_files"
+
+# A day is entered once all its files are complete. Paths are relative to the folder of the files.
+EXPORT_MANIFEST = TableLayout(
+    "report_manifest",
+    {"tenant_id": "bigint", "report_date": "date", **FILE_ENTRY},
+    partition_by=("report_date",),
+    sort_by=("tenant_id",),
+)
+
 
 def run_export(
     tables: SourceTables, output: str, days: Days = ALL_DAYS, rules: Rules = DEFAULT_RULES
 ) -> str:
     """Bring the report table up to date for `days` and write one CSV file per tenant and day.
 
-    Returns the folder of the files. A rerun replaces those of its days, and leaves none for a
-    tenant that no longer has rows on one of them.
+    Returns the folder of the files. A rerun replaces the files and the manifest of its days, and
+    leaves no file for a tenant that no longer has rows on one. It looks into no other day.
     """
-    folder = f"{output}/report_files"
-    report = run_report(tables, output, days, rules)
-    replace_report_files(report, folder, replacing=days.has_date("report_date"))
+    folder = f"{output}/{FILES}"
+    files = replace_report_files(run_report(tables, output, days, rules), folder, days)
+    EXPORT_MANIFEST.at(tables.spark, output).replace(files, days)
     return folder
 
 
+def read_export(
+    spark: SparkSession, output: str, days: Days = ALL_DAYS, tenant_id: int | None = None
+) -> DataFrame:
+    """The lines of some days' files, of one tenant or of all. The manifest says which to open."""
+    files = EXPORT_MANIFEST.at(spark, output).read(days)
+    if tenant_id is not None:
+        files = files.where(files["tenant_id"] == tenant_id)
+    return read_listed_files(files, f"{output}/{FILES}", ("tenant_id", "report_date"))
+
+
+def damaged_exports(spark: SparkSession, output: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The manifest rows of some days whose file has since gone missing or been changed."""
+    files = EXPORT_MANIFEST.at(spark, output).read(days)
+    return FileTree.at(spark, f"{output}/{FILES}").damaged(files)
+
+
 def report_file_export(spark: SparkSession, source: str) -> DataFrame:
     """The files that the tenants receive, read back line by line."""
-    folder = run_export(SourceTables(spark, source), scratch_folder(spark, "export"))
-    return read_report_files(spark, folder)
+    output = scratch_folder(spark, "export")
+    run_export(SourceTables(spark, source), output)
+    return read_export(spark, output)

@@ -3,6 +3,7 @@
 from dispense_recon.functions.outcomes import TOTAL_COLUMNS
 from dispense_recon.jobs.report import REPORT_TABLE
 from dispense_recon.operators.totals import COUNTERS
+from dispense_recon.sources.report_files import FILE_ENTRY
 from dispense_recon.sources.schemas import NOTIFICATION, REPORT, Schema
 from dispense_recon.sources.store import TableLayout
 
@@ -23,10 +24,7 @@ RUN_COUNTERS = _by_run("runs/counters", _counts("incidents", *COUNTERS))
 RUN_OUTBOX = _by_run("runs/outbox", NOTIFICATION)
 RUN_ATTACHMENTS = _by_run(
     "runs/attachments",
-    {
-        **dict.fromkeys(("to_header", "subject", "file_name", "file_path"), "string"),
-        **_counts("report_rows", "total_qty"),
-    },
+    {**dict.fromkeys(("to_header", "subject", "file_name"), "string"), **FILE_ENTRY},
 )
 # A run is entered here once all else is stored.
 FINISHED_RUNS = TableLayout(

@@ -121,7 +121,7 @@ def sink_outbox(spark: SparkSession, source: str) -> DataFrame:
 
 def run_attachment_manifest(spark: SparkSession, source: str) -> DataFrame:
     """The file that each mail of each run attaches, with what that file holds."""
-    return _after_all_runs(spark, source, RUN_ATTACHMENTS)
+    return _after_all_runs(spark, source, RUN_ATTACHMENTS).drop("file_bytes", "file_sha256")
 
 
 def _after_all_runs(spark: SparkSession, source: str, table: TableLayout) -> DataFrame:

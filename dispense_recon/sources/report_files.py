@@ -1,22 +1,28 @@
 """The detail reports as tenants receive them: one CSV file per tenant and day.
 
-A file lies in `<folder>/report_date=<day>/tenant_id=<tenant>/`.
+A file lies in `<folder>/report_date=<day>/tenant_id=<tenant>/`, under the name of its report. The
+executors write, list and read the files, so the driver's work does not grow with their number.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.functions.outcomes import outcome_rank
-from dispense_recon.operators.joins import lookup
-from dispense_recon.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
-from dispense_recon.sources.schemas import REPORT, Schema, ddl
-from dispense_recon.sources.store import blank_rows
+from dispense_recon.days import ALL_DAYS, Days
+from dispense_recon.functions.mail import report_name
+from dispense_recon.functions.outcomes import outcome_rank, units
+from dispense_recon.sources.csv_format import WRITE_OPTIONS
+from dispense_recon.sources.named_files import FILE_FACTS, FileTree
+from dispense_recon.sources.schemas import REPORT, Schema
 from dispense_recon.sources.workspace import Folder, materialize
 
 FILE_KEY = ("report_date", "tenant_id")
-_COLUMNS: Schema = {"run_id": "bigint", **REPORT}
+# What a manifest says of a file besides its key.
+FILE_ENTRY: Schema = {**FILE_FACTS, "report_rows": "bigint", "total_qty": "bigint"}
+
+_PLACE = r"^report_date=([^/]+)/tenant_id=(-?[0-9]+)/[^/._][^/]*[.]csv$"
 
 # The column headers that tenants' spreadsheets expect, in order.
 HEADERS = {
@@ -41,62 +47,74 @@ def with_headers(report: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
     return report.selectExpr(*key, *headed)
 
 
-def write_report_files(report: DataFrame, files: DataFrame, folder: str) -> None:
+def file_name() -> Column:
+    """The name of the file for a row's `report_date`."""
+    return F.concat(report_name(F.col("report_date")), F.lit(".csv"))
+
+
+def write_report_files(report: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Write one file for each row of `files`, whose columns are the key, in place of any before.
 
-    A file holds the header and then its rows of `report`, if any, in blocks by outcome.
+    A file holds the header and then its rows of `report`, if any, in blocks by outcome. Returns the
+    key and the `FILE_ENTRY` of each. Its rows and units are counted in the file as it reads back,
+    so that they can be held against the totals that a mail states.
     """
     key, order = files.columns, ("block", "trans_ts", "trans_number")
     line = F.to_csv(F.struct(*HEADERS), WRITE_OPTIONS).alias("line")
     lines = report.withColumn("block", outcome_rank()).select(*key, *order, line)
     headers = files.withColumn("line", F.lit(",".join(HEADERS.values())))
-    # A file has one writer, so this is the one shuffle whose largest group cannot be split.
-    by_file = lines.unionByName(headers, allowMissingColumns=True).repartition(*key)
-    writer = by_file.sortWithinPartitions(*key, *order).select(*key, "line").write.partitionBy(*key)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
+    levels = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in key)
+    written = FileTree.at(report.sparkSession, folder).write(
+        lines.unionByName(headers, allowMissingColumns=True),
+        key,
+        order,
+        path=F.concat_ws("/", *levels, file_name()),
+    )
+    by_file = read_listed_files(written, folder, key).groupBy(*key)
+    figures = by_file.agg(F.count("*").alias("report_rows"), F.sum(units()).alias("total_qty"))
+    return written.join(figures, key, "left").fillna(0, ["report_rows", "total_qty"])
 
 
-def replace_report_files(report: DataFrame, folder: str, replacing: Column) -> None:
-    """Leave a file for each tenant and day that has rows, and no other that `replacing` selects.
+def replace_report_files(report: DataFrame, folder: str, days: Days) -> DataFrame:
+    """Leave a file for each tenant and day that has rows, and no other on `days`.
 
-    `report` is read more than once, so pass a stored table, not a long plan.
+    Returns what `write_report_files` does. `report` is read twice, so pass a stored table.
     """
     spark = report.sparkSession
-    files, written = report.select(*FILE_KEY).distinct(), Folder(spark, folder)
-    earlier = spark.read.load(folder, format="binaryFile") if written.exists() else None
-    if earlier is None or earlier.isEmpty():
-        write_report_files(report, files, folder)
-        return
-    keys = earlier.selectExpr(*(f"CAST({column} AS {REPORT[column]})" for column in FILE_KEY))
-    emptied = materialize(keys.where(replacing).subtract(files), "emptied-files")
-    # Spark replaces only what it writes, so the emptied files first become placeholders.
-    write_report_files(report, files.union(emptied), folder)
-    for day, tenant in emptied.toLocalIterator():
-        written.take_back_placeholder(f"report_date={day}/tenant_id={tenant}")
-
-
-def read_lines(
-    spark: SparkSession, folder: str, key: Sequence[str] = FILE_KEY, within: Sequence[str] = ("",)
-) -> DataFrame:
-    """The report rows in the files of a folder, or of the subfolders named in `within`."""
-    schema = {column: _COLUMNS[column] for column in (*key, *HEADERS)}
-    exists = Folder(spark, folder).exists
-    paths = [f"{folder}/{name}" for name in within if exists(name or ".")]
-    if not paths:
-        return blank_rows(spark.range(0), schema)
-    stored = {HEADERS.get(column, column): data_type for column, data_type in schema.items()}
-    reader = spark.read.schema(ddl(stored)).options(basePath=folder, **READ_OPTIONS)
-    return reader.csv(paths, mode="FAILFAST", enforceSchema=False).selectExpr(
-        *key, *(f"`{header}` AS {column}" for column, header in HEADERS.items())
+    is_rerun = bool(_day_folders(spark, folder, days))
+    written = write_report_files(report, report.select(*FILE_KEY).distinct(), folder)
+    if is_rerun:
+        # The folders are listed, as a run that stopped may have left files that no manifest has.
+        present = list_report_files(spark, folder, days).select(*FILE_KEY)
+        emptied = materialize(present.subtract(written.select(*FILE_KEY)), "emptied-files")
+        if not emptied.isEmpty():
+            FileTree.at(spark, folder).empty_partitions(emptied)
+    return written
+
+
+def list_report_files(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The `report_date`, `tenant_id` and `file_path` of the files that some days' folders hold."""
+    found = FileTree.at(spark, folder).files_in(spark, _day_folders(spark, folder, days))
+    key = (
+        F.regexp_extract("file_path", _PLACE, level).try_cast(REPORT[name]).alias(name)
+        for level, name in enumerate(FILE_KEY, 1)
     )
+    return found.select(*key, "file_path").dropna()
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The report rows in the files, each with its `line_number` among its file's data lines."""
-    # A file with quoted line breaks is never split, so its lines get consecutive positions.
-    lines = read_lines(spark, folder).withColumn("position", F.monotonically_increasing_id())
-    lines = materialize(lines, "report-lines")
-    openings = lines.groupBy(*FILE_KEY).agg(F.min("position").alias("opening"))
-    return lookup(lines, openings, FILE_KEY).selectExpr(
-        "tenant_id", "report_date", "position - opening + 1 AS line_number", *HEADERS
-    )
+def read_listed_files(files: DataFrame, folder: str, key: Sequence[str] = FILE_KEY) -> DataFrame:
+    """The report rows in the files of a manifest, each with its `line_number` in its file."""
+    schema = {header: REPORT[column] for column, header in HEADERS.items()}
+    records = FileTree.at(files.sparkSession, folder).read_csv(files, key, schema)
+    return records.toDF(*key, "line_number", *HEADERS)
+
+
+def read_report_files(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Like `read_listed_files`, for a folder of files that came without its manifest."""
+    return read_listed_files(list_report_files(spark, folder, days), folder)
+
+
+def _day_folders(spark: SparkSession, folder: str, days: Days) -> list[str]:
+    prefix = f"{FILE_KEY[0]}="
+    dated = (name for name in Folder(spark, folder).names() if name.startswith(prefix))
+    return [name for name in dated if date.fromisoformat(name.removeprefix(prefix)) in days]

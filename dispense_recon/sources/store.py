@@ -20,6 +20,8 @@ from dispense_recon.sources.schemas import Schema, ddl
 from dispense_recon.sources.workspace import Folder
 
 _PARSE_PARTITION = {"date": date.fromisoformat, "bigint": int, "string": unquote}
+# What Spark calls the partition of nulls.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ class StoredTable:
         """The folders of the first partition column: those with a value in `scope`, or all."""
         folder, prefix = Folder(self.spark, self.path), f"{self.layout.partition_by[0]}="
         if isinstance(scope, Collection):
-            return list(filter(folder.exists, (f"{prefix}{value}" for value in scope)))
+            names = (f"{prefix}{_NULL_PARTITION if value is None else value}" for value in scope)
+            return list(filter(folder.exists, names))
         return [
             name
             for name in folder.names()
@@ -93,7 +96,8 @@ class StoredTable:
     def partition_value(self, folder_name: str) -> Any:
         """The value that a partition's folder stands for."""
         column, _, text = folder_name.partition("=")
-        return _PARSE_PARTITION[self.layout.schema[column]](text)
+        parse = _PARSE_PARTITION[self.layout.schema[column]]
+        return None if text == _NULL_PARTITION else parse(text)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
@@ -117,25 +121,35 @@ class StoredTable:
         writer = self._sorted(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(layout.partition_by))
 
-    def replace(self, rows: DataFrame, scope: Container | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, scope: Container | None = None, only: Container | None = None
+    ) -> None:
         """Like `write`, and also empty the stored partitions in `scope` that get no rows.
 
         Args:
-            scope: Values of the table's only partition column; by default all.
+            scope: Values of the first partition column; by default all.
+            only: Tuples of all partition columns' values, which narrow the scope further.
         """
-        (column,) = self.layout.partition_by
-        folder = Folder(self.spark, self.path)
+        folder, stored = Folder(self.spark, self.path), self.partitions(scope)
+        for column in self.layout.partition_by[1:]:
+            inner = ((name, entry) for name in stored for entry in folder.names(name))
+            stored = [f"{name}/{entry}" for name, entry in inner if entry.startswith(f"{column}=")]
+        keys = {name: tuple(map(self.partition_value, name.split("/"))) for name in stored}
+        replaced = (name for name, key in keys.items() if only is None or key in only)
         # New files get new names, so a file that outlives the write marks an untouched partition.
-        witnesses = {name: folder.any_entry_of(name) for name in self.partitions(scope)}
+        witnesses = {name: folder.any_entry_of(name) for name in replaced}
         self.write(rows)
-        emptied = [name for name, file in witnesses.items() if file and folder.exists(file)]
-        if emptied:
-            values = F.lit([str(self.partition_value(name)) for name in emptied])
-            keys = self.spark.range(1).select(F.explode(values).alias(column))
-            self.write(blank_rows(keys, self.layout.schema))
+        if emptied := [name for name, file in witnesses.items() if file and folder.exists(file)]:
+            self.write(self._placeholders([keys[name] for name in emptied]))
             for name in emptied:
                 folder.take_back_placeholder(name)
 
+    def _placeholders(self, partitions: list[tuple]) -> DataFrame:
+        values = F.lit([list(map(str, key)) for key in partitions])
+        columns = (f"key[{place}] AS {name}" for place, name in enumerate(self.layout.partition_by))
+        keys = self.spark.range(1).select(F.explode(values).alias("key")).selectExpr(*columns)
+        return blank_rows(keys, self.layout.schema)
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
 

@@ -1,13 +1,10 @@
 """Working folders that every executor can reach, and looking into folders."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in the shared folder that `spark.checkpoint.dir` names.
@@ -60,19 +57,35 @@ class Folder:
         entries = self._file_system.listStatusIterator(self._hadoop_path(self._root, name))
         return f"{name}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
+    def is_split_by(self, column: str) -> bool:
+        """Whether the folder's first visible entry is a partition by the named column."""
+        entries = self._file_system.listStatusIterator(self._root) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                return name.startswith(f"{column}=")
+        return False
+
+    def address(self) -> str:
+        """The folder's absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._root).toString()
+
+    def make(self, name: str) -> None:
+        """Create the named subfolder, unless it exists."""
+        if not self._file_system.mkdirs(self._hadoop_path(self._root, name)):
+            raise OSError(f"cannot create {name} in {self.address()}")
+
+    def noted(self, subject: str) -> str | None:
+        """What `note_once` has recorded about a subject, if anything."""
+        return min(self.names(subject), default=None)
+
+    def note_once(self, subject: str, value: str) -> str:
+        """Record a short value as a folder's name unless there is one, and return the recorded."""
+        if (recorded := self.noted(subject)) is None:
+            self.make(f"{subject}/{value}")
+        return recorded or value
+
     def take_back_placeholder(self, name: str) -> None:
         """Remove the file that the caller has just had Spark write into the named subfolder."""
-        for file in self._written_files(name):
-            self._file_system.delete(file, False)
-
-    def name_written_files(self, subfolders: str, file_name: str) -> None:
-        """Name the one file that Spark has just written into each subfolder of a glob pattern."""
-        for file in self._written_files(subfolders):
-            if not self._file_system.rename(file, self._hadoop_path(file.getParent(), file_name)):
-                raise OSError(f"cannot rename {file.toString()}")
-
-    def _written_files(self, subfolders: str) -> list:
-        """The folder's own path is taken literally, so that no other folder can match."""
-        root = _GLOB_CHARACTER.sub(r"\\\g<0>", self._root.toString())
-        found = self._file_system.globStatus(self._hadoop_path(f"{root}/{subfolders}/part-*"))
-        return [status.getPath() for status in found or []]
+        for file in self.names(name):
+            if file.startswith("part-"):
+                self._file_system.delete(self._hadoop_path(self._root, f"{name}/{file}"), False)

@@ -88,3 +88,8 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
 def data_files(folder: Path) -> set[Path]:
     """The files that Spark has written below a folder. A rewritten file has a new name."""
     return set(folder.rglob("part-*"))
+
+
+def report_files(folder: Path) -> set[Path]:
+    """All files below a folder of reports, also hidden and half-written ones."""
+    return {path for path in folder.rglob("*") if path.is_file()}

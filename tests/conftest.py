@@ -1,16 +1,22 @@
 """The Spark session and the sources that the tests share."""
 
 import os
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dispense_recon.session import build_session
+from dispense_recon.sources.schemas import MASTER_TABLES
+from dispense_recon.sources.tables import SourceTables
+from dispense_recon.streaming.live_table import LiveTable
 from tests import worked_example
 from tests.awkward import awkward_tables
 from tests.building import write_source
+from tests.feeding import Feeder
 
 # Its clocks skip 02:00 to 03:00 on 2024-03-10, which shows up any time that passes through a zone.
 SESSION_ZONE = "America/New_York"
@@ -76,3 +82,47 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Makes the worked example's source, with some tables changed."""
+    folders = (tmp_path / f"source-{number}" for number in count())
+
+    def with_changes(**changed: list[dict]) -> SourceTables:
+        return SourceTables(spark, write_source(next(folders), **worked_example.TABLES | changed))
+
+    return with_changes
+
+
+@pytest.fixture
+def output(tmp_path):
+    return tmp_path / "output"
+
+
+@pytest.fixture
+def feeder(spark, example, tmp_path, output):
+    """Makes a live table whose source has the roster and the master tables, but neither feed."""
+
+    def of(kind: type[LiveTable], source: str = example, **settings) -> Feeder:
+        static = tmp_path / "static"
+        static.mkdir(exist_ok=True)
+        for name in (*MASTER_TABLES, "tenants"):
+            shutil.copy(f"{source}/{name}.parquet", static)
+        live = kind(SourceTables(spark, str(static)), str(output), **settings)
+        return Feeder(live, tmp_path / "in")
+
+    return of
+
+
+@pytest.fixture
+def final_plan(capsys, spark_settings):
+    """Runs a DataFrame, and gives the plan that adaptive execution ended with."""
+
+    def of(rows: DataFrame) -> str:
+        with spark_settings({"spark.sql.maxMetadataStringLength": "1000"}):
+            rows.toArrow()
+            rows.explain()
+        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
+
+    return of

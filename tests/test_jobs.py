@@ -2,7 +2,6 @@
 
 import csv
 from datetime import date
-from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,25 +25,13 @@ from dispense_recon.operators.notifications import compose_notifications
 from dispense_recon.operators.schedule import runs_at
 from dispense_recon.sources.report_files import read_report_files
 from dispense_recon.sources.tables import SchemaError
-from tests.building import alarm, at, cancellation, data_files, issue, records, tenant, write_source
+from tests.building import alarm, at, cancellation, data_files, issue, records, report_files, tenant
 from tests.comparing import assert_same_rows, rows_of, run_spec
 from tests.worked_example import DAY, TABLES
 
 DAY_BEFORE, DAY_AFTER = date(2024, 3, 9), date(2024, 3, 11)
 
 
-@pytest.fixture
-def tables(spark, tmp_path):
-    """Makes the worked example's source, with some tables changed."""
-    folders = (tmp_path / f"source-{number}" for number in count())
-    return lambda **changed: SourceTables(spark, write_source(next(folders), **TABLES | changed))
-
-
-@pytest.fixture
-def output(tmp_path):
-    return tmp_path / "output"
-
-
 def test_a_rerun_replaces_its_own_days_even_emptied_ones_and_no_others(spark, tables, output):
     run_report(tables(), str(output))
     rejected = REJECTED_ALARMS.at(spark, str(output))
@@ -90,7 +77,7 @@ def test_a_source_that_breaks_its_schema_stops_the_job_before_it_writes(tables,
 
 def test_export_writes_one_file_per_tenant_and_day_and_a_rerun_replaces_it(spark, tables, output):
     folder = run_export(tables(), str(output), Days.of([DAY]))
-    files = data_files(output / "report_files")
+    files = report_files(output / "report_files")
     assert sorted(file.parent.name for file in files) == [f"tenant_id={n}" for n in (1, 2, 5, 6)]
     with min(files).open(encoding="utf-8", newline="") as file:
         header, *lines = csv.reader(file)
@@ -101,14 +88,14 @@ def test_export_writes_one_file_per_tenant_and_day_and_a_rerun_replaces_it(spark
     assert [line[0] for line in lines] == ["103", "302", "101", "102", "402", "202", "501"]
 
     run_export(tables(tenants=[tenant(2, "20")]), str(output), Days.of([DAY]))
-    assert [file.parent.name for file in data_files(output / "report_files")] == ["tenant_id=2"]
+    assert [file.parent.name for file in report_files(output / "report_files")] == ["tenant_id=2"]
     lines = rows_of(read_report_files(spark, folder), "tenant_id", "line_number", "trans_number")
     assert lines == [(2, 1, 602), (2, 2, 603), (2, 3, 601)]
 
     run_export(tables(), str(output), Days.of([DAY_BEFORE]))
-    other_day = data_files(output / "report_files" / f"report_date={DAY_BEFORE}")
+    other_day = report_files(output / "report_files" / f"report_date={DAY_BEFORE}")
     run_export(tables(tenants=[]), str(output), Days.of([DAY]))
-    assert other_day and data_files(output / "report_files") == other_day
+    assert other_day and report_files(output / "report_files") == other_day
 
 
 def test_a_rerun_adds_no_second_mail(tables, output):
