@@ -1,19 +1,26 @@
-"""Keeping the report table current."""
+"""Keeping the report table current.
+
+Alarms are matched only with transactions of their own employee and bin, so a pair's report rows
+depend on no other pair. The live report is therefore stored by day and by a hash bucket of the
+pair, and a batch reconciles and rewrites just the cells in which one of its pairs can have changed.
+"""
 
 from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispense_recon.days import Days
+from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.jobs.quarantine import REJECTED_ALARMS, with_log_date
 from dispense_recon.jobs.report import REPORT_TABLE
 from dispense_recon.operators.alarms import rejected_alarms
+from dispense_recon.operators.ordered import stuck_instants
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.session import side_by_side
-from dispense_recon.sources.schemas import MASTER_TABLES
+from dispense_recon.sources.schemas import MASTER_TABLES, REPORT, TRANSACTION_DETAIL
 from dispense_recon.sources.tables import SourceTables
+from dispense_recon.streaming.cells import Cells, Sharding
 from dispense_recon.streaming.journals import AlarmJournal, Journal, VersionJournal
 from dispense_recon.streaming.live_table import Batch, LiveTable
 
@@ -23,45 +30,73 @@ _REJECTED_ALARMS = replace(REJECTED_ALARMS, name="quarantine/streamed_alarms")
 class LiveReport(LiveTable):
     """The report table. After each batch it equals a fresh report over all rows received so far.
 
-    Changes to the roster or the master tables reach a day only when a batch touches that day.
-    Unreadable alarms are set aside in `quarantine/streamed_alarms`.
+    The source needs only the roster and the master tables. Changes to those reach a cell when a
+    batch touches it, or at once through `rebuild`. `jobs.report.read_report` reads the table like
+    the batch job's. Unreadable alarms are set aside in `quarantine/streamed_alarms`.
     """
 
     feeds = ("event_log", "crib_transactions")
-    layout = REPORT_TABLE
-
-    def __init__(self, tables: SourceTables, output: str, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(tables.checked(*MASTER_TABLES, "tenants"), output, rules)
-        self.alarms = AlarmJournal(self.spark, self.state_folder, rules)
-        self.versions = VersionJournal(self.spark, self.state_folder)
+    layout = replace(
+        REPORT_TABLE, schema={**REPORT, "bucket": "bigint"}, partition_by=("report_date", "bucket")
+    )
+    storage_columns = ("bucket",)
+
+    def __init__(
+        self,
+        tables: SourceTables,
+        output: str,
+        rules: Rules = DEFAULT_RULES,
+        sharding: Sharding = Sharding(),
+    ) -> None:
+        super().__init__(tables.checked(*MASTER_TABLES, "tenants"), output, rules, sharding)
+        self.alarms = AlarmJournal(self.spark, self.state_folder, rules, sharding)
+        self.versions = VersionJournal(self.spark, self.state_folder, sharding)
         self.rejected_alarms = Journal(self.spark, output, _REJECTED_ALARMS)
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        """Record the batch, and replace the reports of the days that it can affect."""
+        """Record the batch, and replace the cells of the report that it can affect."""
         log, rules = batch["event_log"], self.rules
-        alarm_days, transaction_days, _ = side_by_side(
+        of_alarms, of_transactions, _ = side_by_side(
             self.spark,
             lambda: self.alarms.add(log, batch_id),
             lambda: self.versions.add(batch["crib_transactions"], batch_id),
             lambda: self.rejected_alarms.add(with_log_date(rejected_alarms(log, rules)), batch_id),
         )
-        if days := alarm_days | transaction_days.widened(rules.days_after, rules.days_before):
-            self.table.replace(_JournalReconciliation(self, days).report(), days)
+        if cells := of_alarms | of_transactions.widened(rules.days_after, rules.days_before):
+            self._replace(cells.days, cells)
+
+    def rebuild(self, days: Days = ALL_DAYS) -> None:
+        """Derive whole days again with today's roster and masters, while the stream is stopped."""
+        self._fix_sharding()
+        self._replace(days, None)
+
+    def _replace(self, days: Days, cells: Cells | None) -> None:
+        recon = _JournalReconciliation(self, days, cells)
+        self.table.replace(recon.report(*TRANSACTION_DETAIL, "bucket"), days, cells)
 
 
 class _JournalReconciliation(Reconciliation):
-    """The reconciliation of some days, with alarms and transactions from the journals."""
+    """The reconciliation of some days, or of some of their cells, from the journals alone."""
 
-    def __init__(self, live: LiveReport, days: Days) -> None:
+    def __init__(self, live: LiveReport, days: Days, cells: Cells | None) -> None:
         super().__init__(live.tables.reopened(), live.rules, days)
-        self._live = live
+        self._live, self._cells = live, cells
+        self._served_by = cells and cells.widened(self.rules.days_before, self.rules.days_after)
 
     def accepted_alarms(self) -> DataFrame:
-        return self._live.alarms.read(self.days)
+        return self._live.alarms.read(self.days, self._cells)
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        return self._live.versions.read(self.transaction_days, self._served_by)
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._live.versions.current(self.transaction_days)
+        return VersionJournal.current(self.versions)
+
+    @cached_property
+    def stuck_instants(self) -> list[int]:
+        return stuck_instants(self.versions)
 
 
 def incremental_report_refresh(spark: SparkSession, source: str) -> DataFrame:

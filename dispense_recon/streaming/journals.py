@@ -15,13 +15,11 @@ from dispense_recon.session import side_by_side
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS, INCIDENT_KEY
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.workspace import Folder, materialize
+from dispense_recon.streaming.cells import Cells, Sharding
 
-NUMBERS_PER_BLOCK = 100_000
-
-
-def number_block(numbers_per_block: int) -> Column:
-    """A transaction's `block` of numbers, which unlike its day it never leaves."""
-    return F.expr(f"trans_number DIV {numbers_per_block} AS block")
+_CELL = {"day": "date", "bucket": "bigint"}
+# A journal is only added to, so its buckets need no folders: sorted files let a scan skip the rest.
+_NEIGHBOURING_BUCKETS = "bucket DIV 16"
 
 
 class Journal:
@@ -56,15 +54,19 @@ class Journal:
 
     def add(self, rows: DataFrame, batch_id: int) -> list:
         """Record a batch's rows, and return the partitions that they fell in."""
+        return [value for (value,) in self.add_by(rows, batch_id)]
+
+    def add_by(self, rows: DataFrame, batch_id: int, *columns: str) -> list[tuple]:
+        """Record a batch's rows, and return their partitions with some columns of few values."""
         _, found = side_by_side(
             self._table.spark,
             lambda: self._write(rows.withColumn("batch_id", F.lit(batch_id)), batch_id, batch_id),
-            rows.select(self._partition).distinct().collect,
+            rows.select(self._partition, *columns).distinct().collect,
         )
-        touched = [value for (value,) in found]
+        touched = list({row[0] for row in found})
         for (first, last), folders in self._due_for_merging(touched, batch_id).items():
             self._write(self._table.read_folders(folders), first, last)
-        return touched
+        return found
 
     def read(self, partitions: Container | None = None) -> DataFrame:
         """The rows of all batches, with their `batch_id`, in some partitions or in all."""
@@ -107,91 +109,96 @@ class Journal:
 
 
 class AlarmJournal:
-    """The readable alarms received so far, by day."""
+    """The readable alarms received so far, by day and within a day's files by bucket."""
 
     LAYOUT = TableLayout(
         "alarms",
-        {**INCIDENT_KEY, "crib": "bigint", "event_ts": "timestamp_ntz"},
+        {**INCIDENT_KEY, "crib": "bigint", "event_ts": "timestamp_ntz", "bucket": "bigint"},
         partition_by=("report_date",),
-        sort_by=("event_ts",),
+        sort_by=("bucket", "event_ts"),
+        keep_together=_NEIGHBOURING_BUCKETS,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules, sharding: Sharding) -> None:
         self._journal = Journal(spark, folder, self.LAYOUT)
         self._rules = rules
+        self._sharding = sharding
 
-    def add(self, log: DataFrame, batch_id: int) -> Days:
-        """Record the alarms among a batch's log rows, and return their days."""
-        return Days.of(self._journal.add(accepted_alarms(log, self._rules), batch_id))
+    def add(self, log: DataFrame, batch_id: int) -> Cells:
+        """Record the alarms among a batch's log rows, and return their cells."""
+        alarms = accepted_alarms(log, self._rules).select("*", self._sharding.bucket("employee_id"))
+        return Cells.of(self._journal.add_by(alarms, batch_id, "bucket"))
 
-    def read(self, days: Days) -> DataFrame:
-        """The alarms of some days."""
-        return self._journal.read(days)
+    def read(self, days: Days, only: Cells | None = None) -> DataFrame:
+        """The alarms of some days, or of `only` some of their cells."""
+        alarms = self._journal.read(days)
+        return alarms if only is None else alarms.where(only.have_row("report_date"))
 
 
 class VersionJournal:
-    """The transaction versions received so far, by the day on which they say they happened.
+    """The transaction versions received so far, by their own day and their pair's bucket.
 
-    A new version can move a transaction to another day. The day that it leaves then gets a stub
-    with just the number and the newer `received_ts`. Each day thus knows on its own which of its
-    rows are current, and a batch touches every day whose rows it changes.
+    A new version can move a transaction to another day, employee or bin. The cell that it leaves
+    then gets a stub with just the number and the newer `received_ts`. Each cell thus knows on its
+    own which of its rows are current, and a batch touches every cell whose rows it changes.
 
-    An index by block of numbers tells on which days a transaction has been. A batch looks into the
+    An index by block of numbers tells in which cells a transaction has been. A batch looks into the
     blocks of its own numbers only, however old the transactions that it corrects.
     """
 
     LAYOUT = TableLayout(
         "versions",
-        {**CRIB_TRANSACTIONS, "day": "date"},
+        {**CRIB_TRANSACTIONS, **_CELL},
         partition_by=("day",),
-        sort_by=("trans_number",),
+        sort_by=("bucket", "trans_number"),
+        keep_together=_NEIGHBOURING_BUCKETS,
     )
     INDEX_LAYOUT = TableLayout(
-        "days_by_number",
-        {
-            "trans_number": "bigint",
-            "day": "date",
-            "received_ts": "timestamp_ntz",
-            "block": "bigint",
-        },
+        "cells_by_number",
+        {"trans_number": "bigint", **_CELL, "received_ts": "timestamp_ntz", "block": "bigint"},
         partition_by=("block",),
         sort_by=("trans_number",),
     )
-    # This cannot be changed once the journal exists.
-    numbers_per_block = NUMBERS_PER_BLOCK
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._journal = Journal(spark, folder, self.LAYOUT, _newest_per_day)
-        self._index = Journal(spark, folder, self.INDEX_LAYOUT, _newest_per_day)
-
-    def add(self, versions: DataFrame, batch_id: int) -> Days:
-        """Record a batch's versions, and return the days that gain or lose one."""
-        dated = versions.selectExpr("*", "CAST(coalesce(trans_ts, received_ts) AS DATE) AS day")
-        entries = dated.unionByName(self._stubs(dated, batch_id), allowMissingColumns=True)
-        return Days.of(self._journal.add(entries, batch_id))
-
-    def current(self, days: Days) -> DataFrame:
-        """The transactions whose current version is dated on one of the days."""
-        # A version ties with its own stubs on other days, and goes before them.
+
+    def __init__(self, spark: SparkSession, folder: str, sharding: Sharding) -> None:
+        self._journal = Journal(spark, folder, self.LAYOUT, _newest_per_cell)
+        self._index = Journal(spark, folder, self.INDEX_LAYOUT, _newest_per_cell)
+        self._sharding = sharding
+
+    def add(self, versions: DataFrame, batch_id: int) -> Cells:
+        """Record a batch's versions, and return the cells that gain or lose one."""
+        day = F.expr("CAST(coalesce(trans_ts, received_ts) AS DATE) AS day")
+        placed = versions.select("*", day, self._sharding.bucket("issued_to"))
+        entries = placed.unionByName(self._stubs(placed, batch_id), allowMissingColumns=True)
+        return Cells.of(self._journal.add_by(entries, batch_id, "bucket"))
+
+    def read(self, days: Days, only: Cells | None = None) -> DataFrame:
+        """The versions and stubs of some days, or of `only` some of their cells."""
+        entries = self._journal.read(days)
+        return entries if only is None else entries.where(only.have_row("day"))
+
+    @staticmethod
+    def current(entries: DataFrame) -> DataFrame:
+        """The transactions whose current version lies in the cells that were read."""
+        # A version ties with its own stubs in other cells, and goes before them.
         newest = [F.desc("received_ts"), F.desc_nulls_last("trans_ts")]
-        latest = first_per_group(self._journal.read(days), ["trans_number"], newest, 1, "age")
-        return latest.where("trans_ts IS NOT NULL").selectExpr(*CRIB_TRANSACTIONS)
+        latest = first_per_group(entries, ["trans_number"], newest, 1, "age")
+        return latest.where("trans_ts IS NOT NULL").selectExpr(*CRIB_TRANSACTIONS, "bucket")
 
     def _stubs(self, versions: DataFrame, batch_id: int) -> DataFrame:
-        block = number_block(self.numbers_per_block)
-        arrived = versions.select("trans_number", "day", "received_ts", block)
+        arrived = versions.select("trans_number", *_CELL, "received_ts", self._sharding.block())
         known = self._index.read(self._index.add(arrived, batch_id))
-        across_days = Window.partitionBy("trans_number")
+        across_cells = Window.partitionBy("trans_number")
         stubs = (
             lookup(known, arrived.select("trans_number").distinct(), ["trans_number"], "left_semi")
-            .groupBy("trans_number", "day")
+            .groupBy("trans_number", *_CELL)
             .agg(F.max("received_ts").alias("newest_here"))
-            .withColumn("received_ts", F.max("newest_here").over(across_days))
+            .withColumn("received_ts", F.max("newest_here").over(across_cells))
             .where("newest_here < received_ts")
         )
         return materialize(stubs.drop("newest_here"), "stubs")
 
 
-def _newest_per_day(versions: DataFrame) -> DataFrame:
-    newest = first_per_group(versions, ["trans_number", "day"], [F.desc("received_ts")], 1, "age")
+def _newest_per_cell(versions: DataFrame) -> DataFrame:
+    newest = first_per_group(versions, ["trans_number", *_CELL], [F.desc("received_ts")], 1, "age")
     return newest.drop("age")

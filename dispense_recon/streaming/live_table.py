@@ -17,7 +17,8 @@ from dispense_recon.session import side_by_side
 from dispense_recon.sources.schemas import SOURCE_TABLES, ddl
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
-from dispense_recon.sources.workspace import scratch_folder
+from dispense_recon.sources.workspace import Folder, scratch_folder
+from dispense_recon.streaming.cells import Sharding
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +40,20 @@ class LiveTable(ABC):
     # Columns that only serve to partition the stored table.
     storage_columns: ClassVar[tuple[str, ...]] = ()
 
-    def __init__(self, tables: SourceTables, output: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        tables: SourceTables,
+        output: str,
+        rules: Rules = DEFAULT_RULES,
+        sharding: Sharding = Sharding(),
+    ) -> None:
         if rules.cancel_horizon_hours is None:
             raise ValueError("a live table needs a horizon, or any batch could change every day")
         self.spark = tables.spark
         self.tables = tables
         self.rules = rules
+        self.sharding = sharding
+        self.output = output
         self.table = self.layout.at(self.spark, output)
         self.state_folder = f"{output}/state/{self.layout.name}"
 
@@ -66,6 +75,7 @@ class LiveTable(ABC):
                 once it has taken in the files that are there now.
             max_files_per_batch: The most files of each feed in one batch.
         """
+        self._fix_sharding()
         streams = (self._read_feed(inbox, feed, max_files_per_batch) for feed in self.feeds)
         arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         return (
@@ -98,6 +108,12 @@ class LiveTable(ABC):
         output = scratch_folder(spark, cls.layout.name)
         return cls(SourceTables(spark, source), output).replay(f"{output}/inbox")
 
+    def _fix_sharding(self) -> None:
+        """Record how the table is divided, or raise if it was begun in another way."""
+        wanted = ",".join(f"{name}={value}" for name, value in vars(self.sharding).items())
+        if (fixed := Folder(self.spark, self.state_folder).note_once("sharding", wanted)) != wanted:
+            raise ValueError(f"{self.table.path} was begun with {fixed}, which cannot be changed")
+
     def _read_feed(self, inbox: str, feed: str, max_files: int | None) -> DataFrame:
         # By default Spark ignores files that are a week older than the newest.
         reader = self.spark.readStream.option("maxFileAge", "36500d")

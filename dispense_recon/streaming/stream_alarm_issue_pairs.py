@@ -42,7 +42,7 @@ class AlarmIssuePairs(LiveTable):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Add the pairs in which the alarm or the issue is seen for the first time."""
-        alarms = AlarmJournal(self.spark, self.state_folder, self.rules)
+        alarms = AlarmJournal(self.spark, self.state_folder, self.rules, self.sharding)
         issues = Journal(self.spark, self.state_folder, _ISSUES)
         new_issues = (
             batch["crib_transactions"]
@@ -52,7 +52,7 @@ class AlarmIssuePairs(LiveTable):
         )
         alarm_days, issue_days = side_by_side(
             self.spark,
-            lambda: alarms.add(batch["event_log"], batch_id),
+            lambda: alarms.add(batch["event_log"], batch_id).days,
             lambda: Days.of(issues.add(new_issues, batch_id)),
         )
         days = (alarm_days | issue_days).widened(1, 1)

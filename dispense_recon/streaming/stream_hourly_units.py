@@ -29,9 +29,9 @@ class HourlyUnits(LiveTable):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Total the days that gain or lose a transaction again, which drops emptied hours."""
-        versions = VersionJournal(self.spark, self.state_folder)
-        if days := versions.add(batch["crib_transactions"], batch_id):
-            placed = versions.current(days).where("crib IS NOT NULL")
+        versions = VersionJournal(self.spark, self.state_folder, self.sharding)
+        if days := versions.add(batch["crib_transactions"], batch_id).days:
+            placed = versions.current(versions.read(days)).where("crib IS NOT NULL")
             hours = total_bookings(placed, "crib", start_of_hour("trans_ts").alias("hour_start"))
             self.table.replace(hours.withColumn("day", F.to_date("hour_start")), days)
 

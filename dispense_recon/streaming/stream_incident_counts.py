@@ -30,8 +30,8 @@ class IncidentCounts(LiveTable):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Count the days on which the batch has alarms again."""
-        alarms = AlarmJournal(self.spark, self.state_folder, self.rules)
-        if days := alarms.add(batch["event_log"], batch_id):
+        alarms = AlarmJournal(self.spark, self.state_folder, self.rules, self.sharding)
+        if days := alarms.add(batch["event_log"], batch_id).days:
             incidents = (
                 alarms.read(days)
                 .groupBy(*INCIDENT, "crib")

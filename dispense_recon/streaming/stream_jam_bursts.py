@@ -35,8 +35,8 @@ class JamBursts(LiveTable):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Find the bursts again that the batch's alarms start, extend or join into one."""
-        alarms = AlarmJournal(self.spark, self.state_folder, self.rules)
-        if touched := alarms.add(batch["event_log"], batch_id):
+        alarms = AlarmJournal(self.spark, self.state_folder, self.rules, self.sharding)
+        if touched := alarms.add(batch["event_log"], batch_id).days:
             start_days, extent = self._reach(alarms, touched)
             is_jam = F.col("alarms") >= self.min_alarms
             bursts = alarm_bursts(alarms.read(extent), self.pause, is_jam)

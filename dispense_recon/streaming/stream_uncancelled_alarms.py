@@ -40,7 +40,7 @@ class UncancelledAlarms(LiveTable):
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Raise the alerts that fall due, and withdraw those whose cancellation came late."""
-        alarms = AlarmJournal(self.spark, self.state_folder, self.rules)
+        alarms = AlarmJournal(self.spark, self.state_folder, self.rules, self.sharding)
         answered = Journal(self.spark, self.state_folder, _ANSWERED)
         answers = (
             batch["crib_transactions"]
@@ -51,7 +51,7 @@ class UncancelledAlarms(LiveTable):
         )
         alarm_days, answered_days, (due_before, due_now) = side_by_side(
             self.spark,
-            lambda: alarms.add(batch["event_log"], batch_id),
+            lambda: alarms.add(batch["event_log"], batch_id).days,
             lambda: Days.of(answered.add(answers.dropna().distinct(), batch_id)),
             lambda: self._advance_clock(batch, batch_id),
         )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dispense_recon.operators.versions import current_versions
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS
 from dispense_recon.sources.store import TableLayout
-from dispense_recon.streaming.journals import NUMBERS_PER_BLOCK, Journal, number_block
+from dispense_recon.streaming.journals import Journal
 from dispense_recon.streaming.live_table import Batch, LiveTable
 
 
@@ -26,11 +26,10 @@ class CurrentTransactions(LiveTable):
         sort_by=("trans_number",),
     )
     storage_columns = ("block",)
-    numbers_per_block = NUMBERS_PER_BLOCK
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Insert the load's new numbers, and replace the versions that it supersedes."""
-        versions = batch["crib_transactions"].select("*", number_block(self.numbers_per_block))
+        versions = batch["crib_transactions"].select("*", self.sharding.block())
         loads = Journal(self.spark, self.state_folder, self.layout, current_versions)
         if blocks := loads.add(versions, batch_id):
             self.table.write(current_versions(loads.read(blocks)))
