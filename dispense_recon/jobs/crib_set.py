@@ -62,7 +62,7 @@ def match_crib_set(
     alarms go to the quarantine in `output`, and nothing else is stored.
     """
     recon = CribSetReconciliation(tables.checked(*DATABASE_TABLES), cribs, day, rules)
-    quarantine_alarms(tables["event_log"], output, recon.days, rules)
+    quarantine_alarms(tables.log(recon.days, untimed=True), output, recon.days, rules)
     sums = (f"coalesce(sum({counter}), 0) AS {counter}" for counter in COUNTERS)
     no_drops = recon.no_drops().drop("tenant_id", "report_date")
     return CribSetMatching(no_drops, recon.balance().selectExpr(*sums))

@@ -94,11 +94,12 @@ def quarantine_orphans(tables: SourceTables, output: str) -> StoredTable:
 def with_quarantine(recon: Reconciliation, output: str, *actions: Callable[[], None]) -> None:
     """Run a job's own actions while the roster rows and alarms that it skips are set aside."""
     tables = recon.tables
+    log = tables.log(recon.days, untimed=True)
     side_by_side(
         tables.spark,
         *actions,
         partial(quarantine_tenants, tables["tenants"], output),
-        partial(quarantine_alarms, tables["event_log"], output, recon.days, recon.rules),
+        partial(quarantine_alarms, log, output, recon.days, recon.rules),
     )
 
 

@@ -93,8 +93,7 @@ class Reconciliation:
 
     def accepted_alarms(self) -> DataFrame:
         """The readable alarms logged on the days."""
-        log = self.tables["event_log"].where(self.days.has_time("event_ts"))
-        return accepted_alarms(log, self.rules)
+        return accepted_alarms(self.tables.log(self.days), self.rules)
 
     @cached_property
     def alarms(self) -> DataFrame:
@@ -227,9 +226,11 @@ class Reconciliation:
     def _report_key(self) -> list[str]:
         return [column for column in self.incident_key if column not in PAIR]
 
+    def _matchable(self) -> DataFrame:
+        return self.transactions.withColumnRenamed("issued_to", "employee_id")
+
     def _transactions_with(self, *columns: str) -> DataFrame:
-        badged = self.transactions.withColumnRenamed("issued_to", "employee_id")
-        wanted = (*_MATCHING_COLUMNS, *columns)
+        badged, wanted = self._matchable(), (*_MATCHING_COLUMNS, *columns)
         return badged.selectExpr(*(column for column in badged.columns if column in wanted))
 
     def _admit(self, offers: DataFrame, columns: tuple[str, ...]) -> DataFrame:

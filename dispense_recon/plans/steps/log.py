@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.days import Days
 from dispense_recon.operators.alarms import (
     INCIDENT,
     PAIR,
@@ -29,8 +28,7 @@ def filter_system_events(spark: SparkSession, source: str) -> DataFrame:
 def filter_report_day(spark: SparkSession, source: str) -> DataFrame:
     """The log rows of the days that some run reports, each with its day."""
     recon = Reconciliation.read(spark, source)
-    reported = Days.found_in(recon.runs, "report_date").has_time("event_ts")
-    log = recon.tables["event_log"].where(reported)
+    log = recon.tables.log(recon.scheduled_days)
     return log.select(F.to_date("event_ts").alias("report_date"), "event_ts", "message")
 
 

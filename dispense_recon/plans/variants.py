@@ -117,7 +117,7 @@ class LooseKeyReconciliation(Reconciliation):
             for name, keys in self._FOLDED.items()
         }
         program = F.lit(rules.program_name)
-        log = tables["event_log"].where(fold_key("program_name") == fold_key(program))
+        log = tables.log(days).where(fold_key("program_name") == fold_key(program))
         folded["event_log"] = log.withColumn("program_name", program)
         super().__init__(tables.substituting(**folded), rules, days)
 

@@ -2,44 +2,87 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Container
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property, partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dispense_recon.days import Days
 from dispense_recon.session import side_by_side
-from dispense_recon.sources.schemas import SOURCE_TABLES, ddl
+from dispense_recon.sources.schemas import EVENT_LOG, SOURCE_TABLES, ddl
+from dispense_recon.sources.store import StoredTable, TableLayout
+from dispense_recon.sources.workspace import Folder
+
+# The partition column of a log that is filed by the day of its `event_ts`.
+LOG_DATE = "log_date"
+
+_PARTITIONED_LOG = TableLayout(
+    "event_log.parquet", {**EVENT_LOG, LOG_DATE: "string"}, (LOG_DATE,), tuple(EVENT_LOG)
+)
 
 
 class SchemaError(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
 
+class FiledLog(Protocol):
+    """A log that can open some of its days without the others."""
+
+    def read(self, days: Container[str | None] | None = None, /) -> DataFrame:
+        """The rows whose `log_date`, as text, is one of `days`; by default all."""
+
+
 class SourceTables:
     """The Parquet tables `<folder>/<name>.parquet`, read with their declared schemas.
 
     `tables["event_log"]` is a DataFrame. A table is opened when it is first asked for, so a
-    folder only needs the tables that the job at hand reads.
+    folder only needs the tables that the job at hand reads. The log may be partitioned into
+    folders `log_date=<day of event_ts>`, of which `log` then opens just those that it needs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **substitutes: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        filed_log: FiledLog | None = None,
+        **substitutes: DataFrame,
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self._given_log = filed_log
         self._substitutes = substitutes
         self._opened = dict(substitutes)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self.spark.read.schema(ddl(SOURCE_TABLES[name]))
-            self._opened[name] = reader.parquet(self.path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def log(self, days: Days, untimed: bool = False) -> DataFrame:
+        """The rows logged on some days and, if asked, those without a time that arrived on them."""
+        wanted = days.has_time("event_ts")
+        if untimed:
+            wanted |= F.isnull("event_ts") & days.has_time("received_ts")
+        if self._filed_log is None:
+            return self["event_log"].where(wanted)
+        return self._filed_log.read(_LogDates(days, untimed)).where(wanted).select(*EVENT_LOG)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def substituting(self, **tables: DataFrame) -> SourceTables:
         """The same source with some tables taken from elsewhere, such as the roster file."""
-        return SourceTables(self.spark, self.folder, **{**self._substitutes, **tables})
+        return SourceTables(self.spark, self.folder, self._given_log, **self._substitutes | tables)
+
+    def with_filed_log(self, log: FiledLog) -> SourceTables:
+        """The same source with its log taken from one that is filed by day."""
+        others = {name: rows for name, rows in self._substitutes.items() if name != "event_log"}
+        return SourceTables(self.spark, self.folder, log, **others)
 
     def reopened(self) -> SourceTables:
         """The same source with its files listed anew, for jobs that outlive a table's version."""
@@ -49,18 +92,67 @@ class SourceTables:
         """This source, after raising `SchemaError` if a named table breaks its declared schema.
 
         Parquet reads a missing column as nulls, which would turn into an empty report rather than
-        an error. Jobs therefore call this before they write anything.
+        an error. Jobs therefore call this before they write anything. A partitioned log is checked
+        as its days are opened.
         """
-        stored = [name for name in names if name not in self._substitutes]
-        found = side_by_side(self.spark, *(partial(self._defects, name) for name in stored))
-        if defects := [defect for of_table in found for defect in of_table]:
+        stored = [name for name in names if name not in self._substitutes and not self._filed(name)]
+        checks = (partial(_defects, self.spark, name, self.path(name)) for name in stored)
+        if defects := [defect for found in side_by_side(self.spark, *checks) for defect in found]:
             raise SchemaError("; ".join(defects))
         return self
 
-    def _defects(self, name: str) -> list[str]:
-        stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
-        return [
-            f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
-            for column, declared in SOURCE_TABLES[name].items()
-            if stored.get(column) != declared
-        ]
+    @cached_property
+    def _filed_log(self) -> FiledLog | None:
+        if "event_log" in self._substitutes:
+            return None
+        if self._given_log or not Folder(self.spark, self.path("event_log")).is_split_by(LOG_DATE):
+            return self._given_log
+        return _PartitionedLog(_PARTITIONED_LOG.at(self.spark, self.folder))
+
+    def _filed(self, name: str) -> bool:
+        return name == "event_log" and self._filed_log is not None
+
+    def _open(self, name: str) -> DataFrame:
+        if self._filed(name):
+            return self._filed_log.read().select(*EVENT_LOG)
+        return self.spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(self.path(name))
+
+
+@dataclass(frozen=True)
+class _PartitionedLog:
+    """A source's own log in folders by day."""
+
+    table: StoredTable
+
+    def read(self, days: Container[str | None] | None = None) -> DataFrame:
+        folders = self.table.partitions(days)
+        paths = [f"{self.table.path}/{name}" for name in folders]
+        if paths and (defects := _defects(self.table.spark, "event_log", *paths)):
+            raise SchemaError("; ".join(defects))
+        return self.table.read_folders(folders)
+
+
+@dataclass(frozen=True)
+class _LogDates:
+    """The values of `log_date` under which the rows of some days are filed."""
+
+    days: Days
+    untimed: bool
+
+    def __contains__(self, text: str | None) -> bool:
+        if text is None:
+            return self.untimed
+        try:
+            return date.fromisoformat(text) in self.days
+        except ValueError:
+            # A year before 1 or after 9999 lies only in a period that is open at that end.
+            return (date.max if text.startswith("+") else date.min) in self.days
+
+
+def _defects(spark: SparkSession, name: str, *paths: str) -> list[str]:
+    stored = dict(spark.read.parquet(*paths).dtypes)
+    return [
+        f"{name}.{column} should be {declared} but is {stored.get(column, 'missing')}"
+        for column, declared in SOURCE_TABLES[name].items()
+        if stored.get(column) != declared
+    ]
