@@ -154,6 +154,39 @@ def with_previous(
     )
 
 
+def with_neighbours(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column
+) -> DataFrame:
+    """Add each row's `place` in its group, from 1, and the `previous` and `next` row's `value`.
+
+    `value` must never be null. Only a group at an end of a range can run on into another, so only
+    those groups are summed up and hand anything over.
+    """
+    sliced, in_slice = cut_into_slices(rows, group, order)
+    keyed = F.struct(*order, value.alias("value"))
+    ends = sliced.groupBy(SLICE).agg(F.array(F.min(F.struct(*group)), F.max(F.struct(*group))))
+    outermost = ends.toDF(SLICE, "ends").select(SLICE, F.inline("ends"))
+    along_group = Window.partitionBy(*group).orderBy(SLICE)
+    handed_over = (
+        sliced.join(outermost, [*group, SLICE], "left_semi")
+        .groupBy(*group, SLICE)
+        .agg(F.count("*").alias("size"), F.min(keyed).alias("first"), F.max(keyed).alias("last"))
+        .select(
+            *group,
+            SLICE,
+            (F.sum("size").over(along_group) - F.col("size")).alias("_before"),
+            F.lag("last.value").over(along_group).alias("_previous"),
+            F.lead("first.value").over(along_group).alias("_next"),
+        )
+    )
+    return sliced.join(handed_over, [*group, SLICE], "left").select(
+        *rows.columns,
+        (F.row_number().over(in_slice) + F.coalesce("_before", F.lit(0))).alias("place"),
+        F.coalesce(F.lag(value).over(in_slice), "_previous").alias("previous"),
+        F.coalesce(F.lead(value).over(in_slice), "_next").alias("next"),
+    )
+
+
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.times import wall_clock
+from dispense_recon.operators.bloom import MAX_BLOCKS, possibly_among
 from dispense_recon.operators.joins import lookup
-from dispense_recon.operators.ordered import first_per_group
+from dispense_recon.operators.ordered import first_per_group, with_neighbours
+from dispense_recon.sources.schemas import CRIB_TRANSACTIONS
 
-# So many numbers take about 30 MB when broadcast.
-MAX_BROADCAST_NUMBERS = 1_000_000
+VERSION = ("trans_number", "received_ts")
+# What a version says about its transaction.
+CONTENT = tuple(name for name in CRIB_TRANSACTIONS if name not in VERSION)
 
 
 def current_versions(transactions: DataFrame) -> DataFrame:
@@ -25,8 +28,33 @@ def original_versions(transactions: DataFrame) -> DataFrame:
     return _one_per(transactions, ["trans_number"], F.asc("received_ts"))
 
 
+def distinct_versions(transactions: DataFrame) -> DataFrame:
+    """One row per version, however many copies it has."""
+    return _one_per(transactions, list(VERSION), F.asc("received_ts"))
+
+
+def version_periods(transactions: DataFrame) -> DataFrame:
+    """Each version with its `version_seq`, the period in which it was current, and its changes.
+
+    `valid_to` is the next version's `valid_from`, and null for the latest. `changed_columns` names
+    the columns that differ from the version before; it is empty for the first.
+    """
+    versions = distinct_versions(transactions.select(*CRIB_TRANSACTIONS))
+    whole = F.struct("received_ts", *CONTENT)
+    placed = with_neighbours(versions, ["trans_number"], ["received_ts"], whole)
+    changes = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in CONTENT)
+    return placed.selectExpr(
+        "trans_number",
+        "place AS version_seq",
+        "received_ts AS valid_from",
+        "next.received_ts AS valid_to",
+        *CONTENT,
+        f"IF(place = 1, array(), array_compact(array({changes}))) AS changed_columns",
+    )
+
+
 def versions_where(
-    transactions: DataFrame, wanted: Column, max_broadcast: int = MAX_BROADCAST_NUMBERS
+    transactions: DataFrame, wanted: Column, max_broadcast: int = MAX_BLOCKS
 ) -> DataFrame:
     """The versions that satisfy `wanted`, and a stub for each other one that may supersede them.
 
@@ -36,9 +64,8 @@ def versions_where(
     no time.
 
     One small job counts the wanted versions and finds their range of numbers and first arrival,
-    which let the search for stubs skip files. The wanted numbers are then broadcast, so that no
-    other stub is shuffled. If there are too many, they are broadcast as blocks of numbers, just
-    wide enough that the range holds no more than `max_broadcast` of them.
+    which let the search for stubs skip files. The wanted numbers are then broadcast as a Bloom
+    filter of at most `max_broadcast` rows, so that hardly any other stub is shuffled.
     """
     chosen = transactions.where(wanted)
     count, lowest, highest, since = chosen.selectExpr(
@@ -46,15 +73,12 @@ def versions_where(
     ).first()
     if since is None:
         return chosen
-    bits = 0 if count <= max_broadcast else ((highest - lowest) // max_broadcast).bit_length()
-    block = F.shiftright("trans_number", min(bits, 63))
-    blocks = F.broadcast(chosen.select(block.alias("_block")).distinct())
-    stubs = (
+    later = (
         transactions.where(F.col("trans_number").between(lowest, highest))
         .where((F.col("received_ts") > wall_clock(since)) & ~wanted.eqNullSafe(True))
-        .join(blocks, block == F.col("_block"), "left_semi")
-        .select("trans_number", "received_ts")
+        .select(*VERSION)
     )
+    stubs = possibly_among(later, chosen, "trans_number", count, max_broadcast)
     return chosen.unionByName(stubs, allowMissingColumns=True)
 
 

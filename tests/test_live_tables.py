@@ -2,7 +2,6 @@
 
 import random
 from datetime import date, timedelta
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,14 +9,15 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from dispense_recon import Rules, SourceTables
 from dispense_recon.sources.store import StoredTable, TableLayout
+from dispense_recon.streaming.event_log_archive import LogArchive, archive_figures
 from dispense_recon.streaming.incremental_report_refresh import LiveReport
 from dispense_recon.streaming.journals import Journal
-from dispense_recon.streaming.live_table import LiveTable
 from dispense_recon.streaming.stream_alarm_issue_pairs import AlarmIssuePairs
 from dispense_recon.streaming.stream_hourly_units import HourlyUnits
 from dispense_recon.streaming.stream_incident_counts import IncidentCounts
 from dispense_recon.streaming.stream_jam_bursts import JamBursts
 from dispense_recon.streaming.stream_uncancelled_alarms import UncancelledAlarms
+from dispense_recon.streaming.transaction_history import TransactionHistory, transactions_as_of
 from dispense_recon.streaming.transaction_upsert import CurrentTransactions
 from tests.awkward import awkward_tables
 from tests.building import alarm, at, cancellation, data_files, issue, log_row, write_table
@@ -26,6 +26,8 @@ from tests.comparing import assert_same_rows, rows_of, run_spec
 SPECS = {
     LiveReport: "incremental_report_refresh",
     CurrentTransactions: "transaction_upsert",
+    TransactionHistory: "transaction_history",
+    LogArchive: "event_log_archive",
     IncidentCounts: "stream_incident_counts",
     HourlyUnits: "stream_hourly_units",
     AlarmIssuePairs: "stream_alarm_issue_pairs",
@@ -34,30 +36,6 @@ SPECS = {
 }
 
 
-class Feeder:
-    """Delivers one file per feed, and then restarts the stream to take them in."""
-
-    def __init__(self, live: LiveTable, inbox: Path) -> None:
-        self.live, self._inbox, self._numbers = live, inbox, count()
-
-    def deliver(self, **feeds: list[dict]) -> None:
-        number = next(self._numbers)
-        for feed in self.live.feeds:
-            write_table(self._inbox / feed / f"{number}.parquet", feed, feeds.get(feed, []))
-        self.live.start(str(self._inbox)).awaitTermination()
-
-    def rows(self, *columns: str) -> list[tuple]:
-        return rows_of(self.live.read(), *columns)
-
-
-@pytest.fixture
-def feeder(spark, example, tmp_path):
-    def of(kind: type[LiveTable], source: str = example) -> Feeder:
-        return Feeder(kind(SourceTables(spark, source), str(tmp_path / "output")), tmp_path / "in")
-
-    return of
-
-
 @pytest.mark.parametrize("kind", SPECS)
 def test_shuffled_arrival_and_a_stop_do_not_change_the_result(feeder, awkward, kind):
     tables, fed = awkward_tables(), feeder(kind, awkward)
@@ -75,7 +53,8 @@ def test_shuffled_arrival_and_a_stop_do_not_change_the_result(feeder, awkward, k
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             fed.deliver(**second)
     fed.deliver(**third)
-    assert_same_rows(fed.live.read(), run_spec(SPECS[kind], awkward))
+    result = archive_figures(fed.live.read()) if kind is LogArchive else fed.live.read()
+    assert_same_rows(result, run_spec(SPECS[kind], awkward))
 
 
 def test_the_report_follows_late_rows_and_leaves_other_days_alone(feeder, tmp_path):
@@ -181,3 +160,24 @@ def test_a_late_alarm_joins_bursts_that_span_many_days(feeder):
     assert fed.rows("start_ts", "alarms") == [(times[0], 500), (times[501], 500)]
     fed.deliver(event_log=[alarm(times[500], "E2")])
     assert fed.rows() == [("10-1", times[0], times[-1], 1001, 2)]
+
+
+def test_a_version_that_comes_late_splits_a_period_and_corrects_its_successor(spark, feeder):
+    fed = feeder(TransactionHistory)
+    early, middle, late = (at(f"2024-03-{day} 09:00") for day in (10, 11, 12))
+    first = issue(1, "2024-03-10 08:00", received_ts=early)
+    closed = first | {"status": "X", "quantity": 2, "received_ts": late}
+    shown = ("version_seq", "valid_from", "valid_to", "changed_columns")
+    fed.deliver(crib_transactions=[first, first, closed])
+    assert fed.rows(*shown) == [(1, early, late, []), (2, late, None, ["quantity", "status"])]
+
+    fed.deliver(crib_transactions=[first | {"quantity": 2, "received_ts": middle}, closed])
+    assert fed.rows(*shown) == [
+        (1, early, middle, []),
+        (2, middle, late, ["quantity"]),
+        (3, late, None, ["status"]),
+    ]
+    moments = (early - timedelta(microseconds=1), early, middle, at("2030-01-01"))
+    then = (transactions_as_of(spark, fed.live.output, moment) for moment in moments)
+    known = [rows_of(transactions, "quantity", "status") for transactions in then]
+    assert known == [[], [(1, None)], [(2, None)], [(2, "X")]]

@@ -20,6 +20,7 @@ from dispense_recon.operators.ordered import (
     slice_width,
     stuck_instants,
     time_slices,
+    with_neighbours,
     with_previous,
 )
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
@@ -81,6 +82,13 @@ def test_previous_row_equals_the_plain_lag(events, many_ranges):
     assert_same_rows(sliced, plain)
 
 
+def test_neighbours_equal_the_plain_lag_and_lead(events, many_ranges):
+    sliced = with_neighbours(events, ["key"], ORDER, F.col("trans_number"))
+    plain = {"place": F.count("*"), "previous": F.lag(ORDER[1]), "next": F.lead(ORDER[1])}
+    windowed = {name: function.over(whole_group()) for name, function in plain.items()}
+    assert_same_rows(sliced, events.withColumns(windowed))
+
+
 def test_numbering_equals_the_plain_window_across_sampled_slices(events, many_ranges):
     sliced = numbered(events, ["key"], ORDER, "place")
     assert_same_rows(sliced, events.withColumn("place", F.count("*").over(whole_group())))

@@ -27,19 +27,6 @@ ANY_SKEW_COUNTS = {
 }
 
 
-@pytest.fixture
-def final_plan(capsys, spark_settings):
-    """Runs a DataFrame, and gives the plan that adaptive execution ended with."""
-
-    def of(rows: DataFrame) -> str:
-        with spark_settings({"spark.sql.maxMetadataStringLength": "1000"}):
-            rows.toArrow()
-            rows.explain()
-        return capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0]
-
-    return of
-
-
 def scans(plan: str, table: str) -> list[str]:
     return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
@@ -99,16 +86,19 @@ def test_queries_about_scheduled_days_read_only_those(spark, example, final_plan
         assert found and all(f"GreaterThanOrEqual({column},2024-03-" in scan for scan in found)
 
 
-@pytest.mark.parametrize(
-    ("max_broadcast", "stubs"), [(5, [0, 1, 2, 3, 63]), (4, [*range(16), *range(48, 64)])]
-)
-def test_only_wanted_numbers_or_their_blocks_get_stubs(spark, tmp_path, max_broadcast, stubs):
-    versions = [issue(number, "2024-03-10") for number in (0, 1, 2, 3, 63)]
-    versions += [issue(number, "2024-03-20") for number in range(100)]
+@pytest.mark.parametrize(("max_broadcast", "most_stubs"), [(1000, 2001), (50, 2100), (1, 20_000)])
+def test_all_wanted_numbers_get_stubs_and_others_only_from_an_overfull_filter(
+    spark, tmp_path, final_plan, max_broadcast, most_stubs
+):
+    wanted_numbers = range(0, 20_000, 10)
+    versions = [issue(number, "2024-03-10") for number in wanted_numbers]
+    versions += [issue(number, "2024-03-20") for number in range(30_000)]
     source = SourceTables(spark, write_source(tmp_path, crib_transactions=versions))
     wanted = Days.of([at("2024-03-10").date()]).has_time("trans_ts")
     found = versions_where(source["crib_transactions"], wanted, max_broadcast)
-    assert rows_of(found.where("trans_ts IS NULL"), "trans_number") == list(zip(stubs))
+    stubs = rows_of(found.where("trans_ts IS NULL"), "trans_number")
+    assert set(zip(wanted_numbers)) <= set(stubs) and len(stubs) <= most_stubs
+    assert "Exchange hashpartitioning(trans_number" not in final_plan(found)
 
 
 def test_totals_read_no_detail_columns(spark, small_sample, final_plan):
