@@ -1,15 +1,19 @@
 """The ledger as a stored table.
 
-Choosing versions and checking keys takes up to three shuffles of the transactions. Analyses that
-are given the stored ledger skip all of them.
+Choosing versions and checking keys takes up to three shuffles of the transactions. Reports and
+analyses that are given the stored ledger skip all of them.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.operators.ledger import with_filled_attributes
+from dispense_recon.operators.ordered import stuck_instants
 from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import LEDGER, MASTER_TABLES
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
@@ -20,6 +24,8 @@ LEDGER_TABLE = TableLayout(
     partition_by=("trans_date",),
     sort_by=("trans_type", "crib_bin"),
 )
+# The periods that have been stored, which tell a day without transactions from one never built.
+_STORED_DAYS = TableLayout("ledger_days", {"first": "date", "last": "date"}, (), ("first",))
 
 
 def run_ledger(tables: SourceTables, output: str, days: Days = ALL_DAYS) -> DataFrame:
@@ -28,4 +34,43 @@ def run_ledger(tables: SourceTables, output: str, days: Days = ALL_DAYS) -> Data
     dated = with_filled_attributes(recon.ledger).withColumn("trans_date", F.to_date("trans_ts"))
     table = LEDGER_TABLE.at(tables.spark, output)
     table.replace(dated.where(days.has_date("trans_date")), days)
+    if spans := ", ".join(f"(DATE'{first}', DATE'{last}')" for first, last in days.spans):
+        periods = tables.spark.sql(f"VALUES {spans}").toDF(*_STORED_DAYS.schema)
+        _STORED_DAYS.at(tables.spark, output).append(periods.coalesce(1))
     return table.read(days)
+
+
+class LedgerReconciliation(Reconciliation):
+    """The reconciliation over the ledger in an output folder, as `run_ledger` last stored it.
+
+    Of the source it reads the log and the roster, but neither transactions nor master tables. The
+    one shuffle of all transactions that is left takes them to their incidents.
+
+    Raises:
+        ValueError: If the ledger lacks one of the days or of their neighbours that can serve them.
+    """
+
+    def __init__(
+        self, tables: SourceTables, output: str, rules: Rules = DEFAULT_RULES, days: Days = ALL_DAYS
+    ) -> None:
+        if rules.legacy:
+            raise ValueError("the legacy layout shows raw attributes, which the ledger has filled")
+        super().__init__(tables, rules, days)
+        periods = _STORED_DAYS.at(tables.spark, output).read().distinct().collect()
+        if not self.transaction_days <= Days.spanning(periods):
+            first, last = self.transaction_days.ends
+            raise ValueError(f"the ledger in {output} lacks days between {first} and {last}")
+        stored = LEDGER_TABLE.at(tables.spark, output).read(self.transaction_days)
+        self.ledger = stored.drop("trans_date")
+        self.transactions = self.ledger.withColumnRenamed("employee_id", "issued_to")
+
+    @cached_property
+    def stuck_instants(self) -> list[int]:
+        """The ledger's own commonest times."""
+        return stuck_instants(self.ledger)
+
+    def _matchable(self) -> DataFrame:
+        return self.ledger
+
+    def _admit(self, offers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        return offers

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dispense_recon.days import ALL_DAYS, Days
+from dispense_recon.jobs.ledger import LedgerReconciliation, run_ledger
 from dispense_recon.jobs.quarantine import with_quarantine
+from dispense_recon.jobs.versions import load_versions, with_stored_versions
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import DATABASE_TABLES, REPORT
@@ -30,10 +32,28 @@ def run_report(
     A rerun replaces these days, also those that no longer have rows, and leaves all others alone.
     Bad roster rows and unreadable alarms go to the quarantine.
     """
-    recon = Reconciliation(tables.checked(*DATABASE_TABLES, "tenants"), rules, days)
-    table = REPORT_TABLE.at(tables.spark, output)
-    with_quarantine(recon, output, lambda: table.replace(recon.report(), days))
-    return table.read(days)
+    return _store(Reconciliation(tables.checked(*DATABASE_TABLES, "tenants"), rules, days), output)
+
+
+def run_report_from_ledger(
+    tables: SourceTables, output: str, days: Days = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like `run_report`, over the ledger that the output folder holds.
+
+    This is the cheap way to report again after late alarms, or with another roster or other rules.
+    """
+    recon = LedgerReconciliation(tables.checked("event_log", "tenants"), output, rules, days)
+    return _store(recon, output)
+
+
+def run_report_in_stages(
+    tables: SourceTables, output: str, days: Days = ALL_DAYS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like `run_report`, keeping the versions and the ledger on the way for later jobs to share."""
+    load_versions(tables, output)
+    serving = days.widened(rules.days_before, rules.days_after)
+    run_ledger(with_stored_versions(tables, output), output, serving)
+    return run_report_from_ledger(tables, output, days, rules)
 
 
 def read_report(
@@ -50,6 +70,13 @@ def flow_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sink_report(spark: SparkSession, source: str) -> DataFrame:
-    """The reports that a run stores, each with its number of rows."""
-    by_report = flow_report(spark, source).groupBy("tenant_id", "report_date")
+    """The reports that a run in stages stores, each with its number of rows."""
+    stored = run_report_in_stages(SourceTables(spark, source), scratch_folder(spark, "stages"))
+    by_report = stored.groupBy("tenant_id", "report_date")
     return by_report.count().withColumnRenamed("count", "report_rows")
+
+
+def _store(recon: Reconciliation, output: str) -> DataFrame:
+    table = REPORT_TABLE.at(recon.tables.spark, output)
+    with_quarantine(recon, output, lambda: table.replace(recon.report(), recon.days))
+    return table.read(recon.days)
