@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dispense_recon.catalog import all_queries
 from dispense_recon.days import Days
+from dispense_recon.jobs.attachments import damaged_attachments
 from dispense_recon.jobs.catch_up import run_catch_up
 from dispense_recon.jobs.crib_set import match_crib_set, run_crib_set_report
-from dispense_recon.jobs.export import run_export
+from dispense_recon.jobs.export import damaged_exports, run_export
 from dispense_recon.jobs.ledger import run_ledger
 from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.pending import run_pending
 from dispense_recon.jobs.quarantine import quarantine_alarms, quarantine_orphans, quarantine_tenants
-from dispense_recon.jobs.report import run_report
+from dispense_recon.jobs.report import run_report, run_report_from_ledger, run_report_in_stages
 from dispense_recon.jobs.run_tables import FINISHED_RUNS
 from dispense_recon.jobs.scheduled import run_scheduled
 from dispense_recon.jobs.snapshot import control_figures, take_snapshot
+from dispense_recon.jobs.versions import load_versions, with_stored_versions
 from dispense_recon.operators.notifications import DAILY_TEMPLATE
 from dispense_recon.operators.schedule import runs_at
 from dispense_recon.rules import DEFAULT_RULES, Rules
@@ -30,12 +32,15 @@ from dispense_recon.sources.database import Database
 from dispense_recon.sources.roster_file import read_roster_file
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.sources.template_file import read_template_file
+from dispense_recon.streaming.cells import Sharding
+from dispense_recon.streaming.event_log_archive import LogArchive, with_archived_log
 from dispense_recon.streaming.incremental_report_refresh import LiveReport
 from dispense_recon.streaming.stream_alarm_issue_pairs import AlarmIssuePairs
 from dispense_recon.streaming.stream_hourly_units import HourlyUnits
 from dispense_recon.streaming.stream_incident_counts import IncidentCounts
 from dispense_recon.streaming.stream_jam_bursts import JamBursts
 from dispense_recon.streaming.stream_uncancelled_alarms import UncancelledAlarms
+from dispense_recon.streaming.transaction_history import TransactionHistory, transactions_as_of
 from dispense_recon.streaming.transaction_upsert import CurrentTransactions
 
 LIVE_TABLES = {
@@ -43,6 +48,8 @@ LIVE_TABLES = {
     for live in (
         LiveReport,
         CurrentTransactions,
+        TransactionHistory,
+        LogArchive,
         IncidentCounts,
         HourlyUnits,
         AlarmIssuePairs,
@@ -62,7 +69,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _report(args: Namespace) -> None:
     """Store the labelled transactions of all active tenants."""
-    _print_count(run_report(_tables(args), args.output, _days(args), _rules(args)), "report rows")
+    _print_count(args.job(_tables(args), args.output, _days(args), _rules(args)), "report rows")
+
+
+def _versions(args: Namespace) -> None:
+    """Add the newly received transaction versions to the table that is bucketed by number."""
+    _print_count(load_versions(_tables(args), args.output, args.buckets), "versions")
 
 
 def _ledger(args: Namespace) -> None:
@@ -81,6 +93,25 @@ def _export(args: Namespace) -> None:
     print(f"files in {run_export(_tables(args), args.output, _days(args), _rules(args))}")
 
 
+def _verify(args: Namespace) -> None:
+    """Check exported files, or some runs' attachments, against their manifest."""
+    if args.runs:
+        damaged = damaged_attachments(_spark(args), args.output, args.runs)
+    else:
+        damaged = damaged_exports(_spark(args), args.output, _days(args))
+    if found := damaged.orderBy("file_path").take(args.rows):
+        raise SystemExit("\n".join(f"{file.defect}: {file.file_path}" for file in found))
+    print("all files are intact")
+
+
+def _as_of(args: Namespace) -> None:
+    """Print the transactions as they stood at a time, or store all of them."""
+    transactions = transactions_as_of(_spark(args), args.history, args.at)
+    if args.numbers:
+        transactions = transactions.where(transactions["trans_number"].isin(args.numbers))
+    _show_or_store(transactions, args)
+
+
 def _outbox(args: Namespace) -> None:
     """Store the summary mail of each tenant and scheduled day."""
     _print_count(run_outbox(_tables(args), args.output, _days(args), _rules(args)), "mails")
@@ -129,9 +160,14 @@ def _quarantine(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Keep a live table current from the files that arrive in an inbox."""
-    live = LIVE_TABLES[args.table](_tables(args), args.output, _rules(args))
+    sharding = Sharding(args.pair_buckets, args.numbers_per_block)
+    live = LIVE_TABLES[args.table](_tables(args), args.output, _rules(args), sharding)
+    if args.rebuild and not isinstance(live, LiveReport):
+        raise SystemExit("only the report can be rebuilt")
     if args.replay:
         live.replay(args.inbox, args.replay)
+    if args.rebuild:
+        live.rebuild(_days(args))
     live.start(args.inbox, args.every, args.max_files_per_batch).awaitTermination()
     _print_count(live.read(), f"rows in {live.table.path}")
 
@@ -144,11 +180,7 @@ def _snapshot(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a query, and print its first rows or store all of them."""
-    result = all_queries()[args.name](_spark(args), args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+    _show_or_store(all_queries()[args.name](_spark(args), args.source), args)
 
 
 def _list_queries(args: Namespace) -> None:
@@ -163,6 +195,10 @@ def _spark(args: Namespace) -> SparkSession:
 
 def _tables(args: Namespace) -> SourceTables:
     tables = SourceTables(_spark(args), args.source)
+    if args.log_archive:
+        tables = with_archived_log(tables, args.log_archive)
+    if args.versions:
+        tables = with_stored_versions(tables, args.versions)
     if args.roster:
         tables = tables.substituting(tenants=read_roster_file(tables.spark, args.roster))
     if args.template:
@@ -179,6 +215,13 @@ def _rules(args: Namespace) -> Rules:
     return Rules(**{field.name: getattr(args, field.name) for field in fields(Rules)})
 
 
+def _show_or_store(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=60)
+
+
 def _print_count(rows: DataFrame, what: str) -> None:
     print(f"{rows.count()} {what}")
 
@@ -197,6 +240,8 @@ def _job_options() -> ArgumentParser:
     job.add_argument("output", help="folder for the job's tables")
     job.add_argument("--roster", help="CSV file to read in place of the tenants table")
     job.add_argument("--template", help="HTML file to read in place of the mail_templates table")
+    job.add_argument("--log-archive", metavar="OUTPUT", help="read the log from the archive there")
+    job.add_argument("--versions", metavar="OUTPUT", help="read the bucketed transactions there")
     rules = job.add_argument_group("rules")
     rules.add_argument("--program-name")
     rules.add_argument("--alarm-prefix")
@@ -216,8 +261,15 @@ def _period_options() -> ArgumentParser:
     return period
 
 
+def _result_options() -> ArgumentParser:
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder to store the result in, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    return result
+
+
 def _parser() -> ArgumentParser:
-    job, period = _job_options(), _period_options()
+    job, period, result = _job_options(), _period_options(), _result_options()
     parser = ArgumentParser(prog="dispense-recon", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -228,7 +280,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("report", _report, job, period)
+    report = command("report", _report, job, period)
+    ways = report.add_mutually_exclusive_group()
+    for option, way, purpose in (
+        ("--in-stages", run_report_in_stages, "also store the versions and the ledger"),
+        ("--from-ledger", run_report_from_ledger, "use the ledger that the output already holds"),
+    ):
+        ways.add_argument(option, dest="job", action="store_const", const=way, help=purpose)
+    report.set_defaults(job=run_report)
+
+    versions = command("versions", _versions, job)
+    versions.add_argument("--buckets", type=int, help="how many; the first load fixes it")
+
     command("ledger", _ledger, job, period)
     command("pending", _pending, job, period)
     command("export", _export, job, period)
@@ -253,22 +316,34 @@ def _parser() -> ArgumentParser:
     match = command("match", _match, job, cribs)
     match.add_argument("--rows", type=int, default=100, help="how many issues to print")
 
-    stream = command("stream", _stream, job)
+    stream = command("stream", _stream, job, period)
     stream.add_argument("--table", required=True, choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder per feed")
     stream.add_argument("--every", help="keep running, with a batch every, say, '15 minutes'")
     stream.add_argument("--max-files-per-batch", type=int)
     stream.add_argument("--replay", type=int, metavar="LOADS", help="first replay the source")
+    stream.add_argument("--rebuild", action="store_true", help="first derive the period again")
+    stream.add_argument("--pair-buckets", type=int, help="parts of a day of the report")
+    stream.add_argument("--numbers-per-block", type=int, help="transactions that lie together")
+    stream.set_defaults(**vars(Sharding()))
+
+    as_of = command("as-of", _as_of, result)
+    as_of.add_argument("history", help="output folder of the transaction_history stream")
+    as_of.add_argument("--at", required=True, type=datetime.fromisoformat)
+    as_of.add_argument("--numbers", type=int, nargs="+", help="only these transactions")
+
+    verify = command("verify", _verify, period)
+    verify.add_argument("output", help="folder that the files were exported into")
+    verify.add_argument("--runs", type=int, nargs="+", help="check these runs' attachments instead")
+    verify.add_argument("--rows", type=int, default=100, help="how many damaged files to name")
 
     snapshot = command("snapshot", _snapshot)
     snapshot.add_argument("settings", help="INI file with the database connection")
     snapshot.add_argument("output", help="folder for the five tables")
 
-    query = command("query", _query)
+    query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("source", help="folder of the source tables")
-    query.add_argument("--output", help="new folder to store the result in, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command("queries", _list_queries)
     return parser

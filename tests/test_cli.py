@@ -27,6 +27,8 @@ def run(spark, capsys):
     ("command", "printed"),
     [
         ("report --first-day 2024-03-10 --last-day 2024-03-10 --legacy", "15 report rows"),
+        ("report --first-day 2024-03-10 --last-day 2024-03-10 --in-stages", "13 report rows"),
+        ("versions --buckets 2", "20 versions"),
         ("ledger --last-day 2024-03-09", "3 ledger rows"),
         ("pending --lookback-hours 0 --cancel-horizon-hours none", "3 issues to cancel"),
         ("scheduled --at 2024-03-10T02:30", "5 tenant reports"),
@@ -62,6 +64,31 @@ def test_a_stream_can_replay_its_source_with_a_roster_file(run, example, tmp_pat
     assert run("stream", example, tmp_path, *options, "--replay", 2).startswith("1 rows")
 
 
+def test_a_job_reads_the_archived_log_and_the_stored_versions(run, tables, example, output):
+    run("stream", example, output, "--table", "log_archive", "--inbox", output / "in", "--replay", 1)
+    run("versions", example, output)
+    without_feeds = tables(event_log=[], crib_transactions=[]).folder
+    options = ["--log-archive", output, "--versions", output, "--day", "2024-03-10"]
+    printed = run("crib-set", without_feeds, output, "--cribs", "10-11", *options)
+    assert "|1|8|4|0|" in printed.replace(" ", "")
+
+
+def test_the_history_answers_for_a_past_moment(run, example, output):
+    options = ["--inbox", output / "in", "--replay", 1, "--numbers-per-block", 500]
+    run("stream", example, output, "--table", "transaction_history", *options)
+    assert len(list(output.glob("transaction_history/block=*"))) == 2
+    printed = run("as-of", output, "--at", "2024-03-10T08:02", "--numbers", 101, 102)
+    assert "101|" in printed and "102|" not in printed
+
+
+def test_verifying_an_export_fails_once_a_file_is_changed(run, example, output):
+    run("export", example, output, "--last-day", "2024-03-09")
+    assert run("verify", output) == "all files are intact\n"
+    next(output.rglob("*.csv")).write_text("")
+    with pytest.raises(SystemExit, match="changed: report_date=2024-03-09/tenant_id=1/"):
+        run("verify", output)
+
+
 def test_a_query_is_printed_or_stored(run, spark, example, tmp_path):
     assert "10-2" in run("query", "alarm_extract", example)
     run("query", "alarm_extract", example, "--output", tmp_path / "alarms")
