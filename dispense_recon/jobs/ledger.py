@@ -4,14 +4,11 @@ Choosing versions and checking keys takes up to three shuffles of the transactio
 analyses that are given the stored ledger skip all of them.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.operators.ledger import with_filled_attributes
-from dispense_recon.operators.ordered import stuck_instants
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import LEDGER, MASTER_TABLES
@@ -64,10 +61,8 @@ class LedgerReconciliation(Reconciliation):
         self.ledger = stored.drop("trans_date")
         self.transactions = self.ledger.withColumnRenamed("employee_id", "issued_to")
 
-    @cached_property
-    def stuck_instants(self) -> list[int]:
-        """The ledger's own commonest times."""
-        return stuck_instants(self.ledger)
+    def _timed_versions(self) -> DataFrame:
+        return self.transactions
 
     def _matchable(self) -> DataFrame:
         return self.ledger

@@ -22,7 +22,7 @@ from dispense_recon.functions.times import after_last_full_second
 from dispense_recon.operators.alarms import INCIDENT, PAIR
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_CANCELLATION, IS_REPORTABLE
-from dispense_recon.operators.ordered import SLICE, cut_into_slices, time_slices
+from dispense_recon.operators.ordered import SLICE, Cut, cut_into_slices, time_slices
 from dispense_recon.rules import Rules
 
 _ROLE = f"""
@@ -150,7 +150,7 @@ def settle_counts(counts: DataFrame) -> DataFrame:
 
 
 def weigh_offers(
-    met: DataFrame, key: Sequence[str] = INCIDENT, stuck: Sequence[int] = ()
+    met: DataFrame, key: Sequence[str] = INCIDENT, cuts: Sequence[Cut] = ()
 ) -> DataFrame:
     """The offers that met an incident, with what it made of them.
 
@@ -158,11 +158,11 @@ def weigh_offers(
     the incident's `pending` and `candidates`.
 
     A shared badge at a busy bin can put a large share of a day's issues into one incident, so
-    offers are numbered in slices of time and only the slices' sizes meet in one window. `stuck`
-    names the instants that hold too many offers for one slice.
+    offers are numbered in slices of time and only the slices' sizes meet in one window. `cuts`
+    divide the bursts that hold too many offers for one slice.
     """
     group = [*PAIR, *(column for column in key if column not in PAIR), "role"]
-    slices = time_slices(met, stuck=stuck)
+    slices = time_slices(met, cuts=cuts)
     sliced, in_slice = cut_into_slices(met, group, ["trans_ts", "trans_number"], slices)
     numbered = sliced.withColumn("_position", F.row_number().over(in_slice))
     sizes = numbered.groupBy(*group, SLICE).agg(

@@ -9,7 +9,7 @@ from dispense_recon.operators.alarms import INCIDENT
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ledger import IS_ISSUE, Masters
 from dispense_recon.operators.matching import served_dates
-from dispense_recon.operators.ordered import LAST_NUMBER, running, time_slices
+from dispense_recon.operators.ordered import LAST_NUMBER, Cut, running, time_slices
 from dispense_recon.rules import Rules
 
 
@@ -19,7 +19,7 @@ def latest_issue_before(
     masters: Masters,
     rules: Rules,
     *columns: str,
-    stuck: Sequence[int] = (),
+    cuts: Sequence[Cut] = (),
 ) -> DataFrame:
     """Each instant at which a pair raised `alarms`, with the ledger's last `issue` up to then.
 
@@ -27,7 +27,7 @@ def latest_issue_before(
     null if there was none since the evening before the alarm.
 
     This is an as-of join without pairs: alarms and issues are put into one order, and every row
-    takes the latest issue so far. `stuck` names the instants that hold too many issues for a task.
+    takes the latest issue so far. `cuts` divide the bursts that hold too many issues for a task.
     """
     instants = (
         alarms.groupBy(*INCIDENT, F.col("event_ts").alias("ts"))
@@ -43,7 +43,7 @@ def latest_issue_before(
         *INCIDENT, "trans_ts AS ts", "trans_number", f"struct({fields}) AS issue"
     )
     timeline = issues.unionByName(instants, allowMissingColumns=True)
-    order, slices = ["ts", "trans_number", "alarms"], time_slices(timeline, "ts", stuck)
+    order, slices = ["ts", "trans_number", "alarms"], time_slices(timeline, "ts", cuts)
     return (
         running(timeline, INCIDENT, order, slices, maxima={"issue": "issue"})
         .where("alarms IS NOT NULL")

@@ -26,9 +26,13 @@ LAST_NUMBER = 2**63 - 1
 
 _SLICE_SECONDS = (3600, 900, 300, 60, 15, 5, 1)
 _SLICES_PER_PARTITION = 4
-_NUMBERS_PER_BLOCK = 10_000
 _INSTANT = timedelta(microseconds=1)
-_MOST_STUCK_INSTANTS = 64
+_BURST_ROWS = 10_000
+_SAMPLES_OF_A_BURST = 10
+_MOST_CUTS = 16_384
+
+# A place in the order of transactions: a time in microseconds, and a number.
+Cut = tuple[int, int]
 
 
 def slice_width(spark: SparkSession) -> timedelta:
@@ -36,34 +40,47 @@ def slice_width(spark: SparkSession) -> timedelta:
 
     Narrower slices would balance no better and only make more summaries.
     """
-    needed = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = _wanted_slices(spark)
     widths = [timedelta(seconds=seconds) for seconds in _SLICE_SECONDS]
     return next((width for width in widths if timedelta(days=1) / width >= needed), widths[-1])
 
 
-def stuck_instants(transactions: DataFrame, least_rows: int = _NUMBERS_PER_BLOCK) -> list[int]:
-    """The times, in microseconds, on which stuck, coarse or reset clocks have put the most rows.
+def burst_cuts(rows: DataFrame, group: Sequence[str], least_rows: int = _BURST_ROWS) -> list[Cut]:
+    """Where to cut the *bursts*: the slices of time in which a group has `least_rows` or more.
 
-    Runs one job that sketches a single column. Its answer only ever changes how work is divided.
+    A rush makes one, and so does a stuck, coarse or reset clock. The cuts are quantiles of a random
+    sample of the bursts' rows alone, so there are none as a rule, and never more than a few for
+    each shuffle partition. Runs one job, whose answer only ever changes how work is divided.
     """
-    instants = transactions.select(time_cell("trans_ts", _INSTANT).alias("instant")).dropna()
-    (commonest,) = instants.selectExpr(f"approx_top_k(instant, {_MOST_STUCK_INSTANTS})").first()
-    return sorted(instant for instant, rows in commonest if rows >= least_rows)
+    spark, one_in = rows.sparkSession, max(least_rows // _SAMPLES_OF_A_BURST, 1)
+    burst = F.xxhash64(*group, time_cell("trans_ts", slice_width(spark))).alias("burst")
+    sample = (
+        rows.where(f"trans_ts IS NOT NULL AND xxhash64(trans_number) % {one_in} = 0")
+        .select(burst, time_cell("trans_ts", _INSTANT).alias("instant"), "trans_number")
+        .distinct()
+        .withColumn("rows", F.count("*").over(Window.partitionBy("burst")) * one_in)
+    )
+    in_bursts = sample.where(F.col("rows") >= least_rows).orderBy(F.hash("trans_number"))
+    points = sorted(map(tuple, in_bursts.select("instant", "trans_number").take(_MOST_CUTS)))
+    return points[:: max(len(points) // _wanted_slices(spark), 1)]
 
 
-def time_slices(rows: DataFrame, timestamp: str = "trans_ts", stuck: Sequence[int] = ()) -> Column:
+def time_slices(rows: DataFrame, timestamp: str = "trans_ts", cuts: Sequence[Cut] = ()) -> Column:
     """Slices for rows that are ordered by a time and then by `trans_number`.
 
-    The rows on one of the `stuck` instants are ordered by number alone, so they are cut by number.
+    They end where the clock says, and also at the ascending `cuts`, which are searched by halving.
     """
     cell = time_cell(timestamp, slice_width(rows.sparkSession))
-    if not stuck:
+    if not cuts:
         return cell
-    instant = time_cell(timestamp, _INSTANT)
-    passed = sum((instant >= each).cast("int") for each in stuck)
-    block = F.when(instant.isin(*stuck), F.expr(f"trans_number DIV {_NUMBERS_PER_BLOCK}"))
-    parts = {"cell": cell, "passed": passed, "block": block.otherwise(LAST_NUMBER)}
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
+    place = F.array(time_cell(timestamp, _INSTANT), "trans_number")
+    listed = F.expr(f"array({', '.join(f'array({time}L, {number}L)' for time, number in cuts)})")
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(listed, passed + stride - 1) <= place, stride).otherwise(0)
+
+    return F.struct(cell.alias("cell"), F.aggregate(strides, F.lit(0), advance).alias("passed"))
 
 
 def cut_into_slices(
@@ -208,3 +225,7 @@ def numbered(
     """Add each row's `number` in its group, from 1, and running `sums` as `running` does."""
     sums = {number: F.lit(1), **(sums or {})}
     return running(rows, group, order, sums=sums).selectExpr(*rows.columns, *sums)
+
+
+def _wanted_slices(spark: SparkSession) -> int:
+    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))

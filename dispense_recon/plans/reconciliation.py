@@ -16,7 +16,7 @@ from dispense_recon.operators.labelling import booked_crib, label_offers, presen
 from dispense_recon.operators.ledger import Masters
 from dispense_recon.operators.matching import balance_incidents, offer_transactions, weigh_offers
 from dispense_recon.operators.nearest import latest_issue_before
-from dispense_recon.operators.ordered import stuck_instants
+from dispense_recon.operators.ordered import Cut, burst_cuts
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from dispense_recon.operators.roster import check_roster, in_state
 from dispense_recon.operators.schedule import with_report_date
@@ -36,7 +36,7 @@ class Reconciliation:
     Tenants and dates are columns, so one plan covers all tenants and any set of days. Limiting
     `days` limits what is read, and gives exactly those days' rows of the unlimited result. Building
     a plan runs up to three small jobs, which size the roster, bound the search for later versions
-    and look for stuck clocks.
+    and look for bursts.
 
     Example:
         >>> recon = Reconciliation.read(spark, "s3a://fleet/tables", days=Days.of([yesterday]))
@@ -132,10 +132,9 @@ class Reconciliation:
         return self.masters.admit(self.transactions).withColumn("units", units())
 
     @cached_property
-    def stuck_instants(self) -> list[int]:
-        """The times that so many transactions share that they must be ordered in parts."""
-        versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
-        return stuck_instants(versions if relevant is None else versions.where(relevant))
+    def burst_cuts(self) -> list[Cut]:
+        """Where a pair has so many transactions at once that they must be ordered in parts."""
+        return burst_cuts(self._timed_versions(), ["issued_to", "crib_bin"])
 
     def offers(self, *columns: str) -> DataFrame:
         """Open issues and cancellations per date that they can serve, in the ledger or not.
@@ -179,7 +178,7 @@ class Reconciliation:
     def alarms_with_latest_issue(self, *columns: str) -> DataFrame:
         """Each instant at which a pair raised alarms, with the ledger's last `issue` up to then."""
         inputs = self.alarms, self.transactions, self.masters, self.rules
-        return latest_issue_before(*inputs, *columns, stuck=self.stuck_instants)
+        return latest_issue_before(*inputs, *columns, cuts=self.burst_cuts)
 
     def balance(self) -> DataFrame:
         """One row per tenant and incident, with its counts."""
@@ -226,6 +225,11 @@ class Reconciliation:
     def _report_key(self) -> list[str]:
         return [column for column in self.incident_key if column not in PAIR]
 
+    def _timed_versions(self) -> DataFrame:
+        """The relevant versions as they can be read without a shuffle, superseded ones included."""
+        versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
+        return versions if relevant is None else versions.where(relevant)
+
     def _matchable(self) -> DataFrame:
         return self.transactions.withColumnRenamed("issued_to", "employee_id")
 
@@ -237,7 +241,7 @@ class Reconciliation:
         return self.masters.admit(offers).selectExpr(*dict.fromkeys((*offers.columns, *columns)))
 
     def _weigh(self, met: DataFrame) -> DataFrame:
-        return weigh_offers(met, self.incident_key, self.stuck_instants)
+        return weigh_offers(met, self.incident_key, self.burst_cuts)
 
 
 def _behind(details: tuple[str, ...]) -> list[str]:

@@ -14,7 +14,6 @@ from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.jobs.quarantine import REJECTED_ALARMS, with_log_date
 from dispense_recon.jobs.report import REPORT_TABLE
 from dispense_recon.operators.alarms import rejected_alarms
-from dispense_recon.operators.ordered import stuck_instants
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.session import side_by_side
@@ -94,9 +93,8 @@ class _JournalReconciliation(Reconciliation):
     def transactions(self) -> DataFrame:
         return VersionJournal.current(self.versions)
 
-    @cached_property
-    def stuck_instants(self) -> list[int]:
-        return stuck_instants(self.versions)
+    def _timed_versions(self) -> DataFrame:
+        return self.versions
 
 
 def incremental_report_refresh(spark: SparkSession, source: str) -> DataFrame:

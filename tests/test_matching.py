@@ -141,3 +141,13 @@ def test_settlement_carries_a_shortfall_through_many_days(spark, tmp_path):
     settled = one_to_one_settlement(spark, write_source(tmp_path, **{**TABLES, **tables}))
     expected = [*((turn, turn) for turn in range(1, 20)), (20, None)]
     assert rows_of(settled, "alarm_seq", "cancel_number") == expected
+
+
+def test_the_earliest_issues_of_a_burst_are_chosen_across_its_cuts(tables):
+    # Numbers fall as time goes on, and three issues share each instant.
+    start = at("2024-03-10 08:00")
+    issues = [issue(30_000 - n, start + timedelta(microseconds=n // 3)) for n in range(30_000)]
+    recon = Reconciliation(tables(event_log=[alarm(start)] * 10_000, crib_transactions=issues))
+    in_order = sorted((row["trans_ts"], row["trans_number"]) for row in issues)
+    assert len(recon.burst_cuts) > 10
+    assert rows_of(recon.no_drops(), "trans_ts", "trans_number") == in_order[:10_000]

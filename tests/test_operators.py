@@ -14,11 +14,11 @@ from dispense_recon.operators.baskets import co_occurrences
 from dispense_recon.operators.graphs import connected_components, trace_to_roots
 from dispense_recon.operators.ordered import (
     SLICE,
+    burst_cuts,
     cut_into_slices,
     numbered,
     running,
     slice_width,
-    stuck_instants,
     time_slices,
     with_neighbours,
     with_previous,
@@ -62,10 +62,10 @@ def many_ranges(spark_settings):
         yield
 
 
-@pytest.mark.parametrize("cut", ["by the clock", "also by number", "into ranges"])
+@pytest.mark.parametrize("cut", ["by the clock", "also within bursts", "into ranges"])
 def test_running_aggregates_equal_the_plain_window(events, many_ranges, cut):
-    stuck = stuck_instants(events, 5) if cut == "also by number" else []
-    slices = None if cut == "into ranges" else time_slices(events, stuck=stuck)
+    cuts = burst_cuts(events, ["key"], 5) if cut == "also within bursts" else []
+    slices = None if cut == "into ranges" else time_slices(events, cuts=cuts)
     rare = F.expr("IF(amount = 3, struct(trans_ts, trans_number), NULL)")
     aggregates = {"sums": {"total": "amount"}, "maxima": {"latest": rare}}
     sliced = running(events, ["key"], ORDER, slices, **aggregates)
@@ -102,12 +102,22 @@ def test_a_long_history_has_no_more_summaries_than_the_shuffle_has_partitions(sp
 
 
 def test_neither_a_reset_nor_a_stuck_clock_makes_one_large_slice(events):
-    stuck = stuck_instants(events, 100)
-    sizes = events.where("key = 'hot'").groupBy(time_slices(events, stuck=stuck)).count()
-    assert len(stuck) == 2
+    cuts = burst_cuts(events, ["key"], 50)
+    sizes = events.where("key = 'hot'").groupBy(time_slices(events, cuts=cuts)).count()
     assert sizes.agg(F.max("count") / F.sum("count")).first()[0] < 0.15
 
 
+def test_a_burst_on_different_instants_is_cut_evenly_and_a_crowd_is_not_cut(spark):
+    second = "TIMESTAMP_NTZ'2024-03-10 08:00' + make_dt_interval(0, 0, 0, id * id / 1e10)"
+    rush = spark.range(100_000).selectExpr("id AS trans_number", f"{second} AS trans_ts")
+    assert burst_cuts(rush.withColumn("key", F.col("trans_number") % 5000), ["key"], 1000) == []
+
+    burst = rush.withColumn("key", F.lit(0))
+    cuts = burst_cuts(burst, ["key"], 1000)
+    sizes = rows_of(burst.groupBy(time_slices(burst, cuts=cuts)).count(), "count")
+    assert len(cuts) < 40 and max(sizes) < (6000,)
+
+
 @pytest.mark.parametrize(("partitions", "seconds"), [(8, 900), (200, 60), (50_000, 1)])
 def test_slices_get_narrower_as_the_shuffle_gets_wider(spark, spark_settings, partitions, seconds):
     with spark_settings({"spark.sql.shuffle.partitions": str(partitions)}):
