@@ -43,12 +43,18 @@ class Element:
     article: Element | None = None
     unseen: bool = False
     in_link: bool = False
+    furniture: bool = False
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
 
+    @property
+    def own_link_chars(self) -> int:
+        """Those of its own characters that count as link text."""
+        return self.own_chars if self.in_link or self.furniture else 0
+
 
 @dataclass(frozen=True)
 class Page:
@@ -66,15 +72,21 @@ def parse_page(html: str) -> Page:
     reader = _Reader()
     reader.feed(html)
     reader.close()
-    for element in reversed(reader.page.elements):
-        element.chars += element.own_chars
-        element.link_chars += element.own_chars * element.in_link
+    count_contents(reader.page.elements)
+    return reader.page
+
+
+def count_contents(elements: list[Element]) -> None:
+    """Sum up what lies inside each element. All that is `furniture` counts as links."""
+    for element in elements:
+        element.chars, element.tags, element.link_tags = element.own_chars, 0, 0
+        element.link_chars = element.own_link_chars
+    for element in reversed(elements):
         if parent := element.parent:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.tags += element.tags + 1
-            parent.link_tags += element.link_tags + (element.tag == "a")
-    return reader.page
+            parent.link_tags += element.link_tags + (element.tag == "a" or element.furniture)
 
 
 class _Reader(HTMLParser):

@@ -1,35 +1,62 @@
 """Extracting the main text of web pages by composite text density.
 
 The method is that of Sun, Song and Liao, "DOM based content extraction via text density" (2011).
-Density tells prose from links, but not from an advert or a comment in plain words, so the parts
-that a page itself marks as such are no candidates.
+
+1. Every element gets a *density*: its characters per tag, scaled down by its share of links.
+2. Its *density sum* adds up the densities of its children.
+3. The container with the largest sum is the heart of the content, and the lowest density on its
+   path to the body is the *threshold* for what else belongs to it.
+
+An advert or a comment in plain words is as dense as prose. A whole block that the page itself calls
+one is therefore counted as link text. A name removes nothing; it only lowers a density.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispense_recon.llm.html_tree import CONTAINERS, PROSE, Element, parse_page
+from dispense_recon.llm.html_tree import (
+    BLOCKS,
+    CONTAINERS,
+    HEADINGS,
+    PROSE,
+    Element,
+    count_contents,
+    parse_page,
+)
 from dispense_recon.llm.tasks import apply_to_texts
 
-# Tags, and words in a class, id or role, with which pages mark what surrounds their content.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog footer header"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+# The tags, and the whole classes, ids or roles, by which pages call a block their furniture.
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_NAME = (
+    "(?:(?:main|page|reader|site|top|user)[-_]?)?(?:{})s?"
+    "(?:[-_]?(?:area|banner|bar|box|button|container|link|list|notice|post|section|slot)s?)?"
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as `has-sidebar` or `tag-social` say something about the content itself.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-# A subtree apart from the best one is content too if it has this share of its density sum.
-_RIVAL_SHARE = 0.5
+_FURNITURE = "ad advert advertisement comment cookie newsletter promo share sponsored".split()
+# Inside an article, these may just as well name a part of it.
+_OUTER_FURNITURE = (
+    "alert banner breadcrumb complementary consent contentinfo copyright dialog discussion footer"
+    " header masthead menu modal nav navigation notice pagination popup related replies sidebar"
+    " signup social subscribe toolbar widget"
+).split()
+_NAME_IN_ARTICLE = re.compile(_NAME.format("|".join(_FURNITURE)), re.IGNORECASE)
+_NAME_OUTSIDE = re.compile(_NAME.format("|".join(_FURNITURE + _OUTER_FURNITURE)), re.IGNORECASE)
+
+
+class Densities(NamedTuple):
+    """A page's measures: each element's density and density sum, and what follows from them."""
+
+    density: dict[Element, float]
+    sums: dict[Element, float]
+    best: Element
+    threshold: float
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -68,6 +95,20 @@ def composite_density(
     return chars / tags * math.log(chars / link_chars * tags / link_tags, base)
 
 
+def measure_densities(elements: list[Element]) -> Densities:
+    """Measure all elements of a page. An element's own text counts as one more child."""
+    link_share = elements[0].link_chars / max(elements[0].chars, 1)
+    density, sums = {}, {}
+    for each in elements:
+        counts = each.chars, each.tags, each.link_chars, each.link_tags
+        density[each] = composite_density(*counts, link_share)
+        sums[each] = composite_density(each.own_chars, 0, each.own_link_chars, 0, link_share)
+        if each.parent:
+            sums[each.parent] += density[each]
+    best = max((each for each in elements if each.tag in CONTAINERS), key=sums.get)
+    return Densities(density, sums, best, min(map(density.get, _lineage(best))))
+
+
 def _main_texts(pages: pa.Array) -> list[str]:
     return [main_text(html or "") for html in pages.to_pylist()]
 
@@ -75,61 +116,68 @@ def _main_texts(pages: pa.Array) -> list[str]:
 def _content(elements: list[Element]) -> set[Element]:
     """The elements whose own text is content.
 
-    The best container is the one whose children's densities have the largest sum. The threshold is
-    the lowest density on the path from it to the body. Other large subtrees are added if their own
-    path stays at the threshold. Short blocks, such as headings, fall below any threshold; they are
-    kept inside and beside the best subtree, where only lists of links are held to it.
+    Short blocks, such as headings, fall below any threshold. Inside the chosen subtrees it is
+    applied only to blocks of mostly link text, which go unless something in them is dense.
     """
-    candidates = _without_furniture(elements)
-    density, sums = _densities(candidates)
-    best = max((each for each in candidates if each.tag in CONTAINERS), key=sums.get)
-    path = set(_lineage(best))
-    threshold = min(map(density.get, path))
-    root = best.article or best
-
-    reached, content = {None}, set()
-    for element in candidates:
-        is_dense = density[element] >= threshold
-        if element.parent in content or _continues(element, root):
-            if is_dense or not _is_link_list(element):
-                content.add(element)
-        elif element.parent in reached and is_dense:
-            reached.add(element)
-            rivals = not best.article and sums[element] >= _RIVAL_SHARE * sums[best]
-            if element is root or (rivals and element not in path):
+    _mark_furniture(elements)
+    measures = measure_densities(elements)
+    is_dense = {each: measures.density[each] > measures.threshold for each in elements}
+    for element in reversed(elements[1:]):
+        is_dense[element.parent] |= is_dense[element]
+    tops, content = _chosen_subtrees(elements, measures), set()
+    for element in elements:
+        if element in tops or element.parent in content:
+            if is_dense[element] or not _is_link_block(element):
                 content.add(element)
-    return set() if root.link_chars == root.chars and _is_link_list(root) else content
+    return content
 
 
-def _densities(elements: list[Element]) -> tuple[dict[Element, float], dict[Element, float]]:
-    """Each element's density, and the sum of its children's. Its own text counts as a child."""
-    link_share = elements[0].link_chars / max(elements[0].chars, 1)
-    density, sums = {}, {None: 0.0}
-    for each in elements:
-        counts = each.chars, each.tags, each.link_chars, each.link_tags
-        density[each] = composite_density(*counts, link_share)
-        sums[each] = composite_density(each.own_chars * (not each.in_link), 0, 0, 0, link_share)
-        sums[each.parent] += density[each]
-    return density, sums
+def _chosen_subtrees(elements: list[Element], measures: Densities) -> set[Element]:
+    """The best container or the article around it, and what else carries on its text.
 
+    Another container does if the way down to it never falls below the threshold, and it is either
+    a run of such dense blocks or as dense as the best. Where that puts several side by side and one
+    is the article under the page's headline, the others are taken for what readers wrote about it.
+    """
+    density, _, best, threshold = measures
+    headlines = (each for each in elements if each.tag == "h1" and density[each] > 0)
+    story = next((headline.article for headline in headlines), None)
+    if story:
+        threshold = min(threshold, *map(density.get, _lineage(story)))
+    reached, dense_blocks = {None}, Counter()
+    for element in elements:
+        if element.parent in reached and density[element] >= threshold:
+            reached.add(element)
+            dense_blocks[element.parent] += element.tag in BLOCKS
+
+    tops = {best.article or best}
+    for element in reached.difference([None], _lineage(best)):
+        is_prose = dense_blocks[element] > 1 or density[element] >= density[best]
+        if element.tag in CONTAINERS and (is_prose or element is story):
+            tops.add(element)
+    if article := story if story in tops else best.article:
+        return {article}
+    return tops.union(element for element in elements if _continues(element, best))
 
-def _continues(element: Element, root: Element) -> bool:
-    """Whether an element is a heading or paragraph beside the content, or another section of it."""
-    if element.parent is not root.parent or root.tag in ("article", "main"):
+
+def _continues(element: Element, best: Element) -> bool:
+    """Whether an element is a heading or paragraph beside the best, or another section like it."""
+    if element.parent is not best.parent or best.tag in ("body", "main"):
         return False
-    kind = root.attributes.get("class")
-    alike = element.tag == root.tag and element.attributes.get("class") == kind
-    titles = element.tag == "h1" or (element.tag in PROSE and root.parent.tag != "body")
-    return titles or (alike and (root.tag == "section" or bool(kind)))
+    kind = best.attributes.get("class")
+    alike = element.tag == best.tag and element.attributes.get("class") == kind
+    titles = element.tag == "h1" or (element.tag in PROSE and best.parent.tag != "body")
+    return titles or (alike and (best.tag == "section" or bool(kind)))
 
 
-def _is_link_list(element: Element) -> bool:
+def _is_link_block(element: Element) -> bool:
     groups = element.tag in CONTAINERS or element.tag in ("ol", "table", "ul")
-    return groups and element.link_tags > 1 and 2 * element.link_chars > element.chars
+    lists_links = groups and element.link_tags > 1 and 2 * element.link_chars > element.chars
+    return element.furniture or lists_links
 
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """The elements outside menus, headers, footers, adverts, forms and comments.
+def _mark_furniture(elements: list[Element]) -> None:
+    """Count menus, headers, footers, adverts, forms and comments as link text.
 
     Some pages wrap everything in a form or in a box with a misleading name. Such a wrapper is told
     by holding most of the text and also the main element or heading.
@@ -140,22 +188,19 @@ def _without_furniture(elements: list[Element]) -> list[Element]:
             if ancestor in wrappers:
                 break
             wrappers.add(ancestor)
-    kept = {None: None}
-    for element in elements:
+    for element in elements[1:]:
         wraps = element in wrappers and (element.article or 2 * element.chars > elements[0].chars)
-        is_furniture = element.tag in _FURNITURE_TAGS or (_is_marked(element) and not wraps)
-        if element.parent in kept and not is_furniture:
-            kept[element] = None
-    return list(kept)[1:]
+        element.furniture = element.parent.furniture or (not wraps and _is_named(element))
+    count_contents(elements)
 
 
-def _is_marked(element: Element) -> bool:
-    if element.tag == "form" or (element.tag == "header" and not element.article):
+def _is_named(element: Element) -> bool:
+    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not element.article):
         return True
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
-    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)) if names else ()
-    in_code = element.block.tag == "pre"
-    return not in_code and not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    if element.tag not in BLOCKS or element.tag in HEADINGS:
+        return False
+    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role")))).split()
+    return any(map((_NAME_IN_ARTICLE if element.article else _NAME_OUTSIDE).fullmatch, names))
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

@@ -2,13 +2,22 @@
 
 import html
 import math
+import random
 import re
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dispense_recon.llm.main_text import composite_density, extract_main_text, main_text
+from dispense_recon.llm import main_text as extraction
+from dispense_recon.llm.html_tree import parse_page
+from dispense_recon.llm.main_text import (
+    composite_density,
+    extract_main_text,
+    main_text,
+    measure_densities,
+)
 from dispense_recon.llm.queries import page_main_texts
 from tests.comparing import rows_of
 from tests.llm.corpus import ordered, plan_of, prose, table, with_clashing_columns
@@ -45,6 +54,19 @@ LAYOUTS = {
     "open tags": f"<head><title>Site</title><body><nav>{LINKS}</nav></i></div><div>{TITLE}"
     + "".join(f"<p><b>{text}" for text in BLOCKS[1:]),
     "bare": STORY,
+    "named sections": f"{LINKS}<article>{TITLE}<section id=related-work>{FIRST}</section>"
+    f"<section id=discussion>{SECOND}</section></article>",
+    "a named heading": f"{LINKS}<div><h2 class=section-header>{BLOCKS[0]}</h2>{FIRST}{SECOND}",
+    "a body that can be shared": f"{LINKS}<article>{TITLE}"
+    f"<div class='entry-content share-enabled'>{FIRST}{SECOND}</div></article>",
+    "open for comments": f"{LINKS}<article class='post comments-open'><h2>{BLOCKS[0]}</h2>"
+    f"{FIRST}{SECOND}</article>",
+    "a named link": f"<article>{STORY.replace('w2x7 ', '<a class=social-link href=/>w2x7</a> ')}",
+    "a longer discussion": f"{LINKS}<article>{STORY}</article><div id=discussion>{RANTS}</div>",
+    "a longer nameless thread": f"{LINKS}<article>{STORY}</article><div>{RANTS}</div>",
+    "comments inside": f"{LINKS}<article>{STORY}<div class=comment-list>{RANTS}</div></article>",
+    "a short second column": f"<div>{LINKS}</div><div><div class=left>{TITLE}{FIRST}</div></div>"
+    f"<div>{LINKS}</div><div><div class=right>{SECOND}</div></div>",
 }
 
 
@@ -61,6 +83,50 @@ def test_density_follows_the_published_formula_and_falls_with_links():
     assert expected < composite_density(90, 6, 0, 0, 0.25)
 
 
+def test_densities_best_subtree_and_threshold_equal_a_plain_recursion():
+    chance = random.Random(8)
+
+    def markup(depth: int) -> str:
+        kind = chance.choice(["div", "div", "p", "a"] if depth else ["p", "a"])
+        if kind == "div":
+            return f"<div>{''.join(markup(depth - 1) for _ in range(chance.randint(1, 4)))}</div>"
+        return f"<{kind} href='/'>{'x' * chance.randint(1, 400)}</{kind}>"
+
+    def counts(node) -> tuple[int, int, int, int]:
+        inside = [*node.iter()][1:]
+        link_chars = sum(len(link.text) for link in node.iter("a"))
+        links = sum(each.tag == "a" for each in inside)
+        return len("".join(node.itertext())), len(inside), link_chars, links
+
+    def descend(node, share: float, lowest: float = math.inf):
+        density = composite_density(*counts(node), share)
+        total = sum(composite_density(*counts(child), share) for child in node)
+        yield density, total, min(lowest, density), list(node.iter("p"))
+        for child in node:
+            yield from descend(child, share, min(lowest, density))
+
+    for _ in range(60):
+        page = f"<body>{markup(4)}{markup(4)}{markup(4)}</body>"
+        body = ElementTree.fromstring(page)
+        plain = list(descend(body, counts(body)[2] / counts(body)[0]))
+        _, largest_sum, threshold, paragraphs = max(plain, key=lambda node: node[1])
+        found = measure_densities(parse_page(page).elements)
+        assert list(found.density.values()) == pytest.approx([node[0] for node in plain])
+        assert (found.sums[found.best], found.threshold) == pytest.approx((largest_sum, threshold))
+        dense = (each.text for each in paragraphs if len(each.text) > threshold)
+        assert set(dense) <= set(main_text(page).split("\n"))
+
+
+@pytest.mark.parametrize("layout", ["semantic tags", "named boxes", "nameless boxes", "table"])
+def test_tags_and_names_alone_do_not_find_the_article(monkeypatch, layout):
+    monkeypatch.setattr(extraction, "composite_density", lambda *counts: 1.0)
+    teasers = "<div>" + "<div>More</div>" * 9 + "</div>"
+    page = LAYOUTS[layout].replace("h1>", "h2>") + teasers
+    assert main_text(page).split("\n") != BLOCKS
+    monkeypatch.undo()
+    assert main_text(page).split("\n") == BLOCKS
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> a&amp;b\n\t&lt;c&gt; &#233;<i>t</i>&#xE9; <a href=x>d</a>&nbsp;e </p><p> </p><p>f"
     assert main_text(page) == "a&b <c> été d e\nf"
