@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dispense_recon.llm.chat_template import BEGIN, ChatTemplate, Segment, chat_template, splice
 from dispense_recon.llm.tasks import Columns, in_batches, map_partitions, rows_in
+from dispense_recon.operators.joins import lookup
 
 _PLACE = "conv_id long, section long, part int"
 _FORMATTED = f"{_PLACE}, whole boolean, input_ids array<int>, loss_mask array<boolean>, text string"
@@ -32,10 +33,11 @@ def format_conversations(
     """Assemble rows of `conv_id`, `turn`, `role` and `text` into sequences to train on.
 
     Returns `conv_id`, `section`, `part`, `whole`, `input_ids`, `loss_mask` and the rendered `text`,
-    in the template of `chat_template`. A long conversation is spread over tasks in sections of
-    `section_turns` turn numbers, and a section is cut between turns once a part has `part_tokens`.
-    An ordinary one is part 0 of section 0 and nothing else, and that row is marked `whole`. Each
-    row begins like a conversation, and no turn is ever cut.
+    in the template of `chat_template`. A conversation is one sequence, which depends on the order
+    of its turns alone. An ordinary one is also one row, which is marked `whole`. A long one is
+    spread over tasks in sections of `section_turns` turn numbers, and a section is stored in parts
+    of whole turns and about `part_tokens`. Its rows, ordered by section with null last and then by
+    part, join into its sequence: only the first has the opening marker.
 
     Turns are ordered by `turn` with nulls last, then by role and text. Repeated rows all appear. A
     null role or text counts as empty, and null ids are one conversation. Other columns are ignored.
@@ -47,9 +49,7 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    # A row without a role tells section 0 that there are others, which spares the texts a join.
-    spread = rows.where("section IS DISTINCT FROM 0").select("conv_id").distinct()
-    rows = rows.unionByName(spread.withColumn("section", F.lit(0)), allowMissingColumns=True)
+    rows = rows.unionByName(_notices(rows), allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.isnotnull("role"), F.asc_nulls_last("turn"), "role", "text"
     )
@@ -90,6 +90,18 @@ def conversation_digests(formatted: DataFrame, vocabulary_path: str) -> DataFram
     )
 
 
+def _notices(turns: DataFrame) -> DataFrame:
+    """A row without a role for each section of a conversation with several: whether it `opens` it.
+
+    These travel with the turns, which spares the texts a join.
+    """
+    sections = turns.select("conv_id", "section", F.struct("conv_id").alias("key")).distinct()
+    spread = sections.groupBy("key").agg(F.min("section").alias("first"), F.count("*").alias("n"))
+    return lookup(sections, spread.where("n > 1"), ["key"]).selectExpr(
+        "conv_id", "section", "section <=> first AS opens"
+    )
+
+
 def _assemble(
     batches: Iterator[pa.RecordBatch], vocabulary: bytes, part_tokens: int
 ) -> Iterator[Columns]:
@@ -101,8 +113,9 @@ def _assemble(
             is_notice = first["role"] is None
             parts = _parts(rows if is_notice else chain([first], rows), template, part_tokens)
             for part, (segments, is_last) in enumerate(parts):
-                ids, mask = splice([template.marker(BEGIN), *segments])
-                whole = section == part == 0 and is_last and not is_notice
+                opens = part == 0 and (not is_notice or first["opens"])
+                ids, mask = splice([template.marker(BEGIN), *segments] if opens else segments)
+                whole = opens and is_last and not is_notice
                 place = {"conv_id": conv_id, "section": section, "part": part, "whole": whole}
                 yield place | {"input_ids": ids, "loss_mask": mask, "text": template.render(ids)}
 

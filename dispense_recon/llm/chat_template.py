@@ -10,11 +10,12 @@ are escaped as well, so that the rendered string is as unambiguous as the ids.
 import base64
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import regex
 import tiktoken
 
 BEGIN = "<s>"
@@ -34,8 +35,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NEEDS_BACKSLASH = re.compile(rf"\\|(?={'|'.join(map(re.escape, MARKERS))}).")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _OPENED_BY = {opening: role for role, (opening, _) in ROLE_MARKERS.items()}
-# The encoder's pattern matcher overflows on far longer runs of one kind of character.
-_ENCODED_AT_ONCE = 1 << 15
+# The encoder's own matcher overflows on far longer runs of one kind of character. A longer text is
+# therefore split here by the same pattern, which gives the same ids.
+_SPLIT_BY_ENCODER = 1 << 15
+_PIECE = regex.compile(SPLIT_PATTERN)
 
 
 class Segment(NamedTuple):
@@ -84,6 +87,7 @@ class ChatTemplate:
     def __init__(self, vocabulary: bytes) -> None:
         entries = map(bytes.split, vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._ranks = ranks
         self.first_reserved = max(ranks.values()) + 1
         self.reserved = {marker: self.first_reserved + n for n, marker in enumerate(MARKERS)}
         self._encoding = tiktoken.Encoding(
@@ -119,9 +123,17 @@ class ChatTemplate:
                 yield Turn(_OPENED_BY.get(marker, name), self._decode(inside), trained)
 
     def _encode(self, text: str) -> list[int]:
-        text, step = escape(text), _ENCODED_AT_ONCE
-        stretches = (text[start : start + step] for start in range(0, len(text), step))
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, stretches)))
+        text = escape(text)
+        if len(text) <= _SPLIT_BY_ENCODER:
+            return self._encoding.encode_ordinary(text)
+        pieces = (found[0] for found in _PIECE.finditer(text))
+        return list(chain.from_iterable(map(self._unsplit_encoding.encode_ordinary, pieces)))
+
+    @cached_property
+    def _unsplit_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def _decode(self, ids: np.ndarray) -> str:
         return unescape(self.render(ids))

@@ -3,17 +3,27 @@
 All turns here are made up for the tests.
 """
 
+import base64
 import hashlib
+import random
 from itertools import groupby
 from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dispense_recon.llm.chat import conversation_digests, format_conversations, read_turns
-from dispense_recon.llm.chat_template import MARKERS, chat_template, escape, splice, unescape
-from dispense_recon.llm.queries import CHAT_VOCABULARY
+from dispense_recon.llm.chat_template import (
+    MARKERS,
+    SPLIT_PATTERN,
+    chat_template,
+    escape,
+    splice,
+    unescape,
+)
+from dispense_recon.llm.queries import CHAT_VOCABULARY, formatted_conversation_figures
 from dispense_recon.llm.tokens import vocabulary_file
 from tests.comparing import rows_of
 from tests.llm.corpus import ordered, table, with_clashing_columns
@@ -98,12 +108,41 @@ def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
     rows = [(conv_id, n, "assistant", "ok") for conv_id, turns in numbers.items() for n in turns]
     rows += [(6, 0, "user", "long " * 60), (6, 1, "assistant", "ok"), (7, 0, "user", "long " * 60)]
     formatted = format_conversations(table(spark, TURNS, rows), VOCABULARY, 4, 50)
-    assert rows_of(formatted.where("whole"), "conv_id") == [(1,), (7,)]
+    assert rows_of(formatted.where("whole"), "conv_id") == [(1,), (5,), (7,)]
     assert rows_of(conversation_digests(formatted, VOCABULARY), *FIGURES) == digested_plainly(rows)
     said = ordered((conv_id, role, text) for conv_id, _, role, text in rows)
     assert rows_of(read_turns(formatted, VOCABULARY), "conv_id", "role", "text") == said
 
 
+def test_the_joined_sequence_depends_on_neither_turn_numbers_nor_limits(spark):
+    said = [("user", "Why? " * 40), ("assistant", "Because."), ("user", "Oh"), ("assistant", "Yes")]
+    numberings = [(0, 1, 2, 3), (1022, 1023, 1024, 1025), (-5000, 7, 10**12, None)]
+    rows = [
+        (conv_id or None, number, *turn)
+        for conv_id, numbers in enumerate(numberings)
+        for number, turn in zip(numbers, said, strict=True)
+    ]
+    sequences = set()
+    for limits in [(), (2, 5)]:
+        parts = format_conversations(table(spark, TURNS, rows), VOCABULARY, *limits).collect()
+        parts.sort(key=lambda row: (row.conv_id or 0, row.section is None, row.section, row.part))
+        for _, rows_of_one in groupby(parts, lambda row: row.conv_id):
+            ids, masks, texts = zip(*(row[-3:] for row in rows_of_one), strict=True)
+            sequences.add((tuple(sum(ids, [])), tuple(sum(masks, [])), "".join(texts)))
+    ((_, _, text),) = sequences
+    assert text.startswith("<s>[INST]Why?") and text.count("<s>") == 1
+
+
+def test_a_long_text_gets_the_tokenizers_own_ids():
+    vocabulary, chance = Path(VOCABULARY).read_bytes(), random.Random(1)
+    entries = map(bytes.split, vocabulary.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    parts = ["inter", "national", "'s", " ", "  ", "\n", "é", "12", "?!", "\x1c", "\u00a0"]
+    text = "".join(chance.choices(parts, k=100_000))
+    assert chat_template(vocabulary).segments("user", text)[1].ids == plain.encode_ordinary(text)
+
+
 def test_an_empty_table_stays_empty(spark):
     formatted = format_conversations(table(spark, TURNS, []), VOCABULARY)
     assert conversation_digests(formatted, VOCABULARY).collect() == []
@@ -111,5 +150,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_sample_conversations_read_back_whole(spark, medium_sample):
     turns = spark.read.parquet(f"{medium_sample}/conversations.parquet")
-    digests = conversation_digests(format_conversations(turns, VOCABULARY), VOCABULARY)
+    digests = formatted_conversation_figures(turns)
     assert rows_of(digests, *FIGURES) == digested_plainly(rows_of(turns))
