@@ -1,40 +1,16 @@
 """Groups of linked nodes."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dispense_recon.llm.tasks import Columns, map_partitions, settle
+from dispense_recon.llm.tasks import settle
 from dispense_recon.operators.graphs import connected_components
 
-TASK_LINKS = 500_000
-
 
-def label_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def label_components(links: DataFrame) -> DataFrame:
     """Each `node` of the links from `a` to `b`, with the node that stands for its `component`.
 
-    The links are counted first. Up to `task_links` of them are joined up by one task, which saves
-    a dozen shuffles of next to no data. More are contracted in distributed passes.
+    The links are contracted in distributed passes, however few or many they are.
     """
     links = settle(links.select("a", "b"), "links")
-    if links.count() <= task_links:
-        labels = map_partitions(links.coalesce(1), _join_up, "node long, component long")
-    else:
-        nodes = links.selectExpr("explode(array(a, b)) AS node").distinct()
-        labels = connected_components(nodes, links)
-    return settle(labels, "components")
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Hook each root under the lowest root that it is linked to, and shorten the paths, in turn."""
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    nodes, links = np.unique(np.vstack([np.empty((0, 2), np.int64), *ends]), return_inverse=True)
-    roots, links = np.arange(len(nodes)), links.reshape(-1, 2)
-    while len(links := links[links[:, 0] != links[:, 1]]):
-        np.minimum.at(roots, links.max(axis=1), links.min(axis=1))
-        while not np.array_equal(roots, above := roots[roots]):
-            roots = above
-        links = roots[links]
-    yield {"node": nodes, "component": nodes[roots]}
+    nodes = links.selectExpr("explode(array(a, b)) AS node").distinct()
+    return settle(connected_components(nodes, links), "components")

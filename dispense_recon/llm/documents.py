@@ -1,7 +1,8 @@
 """What the operators on documents share.
 
 A table of documents has an integer `doc_id` and a `text`, and any other columns. Either may be null
-and ids may repeat, so findings about a document are keyed by its id and a hash of its text.
+and ids may repeat, so findings about a document are keyed by 128 bits: its id and a
+64-bit hash of its text, or two such hashes if it has no id.
 """
 
 from typing import NamedTuple
@@ -18,8 +19,8 @@ def key_columns() -> list[Column]:
     """The columns of `KEY`, neither of which is ever null."""
     doc_id = F.col("doc_id").cast("long")
     return [
-        F.coalesce(doc_id, F.lit(0)).alias("key_id"),
-        F.hash("text", doc_id.isNull()).alias("key_text"),
+        F.coalesce(doc_id, F.xxhash64(F.lit(1), "text")).alias("key_id"),
+        F.xxhash64("text", doc_id.isNull()).alias("key_text"),
     ]
 
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispense_recon.llm.components import TASK_LINKS, label_components
+from dispense_recon.llm.components import label_components
 from dispense_recon.llm.documents import KEY, corpus_size, with_findings, wrapped
 from dispense_recon.llm.occurrences import Hashed, occurrences
 from dispense_recon.llm.signatures import prefix_signatures
@@ -39,7 +39,7 @@ from dispense_recon.llm.words import ranges, run_hashes, split_words, sum_runs
 from dispense_recon.operators.joins import lookup
 
 _SETS = (
-    "doc_id long, key_id long, key_text int, size long, fingerprint binary, shingles array<long>"
+    "doc_id long, key_id long, key_text long, size long, fingerprint binary, shingles array<long>"
 )
 _INDEX = "node long, size long, typicality double, shingles array<long>, signatures array<long>"
 _TILE = ("low", "high")
@@ -56,7 +56,6 @@ class JaccardJoin:
     # Shingles in more sets than the first limit are indexed in pairs, beyond the second in triples.
     class_limits: tuple[int, ...] = (16, 4096)
     block_shingles: int = 250_000
-    task_links: int = TASK_LINKS
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.ratio <= 1:
@@ -116,12 +115,12 @@ def _grouped(docs: DataFrame, join: JaccardJoin, count_links: bool = False) -> D
     )
     index = _index(nodes.select("node", "size", "shingles"), join)
     pivots = _pivots(index)
-    around_pivots = label_components(_pivot_links(index, pivots, join), join.task_links)
+    around_pivots = label_components(_pivot_links(index, pivots, join))
     tiles = _tiles(index, pivots, around_pivots, join)
     remaining = map_groups(tiles, _TILE, partial(_verify_tile, join=join), "a long, b long")
 
     labelled = nodes.selectExpr("fingerprint", "rows", "leader", "node")
-    for labels in (around_pivots, label_components(remaining, join.task_links)):
+    for labels in (around_pivots, label_components(remaining)):
         labelled = lookup(labelled, labels, ["node"], "left")
         labelled = labelled.withColumn("node", F.coalesce("component", "node")).drop("component")
     groups = labelled.groupBy("node").agg(

@@ -36,13 +36,13 @@ _ENTRY = np.dtype(
         ("bucket", "<u4"),
         ("counted", "?"),
         ("key_id", "<i8"),
-        ("key_text", "<i4"),
+        ("key_text", "<i8"),
         ("position", "<i4"),
     ]
 )
 _HASH_BYTES = _ENTRY["hash"].itemsize
 _BLOCKS = "bucket long, found boolean, hashes binary, details binary"
-_OCCURRENCES = "key_id long, key_text int, position int"
+_OCCURRENCES = "key_id long, key_text long, position int"
 
 
 class Hashed(NamedTuple):

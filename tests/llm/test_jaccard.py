@@ -147,11 +147,10 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("task_links", [0, 1000], ids=["distributed", "in one task"])
-def test_components_are_the_same_either_way(spark, task_links):
+def test_a_path_a_star_and_a_loop_each_become_one_component(spark):
     path = random.Random(6).sample(range(20), 20)
     links = [*zip(path, path[1:]), *((n, 109) for n in range(100, 109)), (200, 200)]
-    labels = dict(rows_of(label_components(table(spark, "a long, b long", links), task_links)))
+    labels = dict(rows_of(label_components(table(spark, "a long, b long", links))))
     for group in (set(path), set(range(100, 110)), {200}):
         (label,) = {labels.pop(node) for node in group}
         assert label in group
