@@ -6,6 +6,7 @@ a sampling rate for every document so that the expected tokens per domain meet t
 Everything runs in Spark's own functions, and only a few numbers per domain leave the executors.
 """
 
+import logging
 import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
@@ -20,12 +21,15 @@ from dispense_recon.llm.sampling import sample_per_class
 from dispense_recon.llm.words import words_of
 from dispense_recon.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The classifier is broadcast. With these bounds it takes at most 34 MB.
 FEATURES = 1 << 16
 MAX_DOMAINS = 64
 
 _SMOOTHING = 0.5
 _STEPS_BETWEEN_STORES = 10
+_NOTABLE_MISS = 0.005
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     corpus. Targets that cannot be met are thus approached as closely as possible. The weights are
     shared out among the domains that the classifier knows; if none of those has any, the mix stays
     as it is. `copies` is the rate rounded up or down by a hash of the row, so that it is right on
-    average and the same in every run.
+    average and the same in every run. A fit that does not settle or misses a target logs a warning.
 
     A null text or one without words has the prior as its posterior, and the rate 0. Repeated rows
     all count and get the same result. Rows with a null or shared id are documents like any other.
@@ -126,7 +130,7 @@ def _rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> D
 
 
 def _feature(word: str) -> Column:
-    return F.pmod(F.hash(word), F.lit(FEATURES)).alias("feature")
+    return F.when(F.isnotnull(word), F.pmod(F.hash(word), F.lit(FEATURES))).alias("feature")
 
 
 def _memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -188,6 +192,11 @@ def _fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) ->
         before, expected = expected, _sums(drawn, [F.col("drawn") * share for share in shares])
         if max(map(abs, map(operator.sub, expected, before))) <= mixture.tolerance * budget:
             break
+    else:
+        log.warning("the mixing rates had not settled after %d steps", mixture.max_steps)
+    miss, domain = max(zip(map(abs, map(operator.sub, expected, targets)), domains, strict=True))
+    if miss > _NOTABLE_MISS * budget:
+        log.warning("%s misses its target by %.1f%% of the budget", domain, 100 * miss / budget)
     return members.withColumn("rate", rate)
 
 

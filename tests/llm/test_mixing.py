@@ -1,6 +1,8 @@
 """The fitted rates give each domain its share of the tokens."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -90,6 +92,32 @@ def test_odd_rows_all_count_and_are_drawn_as_often_as_their_rates_say(spark, row
     assert ordered((n, len(words(text))) for n, text in kept) == expected
 
 
+def test_posteriors_equal_plain_naive_bayes_and_an_empty_text_gets_the_prior(spark, rows):
+    labelled = list(enumerate(DOMAINS))[::10]
+    classifier = fit_domain_classifier(documents(spark, rows), table(spark, LABELS, labelled))
+    seen = Counter((domain, word) for n, domain in labelled for word in words(rows[n][1]))
+    vocabulary = sorted({word for _, word in seen})
+    counts = np.array([[seen[each, word] + 0.5 for word in vocabulary] for each in ALPHABETS])
+    weights = np.log(counts / counts.sum(axis=1, keepdims=True))
+    priors = np.array([DOMAINS.count(each) / len(DOMAINS) for each in ALPHABETS])
+
+    asked = [*rows[595:620], (900, "unknown"), (901, None), (902, " ")]
+    # Spark hashes null to 42, so this feature must not be taken for that of a missing word.
+    trap = spark.sql("SELECT 42, -1.0D, -9.0D, -20.0D")
+    classifier = replace(classifier, weights=classifier.weights.union(trap))
+    found, _ = fitted(spark, asked, classifier, Mixture({}))
+    for (_, text), posteriors in zip(asked, found.posteriors, strict=True):
+        evidence = weights @ [words(text).count(word) for word in vocabulary]
+        odds = priors * np.exp(evidence / np.sqrt(max(len(words(text)), 1)))
+        assert [posteriors[each] for each in ALPHABETS] == pytest.approx(odds / odds.sum())
+
+
+def test_a_fit_that_stops_early_says_how_far_off_it_is(spark, rows, classifier, caplog):
+    mixing_rates(documents(spark, rows), classifier, Mixture({"news": 1}, max_rate=1, max_steps=1))
+    assert "had not settled after 1 steps" in caplog.text
+    assert "news misses its target by" in caplog.text
+
+
 def test_without_labels_the_mix_stays_and_an_empty_table_stays_empty(spark, rows, classifier):
     docs, mixture = documents(spark, rows[:9]), Mixture({"code": 1}, budget=0.5)
     untaught = fit_domain_classifier(docs, table(spark, LABELS, []))
