@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,6 +50,31 @@ def test_each_script_of_a_language_gets_a_centroid_near_it(spark, model):
     assert all(0.9 < score <= 1 for _, _, score, _, _ in found)
 
 
+def test_cosines_equal_those_of_plain_unhashed_vectors(spark):
+    taught = [("aa", "kaki ku"), ("aa", "Taki, tiku!"), ("bb", "sho rel ka"), ("bb", "por rel")]
+    asked = ["KUKA 7 rel", "relpor", "tiki xyz"]
+
+    def grams(text: str) -> Counter:
+        letters = "".join(char if char.isalpha() else " " for char in text.lower())
+        spaced = f" {' '.join(letters.split())} "
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1))
+
+    known = sorted({gram for text in [*asked, *(row[1] for row in taught)] for gram in grams(text)})
+    holders = np.array([sum(gram in grams(text) for _, text in taught) for gram in known])
+
+    def direction(*texts: str) -> np.ndarray:
+        counts = np.array([[grams(text)[gram] for gram in known] for text in texts])
+        weights = (counts > 0) * (1 + np.log(counts.clip(1))) * (1 + np.log(5 / (1 + holders)))
+        summed = (weights / np.linalg.norm(weights, axis=1, keepdims=True)).sum(axis=0)
+        return summed / np.linalg.norm(summed)
+
+    centroids = {taught[at][0]: direction(taught[at][1], taught[at + 1][1]) for at in (0, 2)}
+    model = fit_language_model(table(spark, EXAMPLES, taught), centroids=1)
+    for row in identify_languages(documents(spark, enumerate(asked)), model).collect():
+        cosine, lang = max((direction(asked[row.doc_id]) @ to, of) for of, to in centroids.items())
+        assert (row.nearest_lang, row.score) == (lang, pytest.approx(cosine, abs=1e-4))
+
+
 def test_a_foreign_text_is_rejected_and_a_short_native_one_is_not(spark, model):
     rows = [(1, "the quick brown fox jumps over a lazy dog and runs away from it"), (2, "kita")]
     found = identify_languages(documents(spark, rows), model).orderBy("doc_id").collect()
