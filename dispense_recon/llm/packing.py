@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.llm.documents import corpus_size
-from dispense_recon.llm.tasks import Columns, map_groups, map_text_slices
+from dispense_recon.llm.tasks import Columns, as_lists, map_groups, map_text_slices
 from dispense_recon.llm.tokens import ID_BYTES, text_encoder
-from dispense_recon.llm.words import ranges
+from dispense_recon.llm.words import ranges, sum_runs
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
+_SEQUENCE = (
+    "sequence_id long, n_tokens long, doc_ids array<long>, piece_starts array<long>,"
+    " piece_lengths array<long>, input_ids array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -49,21 +53,25 @@ def pack_documents(
     text is `end_id` alone. Every row is packed, also a repeated one and one with a null id. Other
     columns are ignored. Texts are encoded whole, in memory proportional to the longest.
     """
-    size = corpus_size(docs)
-    parts = max(size.documents / packing.group_documents, size.text_bytes / packing.group_bytes, 1)
-    groups = math.ceil(parts)
-    cut = partial(_cut_pieces, definition=Path(tokenizer_path).read_text("utf-8"), packing=packing)
-    # Copies of a row are numbered within a slice, so that a great many do not share one group.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    pieces = map_text_slices(texts, cut, f"{_PIECE}, copy long, ids binary")
-    lot = F.xxhash64("doc_id", "copy", "start", "ids", F.lit(packing.seed))
-    dealt = pieces.withColumns(
-        {"lot": lot, "group": F.pmod(lot, F.lit(groups)), "ids": carry(F.col("ids"))}
-    )
-    carried = dealt.schema["ids"].dataType.simpleString()
+    pieces, groups = _dealt_pieces(docs, tokenizer_path, packing)
+    pieces = pieces.withColumn("ids", carry(F.col("ids")))
+    carried = pieces.schema["ids"].dataType.simpleString()
     place = partial(_place_group, capacity=packing.sequence_length, groups=groups)
     schema = f"{_PIECE}, ids {carried}, sequence_id long, offset long"
-    return map_groups(dealt.drop("copy"), ["group"], place, schema)
+    return map_groups(pieces, ["group"], place, schema)
+
+
+def pack_into_sequences(
+    docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()
+) -> DataFrame:
+    """The sequences of `pack_documents`, put together where they are placed, with one shuffle.
+
+    Returns `sequence_id`, `n_tokens`, its pieces' `doc_ids`, `piece_starts` and `piece_lengths`,
+    and `input_ids` as numbers, padded as in `assemble_sequences`.
+    """
+    pieces, groups = _dealt_pieces(docs, tokenizer_path, packing)
+    fill = partial(_fill_sequences, packing=packing, groups=groups)
+    return map_groups(pieces, ["group"], fill, _SEQUENCE)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -100,6 +108,20 @@ def first_fit(lengths: Iterable[int], bins: int, capacity: int) -> Iterator[tupl
             room[node] = most
 
 
+def _dealt_pieces(docs: DataFrame, tokenizer_path: str, packing: Packing) -> tuple[DataFrame, int]:
+    """The documents' pieces, each with a random `lot` and `group`, and the number of groups."""
+    size = corpus_size(docs)
+    parts = max(size.documents / packing.group_documents, size.text_bytes / packing.group_bytes, 1)
+    groups = math.ceil(parts)
+    cut = partial(_cut_pieces, definition=Path(tokenizer_path).read_text("utf-8"), packing=packing)
+    # Copies of a row are numbered within a slice, so that a great many do not share one group.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
+    pieces = map_text_slices(texts, cut, f"{_PIECE}, copy long, ids binary")
+    lot = F.xxhash64("doc_id", "copy", "start", "ids", F.lit(packing.seed))
+    dealt = pieces.withColumns({"lot": lot, "group": F.pmod(lot, F.lit(groups))})
+    return dealt.drop("copy"), groups
+
+
 def _cut_pieces(docs: pa.RecordBatch, definition: str, packing: Packing) -> Columns:
     end, most = packing.end_id.to_bytes(ID_BYTES, "little"), packing.sequence_length
     encoded = [ids + end for ids in text_encoder(definition).encode(docs["text"])]
@@ -130,3 +152,26 @@ def _place_group(pieces: pa.Table, capacity: int, groups: int) -> Columns:
         "sequence_id": bins * groups + pieces["group"][0].as_py(),
         "offset": offsets,
     }
+
+
+def _fill_sequences(pieces: pa.Table, packing: Packing, groups: int) -> Columns:
+    """Only the pieces' row numbers are sorted, so that the ids are copied just once."""
+    numbered = pieces.drop_columns("ids").append_column("row", pa.array(np.arange(len(pieces))))
+    placed = pa.table(_place_group(numbered, packing.sequence_length, groups))
+    placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    sequences, counts = np.unique(placed["sequence_id"], return_counts=True)
+    tokens = sum_runs(placed["length"].to_numpy(), counts)
+    sizes = np.where(np.bitwise_count(tokens) == 1, tokens, packing.sequence_length)
+
+    ids, encoded = np.full(sizes.sum(), packing.pad_id, np.int32), pieces["ids"]
+    places = np.repeat(np.cumsum(sizes) - sizes, counts) + placed["offset"].to_numpy()
+    for row, place in zip(placed["row"].to_pylist(), places, strict=True):
+        piece = np.frombuffer(encoded[row].as_buffer(), "<u4")
+        ids[place : place + len(piece)] = piece
+    listed = {"doc_ids": "doc_id", "piece_starts": "start", "piece_lengths": "length"}
+    return {
+        "sequence_id": sequences,
+        "n_tokens": tokens,
+        **{name: as_lists(placed[each].combine_chunks(), counts) for name, each in listed.items()},
+        "input_ids": as_lists(ids, sizes),
+    }

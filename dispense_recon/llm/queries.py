@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispense_recon.llm.chat import conversation_digests, format_conversations
 from dispense_recon.llm.jaccard import JaccardJoin, jaccard_components
 from dispense_recon.llm.language import fit_language_model, identify_languages
 from dispense_recon.llm.main_text import extract_main_text
@@ -67,11 +68,7 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read_table(spark, source, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, each with a checksum in place of its ids."""
+    docs = read_table(spark, source, "documents")
     return pack_documents(docs, vocabulary_file(PACKING_TOKENIZER), carry=F.crc32).selectExpr(
         "doc_id", "start", "length", "ids AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
@@ -90,6 +87,12 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def formatted_conversation_figures(turns: DataFrame) -> DataFrame:
+    """Each conversation's control figures, as read back from its token ids and loss mask."""
+    vocabulary = vocabulary_file(CHAT_VOCABULARY)
+    return conversation_digests(format_conversations(turns, vocabulary), vocabulary)
+
+
 def page_main_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, source, "pages"))

@@ -47,11 +47,11 @@ def cut_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents with the `text` that `cut_repeats` leaves, less those that it uses up."""
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, min_words: int = 1) -> DataFrame:
+    """The documents with the `text` that `cut_repeats` leaves, less those cut below `min_words`."""
     # This is judged by the intervals, as a filter on `kept_text` would cut the texts once more.
-    first = F.get("removed", 0)
-    used_up = F.when(first["start"] == 0, first["end"] == F.size(words_of("doc.text")))
+    gone = F.expr("aggregate(removed, 0, (words, span) -> words + span.end - span.start)")
+    used_up = F.when(gone > 0, F.size(words_of("doc.text")) - gone < min_words)
     left = cut_repeats(docs, window).where(~used_up.otherwise(False))
     shortened = F.col("doc").withField("text", F.col("kept_text"))
     return left.select(shortened.alias("doc")).select("doc.*")

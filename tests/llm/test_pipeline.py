@@ -1,11 +1,17 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
+from dispense_recon.llm.queries import PACKING_TOKENIZER
+from dispense_recon.llm.tasks import settle
+from dispense_recon.llm.tokens import vocabulary_file
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, prose, table, with_clashing_columns, words
+from tests.llm.corpus import ODD_DOCUMENTS, ordered, prose, table, with_clashing_columns
 
 PASSAGE = prose(3000, 60)
 # Made-up documents, one or two for each stage to catch.
@@ -16,6 +22,7 @@ PLANTED = [
     (2004, prose(2002, 200).replace("w2002x100 ", "other ")),
     (2005, f"{prose(2005, 70)}\n{PASSAGE}"),
     (2006, f"{PASSAGE}\n{prose(2006, 70)}"),
+    (2007, f"{PASSAGE}\n{prose(2007, 49)}"),
 ]
 
 
@@ -59,16 +66,39 @@ def test_each_filter_catches_its_case_and_leaves_the_rest(results):
 def test_mixing_thins_its_input_and_packing_takes_all_that_is_left(results):
     before, drawn = (rows_of(results[n], "doc_id", "text") for n in ("substring_dedup", "mixing"))
     assert set(drawn) < set(before) and len(drawn) == len(set(drawn))
-    pieces = results["packing"]
-    assert rows_of(pieces.where("start = 0"), "doc_id") == [row[:1] for row in drawn]
-    assert pieces.agg(F.sum("length")).first()[0] > sum(len(words(text)) for _, text in drawn)
+    tokenizer = Tokenizer.from_file(vocabulary_file(PACKING_TOKENIZER))
+    expected = []
+    for doc_id, text in drawn:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        expected += [(doc_id, at, ids[at : at + 2048]) for at in range(0, len(ids), 2048)]
+    pieces = []
+    for sequence in results["packing"].collect():
+        ids, used = iter(sequence.input_ids), sequence.n_tokens
+        listed = zip(sequence.doc_ids, sequence.piece_starts, sequence.piece_lengths, strict=True)
+        pieces += [(doc_id, start, list(islice(ids, length))) for doc_id, start, length in listed]
+        assert list(ids) == [0] * (0 if used.bit_count() == 1 else 2048 - used)
+    assert ordered(pieces) == ordered(expected)
+
+
+def test_texts_under_one_id_whose_short_hashes_collide_stay_apart(spark, source):
+    text = F.concat(F.lit(f"{prose(1, 200)} "), F.col("id").cast("string"))
+    other = F.concat(F.lit(f"{PASSAGE} {prose(2, 60)} "), F.col("id").cast("string"))
+    ours, theirs = (
+        spark.range(300_000).select(each.alias(name), F.hash(each).alias("short_hash"))
+        for name, each in (("ours", text), ("theirs", other))
+    )
+    _, first, second = ours.join(theirs, "short_hash").first()
+    docs = table(spark, "doc_id long, text string", [(7, first), (7, second), PLANTED[4]])
+    for _, stage in STAGES[1:3]:
+        docs = settle(stage(spark, docs, source), "stage")
+    assert rows_of(docs.where("doc_id = 7"), "text") == [(first,), (second[len(PASSAGE) + 1 :],)]
 
 
 def test_a_whole_run_gives_the_result_of_the_stages(spark, source, results):
     assert rows_of(run(spark, source)) == rows_of(results["packing"])
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, small_sample, tmp_path):
+def test_an_empty_corpus_gives_no_sequences(spark, small_sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{small_sample}/{name}").limit(0).write.parquet(str(tmp_path / name))
     assert run(spark, str(tmp_path)).collect() == []
