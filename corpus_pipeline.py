@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from dispense_recon.llm.jaccard import drop_near_duplicates
 from dispense_recon.llm.mixing import Mixture, mix_documents
-from dispense_recon.llm.quality import filter_quality
-from dispense_recon.llm.queries import DOMAIN_WEIGHTS, domain_classifier, packing_plan, read_table
+from dispense_recon.llm.packing import pack_into_sequences
+from dispense_recon.llm.quality import QualityRules, filter_quality
+from dispense_recon.llm.queries import (
+    DOMAIN_WEIGHTS,
+    PACKING_TOKENIZER,
+    domain_classifier,
+    read_table,
+)
 from dispense_recon.llm.substrings import remove_repeats
 from dispense_recon.llm.tasks import settle
+from dispense_recon.llm.tokens import vocabulary_file
 
 # Drawing a document twice would undo the deduplication, so the mix is reached by thinning alone.
 MIXTURE = Mixture(DOMAIN_WEIGHTS, budget=0.6, max_rate=1.0)
@@ -30,11 +37,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 35 words or more that occur twice, and drop the documents that this uses up.
+    """Cut passages of 35 words or more that occur twice, and drop what this makes too short.
 
     `n_chars`, if there is such a column, becomes the length of the text that is left.
     """
-    shortened = remove_repeats(docs)
+    shortened = remove_repeats(docs, min_words=QualityRules().min_words)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -46,8 +53,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048, giving a row per piece."""
-    return packing_plan(docs)
+    """Pack all tokens into sequences of 2,048, giving a row with its ids and documents for each."""
+    return pack_into_sequences(docs, vocabulary_file(PACKING_TOKENIZER))
 
 
 STAGES = [
