@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +98,13 @@ def _frequent(tallies: DataFrame, least_count: int) -> DataFrame:
 
 
 def _extended(relation: DataFrame, tallies: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The blocks of the relation whose phrases are one word longer."""
-    kept = tallies.join(frequent.hint("merge"), _PHRASE).select("block", "code", "id")
+    """The blocks of the relation whose phrases are one word longer.
+
+    A partition has far fewer frequent phrases than tallies, so those are hashed and none is sorted.
+    The semi-join is stored, which frees its shuffle before the occurrences are shuffled.
+    """
+    kept = tallies.join(frequent.hint("shuffle_hash"), _PHRASE).select("block", "code", "id")
+    kept = settle(kept, "kept-tallies", compression="zstd")
     blocks = relation.selectExpr("block AS number", "occurrences").groupBy("number")
     return blocks.cogroup(kept.groupBy("block")).applyInArrow(_extend_block, _BLOCK)
 
@@ -169,13 +175,17 @@ def _list_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _pack(columns: Columns) -> bytes:
-    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
-        stream.write_batch(batch)
+    """Sorted numbers are stored as differences, and others byte by byte, which compresses best."""
+    rows, sink = pa.table(columns), pa.BufferOutputStream()
+    encodings = {
+        field.name: "DELTA_BINARY_PACKED" if field.name == "piece" else "BYTE_STREAM_SPLIT"
+        for field in rows.schema
+        if pa.types.is_integer(field.type)
+    }
+    pq.write_table(rows, sink, compression="zstd", use_dictionary=False, column_encoding=encodings)
     return sink.getvalue().to_pybytes()
 
 
 def _unpack(packed: pa.BinaryScalar) -> list[pa.Array]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(packed.as_buffer(), options=options).read_next_batch().columns
+    rows = pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read(use_threads=False)
+    return [column.combine_chunks() for column in rows.columns]
