@@ -58,13 +58,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `edges` has the columns `a` and `b`. In each pass every node merges into whichever of itself and
     its neighbours has the lowest hash, which shrinks a graph of any shape by a constant factor on
     average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). That is
-    an aggregation, so a node with very many neighbours does no harm.
+    an aggregation, so a node with very many neighbours does no harm. A hash serves for two passes,
+    which finishes a star of any size.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-        lowest = F.expr(f"min_by(choice, xxhash64(choice, {len(merges)})) AS component")
+        lowest = F.expr(f"min_by(choice, xxhash64(choice, {len(merges) // 2})) AS component")
         merge = materialize(choices.groupBy("node").agg(lowest), "merges")
         merges.append(merge)
         edges = _simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge))
