@@ -1,31 +1,42 @@
-"""Dropping rows before a shuffle by a Bloom filter of the keys that are wanted."""
+"""Sorting out rows before a shuffle by a Bloom filter of the keys that are wanted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A block is eight 64-bit words, so this many take about 100 MB when broadcast. They let through 1 in
-# 100,000 other keys while they hold 16 million, and 1 in 100 while they hold 50 million.
+# A block is eight 64-bit words, so this many take about 100 MB when broadcast. They let through one
+# in 50,000 other keys while they hold 16 million, and one in 100 while they hold 48 million.
 MAX_BLOCKS = 1_000_000
 
-_WORDS = range(8)
+_WORDS = 8
 _KEYS_PER_BLOCK = 16
 
 
-def possibly_among(
-    rows: DataFrame, members: DataFrame, key: str, expected: int, max_blocks: int = MAX_BLOCKS
-) -> DataFrame:
-    """All `rows` whose `key` is in `members`, and very few others. `rows` are not shuffled.
+class BloomFilter:
+    """The values of the column `key` in `members`, as a table of blocks that is broadcast.
 
-    The filter is a table of blocks. One hash of a key chooses its block, and another a bit in each
-    of the block's words. Tasks combine their blocks before these are shuffled, and the table never
-    has more than `max_blocks` rows: too many members only make it let more rows through.
+    One hash of a key chooses its block, and another a bit in each of the block's words. Tasks
+    combine their blocks before these are shuffled, and the table never has more than `max_blocks`
+    rows: too many members only make it let more rows through. The rows tested are not shuffled.
 
     Args:
         expected: About how many members there are, which sizes the filter.
     """
-    block = f"pmod(xxhash64({key}), {min(expected // _KEYS_PER_BLOCK + 1, max_blocks)})"
-    bits = {f"_word{n}": f"shiftleft(1L, int((xxhash64({key}, 1) >> {6 * n}) & 63))" for n in _WORDS}
-    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
-    blocks = members.groupBy(F.expr(f"{block} AS _block")).agg(*words)
-    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
-    return rows.join(F.broadcast(blocks), F.expr(f"{block} = _block AND {all_set}"), "left_semi")
+
+    def __init__(
+        self, members: DataFrame, key: str, expected: int, max_blocks: int = MAX_BLOCKS
+    ) -> None:
+        block = f"pmod(xxhash64({key}), {min(expected // _KEYS_PER_BLOCK + 1, max_blocks)})"
+        places = (f"int((xxhash64({key}, 1) >> {6 * word}) & 63)" for word in range(_WORDS))
+        bits = {f"_word{word}": f"shiftleft(1L, {place})" for word, place in enumerate(places)}
+        words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+        all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
+        self._blocks = F.broadcast(members.groupBy(F.expr(f"{block} AS _block")).agg(*words))
+        self._holds_key = F.expr(f"{block} = _block AND {all_set}")
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is a member, and very few others."""
+        return rows.join(self._blocks, self._holds_key, "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """The rows that `passing` leaves out, none of whose keys is a member."""
+        return rows.join(self._blocks, self._holds_key, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.times import wall_clock
-from dispense_recon.operators.bloom import MAX_BLOCKS, possibly_among
+from dispense_recon.operators.bloom import MAX_BLOCKS, BloomFilter
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import first_per_group, with_neighbours
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS
@@ -78,7 +78,7 @@ def versions_where(
         .where((F.col("received_ts") > wall_clock(since)) & ~wanted.eqNullSafe(True))
         .select(*VERSION)
     )
-    stubs = possibly_among(later, chosen, "trans_number", count, max_broadcast)
+    stubs = BloomFilter(chosen, "trans_number", count, max_broadcast).passing(later)
     return chosen.unionByName(stubs, allowMissingColumns=True)
 
 

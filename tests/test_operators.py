@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dispense_recon.operators.baskets import co_occurrences
+from dispense_recon.operators.bloom import BloomFilter
 from dispense_recon.operators.graphs import connected_components, trace_to_roots
 from dispense_recon.operators.ordered import (
     SLICE,
@@ -140,6 +141,16 @@ def test_ranges_of_any_width_find_their_cribs(spark, max_broadcast_cells):
     assert rows_of(found, "crib", "name") == sorted(expected)
 
 
+@pytest.mark.parametrize(("max_blocks", "most_let_through"), [(10**6, 20), (100, 1500)])
+def test_a_bloom_filter_passes_all_members_and_few_others(spark, max_blocks, most_let_through):
+    members, others = spark.range(4800), spark.range(4800, 104_800)
+    bloom = BloomFilter(members, "id", 4800, max_blocks)
+    assert bloom.failing(members).isEmpty()
+    let_through = bloom.passing(others).count()
+    assert let_through <= most_let_through
+    assert let_through + bloom.failing(others).count() == 100_000
+
+
 def test_wide_ranges_expand_without_gap_or_repeat(spark):
     ranges = [(5, 5), (10, 10_009), (100_000, 125_000)]
     expanded = expand_ranges(frame(spark, ranges, "low", "high"), "low", "high", "n")

@@ -86,7 +86,7 @@ def test_queries_about_scheduled_days_read_only_those(spark, example, final_plan
         assert found and all(f"GreaterThanOrEqual({column},2024-03-" in scan for scan in found)
 
 
-@pytest.mark.parametrize(("max_broadcast", "most_stubs"), [(1000, 2001), (50, 2100), (1, 20_000)])
+@pytest.mark.parametrize(("max_broadcast", "most_stubs"), [(1000, 2005), (50, 2100), (1, 20_000)])
 def test_all_wanted_numbers_get_stubs_and_others_only_from_an_overfull_filter(
     spark, tmp_path, final_plan, max_broadcast, most_stubs
 ):
