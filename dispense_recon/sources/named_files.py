@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain, groupby, pairwise
 from typing import Self
 from urllib.parse import quote
@@ -61,7 +61,7 @@ class FileTree:
     def write(
         self, lines: DataFrame, key: Sequence[str], order: Sequence[str], path: Column
     ) -> DataFrame:
-        """Write each group's `line`s as one file, in place of any before, and list what was written.
+        """Write each group's `line`s as one file, in place of any before, and list the files.
 
         Returns the `key` columns and `FILE_FACTS`. A file streams through its task in batches, but
         it has one writer, so this is the one shuffle whose largest group cannot be split.
@@ -113,7 +113,7 @@ class FileTree:
 
     def publish(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         """Make the chunks the content of one file, all at once, and give its size and digest."""
-        system, root = self._open()
+        system, root = _opened(self.address)
         staged, target = f"{root}/{STAGING}/{uuid.uuid4().hex}", f"{root}/{path}"
         for file in (staged, target):
             system.create_dir(posixpath.dirname(file))
@@ -130,12 +130,6 @@ class FileTree:
             raise
         return size, digest.hexdigest()
 
-    def _open(self) -> tuple[fs.FileSystem, str]:
-        scheme, _, place = self.address.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), place
-        return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
-
     def _write_files(self, batches: Batches) -> Iterator[dict]:
         for path, runs in groupby(_runs_of_a_file(batches), lambda run: run["file_path"][0]):
             first = next(runs)
@@ -144,14 +138,14 @@ class FileTree:
             yield {**first[:1].to_pydict(), "file_bytes": [size], "file_sha256": [digest]}
 
     def _list_files(self, batches: Batches) -> Iterator[dict]:
-        system, root = self._open()
+        system, root = _opened(self.address)
         for row in _rows(batches):
             below = fs.FileSelector(f"{root}/{row['subfolder']}", recursive=True)
             found = (each.path for each in system.get_file_info(below) if each.is_file)
             yield {"file_path": [path.removeprefix(f"{root}/") for path in found]}
 
     def _take_back(self, batches: Batches, mark: str) -> Iterator[dict]:
-        system, root = self._open()
+        system, root = _opened(self.address)
         for listed in self._list_files(batches):
             own = [path for path in listed["file_path"] if mark in posixpath.basename(path)]
             for path in own:
@@ -159,13 +153,14 @@ class FileTree:
             yield {"file_path": own}
 
     def _read_records(self, batches: Batches, fields: pa.Schema) -> Iterator[dict]:
-        system, root = self._open()
+        system, root = _opened(self.address)
         dialect = csv.ParseOptions(newlines_in_values=True)
         nulls = {"null_values": [""], "strings_can_be_null": True}
         values = csv.ConvertOptions(column_types=fields, quoted_strings_can_be_null=False, **nulls)
         for row in _rows(batches):
             with system.open_input_file(f"{root}/{row['file_path']}") as file:
-                blocks = csv.ReadOptions(use_threads=False, block_size=min(file.size(), _READ_BYTES))
+                at_once = min(file.size() + 1, _READ_BYTES)
+                blocks = csv.ReadOptions(use_threads=False, block_size=at_once)
                 records, read = csv.open_csv(file, blocks, dialect, values), 0
                 if records.schema.names != fields.names:
                     raise ValueError(f"{row['file_path']} has the header {records.schema.names}")
@@ -178,7 +173,7 @@ class FileTree:
                     read += len(part)
 
     def _check_files(self, batches: Batches) -> Iterator[dict]:
-        system, root = self._open()
+        system, root = _opened(self.address)
         for row in _rows(batches):
             try:
                 with system.open_input_file(f"{root}/{row['file_path']}") as file:
@@ -189,6 +184,15 @@ class FileTree:
             yield {name: [value] for name, value in {**row, "defect": defect}.items()}
 
 
+@lru_cache(maxsize=8)
+def _opened(address: str) -> tuple[fs.FileSystem, str]:
+    """A folder's file system, which a worker connects to once, and the folder's path in it."""
+    scheme, _, place = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), place
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, '/:@')}")
+
+
 def _in_tasks(
     rows: DataFrame, work: Callable[[Batches], Iterable[dict]], kept: Sequence[str], added: Schema
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """The executors write the tenants' files whole and once, and the driver touches none of them."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from dispense_recon import Days
 from dispense_recon.jobs.attachments import attach_reports, damaged_attachments
 from dispense_recon.jobs.export import EXPORT_MANIFEST, damaged_exports, read_export, run_export
 from dispense_recon.jobs.scheduled import run_scheduled
-from dispense_recon.sources.named_files import FileTree
+from dispense_recon.sources.named_files import STAGING, FileTree
 from dispense_recon.sources.report_files import (
     FILE_KEY,
     read_report_files,
@@ -76,10 +78,29 @@ def test_a_failed_attempt_changes_nothing_and_rival_attempts_leave_one_file(spar
     assert facts == (11, hashlib.sha256(b"new content").hexdigest())
 
 
+def test_a_task_whose_worker_dies_within_a_file_is_retried_and_leaves_one_file(spark, tmp_path):
+    class Unlucky(FileTree):
+        def publish(self, path, chunks):
+            def fatal():
+                yield from chunks
+                if path == "3.txt" and TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+
+            return super().publish(path, fatal())
+
+    lines = spark.range(200).selectExpr("id % 20 AS file", "id", "string(id) AS line")
+    path = F.format_string("%d.txt", "file")
+    written = Unlucky.at(spark, str(tmp_path)).write(lines, ["file"], ["id"], path)
+    assert rows_of(written, "file", "file_path") == [(n, f"{n}.txt") for n in range(20)]
+    (abandoned,) = report_files(tmp_path / STAGING)
+    assert report_files(tmp_path) == {abandoned, *(tmp_path / f"{n}.txt" for n in range(20))}
+    assert (tmp_path / "3.txt").read_text().split() == [str(n) for n in range(3, 200, 20)]
+
+
 def test_any_text_survives_files_that_span_many_batches(spark, spark_settings, tables, tmp_path):
     # Made-up strings of the characters that CSV gives a meaning to.
     chance = random.Random(4)
-    characters = [*",\"'\\ \t\r\n#;aç", "\x00", "﻿", " ", "\U0001f9e4"]
+    characters = [*",\"'\\ \t\r\n#;aç", "\x00", "\ufeff", "\u2028", "\U0001f9e4"]
     texts = ["".join(chance.choices(characters, k=chance.randrange(5))) for _ in range(3000)]
     texts += [None, "null", "NA", "\\N", "x" * 2_000_000]
     made = tables(tenants=[tenant(n, text) for n, text in enumerate(texts)])["tenants"]
