@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dispense_recon.llm.markov import (
     ALPHABET,
@@ -137,6 +138,6 @@ def test_the_query_applies_the_rules_and_carries_them_over_to_other_hosts(spark,
     judged = url_verdicts(spark, medium_sample)
     by_rule = judged.selectExpr(*judged.columns[:4], "IF(rule IS NULL, NULL, verdict) AS verdict")
     assert_same_rows(by_rule, run_corpus_spec("url_rule_verdicts", medium_sample))
-    others = rows_of(judged.where("rule IS NULL").selectExpr("left(path, 4) AS start", "verdict"))
-    assert {verdict for start, verdict in others if start == "/fr/"} == {ALLOW}
-    assert {verdict for _, verdict in others} == {ALLOW, BLOCK}
+    others = judged.where("rule IS NULL AND left(path, 4) != '/en/'")
+    usual = rows_of(others.groupBy(F.left("path", F.lit(4))).agg(F.mode("verdict")))
+    assert usual == [("/de/", BLOCK), ("/es/", BLOCK), ("/fr/", ALLOW)]
