@@ -47,7 +47,7 @@ def load_versions(
     loads, name = _LOADS.at(spark, output), _declared(spark, output)
     (until,) = loads.read().agg(F.max("until")).first()
     recent = F.col("received_ts") >= wall_clock(until) - interval(overlap) if until else F.lit(True)
-    arrived, stored = (rows.where(recent) for rows in (tables["crib_transactions"], spark.table(name)))
+    arrived, stored = tables["crib_transactions"].where(recent), spark.table(name).where(recent)
     new = distinct_versions(arrived).join(stored.select(*VERSION), list(VERSION), "left_anti")
     new.select(*CRIB_TRANSACTIONS).repartition(int(fixed), "trans_number").write.insertInto(name)
     loads.append(arrived.agg(F.max("received_ts").alias("until")))

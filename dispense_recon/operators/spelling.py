@@ -34,7 +34,7 @@ def _remains(texts: DataFrame, others: DataFrame, group: Sequence[str], most: in
     measured = texts.selectExpr("*", "length(text) AS length", "text AS remain", "1 AS place")
     remains = lookup(measured, lengths, [*group, "length"], "left_semi")
     for _ in range(most):
-        # Places never fall, so each choice of them is made once. The one past the end deletes nothing.
+        # Places never fall, so each choice is made once. The place past the end deletes nothing.
         place = F.explode(F.sequence("place", F.length("remain") + 1))
         deleted = F.overlay("remain", F.lit(""), "place", 1)
         remains = remains.withColumn("place", place).withColumn("remain", deleted)

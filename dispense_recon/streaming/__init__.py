@@ -2,6 +2,6 @@
 
 Rows can arrive weeks late and none may be dropped, so no watermark could ever release state. The
 state is therefore kept on disk. Each batch is added to *journals* partitioned by day, and only the
-days that it touched are derived again from those. A result table is never an input to its own next
-state, so repeating a batch that stopped at any point repairs it.
+days, or parts of days, that it touched are derived again from those. A result table is never an
+input to its own next state, so repeating a batch that stopped at any point repairs it.
 """

@@ -65,7 +65,8 @@ def test_a_stream_can_replay_its_source_with_a_roster_file(run, example, tmp_pat
 
 
 def test_a_job_reads_the_archived_log_and_the_stored_versions(run, tables, example, output):
-    run("stream", example, output, "--table", "log_archive", "--inbox", output / "in", "--replay", 1)
+    replay = ["--inbox", output / "in", "--replay", 1]
+    run("stream", example, output, "--table", "log_archive", *replay)
     run("versions", example, output)
     without_feeds = tables(event_log=[], crib_transactions=[]).folder
     options = ["--log-archive", output, "--versions", output, "--day", "2024-03-10"]

@@ -14,7 +14,7 @@ from dispense_recon.plans.steps.log import filter_report_day, scan_event_log
 from dispense_recon.sources.schemas import EVENT_LOG
 from dispense_recon.sources.tables import SchemaError
 from dispense_recon.streaming.event_log_archive import LogArchive, with_archived_log
-from tests.building import alarm, at, data_files, log_row, write_table
+from tests.building import alarm, data_files, log_row, write_table
 from tests.comparing import assert_same_rows, rows_of
 from tests.worked_example import DAY, TABLES
 
@@ -33,7 +33,8 @@ def partitioned(flat: SourceTables, folder: Path, without: str = "") -> SourceTa
 
 def spoil_other_days(folder: Path) -> None:
     """Deliberately corrupt the files of all other days, so that opening one fails the test."""
-    others = [file for file in data_files(folder) if not {f"log_date={DAY}", NO_DAY} & {*file.parts}]
+    needed = {f"log_date={DAY}", NO_DAY}
+    others = [file for file in data_files(folder) if needed.isdisjoint(file.parts)]
     assert len(others) >= 3
     for file in others:
         file.write_bytes(b"not Parquet")
@@ -75,7 +76,8 @@ def test_a_report_reads_its_day_from_the_archive_with_the_late_rows(feeder, tabl
     assert_same_rows(with_archived_log(flat, str(output))["event_log"], flat["event_log"])
     spoil_other_days(output / "log_archive")
     archived, day = with_archived_log(tables(event_log=[]), str(output)), Days.of([DAY])
-    assert_same_rows(run_report(archived, str(output), day), Reconciliation(flat, days=day).report())
+    report = run_report(archived, str(output), day)
+    assert_same_rows(report, Reconciliation(flat, days=day).report())
 
 
 def test_a_load_sent_again_is_passed_over_but_identical_rows_stay(feeder):
@@ -97,4 +99,4 @@ def test_years_beyond_the_calendar_are_filed_too(spark, feeder, tables):
 
     source = with_archived_log(archive.tables, archive.output)
     assert source.log(Days.between()).count() == 3
-    assert source.log(Days.between(date(2024, 1, 1), at("2024-12-31").date())).isEmpty()
+    assert source.log(Days.between(date(2024, 1, 1), date(2024, 12, 31))).isEmpty()

@@ -22,6 +22,7 @@ from dispense_recon.streaming.transaction_upsert import CurrentTransactions
 from tests.awkward import awkward_tables
 from tests.building import alarm, at, cancellation, data_files, issue, log_row, write_table
 from tests.comparing import assert_same_rows, rows_of, run_spec
+from tests.feeding import Feeder
 
 SPECS = {
     LiveReport: "incremental_report_refresh",
@@ -125,8 +126,8 @@ def test_a_running_stream_takes_its_files_in_limited_batches(feeder, tmp_path):
     assert journaled == {"batches=0-0", "batches=1-1"}
 
 
-def test_history_is_never_replayed_into_an_inbox_in_use(feeder, tmp_path):
-    fed = feeder(IncidentCounts)
+def test_history_is_never_replayed_into_an_inbox_in_use(tables, output, tmp_path):
+    fed = Feeder(IncidentCounts(tables(), str(output)), tmp_path / "in")
     fed.deliver(event_log=[alarm("2024-03-10 08:00")])
     with pytest.raises(AnalysisException, match="already exists"):
         fed.live.replay(str(tmp_path / "in"))
