@@ -135,29 +135,28 @@ def _content(elements: list[Element]) -> set[Element]:
 def _chosen_subtrees(elements: list[Element], measures: Densities) -> set[Element]:
     """The best container or the article around it, and what else carries on its text.
 
-    Another container does if the way down to it never falls below the threshold, and it is either
-    a run of such dense blocks or as dense as the best. Where that puts several side by side and one
-    is the article under the page's headline, the others are taken for what readers wrote about it.
+    Only what is *reached* from the body without falling below the threshold can be chosen. Should
+    the article under the page's headline be reached, a larger sum elsewhere is taken for what
+    readers wrote about it. On a page without articles, another container carries on the best one's
+    text if it is a run of reached blocks, or as dense as the best.
     """
     density, _, best, threshold = measures
-    headlines = (each for each in elements if each.tag == "h1" and density[each] > 0)
-    story = next((headline.article for headline in headlines), None)
-    if story:
-        threshold = min(threshold, *map(density.get, _lineage(story)))
     reached, dense_blocks = {None}, Counter()
     for element in elements:
         if element.parent in reached and density[element] >= threshold:
             reached.add(element)
             dense_blocks[element.parent] += element.tag in BLOCKS
 
-    tops = {best.article or best}
+    headlines = (each for each in elements if each.tag == "h1" and not each.furniture)
+    for article in (next((headline.article for headline in headlines), None), best.article):
+        if article and article in reached:
+            return {article}
+    tops = {best, *(element for element in elements if _continues(element, best))}
     for element in reached.difference([None], _lineage(best)):
         is_prose = dense_blocks[element] > 1 or density[element] >= density[best]
-        if element.tag in CONTAINERS and (is_prose or element is story):
+        if element.tag in CONTAINERS and is_prose:
             tops.add(element)
-    if article := story if story in tops else best.article:
-        return {article}
-    return tops.union(element for element in elements if _continues(element, best))
+    return tops
 
 
 def _continues(element: Element, best: Element) -> bool:

@@ -64,6 +64,7 @@ LAYOUTS = {
     "a named link": f"<article>{STORY.replace('w2x7 ', '<a class=social-link href=/>w2x7</a> ')}",
     "a longer discussion": f"{LINKS}<article>{STORY}</article><div id=discussion>{RANTS}</div>",
     "a longer nameless thread": f"{LINKS}<article>{STORY}</article><div>{RANTS}</div>",
+    "comments as articles": f"{LINKS}<article>{STORY}<section id=comments><article>{RANTS}",
     "comments inside": f"{LINKS}<article>{STORY}<div class=comment-list>{RANTS}</div></article>",
     "a short second column": f"<div>{LINKS}</div><div><div class=left>{TITLE}{FIRST}</div></div>"
     f"<div>{LINKS}</div><div><div class=right>{SECOND}</div></div>",
