@@ -26,28 +26,8 @@ _NODES = (
 )
 # The shards' trees are numbered from 1, in order.
 _TREE_OF_SUBROOTS = 0
-
-# The leaves of a run share all siblings above it, so its first leaf appends them for all. The
-# others' `siblings` start as null and stay so, which takes most of the bytes out of every step.
-_CLIMB = f"""
-WITH RECURSIVE climb (start, parent, slot, folded, siblings, subroot, root) AS (
-    SELECT node, parent, slot, presented, IF(slot = 0 OR width = 1, X'', NULL),
-           IF(width = 1, digest, NULL), IF(parent IS NULL, digest, NULL)
-    FROM {{leaves}}
-    UNION ALL
-    SELECT /*+ MERGE(above) */ climb.start, above.parent, above.slot,
-           unhex(sha2(lower(hex(
-               overlay(above.children, climb.folded, climb.slot * {DIGEST_BYTES} + 1)
-           )), 256)),
-           climb.siblings
-               || overlay(above.children, X'', climb.slot * {DIGEST_BYTES} + 1, {DIGEST_BYTES}),
-           coalesce(climb.subroot, IF(above.width = 1, above.digest, NULL)),
-           IF(above.parent IS NULL, above.digest, NULL)
-    FROM climb JOIN {{branches}} AS above ON above.node = climb.parent
-)
-SELECT start AS node, folded, siblings, subroot, root, parent IS NULL AS arrived
-FROM climb LIMIT ALL
-"""
+_LEAVES_PER_LANE = 512
+_LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -139,7 +119,7 @@ def audit_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     nodes = manifest.nodes()
     presented = settle(_digests(docs, manifest.shape).distinct(), "presented")
     leaves = settle(_with_presented(nodes.where("children IS NULL"), presented), "claims")
-    steps = manifest.spark.sql(_CLIMB, leaves=leaves, branches=nodes.where("children IS NOT NULL"))
+    steps = _climb(leaves, nodes.where("children IS NOT NULL"), manifest.shape.arity)
 
     run = Window.partitionBy("tree", F.expr(f"position DIV {manifest.shape.arity}"))
     run_and_above = F.max(F.concat("digest", "siblings")).over(run)
@@ -199,6 +179,45 @@ def _linked(level: DataFrame, height: int, arity: int, shards: int) -> DataFrame
     )
 
 
+def _climb(leaves: DataFrame, branches: DataFrame, arity: int) -> DataFrame:
+    """Every step of every leaf's way up.
+
+    All ways meet at the top, so a high node is repeated in *lanes*, and each leaf keeps to one.
+
+    The leaves of a run share all siblings above it, so its first leaf appends them for all. The
+    others' `siblings` start as null and stay so, which takes most of the bytes out of every step.
+    """
+    spark = leaves.sparkSession
+    most = _LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def lanes(node: str) -> str:
+        tree, height = (f"bigint(split_part({node}, '/', {part}))" for part in (1, 2))
+        needed = f"int(least(pow({arity}, {height}) / {_LEAVES_PER_LANE}, {most}))"
+        return f"IF({tree} = {_TREE_OF_SUBROOTS}, {most}, greatest({needed}, 1))"
+
+    repeated = branches.selectExpr("*", f"explode(sequence(0, {lanes('node')} - 1)) AS lane")
+    own_place = f"climb.slot * {DIGEST_BYTES} + 1"
+    query = f"""
+        WITH RECURSIVE climb (start, parent, slot, folded, siblings, subroot, root) AS (
+            SELECT node, parent, slot, presented, IF(slot = 0 OR width = 1, X'', NULL),
+                   IF(width = 1, digest, NULL), IF(parent IS NULL, digest, NULL)
+            FROM {{leaves}}
+            UNION ALL
+            SELECT /*+ MERGE(above) */ climb.start, above.parent, above.slot,
+                   unhex(sha2(lower(hex(overlay(above.children, climb.folded, {own_place}))), 256)),
+                   climb.siblings || overlay(above.children, X'', {own_place}, {DIGEST_BYTES}),
+                   coalesce(climb.subroot, IF(above.width = 1, above.digest, NULL)),
+                   IF(above.parent IS NULL, above.digest, NULL)
+            FROM climb JOIN {{branches}} AS above
+              ON above.node = climb.parent
+             AND above.lane = pmod(hash(climb.start), {lanes("climb.parent")})
+        )
+        SELECT start AS node, folded, siblings, subroot, root, parent IS NULL AS arrived
+        FROM climb LIMIT ALL
+    """
+    return spark.sql(query, leaves=leaves, branches=repeated)
+
+
 def _with_presented(leaves: DataFrame, presented: DataFrame) -> DataFrame:
     """Add to each leaf the digest that is `presented` for it, if any."""
     key = {"id": F.coalesce(F.col("doc_id").cast("string"), F.lit("-"))}
