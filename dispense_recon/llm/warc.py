@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispense_recon.llm.tasks import Columns, in_batches, map_partitions, rows_in
+from dispense_recon.llm.tasks import Columns, in_batches, map_partitions, rows_in, settle
 from dispense_recon.llm.warc_format import (
     PADDING_MAGIC,
     SKIPPABLE_HEADER,
@@ -19,6 +19,7 @@ from dispense_recon.llm.warc_format import (
     encode_record,
     read_archive,
 )
+from dispense_recon.operators.bloom import BloomFilter
 from dispense_recon.operators.joins import lookup
 
 EXTENSION = ".warc.zst"
@@ -69,7 +70,7 @@ def write_warc(
         .drop("pages")
     )
     archive = partial(_archive_pages, date=date, archive_bytes=archive_bytes)
-    files = map_partitions(lookup(records, originals, ["digest"], "left"), archive, "file binary")
+    files = map_partitions(_with_originals(records, originals), archive, "file binary")
     writer = files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\n")
     _name_archives(pages.sparkSession, folder)
@@ -86,6 +87,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return map_partitions(files.select("path", "content"), _read_archives, _RECORDS)
 
 
+def _with_originals(records: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add the `original` of each repeated payload. Nearly all the others stay where they lie."""
+    originals = settle(originals, "originals")
+    repeated = BloomFilter(originals, "digest", originals.count())
+    joined = lookup(repeated.passing(records), originals, ["digest"], "left")
+    return joined.unionByName(repeated.failing(records), allowMissingColumns=True)
+
+
 def _archive_pages(
     batches: Iterator[pa.RecordBatch], date: str, archive_bytes: int
 ) -> Iterator[Columns]:
