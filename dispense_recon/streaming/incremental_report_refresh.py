@@ -93,6 +93,11 @@ class _JournalReconciliation(Reconciliation):
     def transactions(self) -> DataFrame:
         return VersionJournal.current(self.versions)
 
+    def offers(self, *columns: str) -> DataFrame:
+        # A cell that is read only to serve its neighbour lacks its alarms, so it must get no rows.
+        offers = super().offers(*columns)
+        return offers if self._cells is None else offers.where(self._cells.have_row("report_date"))
+
     def _timed_versions(self) -> DataFrame:
         return self.versions
 

@@ -56,6 +56,15 @@ def test_a_late_row_rewrites_only_the_buckets_of_its_own_pair(spark, feeder, out
     assert_same_rows(read_report(spark, str(output)), fed.live.read())
 
 
+def test_a_cell_that_is_only_read_stays_when_another_pair_changes_its_day(feeder, bucket_of):
+    fed = feeder(LiveReport)
+    fed.deliver(crib_transactions=ISSUES, event_log=[alarm("2024-03-10 08:00")])
+    other = next(employee for employee in EMPLOYEES if bucket_of[employee] != bucket_of["E1"])
+    fed.deliver(event_log=[alarm("2024-03-09 08:00"), alarm("2024-03-10 08:00", other)])
+    failed = rows_of(fed.live.read().where("outcome = 'NAO QUEDA'"), "report_date", "employee_id")
+    assert failed == [(date(2024, 3, 9), "E1"), (DAY, "E1"), (DAY, other)]
+
+
 def test_a_bucket_that_loses_its_last_row_is_emptied_and_a_long_horizon_is_followed(feeder):
     rules, sharding = Rules(cancel_horizon_hours=96), Sharding(pair_buckets=1000)
     fed = feeder(LiveReport, rules=rules, sharding=sharding)
