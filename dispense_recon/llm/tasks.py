@@ -38,7 +38,10 @@ def map_partitions(
     layout = arrow_layout(rows.sparkSession, schema)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in function(batches))
+        for columns in function(batches):
+            yield pa.RecordBatch.from_pydict(columns, layout)
+            # Arrow would keep what it has freed, while NumPy takes more beside it.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(_named_after(function, run), schema)
 

@@ -5,9 +5,11 @@ The file is read where the job is submitted and travels with the tasks, so execu
 
 import os
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import batched, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -20,6 +22,10 @@ ID_BYTES = 4
 # What a worker remembers: at most so many words, of at most so many characters.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_LENGTH = 32
+# As Arrow columns they take a fifth of the memory of a dictionary.
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+# The tokenizer's result for a word is far larger than its ids, so few are held at a time.
+_ENCODED_AT_ONCE = 1024
 _SPACING_PROBE = " It's one,  two\t3\r\n\nFOUR.\x0b(é)\x0c5 "
 
 
@@ -40,7 +46,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _WORD_IDS.empty_table()
         whole, *by_word = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_spaces = whole == b"".join(by_word)
 
@@ -49,21 +55,25 @@ class TextEncoder:
         if not self._drops_spaces:
             return self._encode(texts.fill_null("").to_pylist())
         words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._encode_words(spellings), pa.binary()).take(words.codes)
+        ids = self._encode_words(words.vocabulary).take(words.codes)
         return pc.binary_join(as_lists(ids, words.counts), b"").to_pylist()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, self._encode([words[each] for each in new]), strict=True):
-            ids[place] = encoded
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = encoded
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of some different words. The new ones are remembered while there is room."""
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), old, assume_unique=True)
+        unknown = words.take(new)
+        learnt = pa.table([unknown, self._encode(unknown.to_pylist())], schema=_WORD_IDS)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learnt])
+        if room := _REMEMBERED_WORDS - len(self._known):
+            short = learnt.filter(pc.less_equal(pc.utf8_length(learnt["word"]), _REMEMBERED_LENGTH))
+            self._known = pa.concat_tables([self._known, short[:room]]).combine_chunks()
+        return found["ids"].combine_chunks().take(np.argsort(np.r_[old, new]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, batched(texts, _ENCODED_AT_ONCE)))
         return [array("I", each.ids).tobytes() for each in encodings]
 
 
