@@ -6,9 +6,11 @@
    signatures of its prefix (`signatures`). Nodes that share a signature are candidates.
 3. Each node is verified against one candidate, its pivot. That joins up a group of near copies of
    any size with one comparison for each.
-4. All candidates that are still apart are verified in tiles of bounded size. A tile returns only
+4. Texts filled in from one template link with each other more often than with their pivot. Such a
+   crowd is dealt into blocks twice, and the links within those overlapping blocks join it up.
+5. All candidates that are still apart are verified in tiles of bounded size. A tile returns only
    the links that join two groups, so no stage makes a row for every pair in a group.
-5. Where links are to be counted, all candidates meet in such tiles, which return a sum per node.
+6. Where links are to be counted, all candidates meet in such tiles, which return a sum per node.
 """
 
 from collections.abc import Iterator
@@ -45,6 +47,7 @@ _INDEX = "node long, size long, typicality double, shingles array<long>, signatu
 _TILE = ("low", "high")
 # In a tile a set weighs at least this many shingles, which bounds the number of sets there.
 _LEAST_WEIGHT = 250
+_DEALS = 2
 
 
 @dataclass(frozen=True)
@@ -115,9 +118,10 @@ def _grouped(docs: DataFrame, join: JaccardJoin, count_links: bool = False) -> D
     )
     index = _index(nodes.select("node", "size", "shingles"), join)
     pivots = _pivots(index)
-    around_pivots = label_components(_pivot_links(index, pivots, join))
-    tiles = _tiles(index, pivots, around_pivots, join)
-    remaining = map_groups(tiles, _TILE, partial(_verify_tile, join=join), "a long, b long")
+    to_pivots = settle(_pivot_links(index, pivots, join), "pivot-links")
+    in_crowds = _joining_links(_crowd_tiles(index, pivots, to_pivots, join), join)
+    around_pivots = label_components(to_pivots.union(in_crowds))
+    remaining = _joining_links(_tiles(index, pivots, around_pivots, join), join)
 
     labelled = nodes.selectExpr("fingerprint", "rows", "leader", "node")
     for labels in (around_pivots, label_components(remaining)):
@@ -245,6 +249,36 @@ def _pivot_links(index: DataFrame, pivots: DataFrame, join: JaccardJoin) -> Data
     return linked.selectExpr("node AS a", "pivot AS b")
 
 
+def _crowd_tiles(
+    index: DataFrame, pivots: DataFrame, to_pivots: DataFrame, join: JaccardJoin
+) -> DataFrame:
+    """Tiles of one block each, into which every node of a crowd is dealt `_DEALS` times.
+
+    A *crowd* is the nodes of one pivot, if those that do not link with it fill more blocks than
+    there are deals. For fewer, letting every block meet every other costs no more.
+    """
+    sized = pivots.join(index.select("node", "size"), "node")
+    members = sized.join(to_pivots.toDF("node", "joined"), "node", "left")
+    blocks = F.greatest("size", F.lit(_LEAST_WEIGHT)) / join.block_shingles
+    crowds = members.groupBy("pivot").agg(
+        F.ceil(F.sum(blocks)).alias("blocks"),
+        F.sum(F.when(F.isnull("joined"), blocks)).alias("apart"),
+    )
+    in_crowds = lookup(members, crowds.where(F.col("apart") > _DEALS), ["pivot"])
+    # Spark knows a stored table's size, so the index is not shuffled for few crowds or none.
+    dealt = index.join(settle(in_crowds.drop("size", "apart"), "crowds"), "node")
+    block = F.expr("xxhash64(pivot, deal, pmod(xxhash64(node, deal), blocks))")
+    return dealt.withColumn("deal", F.explode(F.lit(list(range(_DEALS))))).select(
+        *index.columns,
+        F.coalesce("joined", "node").alias("component"),
+        *(block.alias(name) for name in ("block", *_TILE)),
+    )
+
+
+def _joining_links(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
+    return map_groups(tiles, _TILE, partial(_verify_tile, join=join), "a long, b long")
+
+
 def _link_counts(
     nodes: DataFrame, index: DataFrame, pivots: DataFrame, join: JaccardJoin
 ) -> DataFrame:
@@ -263,18 +297,26 @@ def _tiles(
 ) -> DataFrame:
     """The index dealt out so that any two linked nodes of different components share one tile.
 
-    A *family* is a component or else, under a negative number, the single nodes of one pivot. It is
-    cut into blocks of bounded weight. A node meets the blocks of each family in which it has a
-    candidate of another component and of a suitable size.
+    A *family* is a component that fills half a block or else, under a negative number, the other
+    nodes of one pivot. It is cut into blocks of bounded weight. A node meets the blocks of each
+    family in which it has a candidate of another component and of a suitable size.
     """
     numerator, denominator = join.ratio.as_integer_ratio()
-    members = index.join(pivots, "node", "left").join(components, "node", "left")
+    large = (
+        components.join(index.select("node", "size"), "node")
+        .groupBy("component")
+        .agg(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))).alias("weight"))
+        .where(2 * F.col("weight") >= join.block_shingles)
+        .selectExpr("component", "component AS family")
+    )
+    labels = settle(lookup(components, large, ["component"], "left"), "labels")
+    members = index.join(pivots, "node", "left").join(labels, "node", "left")
     members = members.selectExpr(
         "node",
         "size",
         "signatures",
         "coalesce(component, node) AS component",
-        "coalesce(component, -1 - coalesce(pivot, node)) AS family",
+        "coalesce(family, -1 - coalesce(pivot, node)) AS family",
         f"greatest(size(shingles), size(signatures), {_LEAST_WEIGHT}) AS weight",
         f"size(shingles) * {numerator + denominator}L div {numerator} - size AS largest_partner",
     )
@@ -282,13 +324,13 @@ def _tiles(
 
     postings = members.withColumn("signature", F.explode("signatures")).drop("signatures")
     held = postings.groupBy("signature", F.col("family").alias("other")).agg(
-        F.count("*").alias("holders"),
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole"),
         F.min("size").alias("least"),
         F.max("largest_partner").alias("most"),
     )
     meetings = (
         lookup(postings, held, ["signature"])
-        .where("family != other OR (family < 0 AND holders > 1)")
+        .where("sole IS NULL OR sole != component")
         .where("least <= largest_partner AND size <= most")
         .select("node", "family", "other")
         .distinct()

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from dispense_recon.llm import jaccard
 from dispense_recon.llm.components import label_components
 from dispense_recon.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_components
 from dispense_recon.llm.queries import near_duplicate_groups
@@ -71,6 +72,15 @@ def families() -> list[tuple]:
     return list(enumerate(texts))
 
 
+def filled_in(count: int, choices: int) -> list[tuple]:
+    """One text of 200 words with five blanks. Those that agree in two are 90% alike."""
+    chance, form, rows = random.Random(7), words(prose(8, 200)), []
+    for doc_id in range(count):
+        form[20::40] = [f"blank{chance.randrange(choices)}" for _ in range(5)]
+        rows.append((doc_id, " ".join(form)))
+    return rows
+
+
 @pytest.mark.parametrize("threshold", ["3/10", "1/2", "4/5", "9/10", "1"])
 @pytest.mark.parametrize("class_limits", [(), (0,), (0, 0), (10, 30), (5, 15, 40)])
 def test_similar_sets_always_share_a_signature(threshold, class_limits):
@@ -122,6 +132,30 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, join):
     assert rows_of(found) == grouped_plainly(rows, join)
 
 
+def test_a_crowd_with_few_links_loses_none(spark):
+    join, rows = JaccardJoin(3, 0.9, block_shingles=10_000), filled_in(400, 55)
+    expected = grouped_plainly(rows, join)
+    assert 50 < len({component for _, _, component, _ in expected}) < 300
+    assert rows_of(jaccard_components(documents(spark, rows), join)) == expected
+
+
+def test_the_tiles_of_a_linked_crowd_grow_in_step_with_it(spark, monkeypatch):
+    verify, dealt = jaccard._joining_links, []
+
+    def counting(tiles, join):
+        dealt.append(tiles.count())
+        return verify(tiles, join)
+
+    def tile_rows(count: int) -> int:
+        dealt.clear()
+        found = jaccard_components(documents(spark, filled_in(count, 20)), JaccardJoin(3, 0.9))
+        assert rows_of(found.select("component_id", "component_size").distinct()) == [(0, count)]
+        return sum(dealt)
+
+    monkeypatch.setattr(jaccard, "_joining_links", counting)
+    assert tile_rows(16_000) <= 5 * tile_rows(4_000)
+
+
 def test_link_counts_equal_those_of_comparing_all_pairs(spark):
     join = JaccardJoin(3, 0.8, class_limits=(2, 9), block_shingles=2000)
     rows = [*families(), *ODD_DOCUMENTS]
