@@ -111,6 +111,16 @@ class FileTree:
         take_back = partial(self._take_back, mark=mark)
         _in_tasks(subfolders, take_back, (), {"file_path": "string"}).count()
 
+    def change_extension(self, spark: SparkSession, old: str, new: str) -> None:
+        """Rename the files that Spark's writer has just put into this new tree, but for empty ones.
+
+        A task that runs again passes over the files that have their new name already.
+        """
+        files = self.files_in(spark, [""]).where(F.col("file_path").endswith(old))
+        spread = files.repartition(_tasks(files), "file_path")
+        rename = partial(self._rename_files, old=old, new=new)
+        _in_tasks(spread, rename, (), {"file_path": "string"}).count()
+
     def publish(self, path: str, chunks: Iterable[bytes]) -> tuple[int, str]:
         """Make the chunks the content of one file, all at once, and give its size and digest."""
         system, root = _opened(self.address)
@@ -144,6 +154,14 @@ class FileTree:
             found = (each.path for each in system.get_file_info(below) if each.is_file)
             yield {"file_path": [path.removeprefix(f"{root}/") for path in found]}
 
+    def _rename_files(self, batches: Batches, old: str, new: str) -> Iterator[dict]:
+        system, root = _opened(self.address)
+        for row in _rows(batches):
+            source, path = f"{root}/{row['file_path']}", row["file_path"].removesuffix(old) + new
+            if system.get_file_info(source).size:
+                system.move(source, f"{root}/{path}")
+                yield {"file_path": [path]}
+
     def _take_back(self, batches: Batches, mark: str) -> Iterator[dict]:
         system, root = _opened(self.address)
         for listed in self._list_files(batches):

@@ -145,6 +145,19 @@ def test_the_manifest_describes_the_files_and_finds_damage(spark, tables, output
         read_export(spark, str(output), tenant_id=1).collect()
 
 
+def test_executors_finish_an_interrupted_change_of_extension(spark, tmp_path, driver_calls):
+    written = {f"{n}.txt": b"x" * n for n in range(30)} | {"done.bin": b"y", "other.csv": b"z"}
+    for name, content in written.items():
+        (tmp_path / name).write_bytes(content)
+    tree = FileTree.at(spark, str(tmp_path))
+    driver_calls.clear()
+    tree.change_extension(spark, ".txt", ".bin")
+    untouched = {name: written[name] for name in ("0.txt", "done.bin", "other.csv")}
+    expected = untouched | {f"{n}.bin": b"x" * n for n in range(1, 30)}
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == expected
+    assert not driver_calls
+
+
 def test_the_drivers_calls_for_a_rerun_grow_with_neither_tenants_nor_history(
     tables, tmp_path, driver_calls
 ):
