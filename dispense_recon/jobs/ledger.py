@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.operators.ledger import with_filled_attributes
-from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.operators.ordered import Cut, burst_cuts
+from dispense_recon.plans.reconciliation import ISSUED_PAIR, Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import LEDGER, MASTER_TABLES
 from dispense_recon.sources.store import TableLayout
@@ -61,8 +62,8 @@ class LedgerReconciliation(Reconciliation):
         self.ledger = stored.drop("trans_date")
         self.transactions = self.ledger.withColumnRenamed("employee_id", "issued_to")
 
-    def _timed_versions(self) -> DataFrame:
-        return self.transactions
+    def _find_cuts(self) -> list[Cut]:
+        return burst_cuts(self.transactions, ISSUED_PAIR)
 
     def _matchable(self) -> DataFrame:
         return self.ledger

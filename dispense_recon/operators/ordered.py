@@ -11,8 +11,9 @@ than the shuffle has partitions. Rows with a null in a group column belong to no
 out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ _MOST_CUTS = 16_384
 
 # A place in the order of transactions: a time in microseconds, and a number.
 Cut = tuple[int, int]
+# An aggregate that also combines its own results, like a sum or a minimum, and an SQL expression.
+Figure = tuple[Callable[[str], Column], str]
+
+
+class Overview(NamedTuple):
+    """What one scan tells about some transactions."""
+
+    cuts: list[Cut]
+    figures: list
 
 
 def slice_width(spark: SparkSession) -> timedelta:
@@ -52,17 +62,41 @@ def burst_cuts(rows: DataFrame, group: Sequence[str], least_rows: int = _BURST_R
     sample of the bursts' rows alone, so there are none as a rule, and never more than a few for
     each shuffle partition. Runs one job, whose answer only ever changes how work is divided.
     """
+    return overview(rows, group, (), least_rows).cuts
+
+
+def overview(
+    rows: DataFrame, group: Sequence[str], figures: Sequence[Figure], least_rows: int = _BURST_ROWS
+) -> Overview:
+    """Some `figures` over all rows, and from the same scan the `burst_cuts`.
+
+    Each task sums up its rows outside the sample in one row. The points sampled from bursts are
+    then dealt into a fixed number of lots, and only one of each lot comes back.
+    """
     spark, one_in = rows.sparkSession, max(least_rows // _SAMPLES_OF_A_BURST, 1)
-    burst = F.xxhash64(*group, time_cell("trans_ts", slice_width(spark))).alias("burst")
-    sample = (
-        rows.where(f"trans_ts IS NOT NULL AND xxhash64(trans_number) % {one_in} = 0")
-        .select(burst, time_cell("trans_ts", _INSTANT).alias("instant"), "trans_number")
-        .distinct()
-        .withColumn("rows", F.count("*").over(Window.partitionBy("burst")) * one_in)
+    named = {f"_figure{place}": figure for place, figure in enumerate(figures)}
+    values = (F.expr(value).alias(name) for name, (_, value) in named.items())
+    combined = [aggregate(name).alias(name) for name, (aggregate, _) in named.items()]
+
+    sampled = F.expr(f"trans_ts IS NOT NULL AND xxhash64(trans_number) % {one_in} = 0")
+    point = {
+        "burst": F.xxhash64(*group, time_cell("trans_ts", slice_width(spark))),
+        "instant": time_cell("trans_ts", _INSTANT),
+        "number": F.col("trans_number"),
+    }
+    keys = (F.when(sampled, value).alias(name) for name, value in point.items())
+    sample = rows.select(*keys, *values).groupBy(*point)
+    in_burst = F.count("burst").over(Window.partitionBy("burst")) * one_in >= least_rows
+    drawn, *found = (
+        sample.agg(F.xxhash64("instant", "number").alias("draw"), *combined)
+        .withColumn("lot", F.when(in_burst, F.pmod("draw", F.lit(_MOST_CUTS))))
+        .groupBy("lot")
+        .agg(F.min_by(F.struct("instant", "number"), "draw").alias("cut"), *combined)
+        .agg(F.expr("collect_list(cut) FILTER (WHERE lot IS NOT NULL)"), *combined)
+        .first()
     )
-    in_bursts = sample.where(F.col("rows") >= least_rows).orderBy(F.hash("trans_number"))
-    points = sorted(map(tuple, in_bursts.select("instant", "trans_number").take(_MOST_CUTS)))
-    return points[:: max(len(points) // _wanted_slices(spark), 1)]
+    points = sorted(map(tuple, drawn))
+    return Overview(points[:: max(len(points) // _wanted_slices(spark), 1)], found)
 
 
 def time_slices(rows: DataFrame, timestamp: str = "trans_ts", cuts: Sequence[Cut] = ()) -> Column:

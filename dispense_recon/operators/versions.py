@@ -4,18 +4,27 @@ A transaction number comes again whenever the transaction is closed, reopened or
 that also agree in `received_ts` are copies of one version.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispense_recon.functions.times import wall_clock
 from dispense_recon.operators.bloom import MAX_BLOCKS, BloomFilter
 from dispense_recon.operators.joins import lookup
-from dispense_recon.operators.ordered import first_per_group, with_neighbours
+from dispense_recon.operators.ordered import Figure, first_per_group, with_neighbours
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS
 
 VERSION = ("trans_number", "received_ts")
 # What a version says about its transaction.
 CONTENT = tuple(name for name in CRIB_TRANSACTIONS if name not in VERSION)
+# How many versions there are, their range of numbers, and their first arrival.
+EXTENT: tuple[Figure, ...] = (
+    (F.sum, "1"),
+    (F.min, "trans_number"),
+    (F.max, "trans_number"),
+    (F.min, "received_ts"),
+)
 
 
 def current_versions(transactions: DataFrame) -> DataFrame:
@@ -54,7 +63,10 @@ def version_periods(transactions: DataFrame) -> DataFrame:
 
 
 def versions_where(
-    transactions: DataFrame, wanted: Column, max_broadcast: int = MAX_BLOCKS
+    transactions: DataFrame,
+    wanted: Column,
+    max_broadcast: int = MAX_BLOCKS,
+    extent: Sequence | None = None,
 ) -> DataFrame:
     """The versions that satisfy `wanted`, and a stub for each other one that may supersede them.
 
@@ -63,14 +75,14 @@ def versions_where(
     `trans_number` and `received_ts`: enough to win the choice, and then to be dropped for having
     no time.
 
-    One small job counts the wanted versions and finds their range of numbers and first arrival,
-    which let the search for stubs skip files. The wanted numbers are then broadcast as a Bloom
-    filter of at most `max_broadcast` rows, so that hardly any other stub is shuffled.
+    The `EXTENT` of the wanted versions lets the search for stubs skip files. One small job finds
+    it, unless the caller knows it. The wanted numbers are then broadcast as a Bloom filter of at
+    most `max_broadcast` rows, so that hardly any other stub is shuffled.
     """
     chosen = transactions.where(wanted)
-    count, lowest, highest, since = chosen.selectExpr(
-        "count(*)", "min(trans_number)", "max(trans_number)", "min(received_ts)"
-    ).first()
+    if extent is None:
+        extent = chosen.agg(*(aggregate(F.expr(value)) for aggregate, value in EXTENT)).first()
+    count, lowest, highest, since = extent
     if since is None:
         return chosen
     later = (

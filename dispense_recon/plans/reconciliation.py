@@ -16,18 +16,20 @@ from dispense_recon.operators.labelling import booked_crib, label_offers, presen
 from dispense_recon.operators.ledger import Masters
 from dispense_recon.operators.matching import balance_incidents, offer_transactions, weigh_offers
 from dispense_recon.operators.nearest import latest_issue_before
-from dispense_recon.operators.ordered import Cut, burst_cuts
+from dispense_recon.operators.ordered import Cut, Overview, overview
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from dispense_recon.operators.roster import check_roster, in_state
 from dispense_recon.operators.schedule import with_report_date
 from dispense_recon.operators.totals import total_outcomes
-from dispense_recon.operators.versions import current_versions, versions_where
+from dispense_recon.operators.versions import EXTENT, current_versions, versions_where
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.sources.schemas import MASTER_TABLES, TRANSACTION_DETAIL
 from dispense_recon.sources.tables import SourceTables
 
 # The transaction columns that the matching itself reads.
 _MATCHING_COLUMNS = ("trans_number", *PAIR, "item", "trans_ts", "trans_type", "status")
+# A pair as the source's transactions name it.
+ISSUED_PAIR = ("issued_to", "crib_bin")
 
 
 class Reconciliation:
@@ -35,8 +37,8 @@ class Reconciliation:
 
     Tenants and dates are columns, so one plan covers all tenants and any set of days. Limiting
     `days` limits what is read, and gives exactly those days' rows of the unlimited result. Building
-    a plan runs up to three small jobs, which size the roster, bound the search for later versions
-    and look for bursts.
+    a plan runs up to two small jobs. One sizes the roster, and the other both bounds the search for
+    later versions and looks for bursts.
 
     Example:
         >>> recon = Reconciliation.read(spark, "s3a://fleet/tables", days=Days.of([yesterday]))
@@ -114,7 +116,9 @@ class Reconciliation:
     def versions(self) -> DataFrame:
         """The relevant transaction versions, and what it takes to tell if they are superseded."""
         versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
-        return versions if relevant is None else versions_where(versions, relevant)
+        if relevant is None:
+            return versions
+        return versions_where(versions, relevant, extent=self._overview.figures)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -134,7 +138,7 @@ class Reconciliation:
     @cached_property
     def burst_cuts(self) -> list[Cut]:
         """Where a pair has so many transactions at once that they must be ordered in parts."""
-        return burst_cuts(self._timed_versions(), ["issued_to", "crib_bin"])
+        return self._find_cuts()
 
     def offers(self, *columns: str) -> DataFrame:
         """Open issues and cancellations per date that they can serve, in the ledger or not.
@@ -225,10 +229,16 @@ class Reconciliation:
     def _report_key(self) -> list[str]:
         return [column for column in self.incident_key if column not in PAIR]
 
-    def _timed_versions(self) -> DataFrame:
-        """The relevant versions as they can be read without a shuffle, superseded ones included."""
+    @cached_property
+    def _overview(self) -> Overview:
+        """One scan of the relevant versions, superseded ones included."""
         versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
-        return versions if relevant is None else versions.where(relevant)
+        if relevant is None:
+            return overview(versions, ISSUED_PAIR, ())
+        return overview(versions.where(relevant), ISSUED_PAIR, EXTENT)
+
+    def _find_cuts(self) -> list[Cut]:
+        return self._overview.cuts
 
     def _matchable(self) -> DataFrame:
         return self.transactions.withColumnRenamed("issued_to", "employee_id")

@@ -14,7 +14,8 @@ from dispense_recon.days import ALL_DAYS, Days
 from dispense_recon.jobs.quarantine import REJECTED_ALARMS, with_log_date
 from dispense_recon.jobs.report import REPORT_TABLE
 from dispense_recon.operators.alarms import rejected_alarms
-from dispense_recon.plans.reconciliation import Reconciliation
+from dispense_recon.operators.ordered import Cut, burst_cuts
+from dispense_recon.plans.reconciliation import ISSUED_PAIR, Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.session import side_by_side
 from dispense_recon.sources.schemas import MASTER_TABLES, REPORT, TRANSACTION_DETAIL
@@ -98,8 +99,8 @@ class _JournalReconciliation(Reconciliation):
         offers = super().offers(*columns)
         return offers if self._cells is None else offers.where(self._cells.have_row("report_date"))
 
-    def _timed_versions(self) -> DataFrame:
-        return self.versions
+    def _find_cuts(self) -> list[Cut]:
+        return burst_cuts(self.versions, ISSUED_PAIR)
 
 
 def incremental_report_refresh(spark: SparkSession, source: str) -> DataFrame:

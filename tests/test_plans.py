@@ -1,7 +1,7 @@
 """The properties of the physical plans on which behaviour at scale rests."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -101,6 +101,21 @@ def test_all_wanted_numbers_get_stubs_and_others_only_from_an_overfull_filter(
     assert "Exchange hashpartitioning(trans_number" not in final_plan(found)
 
 
+def test_a_days_run_finds_its_bursts_in_the_scan_that_bounds_its_versions(spark, tmp_path):
+    start = at("2024-03-10 08:00")
+    burst = [issue(n, start + timedelta(microseconds=n)) for n in range(30_000)]
+    folder = write_source(tmp_path, crib_transactions=[*burst, issue(7, "2024-03-20")])
+    recon = Reconciliation.read(spark, folder, days=Days.of([start.date()]))
+    assert recon.transactions.where("trans_ts IS NOT NULL").count() == len(burst) - 1
+
+    spark.sparkContext.setJobGroup("finding cuts", "")
+    try:
+        assert len(recon.burst_cuts) > 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("finding cuts") == []
+
+
 def test_totals_read_no_detail_columns(spark, small_sample, final_plan):
     plan = final_plan(Reconciliation.read(spark, small_sample).totals())
     assert not re.search("bin_qty|related_key|cost_center|tenant_name", plan)
