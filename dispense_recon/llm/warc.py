@@ -21,6 +21,7 @@ from dispense_recon.llm.warc_format import (
 )
 from dispense_recon.operators.bloom import BloomFilter
 from dispense_recon.operators.joins import lookup
+from dispense_recon.sources.named_files import FileTree
 
 EXTENSION = ".warc.zst"
 # The profile that WARC 1.1 defines for a revisit of an unchanged payload.
@@ -54,8 +55,8 @@ def write_warc(
     addresses, spaces and control characters are percent-encoded. Other columns are ignored, and an
     empty table gives a folder without archives.
 
-    Spark's own writer stores the archives, so any file system of Spark's will do, and a task that
-    fails or runs twice leaves nothing behind.
+    Spark's own writer stores the archives, so a task that fails or runs twice leaves nothing
+    behind. The executors then give them their extension, on any file system that `FileTree` opens.
     """
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -73,7 +74,7 @@ def write_warc(
     files = map_partitions(_with_originals(records, originals), archive, "file binary")
     writer = files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep="\n")
-    _name_archives(pages.sparkSession, folder)
+    FileTree.at(pages.sparkSession, folder).change_extension(pages.sparkSession, ".txt", EXTENSION)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,18 +140,6 @@ def _address(page: dict) -> str:
     return _NOT_IN_HEADERS.sub(lambda found: quote(found[0]), page["url"])
 
 
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files just written their proper extension. An idle task's empty file is none."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    for file in file_system.listStatus(root):
-        name = file.getPath().getName()
-        if name.endswith(".txt") and file.getLen():
-            target = root.suffix(f"/{name.removesuffix('.txt')}{EXTENSION}")
-            if not file_system.rename(file.getPath(), target):
-                raise OSError(f"cannot rename {name} in {folder}")
-
-
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     records = (
         _row(path.as_py(), headers, block)
