@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispense_recon.operators.bloom import BloomFilter
 from dispense_recon.operators.joins import lookup
 
 KEY = ("key_id", "key_text")
@@ -34,6 +35,15 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return lookup(wrapped(docs), findings, KEY, how)
 
 
+def split_by_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of some stored `findings`, joined with them, and all other rows.
+
+    Both are `wrapped`. The documents are read twice, but the second part is never shuffled.
+    """
+    rows, found = wrapped(docs), BloomFilter(findings, "key_text", findings.count())
+    return lookup(found.passing(rows), findings, KEY, "left"), found.failing(rows)
+
+
 class CorpusSize(NamedTuple):
     """What an operator needs to know to cut its work into parts of bounded size."""
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispense_recon.llm.documents import KEY, corpus_size, with_findings
+from dispense_recon.llm.documents import KEY, corpus_size, split_by_findings
 from dispense_recon.llm.occurrences import Buckets, Hashed, occurrences
 from dispense_recon.llm.tasks import apply_to_texts, settle
 from dispense_recon.llm.words import ranges, run_hashes, split_words, words_of
@@ -37,14 +37,15 @@ def cut_repeats(
         raise ValueError(f"the window must have 1 to {MAX_WINDOW_WORDS} words, not {window}")
     hash_windows = partial(_hash_windows, window=window)
     repeats = occurrences(docs, hash_windows, corpus_size(docs).words, True, buckets)
-    marked = with_findings(docs, settle(_merged(repeats, window), "repeats"))
+    marked, untouched = split_by_findings(docs, settle(_merged(repeats, window), "repeats"))
     text, removed = F.col("doc.text"), F.col("removed")
     shortened = apply_to_texts(_cut_texts, "string", F.when(removed.isNotNull(), text), removed)
-    return marked.select(
+    cut = marked.select(
         "doc",
         F.coalesce(removed, F.array()).alias("removed"),
         F.coalesce(shortened, text).alias("kept_text"),
     )
+    return cut.union(untouched.select("doc", F.array(), text))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, min_words: int = 1) -> DataFrame:
