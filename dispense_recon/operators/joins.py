@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,14 @@ def flag_found(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str
     return lookup(rows, known, keys, "left").fillna({flag: False})
 
 
+def not_in_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The distinct rows that some of the tables have and others lack. Here null equals null."""
+    marked = (table.withColumn("_table", F.lit(place)) for place, table in enumerate(tables))
+    alike = reduce(DataFrame.unionByName, marked).groupBy(*tables[0].columns)
+    holders = alike.agg(F.size(F.collect_set("_table")).alias("_holders"))
+    return holders.where(F.col("_holders") < len(tables)).drop("_holders")
+
+
 def repeat_for_each(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat every row for each distinct row of `calendar`, such as the days or runs to report.
 

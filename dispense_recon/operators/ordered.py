@@ -11,7 +11,7 @@ than the shuffle has partitions. Rows with a null in a group column belong to no
 out.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -95,8 +95,19 @@ def overview(
         .agg(F.expr("collect_list(cut) FILTER (WHERE lot IS NOT NULL)"), *combined)
         .first()
     )
-    points = sorted(map(tuple, drawn))
-    return Overview(points[:: max(len(points) // _wanted_slices(spark), 1)], found)
+    return Overview(thinned_cuts(spark, drawn), found)
+
+
+def thinned_cuts(spark: SparkSession, points: Iterable[Sequence[int]]) -> list[Cut]:
+    """Evenly spaced ones of some points in ascending order, a few for each shuffle partition."""
+    ascending = sorted(set(map(tuple, points)))
+    return ascending[:: max(len(ascending) // _wanted_slices(spark), 1)]
+
+
+def listed_cuts(cuts: Sequence[Cut]) -> Column:
+    """The cuts as a constant array, each an array of its time and its number."""
+    pairs = ", ".join(f"array({time}L, {number}L)" for time, number in cuts)
+    return F.expr(f"CAST(array({pairs}) AS array<array<bigint>>)")
 
 
 def time_slices(rows: DataFrame, timestamp: str = "trans_ts", cuts: Sequence[Cut] = ()) -> Column:
@@ -108,7 +119,7 @@ def time_slices(rows: DataFrame, timestamp: str = "trans_ts", cuts: Sequence[Cut
     if not cuts:
         return cell
     place = F.array(time_cell(timestamp, _INSTANT), "trans_number")
-    listed = F.expr(f"array({', '.join(f'array({time}L, {number}L)' for time, number in cuts)})")
+    listed = listed_cuts(cuts)
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:

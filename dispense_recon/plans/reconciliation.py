@@ -16,7 +16,7 @@ from dispense_recon.operators.labelling import booked_crib, label_offers, presen
 from dispense_recon.operators.ledger import Masters
 from dispense_recon.operators.matching import balance_incidents, offer_transactions, weigh_offers
 from dispense_recon.operators.nearest import latest_issue_before
-from dispense_recon.operators.ordered import Cut, Overview, overview
+from dispense_recon.operators.ordered import Cut, Figure, Overview, overview
 from dispense_recon.operators.ranges import CribRanges, expand_ranges
 from dispense_recon.operators.roster import check_roster, in_state
 from dispense_recon.operators.schedule import with_report_date
@@ -46,6 +46,8 @@ class Reconciliation:
     """
 
     incident_key: tuple[str, ...] = INCIDENT
+    # What else to find out about the relevant versions in the scan that looks for bursts.
+    more_figures: tuple[Figure, ...] = ()
 
     def __init__(
         self, tables: SourceTables, rules: Rules = DEFAULT_RULES, days: Days = ALL_DAYS
@@ -72,15 +74,20 @@ class Reconciliation:
         """The tenants that get reports."""
         return in_state(self.roster, "active")
 
+    @cached_property
+    def crib_bounds(self) -> DataFrame:
+        """Each active `tenant_id` with its `first_crib` and `last_crib`."""
+        return self.tenants.selectExpr("tenant_id", "first_crib", "last_crib")
+
     @cached_property
     def scope(self) -> CribRanges:
         """Finds the active tenants that cover a crib."""
-        return CribRanges(self.tenants.selectExpr("tenant_id", "first_crib", "last_crib"))
+        return CribRanges(self.crib_bounds)
 
     def tenant_cribs(self) -> DataFrame:
         """Each active `tenant_id` with every `crib` number in its range, in use or not."""
-        bounds = self.tenants.selectExpr("tenant_id", "first_crib", "last_crib")
-        return expand_ranges(bounds, "first_crib", "last_crib", "crib").select("tenant_id", "crib")
+        cribs = expand_ranges(self.crib_bounds, "first_crib", "last_crib", "crib")
+        return cribs.select("tenant_id", "crib")
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -118,7 +125,7 @@ class Reconciliation:
         versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
         if relevant is None:
             return versions
-        return versions_where(versions, relevant, extent=self._overview.figures)
+        return versions_where(versions, relevant, extent=self._overview.figures[: len(EXTENT)])
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -234,8 +241,8 @@ class Reconciliation:
         """One scan of the relevant versions, superseded ones included."""
         versions, relevant = self.tables["crib_transactions"], self.relevant_versions()
         if relevant is None:
-            return overview(versions, ISSUED_PAIR, ())
-        return overview(versions.where(relevant), ISSUED_PAIR, EXTENT)
+            return overview(versions, ISSUED_PAIR, self.more_figures)
+        return overview(versions.where(relevant), ISSUED_PAIR, (*EXTENT, *self.more_figures))
 
     def _find_cuts(self) -> list[Cut]:
         return self._overview.cuts

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.days import Days
@@ -49,6 +49,11 @@ class Cells:
         """Exactly the given pairs of day and bucket."""
         return cls(frozenset((day, bucket) for day, bucket in cells))
 
+    @classmethod
+    def found_in(cls, rows: DataFrame, day: str) -> Cells:
+        """The cells in which rows lie, by their named date column and `bucket`. Runs one job."""
+        return cls.of(rows.select(day, "bucket").distinct().collect())
+
     @property
     def days(self) -> Days:
         """The days on which any of the cells lies."""

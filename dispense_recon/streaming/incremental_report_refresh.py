@@ -3,6 +3,7 @@
 Alarms are matched only with transactions of their own employee and bin, so a pair's report rows
 depend on no other pair. The live report is therefore stored by day and by a hash bucket of the
 pair, and a batch reconciles and rewrites just the cells in which one of its pairs can have changed.
+An edit of the roster or of a master table likewise costs only the cells that it concerns.
 """
 
 from dataclasses import replace
@@ -15,9 +16,11 @@ from dispense_recon.jobs.quarantine import REJECTED_ALARMS, with_log_date
 from dispense_recon.jobs.report import REPORT_TABLE
 from dispense_recon.operators.alarms import rejected_alarms
 from dispense_recon.operators.ordered import Cut, burst_cuts
+from dispense_recon.operators.ranges import CribRanges
 from dispense_recon.plans.reconciliation import ISSUED_PAIR, Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
 from dispense_recon.session import side_by_side
+from dispense_recon.sources.master_copies import MasterCopies
 from dispense_recon.sources.schemas import MASTER_TABLES, REPORT, TRANSACTION_DETAIL
 from dispense_recon.sources.tables import SourceTables
 from dispense_recon.streaming.cells import Cells, Sharding
@@ -25,13 +28,14 @@ from dispense_recon.streaming.journals import AlarmJournal, Journal, VersionJour
 from dispense_recon.streaming.live_table import Batch, LiveTable
 
 _REJECTED_ALARMS = replace(REJECTED_ALARMS, name="quarantine/streamed_alarms")
+_STATIC_TABLES = (*MASTER_TABLES, "tenants")
 
 
 class LiveReport(LiveTable):
     """The report table. After each batch it equals a fresh report over all rows received so far.
 
-    The source needs only the roster and the master tables. Changes to those reach a cell when a
-    batch touches it, or at once through `rebuild`. `jobs.report.read_report` reads the table like
+    The source needs only the roster and the master tables. Changes to those reach all days with the
+    next batch, or at once through `follow_masters`. `jobs.report.read_report` reads the table like
     the batch job's. Unreadable alarms are set aside in `quarantine/streamed_alarms`.
     """
 
@@ -48,7 +52,8 @@ class LiveReport(LiveTable):
         rules: Rules = DEFAULT_RULES,
         sharding: Sharding = Sharding(),
     ) -> None:
-        super().__init__(tables.checked(*MASTER_TABLES, "tenants"), output, rules, sharding)
+        super().__init__(tables.checked(*_STATIC_TABLES), output, rules, sharding)
+        self.masters = MasterCopies(tables, f"{self.state_folder}/masters", _STATIC_TABLES)
         self.alarms = AlarmJournal(self.spark, self.state_folder, rules, sharding)
         self.versions = VersionJournal(self.spark, self.state_folder, sharding)
         self.rejected_alarms = Journal(self.spark, output, _REJECTED_ALARMS)
@@ -56,20 +61,49 @@ class LiveReport(LiveTable):
     def apply(self, batch: Batch, batch_id: int) -> None:
         """Record the batch, and replace the cells of the report that it can affect."""
         log, rules = batch["event_log"], self.rules
-        of_alarms, of_transactions, _ = side_by_side(
+        of_alarms, of_transactions, *_ = side_by_side(
             self.spark,
             lambda: self.alarms.add(log, batch_id),
             lambda: self.versions.add(batch["crib_transactions"], batch_id),
             lambda: self.rejected_alarms.add(with_log_date(rejected_alarms(log, rules)), batch_id),
+            self.masters.take,
         )
-        if cells := of_alarms | of_transactions.widened(rules.days_after, rules.days_before):
-            self._replace(cells.days, cells)
+        self._refresh(of_alarms | self._served_by(of_transactions))
+
+    def follow_masters(self) -> Cells:
+        """Take in edits of the roster and the master tables, while the stream is stopped.
+
+        Returns the cells that were rewritten. Without an edit, no journal is read.
+        """
+        self._fix_sharding()
+        self.masters.take()
+        return self._refresh(Cells.of([]))
 
     def rebuild(self, days: Days = ALL_DAYS) -> None:
         """Derive whole days again with today's roster and masters, while the stream is stopped."""
         self._fix_sharding()
+        self.masters.take()
         self._replace(days, None)
 
+    def _refresh(self, touched: Cells) -> Cells:
+        cells = touched | self._edited_cells() if self.masters.differ() else touched
+        if cells:
+            self._replace(cells.days, cells)
+        self.masters.settle()
+        return cells
+
+    def _edited_cells(self) -> Cells:
+        """The cells that an edited master row or crib range bears on, from the journals' keys."""
+        ranges = CribRanges(self.masters.changed(lambda copy: Reconciliation(copy).crib_bounds))
+        versions = self.versions.read(ALL_DAYS).where("trans_ts IS NOT NULL")
+        concerned = ranges.covering(versions).select("day", "bucket")
+        concerned = concerned.union(self.masters.affected(versions).select("day", "bucket"))
+        alarmed = Cells.found_in(ranges.covering(self.alarms.read(ALL_DAYS)), "report_date")
+        return alarmed | self._served_by(Cells.found_in(concerned, "day"))
+
+    def _served_by(self, of_transactions: Cells) -> Cells:
+        return of_transactions.widened(self.rules.days_after, self.rules.days_before)
+
     def _replace(self, days: Days, cells: Cells | None) -> None:
         recon = _JournalReconciliation(self, days, cells)
         self.table.replace(recon.report(*TRANSACTION_DETAIL, "bucket"), days, cells)
@@ -79,7 +113,7 @@ class _JournalReconciliation(Reconciliation):
     """The reconciliation of some days, or of some of their cells, from the journals alone."""
 
     def __init__(self, live: LiveReport, days: Days, cells: Cells | None) -> None:
-        super().__init__(live.tables.reopened(), live.rules, days)
+        super().__init__(live.masters.latest(), live.rules, days)
         self._live, self._cells = live, cells
         self._served_by = cells and cells.widened(self.rules.days_before, self.rules.days_after)
 
