@@ -15,7 +15,7 @@ from dispense_recon.jobs.attachments import damaged_attachments
 from dispense_recon.jobs.catch_up import run_catch_up
 from dispense_recon.jobs.crib_set import match_crib_set, run_crib_set_report
 from dispense_recon.jobs.export import damaged_exports, run_export
-from dispense_recon.jobs.ledger import run_ledger
+from dispense_recon.jobs.ledger import refresh_ledger, run_ledger
 from dispense_recon.jobs.outbox import run_outbox
 from dispense_recon.jobs.pending import run_pending
 from dispense_recon.jobs.quarantine import quarantine_alarms, quarantine_orphans, quarantine_tenants
@@ -82,6 +82,12 @@ def _ledger(args: Namespace) -> None:
     _print_count(run_ledger(_tables(args), args.output, _days(args)), "ledger rows")
 
 
+def _refresh_ledger(args: Namespace) -> None:
+    """Build again the stored ledger days that new versions or edited master rows have changed."""
+    spans = refresh_ledger(_tables(args), args.output).spans
+    print("\n".join(f"rebuilt {first} to {last}" for first, last in spans) or "nothing to rebuild")
+
+
 def _pending(args: Namespace) -> None:
     """Store the issues that still need cancelling."""
     issues = run_pending(_tables(args), args.output, _days(args), _rules(args))
@@ -168,6 +174,8 @@ def _stream(args: Namespace) -> None:
         live.replay(args.inbox, args.replay)
     if args.rebuild:
         live.rebuild(_days(args))
+    elif isinstance(live, LiveReport):
+        live.follow_masters()
     live.start(args.inbox, args.every, args.max_files_per_batch).awaitTermination()
     _print_count(live.read(), f"rows in {live.table.path}")
 
@@ -293,6 +301,7 @@ def _parser() -> ArgumentParser:
     versions.add_argument("--buckets", type=int, help="how many; the first load fixes it")
 
     command("ledger", _ledger, job, period)
+    command("refresh-ledger", _refresh_ledger, job)
     command("pending", _pending, job, period)
     command("export", _export, job, period)
     command("outbox", _outbox, job, period)

@@ -1,20 +1,28 @@
 """The ledger as a stored table.
 
 Choosing versions and checking keys takes up to three shuffles of the transactions. Reports and
-analyses that are given the stored ledger skip all of them.
+analyses that are given the stored ledger skip all of them. `refresh_ledger` keeps it current as
+corrections arrive and master rows change.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispense_recon.days import ALL_DAYS, Days
+from dispense_recon.functions.times import interval, wall_clock
+from dispense_recon.operators.bloom import BloomFilter
+from dispense_recon.operators.joins import not_in_all
 from dispense_recon.operators.ledger import with_filled_attributes
-from dispense_recon.operators.ordered import Cut, burst_cuts
-from dispense_recon.plans.reconciliation import ISSUED_PAIR, Reconciliation
+from dispense_recon.operators.ordered import Cut, listed_cuts, thinned_cuts
+from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.rules import DEFAULT_RULES, Rules
+from dispense_recon.sources.master_copies import MasterCopies
 from dispense_recon.sources.schemas import LEDGER, MASTER_TABLES
 from dispense_recon.sources.store import TableLayout
 from dispense_recon.sources.tables import SourceTables
+from dispense_recon.sources.workspace import materialize
 
 LEDGER_TABLE = TableLayout(
     "ledger",
@@ -23,26 +31,69 @@ LEDGER_TABLE = TableLayout(
     sort_by=("trans_type", "crib_bin"),
 )
 # The periods that have been stored, which tell a day without transactions from one never built.
-_STORED_DAYS = TableLayout("ledger_days", {"first": "date", "last": "date"}, (), ("first",))
+# Each has the latest arrival that its build saw, and the cuts through its bursts.
+_BUILDS = TableLayout(
+    "ledger_days",
+    {"first": "date", "last": "date", "until": "timestamp_ntz", "cuts": "array<array<bigint>>"},
+    partition_by=(),
+    sort_by=("first",),
+)
+# A refresh is entered here once all stored days are current up to its latest arrival.
+_REFRESHES = TableLayout("ledger_refreshes", {"until": "timestamp_ntz"}, (), ("until",))
 
 
 def run_ledger(tables: SourceTables, output: str, days: Days = ALL_DAYS) -> DataFrame:
     """Store the ledger rows dated on `days`, in place of those stored before, and return them."""
-    recon = Reconciliation(tables.checked("crib_transactions", *MASTER_TABLES), days=days)
-    dated = with_filled_attributes(recon.ledger).withColumn("trans_date", F.to_date("trans_ts"))
-    table = LEDGER_TABLE.at(tables.spark, output)
-    table.replace(dated.where(days.has_date("trans_date")), days)
-    if spans := ", ".join(f"(DATE'{first}', DATE'{last}')" for first, last in days.spans):
-        periods = tables.spark.sql(f"VALUES {spans}").toDF(*_STORED_DAYS.schema)
-        _STORED_DAYS.at(tables.spark, output).append(periods.coalesce(1))
-    return table.read(days)
+    masters = _copied_masters(tables, output)
+    _LedgerBuild(tables["crib_transactions"], masters, days).store(output)
+    return LEDGER_TABLE.at(tables.spark, output).read(days)
+
+
+def refresh_ledger(
+    tables: SourceTables, output: str, overlap: timedelta = timedelta(days=1)
+) -> Days:
+    """Build again the stored days that are out of date, and return them.
+
+    The *suspects* are the transactions with a version received since the last refresh, or with a
+    master row that has changed. Only their ledger rows are derived and held against the stored
+    ones, and a day is rewritten only if these differ. Days that were never built stay so. A refresh
+    that stops halfway is finished by the next.
+
+    Args:
+        overlap: How far before the last refresh's latest `received_ts` to look again, for rows that
+            the database had stamped but not yet shown.
+    """
+    spark, masters = tables.spark, _copied_masters(tables, output)
+    versions, builds = tables["crib_transactions"], _BUILDS.at(spark, output).read()
+    built = Days.spanning(builds.select("first", "last").distinct().collect())
+    refreshes = _REFRESHES.at(spark, output)
+    since = _current_until(builds, refreshes.read())
+    is_recent = F.col("received_ts") >= _time(since) - interval(overlap)
+    recent = versions.where(is_recent) if since else versions
+    suspects = recent.unionByName(masters.affected(versions)) if masters.differ() else recent
+    suspects = materialize(suspects.select("trans_number", "received_ts"), "suspects")
+    count, lowest, highest, until = suspects.selectExpr(
+        "count(*)", "min(trans_number)", "max(trans_number)", "max(received_ts)"
+    ).first()
+
+    # Both sides pass the same filter, so a number that it lets through in error is merely checked.
+    numbers = BloomFilter(suspects, "trans_number", count)
+    in_range = F.col("trans_number").between(lowest, highest)
+    derived = _LedgerBuild(numbers.passing(versions.where(in_range)), masters).rows()
+    stored = numbers.passing(LEDGER_TABLE.at(spark, output).read().where(in_range))
+    differing = not_in_all([derived, stored]).where(built.has_date("trans_date"))
+    if outdated := Days.found_in(differing, "trans_date"):
+        _LedgerBuild(versions, masters, outdated).store(output)
+    refreshes.append(spark.range(0, 1, 1, 1).select(_time(until).alias("until")))
+    masters.settle()
+    return outdated
 
 
 class LedgerReconciliation(Reconciliation):
-    """The reconciliation over the ledger in an output folder, as `run_ledger` last stored it.
+    """The reconciliation over the ledger in an output folder, as it was last stored or refreshed.
 
-    Of the source it reads the log and the roster, but neither transactions nor master tables. The
-    one shuffle of all transactions that is left takes them to their incidents.
+    Of the source it reads the log and the roster, but neither transactions nor master tables. It
+    scans the ledger once, and the one shuffle of all transactions takes them to their incidents.
 
     Raises:
         ValueError: If the ledger lacks one of the days or of their neighbours that can serve them.
@@ -54,19 +105,61 @@ class LedgerReconciliation(Reconciliation):
         if rules.legacy:
             raise ValueError("the legacy layout shows raw attributes, which the ledger has filled")
         super().__init__(tables, rules, days)
-        periods = _STORED_DAYS.at(tables.spark, output).read().distinct().collect()
-        if not self.transaction_days <= Days.spanning(periods):
-            first, last = self.transaction_days.ends
+        first, last = self.transaction_days.ends
+        cuts = f"max_by(cuts, until) FILTER (WHERE first <= DATE'{last}' AND last >= DATE'{first}')"
+        builds = _BUILDS.at(tables.spark, output).read().groupBy("first", "last")
+        self._periods = builds.agg(F.expr(cuts).alias("cuts")).collect()
+        if not self.transaction_days <= Days.spanning(period[:2] for period in self._periods):
             raise ValueError(f"the ledger in {output} lacks days between {first} and {last}")
         stored = LEDGER_TABLE.at(tables.spark, output).read(self.transaction_days)
         self.ledger = stored.drop("trans_date")
         self.transactions = self.ledger.withColumnRenamed("employee_id", "issued_to")
 
     def _find_cuts(self) -> list[Cut]:
-        return burst_cuts(self.transactions, ISSUED_PAIR)
+        points = (cut for period in self._periods for cut in period.cuts or ())
+        return thinned_cuts(self.tables.spark, points)
 
     def _matchable(self) -> DataFrame:
         return self.ledger
 
     def _admit(self, offers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
         return offers
+
+
+class _LedgerBuild(Reconciliation):
+    """The ledger of some versions under the latest copy of the master tables."""
+
+    more_figures = ((F.max, "received_ts"),)
+
+    def __init__(self, versions: DataFrame, masters: MasterCopies, days: Days = ALL_DAYS) -> None:
+        super().__init__(masters.latest().substituting(crib_transactions=versions), days=days)
+
+    def rows(self) -> DataFrame:
+        dated = with_filled_attributes(self.ledger).withColumn("trans_date", F.to_date("trans_ts"))
+        return dated.where(self.days.has_date("trans_date")).select(*LEDGER_TABLE.schema)
+
+    def store(self, output: str) -> None:
+        spark, (*_, until) = self.tables.spark, self._overview.figures
+        found = {"until": _time(until), "cuts": listed_cuts(self.burst_cuts)}
+        LEDGER_TABLE.at(spark, output).replace(self.rows(), self.days)
+        if spans := ", ".join(f"(DATE'{first}', DATE'{last}')" for first, last in self.days.spans):
+            periods = spark.sql(f"VALUES {spans}").toDF("first", "last")
+            _BUILDS.at(spark, output).append(periods.withColumns(found).coalesce(1))
+
+
+def _copied_masters(tables: SourceTables, output: str) -> MasterCopies:
+    checked = tables.checked("crib_transactions", *MASTER_TABLES)
+    masters = MasterCopies(checked, f"{output}/ledger_masters")
+    masters.take()
+    return masters
+
+
+def _current_until(builds: DataFrame, refreshes: DataFrame) -> datetime | None:
+    """A time of arrival up to which every stored day is known to be current, if there is one."""
+    (refreshed,) = refreshes.agg(F.max("until")).first()
+    earliest = "IF(every(until IS NOT NULL), min(until), NULL)"
+    return refreshed or builds.selectExpr(earliest).first()[0]
+
+
+def _time(moment: datetime | None) -> Column:
+    return wall_clock(moment) if moment else F.lit(None).cast("timestamp_ntz")

@@ -30,6 +30,7 @@ def run(spark, capsys):
         ("report --first-day 2024-03-10 --last-day 2024-03-10 --in-stages", "13 report rows"),
         ("versions --buckets 2", "20 versions"),
         ("ledger --last-day 2024-03-09", "3 ledger rows"),
+        ("refresh-ledger", "nothing to rebuild"),
         ("pending --lookback-hours 0 --cancel-horizon-hours none", "3 issues to cancel"),
         ("scheduled --at 2024-03-10T02:30", "5 tenant reports"),
         ("catch-up", "0 tenant reports"),
