@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispense_recon.llm.markov import MarkovSettings, StringClassifier, fit_string_classifier
+from dispense_recon.llm.tasks import settle
 from dispense_recon.llm.words import ascii_lower
 from dispense_recon.operators.joins import lookup
 
@@ -16,13 +17,17 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 class UrlRule(NamedTuple):
-    """A verdict for a host in lower case and its subdomains, on the paths that start so."""
+    """A verdict for a host and its subdomains, on the paths that start so."""
 
     verdict: str
     host: str
     path: str = ""
 
 
+# A few rules, or a table of any size with the columns of `UrlRule`, such as a public blocklist.
+UrlRules = Sequence[UrlRule] | DataFrame
+
+
 def fit_url_model(
     judged: DataFrame, settings: MarkovSettings = MarkovSettings()
 ) -> StringClassifier:
@@ -36,7 +41,7 @@ def fit_url_model(
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: UrlRules = (),
     model: StringClassifier | None = None,
     block_above: float = 0.5,
 ) -> DataFrame:
@@ -47,6 +52,9 @@ def judge_urls(
     one with the longer host. Without a rule, an address is blocked if its probability is above
     `block_above`. Without a `model`, one is learnt from all addresses here that the rules decide.
 
+    A rule with a null host fits nothing, one with a null path fits every path, and one that neither
+    allows nor blocks raises `ValueError`. Repeated rules count once.
+
     An address without `://` has an empty host and path, and is left to the model. A null one also
     has no score, and is allowed. So is every address without a rule if the model had too few
     examples to be calibrated. Addresses are read whole, repeated rows stay, null ids are passed on,
@@ -60,7 +68,7 @@ def judge_urls(
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: UrlRules = (),
     model: StringClassifier | None = None,
     block_above: float = 0.5,
 ) -> DataFrame:
@@ -72,32 +80,55 @@ def filter_urls(
 
 
 def _judged(
-    rows: DataFrame, rules: Sequence[UrlRule], model: StringClassifier | None, block_above: float
+    rows: DataFrame, rules: UrlRules, model: StringClassifier | None, block_above: float
 ) -> DataFrame:
-    ruled = _ruled(rows, rules).select("*", _modelled())
+    decisions = _decisions(rows.select("url"), _stored_rules(rows.sparkSession, rules))
+    ruled = settle(lookup(rows, decisions, ["url"], "left"), "ruled").select("*", _modelled())
     model = model or fit_url_model(ruled)
     scored = lookup(ruled, model.probabilities(ruled), ["string"], "left")
     by_model = F.when(F.col("probability") > block_above, BLOCK).otherwise(ALLOW)
-    return scored.withColumn("verdict", F.coalesce("verdict", by_model))
+    return _parsed(scored).withColumn("verdict", F.coalesce("verdict", by_model))
+
+
+def _stored_rules(spark: SparkSession, rules: UrlRules) -> DataFrame:
+    """The different rules as `verdict`, the `suffix` of a host and the `prefix` of a path."""
+    if not isinstance(rules, DataFrame):
+        listed = F.lit([list(rule) for rule in rules]).cast("array<array<string>>")
+        fields = (f"rule[{place}] AS {name}" for place, name in enumerate(UrlRule._fields))
+        rules = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("rule")).selectExpr(*fields)
+    suffix, prefix = ascii_lower("host").alias("suffix"), F.nvl("path", F.lit("")).alias("prefix")
+    different = rules.where("host IS NOT NULL").select("verdict", suffix, prefix).distinct()
+    stored = settle(different, "url-rules")
+    if faulty := stored.where(~F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).first():
+        raise ValueError(f"the rule for {faulty.suffix} must allow or block, not {faulty.verdict}")
+    return stored
+
+
+def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each different `url` that a rule fits, with the `rule` that decides and its `verdict`.
+
+    Two equi-joins find the rules. An address is looked up under its host's suffixes, and then under
+    one prefix of its path for each length that the rules there have. A host with very many pages
+    and very many rules therefore never pairs them.
+    """
+    (labels,) = rules.agg(F.collect_set(F.regexp_count("suffix", F.lit("[.]")) + 1)).first()
+    suffixes = F.array(*(F.substring_index("host", ".", -count) for count in labels or [1]))
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    by_suffix = _parsed(urls).withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    prefixes = "transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))"
+    by_prefix = lookup(by_suffix, lengths, ["suffix"]).selectExpr(
+        "url", "suffix", f"explode({prefixes}) AS prefix"
+    )
+    rule = F.concat("suffix", "prefix")
+    precedence = F.length(rule), F.col("verdict") == BLOCK, F.length("suffix")
+    strongest = F.max(F.struct(*precedence, rule.alias("rule"), "verdict")).alias("deciding")
+    fitting = lookup(by_prefix, rules, ["suffix", "prefix"])
+    return fitting.groupBy("url").agg(strongest).select("url", "deciding.rule", "deciding.verdict")
 
 
-def _ruled(rows: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Add `host` and `path`, and the `rule` that decides with its `verdict`, if any fits."""
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule either allows or blocks, but some say {sorted(unknown)}")
+def _parsed(rows: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(F.nvl("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    deciding = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
-    for rule in sorted(rules, key=_precedence, reverse=True):
-        on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        decision = F.struct(name.alias("rule"), verdict.alias("verdict"))
-        deciding = deciding.when(on_host & F.col("path").startswith(rule.path), decision)
-    parsed = rows.withColumns({"host": ascii_lower(host), "path": path})
-    return parsed.withColumn("deciding", deciding).select(*parsed.columns, "deciding.*")
-
-
-def _precedence(rule: UrlRule) -> tuple[int, bool, int]:
-    return len(rule.host + rule.path), rule.verdict == BLOCK, len(rule.host)
+    return rows.withColumns({"host": ascii_lower(host), "path": path})
 
 
 def _modelled() -> Column:

@@ -22,6 +22,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, ordered, run_corpus_spec, table, with_clashing_columns
 
 PAGES = "page_id long, url string"
+RULES = "verdict string, host string, path string"
 TOPICS = {
     ALLOW: "library garden history recipe science museum travel school".split(),
     BLOCK: "casino pills jackpot bonus cheap winner xxx loan".split(),
@@ -130,6 +131,39 @@ def test_a_blocking_rule_wins_a_tie_and_a_model_of_one_class_blocks_nothing(spar
     assert ordered(map(tuple, kept.collect())) == [(*row, *CLASHING) for row in rows[40:]]
 
 
+def test_a_table_of_many_rules_decides_like_trying_each_in_turn(spark, spark_settings):
+    chance = random.Random(3)
+
+    def place(most_labels: int) -> tuple[str, str]:
+        labels = chance.choices(["a", "b", "ab", "B", "é", ""], k=chance.randint(2, most_labels))
+        return ".".join(labels), "/" + "".join(chance.choices("xy/", k=chance.randint(1, 6)))
+
+    rules = [(chance.choice([ALLOW, BLOCK]), *place(4)) for _ in range(1500)]
+    places = [place(6) for _ in range(400)]
+
+    def deciding(host: str, path: str) -> tuple:
+        fitting = (
+            (len(suffix + prefix), verdict == BLOCK, len(suffix), suffix.lower() + prefix, verdict)
+            for verdict, suffix, prefix in [*rules, (BLOCK, "ab.é", "")]
+            if f".{host}".lower().endswith(f".{suffix}".lower()) and path.startswith(prefix)
+        )
+        return max(fitting, default=(None, None))[-2:]
+
+    listed = table(spark, RULES, [*rules, *rules[:9], (BLOCK, "ab.é", None), (BLOCK, None, "/")])
+    pages = table(spark, PAGES, [(n, "http://" + "".join(each)) for n, each in enumerate(places)])
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = sorted(judge_urls(pages, listed).collect())
+    expected = [deciding(*each) for each in places]
+    assert [(row.rule, row.rule and row.verdict) for row in judged] == expected
+    assert {verdict for _, verdict in expected} == {ALLOW, BLOCK, None}
+
+
+@pytest.mark.parametrize("verdict", ["deny", None])
+def test_a_rule_that_neither_allows_nor_blocks_is_refused(spark, verdict):
+    with pytest.raises(ValueError, match="the rule for a.test must allow or block"):
+        judge_urls(table(spark, PAGES, []), [UrlRule(verdict, "a.test")])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_urls(table(spark, PAGES, []), URL_RULES).collect() == []
 
