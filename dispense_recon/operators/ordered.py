@@ -217,13 +217,28 @@ def with_previous(
 
 
 def with_neighbours(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    gathered: bool = False,
 ) -> DataFrame:
     """Add each row's `place` in its group, from 1, and the `previous` and `next` row's `value`.
 
     `value` must never be null. Only a group at an end of a range can run on into another, so only
     those groups are summed up and hand anything over.
+
+    Args:
+        gathered: Each group lies in one task already and fits there, so it needs no slices.
     """
+    if gathered:
+        in_group = Window.partitionBy(*group).orderBy(*order)
+        return rows.dropna(subset=list(group)).select(
+            "*",
+            F.row_number().over(in_group).cast("bigint").alias("place"),
+            F.lag(value).over(in_group).alias("previous"),
+            F.lead(value).over(in_group).alias("next"),
+        )
     sliced, in_slice = cut_into_slices(rows, group, order)
     keyed = F.struct(*order, value.alias("value"))
     ends = sliced.groupBy(SLICE).agg(F.array(F.min(F.struct(*group)), F.max(F.struct(*group))))

@@ -2,6 +2,9 @@
 
 A transaction number comes again whenever the transaction is closed, reopened or corrected. Rows
 that also agree in `received_ts` are copies of one version.
+
+`gathered_by` names columns that follow from the number, and by which the rows are partitioned
+already. An operator that is given them keeps them, and shuffles nothing.
 """
 
 from collections.abc import Sequence
@@ -37,20 +40,21 @@ def original_versions(transactions: DataFrame) -> DataFrame:
     return _one_per(transactions, ["trans_number"], F.asc("received_ts"))
 
 
-def distinct_versions(transactions: DataFrame) -> DataFrame:
+def distinct_versions(transactions: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
     """One row per version, however many copies it has."""
-    return _one_per(transactions, list(VERSION), F.asc("received_ts"))
+    return _one_per(transactions, [*gathered_by, *VERSION], F.asc("received_ts"))
 
 
-def version_periods(transactions: DataFrame) -> DataFrame:
+def version_periods(transactions: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
     """Each version with its `version_seq`, the period in which it was current, and its changes.
 
     `valid_to` is the next version's `valid_from`, and null for the latest. `changed_columns` names
     the columns that differ from the version before; it is empty for the first.
     """
-    versions = distinct_versions(transactions.select(*CRIB_TRANSACTIONS))
+    versions = distinct_versions(transactions.select(*CRIB_TRANSACTIONS, *gathered_by), gathered_by)
     whole = F.struct("received_ts", *CONTENT)
-    placed = with_neighbours(versions, ["trans_number"], ["received_ts"], whole)
+    number = [*gathered_by, "trans_number"]
+    placed = with_neighbours(versions, number, ["received_ts"], whole, gathered=bool(gathered_by))
     changes = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in CONTENT)
     return placed.selectExpr(
         "trans_number",
@@ -59,6 +63,7 @@ def version_periods(transactions: DataFrame) -> DataFrame:
         "next.received_ts AS valid_to",
         *CONTENT,
         f"IF(place = 1, array(), array_compact(array({changes}))) AS changed_columns",
+        *gathered_by,
     )
 
 

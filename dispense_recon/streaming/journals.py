@@ -1,7 +1,7 @@
 """The record of all that a stream has received, from which any day can be derived again."""
 
 from collections import defaultdict
-from collections.abc import Callable, Container
+from collections.abc import Callable, Collection, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.rules import Rules
 from dispense_recon.session import side_by_side
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS, INCIDENT_KEY
-from dispense_recon.sources.store import TableLayout
+from dispense_recon.sources.store import StoredTable, TableLayout
 from dispense_recon.sources.workspace import Folder, materialize
 from dispense_recon.streaming.cells import Cells, Sharding
 
@@ -21,6 +21,8 @@ _CELL = {"day": "date", "bucket": "bigint"}
 # A journal is only added to, so its buckets need no folders: sorted files let a scan skip the rest.
 _NEIGHBOURING_BUCKETS = "bucket DIV 16"
 
+Derivation = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class Journal:
     """A table that takes in batches, at a cost that depends on the partitions they touch alone.
@@ -33,10 +35,13 @@ class Journal:
     A folder whose span lies inside another's is never read again, and is left to retention.
 
     Args:
-        condense: Drops the rows that others make needless. It runs on all that is written.
+        condense: Drops the rows that others make needless. It takes a shuffle and would find few
+            within one batch, so it runs when folders are merged. Readers must allow for such rows.
     """
 
     fan_in = 8
+    # The most rows that `derive` leaves to the task of one partition.
+    task_rows = 1_000_000
 
     def __init__(
         self,
@@ -65,7 +70,7 @@ class Journal:
         )
         touched = list({row[0] for row in found})
         for (first, last), folders in self._due_for_merging(touched, batch_id).items():
-            self._write(self._table.read_folders(folders), first, last)
+            self._write(self._condense(self._table.read_folders(folders)), first, last)
         return found
 
     def read(self, partitions: Container | None = None) -> DataFrame:
@@ -74,9 +79,24 @@ class Journal:
         folders = [folder for of_partition in in_force for folder in of_partition]
         return self._table.read_folders(folders).drop("batches")
 
+    def derive(self, table: StoredTable, partitions: Collection, rows_of: Derivation) -> None:
+        """Write some partitions of a table that is partitioned like the journal, from their rows.
+
+        One shuffle takes each partition to a task, which both derives and writes it. `rows_of` is
+        then told the column by which the rows are gathered. For partitions that are too large for
+        a task it is told none, and has to spread them itself.
+        """
+        column = self._partition
+        sizes = self.read(partitions).groupBy(column).count()
+        crowded = {value for value, _ in sizes.where(F.col("count") > self.task_rows).collect()}
+        if others := set(partitions) - crowded:
+            table.write(rows_of(self.read(others).repartition(column), [column]), gather=False)
+        if crowded:
+            table.write(rows_of(self.read(crowded), []))
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         marks = {"batch_id": F.col("batch_id").cast("bigint"), "batches": F.lit(f"{first}-{last}")}
-        self._table.write(self._condense(rows).withColumns(marks))
+        self._table.write(rows.withColumns(marks))
 
     def _in_force(self, partition: str) -> dict[int, str]:
         """A partition's folders that no other has taken in, by their first batch."""

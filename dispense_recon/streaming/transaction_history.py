@@ -1,5 +1,6 @@
 """An audit trail of the transactions: what changed in each, and what was known at any moment."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ class TransactionHistory(LiveTable):
             "block": "bigint",
         },
         partition_by=("block",),
-        sort_by=("trans_number", "version_seq"),
+        sort_by=("trans_number", "valid_from"),
     )
     storage_columns = ("block",)
 
@@ -46,7 +47,11 @@ class TransactionHistory(LiveTable):
         versions = batch["crib_transactions"].select("*", self.sharding.block())
         loads = Journal(self.spark, self.state_folder, _LOADS, distinct_versions)
         if blocks := loads.add(versions, batch_id):
-            self.table.write(version_periods(loads.read(blocks)).select("*", self.sharding.block()))
+            loads.derive(self.table, blocks, self._periods)
+
+    def _periods(self, versions: DataFrame, gathered_by: Sequence[str]) -> DataFrame:
+        periods = version_periods(versions, gathered_by)
+        return periods if gathered_by else periods.select("*", self.sharding.block())
 
 
 def transactions_as_of(spark: SparkSession, output: str, moment: datetime) -> DataFrame:
