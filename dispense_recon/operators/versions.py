@@ -17,6 +17,7 @@ from dispense_recon.operators.bloom import MAX_BLOCKS, BloomFilter
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import Figure, first_per_group, with_neighbours
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS
+from dispense_recon.sources.workspace import materialize
 
 VERSION = ("trans_number", "received_ts")
 # What a version says about its transaction.
@@ -67,6 +68,19 @@ def version_periods(transactions: DataFrame, gathered_by: Sequence[str] = ()) ->
     )
 
 
+def split_repeated(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that are the only one of their number, and all the other rows.
+
+    Most transactions come once, and leave nothing to choose. Only the numbers are shuffled to find
+    those that repeat, which takes two jobs, and a Bloom filter of them parts the rows where they
+    lie. It lets a few single rows into the second part, but never parts the rows of one number.
+    """
+    counts = versions.groupBy("trans_number").count()
+    numbers = materialize(counts.where("count > 1").drop("count"), "repeated-numbers")
+    repeated = BloomFilter(numbers, "trans_number", numbers.count())
+    return repeated.failing(versions), repeated.passing(versions)
+
+
 def versions_where(
     transactions: DataFrame,
     wanted: Column,

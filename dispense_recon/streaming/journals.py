@@ -10,6 +10,7 @@ from dispense_recon.days import Days
 from dispense_recon.operators.alarms import accepted_alarms
 from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import first_per_group
+from dispense_recon.operators.versions import split_repeated
 from dispense_recon.rules import Rules
 from dispense_recon.session import side_by_side
 from dispense_recon.sources.schemas import CRIB_TRANSACTIONS, INCIDENT_KEY
@@ -202,7 +203,9 @@ class VersionJournal:
         """The transactions whose current version lies in the cells that were read."""
         # A version ties with its own stubs in other cells, and goes before them.
         newest = [F.desc("received_ts"), F.desc_nulls_last("trans_ts")]
-        latest = first_per_group(entries, ["trans_number"], newest, 1, "age")
+        single, repeated = split_repeated(entries)
+        chosen = first_per_group(repeated, ["trans_number"], newest, 1, "age").drop("age")
+        latest = single.unionByName(chosen)
         return latest.where("trans_ts IS NOT NULL").selectExpr(*CRIB_TRANSACTIONS, "bucket")
 
     def _stubs(self, versions: DataFrame, batch_id: int) -> DataFrame:

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.sources.store import StoredTable
-from dispense_recon.streaming.journals import Journal
+from dispense_recon.streaming import journals
+from dispense_recon.streaming.journals import Journal, VersionJournal
 from dispense_recon.streaming.transaction_history import TransactionHistory
 from tests.building import at, issue
+from tests.comparing import rows_of
 
 # The first block has a transaction with three versions and a copy, the second a single version.
 VERSIONS = [*(issue(1, f"2024-03-{day}") for day in (10, 11, 11, 12)), issue(100_000, "2024-03-10")]
@@ -42,3 +45,23 @@ def test_a_block_too_large_for_a_task_gets_its_whole_history(feeder, monkeypatch
         (1, 3, None, ["trans_ts"]),
         (100_000, 1, None, []),
     ]
+
+
+def numbers_put_in_order(monkeypatch, module) -> set[int]:
+    """Fills with the numbers of the rows among which a module chooses from now on."""
+    numbers = set()
+
+    def noted(rows, *arguments):
+        numbers.update(number for (number,) in rows_of(rows, "trans_number"))
+        return first_per_group(rows, *arguments)
+
+    monkeypatch.setattr(module, "first_per_group", noted)
+    return numbers
+
+
+def test_a_journal_chooses_only_among_versions_whose_number_repeats(tables, monkeypatch):
+    entries = tables(crib_transactions=VERSIONS)["crib_transactions"].selectExpr("*", "0 AS bucket")
+    ordered = numbers_put_in_order(monkeypatch, journals)
+    current = rows_of(VersionJournal.current(entries), "trans_number", "trans_ts")
+    assert current == [(1, at("2024-03-12")), (100_000, at("2024-03-10"))]
+    assert ordered == {1}
