@@ -40,8 +40,12 @@ class LiveReport(LiveTable):
     """
 
     feeds = ("event_log", "crib_transactions")
+    # The buckets divide a day already. Dividing them by tenants too would multiply small files.
     layout = replace(
-        REPORT_TABLE, schema={**REPORT, "bucket": "bigint"}, partition_by=("report_date", "bucket")
+        REPORT_TABLE,
+        schema={**REPORT, "bucket": "bigint"},
+        partition_by=("report_date", "bucket"),
+        keep_together="0",
     )
     storage_columns = ("bucket",)
 

@@ -100,3 +100,13 @@ def test_cells_widen_within_their_bucket_and_within_the_calendar():
     assert cells.widened(1, 0) == cells | Cells.of([(date(2024, 3, 9), 3)])
     assert cells.days == Days.of([DAY, date.min])
     assert (DAY, 5) not in cells and not Cells.of([])
+
+
+def test_a_small_cell_is_one_file_however_many_tenants_it_has(feeder, output, spark_settings):
+    fed = feeder(LiveReport)
+    roster = [tenant(number * 5000, "10") for number in range(20)]
+    write_table(Path(fed.live.tables.path("tenants")), "tenants", roster)
+    with spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fed.deliver(crib_transactions=[issue(1, "2024-03-10 08:00")])
+    assert fed.rows("tenant_id") == [(row["tenant_id"],) for row in roster]
+    assert len(data_files(output / "report")) == 1
