@@ -1,12 +1,17 @@
 """What late and corrected rows have changed since the reports were sent."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dispense_recon.operators.bloom import BloomFilter
 from dispense_recon.operators.joins import lookup
+from dispense_recon.operators.ledger import IS_CANCELLATION
+from dispense_recon.operators.matching import offer_on, served_dates
 from dispense_recon.operators.schedule import first_runs
 from dispense_recon.plans.reconciliation import Reconciliation
 from dispense_recon.plans.variants import ReconciliationAsRun
 from dispense_recon.sources.tables import SourceTables
+from dispense_recon.sources.workspace import materialize
 
 _KEY = ["tenant_id", "report_date", "trans_number", "run_id"]
 _CHANGE_KIND = """
@@ -19,11 +24,42 @@ _CHANGE_KIND = """
 def report_restatements(spark: SparkSession, source: str) -> DataFrame:
     """The rows in which a day's report as it stands now differs from its first run's."""
     tables, compared = SourceTables(spark, source), ("trans_number", "quantity")
-    as_run = ReconciliationAsRun(tables, first_runs(Reconciliation(tables).runs))
-    final = Reconciliation(tables, days=as_run.days).report(*compared)
+    whole = Reconciliation(tables)
+    scheduled = Reconciliation(tables, days=whole.scheduled_days)
+    in_doubt = tables.substituting(crib_transactions=restatable_versions(scheduled))
+    as_run = ReconciliationAsRun(in_doubt, first_runs(whole.runs))
+    final = Reconciliation(in_doubt, days=as_run.days).report(*compared)
     return compare_reports(as_run.report(*compared), lookup(final, as_run.runs, ["report_date"]))
 
 
+def restatable_versions(recon: Reconciliation) -> DataFrame:
+    """All versions of the transactions on which a run and the final report can disagree.
+
+    These are the cancellations, the issues that some version offers to an incident, and those with
+    a version received on or after the day of a run that reports them. Any other transaction is the
+    same booked row in both reports, or in neither, and bears on no other row. Every transaction is
+    tested, on its number and two dates. The few that the Bloom filters add are merely compared.
+    """
+    versions, rules = recon.tables["crib_transactions"], recon.rules
+    since = recon.days.widened(rules.days_before, None)
+    recent = versions.where(
+        since.has_time("trans_ts") | since.has_time("received_ts") | F.isnull("received_ts")
+    )
+    is_late = f"max(CAST(received_ts AS DATE)) >= min(CAST(trans_ts AS DATE)) + {rules.lag_days}"
+    in_doubt = F.expr(f"{is_late} OR any({IS_CANCELLATION} OR received_ts IS NULL) AS in_doubt")
+    by_arrival = recent.groupBy("trans_number").agg(in_doubt).where("in_doubt")
+
+    alarms = recon.alarms.selectExpr("xxhash64(report_date, employee_id, crib_bin) AS incident")
+    offers = offer_on(recent, served_dates(rules), rules).selectExpr(
+        "trans_number", "xxhash64(report_date, issued_to, crib_bin) AS incident"
+    )
+    alarmed = BloomFilter(alarms, "incident", alarms.count()).passing(offers)
+
+    numbers = by_arrival.select("trans_number").union(alarmed.select("trans_number"))
+    numbers = materialize(numbers, "restatable-numbers")
+    return BloomFilter(numbers, "trans_number", numbers.count()).passing(versions)
+
+
 def compare_reports(sent: DataFrame, final: DataFrame) -> DataFrame:
     """The rows that were added, removed or changed. Both sides carry the `run_id` compared with."""
     return (

@@ -4,13 +4,19 @@ import re
 
 import pytest
 
+from dispense_recon import Days, Reconciliation
+from dispense_recon.analytics.audit.report_restatements import (
+    report_restatements,
+    restatable_versions,
+)
 from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.sources.store import StoredTable
 from dispense_recon.streaming import journals
 from dispense_recon.streaming.journals import Journal, VersionJournal
 from dispense_recon.streaming.transaction_history import TransactionHistory
-from tests.building import at, issue
-from tests.comparing import rows_of
+from tests.building import alarm, at, cancellation, issue
+from tests.comparing import assert_same_rows, rows_of, run_spec
+from tests.worked_example import DAY
 
 # The first block has a transaction with three versions and a copy, the second a single version.
 VERSIONS = [*(issue(1, f"2024-03-{day}") for day in (10, 11, 11, 12)), issue(100_000, "2024-03-10")]
@@ -65,3 +71,27 @@ def test_a_journal_chooses_only_among_versions_whose_number_repeats(tables, monk
     current = rows_of(VersionJournal.current(entries), "trans_number", "trans_ts")
     assert current == [(1, at("2024-03-12")), (100_000, at("2024-03-10"))]
     assert ordered == {1}
+
+
+def test_restatements_match_only_the_transactions_that_can_differ_and_miss_none(spark, tables):
+    morning, after_the_run = at("2024-03-10 08:00"), at("2024-03-13")
+    settled = [issue(1, morning, "E2"), issue(2, morning, "E2"), issue(2, "2024-03-11", "E2")]
+    in_doubt = [
+        issue(3, morning, "E2", received_ts=after_the_run),
+        *(issue(number, morning, "E2") for number in (4, 5, 6)),
+        issue(4, "2024-03-20", "E2"),
+        issue(5, "2024-01-01", "E2", received_ts=after_the_run),
+        issue(6, after_the_run, "E2", trans_ts=None),
+        issue(7, "2024-03-09 23:00"),
+        cancellation(8, "2024-03-12 01:00"),
+    ]
+    source = tables(
+        crib_transactions=settled + in_doubt,
+        event_log=[alarm(morning)],
+        report_runs=[{"run_id": 1, "run_ts": at("2024-03-12 06:30")}],
+    )
+    kept = restatable_versions(Reconciliation(source, days=Days.of([DAY])))
+    assert rows_of(kept, "trans_number") == sorted((row["trans_number"],) for row in in_doubt)
+    restated = report_restatements(spark, source.folder).toArrow()
+    assert rows_of(restated, "trans_number") == list(zip(range(3, 9)))
+    assert_same_rows(restated, run_spec("report_restatements", source.folder))
