@@ -12,12 +12,14 @@ takes its credentials from their environment.
 
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 from typing import Self
 from urllib.parse import quote
 
@@ -42,8 +44,17 @@ FILE_FACTS: Schema = {"file_path": "string", "file_bytes": "bigint", "file_sha25
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # A file is read so many bytes at a time, and no record may be longer.
 _READ_BYTES = 32 << 20
+# Starting a parser or handing Spark a batch costs more than a small file's lines, so so many files
+# share one. Only files up to the size below are parsed together.
+_FILES_AT_ONCE = 256
+_SMALL_BYTES = _READ_BYTES // _FILES_AT_ONCE
+# Ended lines, none blank, whose quotes open only where a field begins. In such a text, each line
+# feed outside the quotes ends one record.
+_PLAIN_LINES = re.compile(rb'(?:(?:[^"\r\n]++|(?<![^,\n"])"[^"]*+")++\n)*+')
 
 Batches = Iterator[pa.RecordBatch]
+# Records, after the place of each one's file in a list and its number in that file.
+Parsed = tuple[np.ndarray, np.ndarray, pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -141,11 +152,14 @@ class FileTree:
         return size, digest.hexdigest()
 
     def _write_files(self, batches: Batches) -> Iterator[dict]:
-        for path, runs in groupby(_runs_of_a_file(batches), lambda run: run["file_path"][0]):
-            first = next(runs)
-            chunks = (b"".join(run["line"].to_pylist()) for run in chain([first], runs))
-            size, digest = self.publish(path.as_py(), chunks)
-            yield {**first[:1].to_pydict(), "file_bytes": [size], "file_sha256": [digest]}
+        written = (
+            (file, *self.publish(file["file_path"], map(itemgetter(1), runs)))
+            for file, runs in groupby(_runs_of_a_file(batches), itemgetter(0))
+        )
+        for some in batched(written, _FILES_AT_ONCE):
+            files, sizes, digests = zip(*some, strict=True)
+            keys = {name: [file[name] for file in files] for name in files[0]}
+            yield {**keys, "file_bytes": sizes, "file_sha256": digests}
 
     def _list_files(self, batches: Batches) -> Iterator[dict]:
         system, root = _opened(self.address)
@@ -171,24 +185,42 @@ class FileTree:
             yield {"file_path": own}
 
     def _read_records(self, batches: Batches, fields: pa.Schema) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                files = batch.slice(start, _FILES_AT_ONCE)
+                for places, numbers, records in self._parse(files["file_path"].to_pylist(), fields):
+                    yield {
+                        **dict(zip(files.schema.names, files.take(places).columns, strict=True)),
+                        "line_number": numbers,
+                        **dict(zip(fields.names, records.columns, strict=True)),
+                    }
+
+    def _parse(self, paths: list[str], fields: pa.Schema) -> Iterator[Parsed]:
+        """The records of some files. The small and plain ones are parsed as one text."""
         system, root = _opened(self.address)
-        dialect = csv.ParseOptions(newlines_in_values=True)
-        nulls = {"null_values": [""], "strings_can_be_null": True}
-        values = csv.ConvertOptions(column_types=fields, quoted_strings_can_be_null=False, **nulls)
-        for row in _rows(batches):
-            with system.open_input_file(f"{root}/{row['file_path']}") as file:
-                at_once = min(file.size() + 1, _READ_BYTES)
-                blocks = csv.ReadOptions(use_threads=False, block_size=at_once)
-                records, read = csv.open_csv(file, blocks, dialect, values), 0
+        header, plain = f"{','.join(fields.names)}\n".encode(), []
+        for place, path in enumerate(paths):
+            with system.open_input_file(f"{root}/{path}") as file:
+                text = file.read() if file.size() <= _SMALL_BYTES else b""
+                if text.startswith(header) and _PLAIN_LINES.fullmatch(text):
+                    body = text.removeprefix(header)
+                    plain.append((place, b"".join(body.split(b'"')[::2]).count(b"\n"), body))
+                    continue
+                file.seek(0)
+                records, read = _open_csv(file, fields), 0
                 if records.schema.names != fields.names:
-                    raise ValueError(f"{row['file_path']} has the header {records.schema.names}")
+                    raise ValueError(f"{path} has the header {records.schema.names}")
                 for part in records:
-                    yield {
-                        **{name: pa.repeat(value, len(part)) for name, value in row.items()},
-                        "line_number": read + 1 + np.arange(len(part)),
-                        **dict(zip(fields.names, part.columns, strict=True)),
-                    }
+                    yield np.full(len(part), place), read + 1 + np.arange(len(part)), part
                     read += len(part)
+        if not plain:
+            return
+        owners, counts, bodies = zip(*plain, strict=True)
+        places, read = np.repeat(owners, counts), 0
+        numbers = np.concatenate([np.arange(1, count + 1) for count in counts])
+        for part in _open_csv(pa.BufferReader(b"".join([header, *bodies])), fields):
+            yield places[read : read + len(part)], numbers[read : read + len(part)], part
+            read += len(part)
 
     def _check_files(self, batches: Batches) -> Iterator[dict]:
         system, root = _opened(self.address)
@@ -233,7 +265,18 @@ def _rows(batches: Batches) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _runs_of_a_file(batches: Batches) -> Batches:
-    for batch in batches:
-        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+def _runs_of_a_file(batches: Batches) -> Iterator[tuple[dict, bytes]]:
+    """The key and path of each file in each batch, with its lines there."""
+    for batch in filter(len, batches):
+        bounds = [0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]
+        files = batch.drop_columns("line").take(bounds[:-1]).to_pylist()
+        lines = batch["line"].to_numpy(zero_copy_only=False)
+        for file, (start, end) in zip(files, pairwise(bounds), strict=True):
+            yield file, b"".join(lines[start:end])
+
+
+def _open_csv(file: pa.NativeFile, fields: pa.Schema) -> csv.CSVStreamingReader:
+    blocks = csv.ReadOptions(use_threads=False, block_size=min(file.size() + 1, _READ_BYTES))
+    nulls = {"null_values": [""], "strings_can_be_null": True}
+    values = csv.ConvertOptions(column_types=fields, quoted_strings_can_be_null=False, **nulls)
+    return csv.open_csv(file, blocks, csv.ParseOptions(newlines_in_values=True), values)

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -189,3 +190,31 @@ def test_the_drivers_calls_for_attachments_do_not_grow_with_the_tenants(
 
     few = calls_to_attach(TABLES["tenants"][:2])
     assert few and few == calls_to_attach([tenant(n, f"{n}-50") for n in range(1, 51)])
+
+
+def test_small_files_share_a_batch_and_odd_ones_keep_their_own_records(tmp_path):
+    # Made up for the test: the last four are in forms that the writer never produces.
+    plain = [b"1,a\n2,b\n", b"", b'3,"c\n""d"""\n4,""\n']
+    odd = [b"5,e", b"6,f\n\n7,g\n", b"8,h\r9,i\r\n", b'10,j"\n11,k"\n']
+    paths = [f"{place}.csv" for place in range(7)]
+    lines = [b"number,text\n" + body for body in plain + odd]
+    tree, files = FileTree(f"file:{tmp_path}"), pa.record_batch({"file_path": paths})
+    (written,) = tree._write_files([files.append_column("line", pa.array(lines))])
+    assert list(written["file_bytes"]) == list(map(len, lines))
+
+    fields = pa.schema({"number": pa.int64(), "text": pa.string()})
+    parts = [pa.table(part) for part in tree._read_records([files], fields)]
+    assert len(parts) == 1 + len(odd)
+    assert rows_of(pa.concat_tables(parts), "number", "text", "file_path", "line_number") == [
+        (1, "a", "0.csv", 1),
+        (2, "b", "0.csv", 2),
+        (3, 'c\n"d"', "2.csv", 1),
+        (4, "", "2.csv", 2),
+        (5, "e", "3.csv", 1),
+        (6, "f", "4.csv", 1),
+        (7, "g", "4.csv", 2),
+        (8, "h", "5.csv", 1),
+        (9, "i", "5.csv", 2),
+        (10, 'j"', "6.csv", 1),
+        (11, 'k"', "6.csv", 2),
+    ]
