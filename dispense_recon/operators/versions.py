@@ -31,9 +31,9 @@ EXTENT: tuple[Figure, ...] = (
 )
 
 
-def current_versions(transactions: DataFrame) -> DataFrame:
+def current_versions(transactions: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
     """One row per transaction: the version that was received last."""
-    return _one_per(transactions, ["trans_number"], F.desc("received_ts"))
+    return _one_per(transactions, [*gathered_by, "trans_number"], F.desc("received_ts"))
 
 
 def original_versions(transactions: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class CurrentTransactions(LiveTable):
         versions = batch["crib_transactions"].select("*", self.sharding.block())
         loads = Journal(self.spark, self.state_folder, self.layout, current_versions)
         if blocks := loads.add(versions, batch_id):
-            self.table.write(current_versions(loads.read(blocks)))
+            loads.derive(self.table, blocks, current_versions)
 
 
 def transaction_upsert(spark: SparkSession, source: str) -> DataFrame:

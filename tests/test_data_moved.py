@@ -14,6 +14,7 @@ from dispense_recon.sources.store import StoredTable
 from dispense_recon.streaming import journals
 from dispense_recon.streaming.journals import Journal, VersionJournal
 from dispense_recon.streaming.transaction_history import TransactionHistory
+from dispense_recon.streaming.transaction_upsert import CurrentTransactions
 from tests.building import alarm, at, cancellation, issue
 from tests.comparing import assert_same_rows, rows_of, run_spec
 from tests.worked_example import DAY
@@ -95,3 +96,17 @@ def test_restatements_match_only_the_transactions_that_can_differ_and_miss_none(
     restated = report_restatements(spark, source.folder).toArrow()
     assert rows_of(restated, "trans_number") == list(zip(range(3, 9)))
     assert_same_rows(restated, run_spec("report_restatements", source.folder))
+
+
+def test_current_transactions_and_their_journal_take_one_shuffle_each(feeder, shuffles_of_writes):
+    feeder(CurrentTransactions).deliver(crib_transactions=VERSIONS)
+    assert shuffles_of_writes == [["block"], ["block"]]
+
+
+def test_a_block_too_large_for_a_task_is_spread_by_number(feeder, monkeypatch, shuffles_of_writes):
+    monkeypatch.setattr(Journal, "task_rows", 2)
+    fed = feeder(CurrentTransactions)
+    fed.deliver(crib_transactions=VERSIONS)
+    assert shuffles_of_writes[-1] == ["block", "trans_number"]
+    current = fed.rows("trans_number", "trans_ts")
+    assert current == [(1, at("2024-03-12")), (100_000, at("2024-03-10"))]
