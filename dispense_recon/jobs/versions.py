@@ -48,8 +48,10 @@ def load_versions(
     (until,) = loads.read().agg(F.max("until")).first()
     recent = F.col("received_ts") >= wall_clock(until) - interval(overlap) if until else F.lit(True)
     arrived, stored = tables["crib_transactions"].where(recent), spark.table(name).where(recent)
-    new = distinct_versions(arrived).join(stored.select(*VERSION), list(VERSION), "left_anti")
-    new.select(*CRIB_TRANSACTIONS).repartition(int(fixed), "trans_number").write.insertInto(name)
+    new = arrived.join(stored.select(*VERSION), list(VERSION), "left_anti")
+    # The shuffle into the buckets also brings together the copies of a version.
+    bucketed = new.repartition(int(fixed), "trans_number")
+    distinct_versions(bucketed).select(*CRIB_TRANSACTIONS).write.insertInto(name)
     loads.append(arrived.agg(F.max("received_ts").alias("until")))
     return spark.table(name)
 

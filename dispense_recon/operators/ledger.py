@@ -28,7 +28,9 @@ class Masters:
         attributes are still raw; they are cleaned where they are shown.
         """
         timed = transactions.where("trans_ts IS NOT NULL")
-        return self.add_station(self.add_employee(self.keep_known_items(timed)))
+        # An employee's attributes are free text, so they join last and pass one shuffle fewer.
+        admitted = self.add_employee(self.add_station(self.keep_known_items(timed)))
+        return admitted.selectExpr("* EXCEPT (station_crib, bin)", "station_crib", "bin")
 
     def keep_known_items(self, transactions: DataFrame) -> DataFrame:
         """The transactions whose item is in the catalogue."""

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dispense_recon import Days, Reconciliation, Rules, SourceTables
 from dispense_recon.jobs.ledger import LedgerReconciliation, run_ledger
@@ -91,3 +92,13 @@ def test_a_report_refuses_a_ledger_that_lacks_a_neighbouring_day(tables, output)
     assert run_report_from_ledger(only_log_and_roster, str(output), day).count() == 13
     with pytest.raises(ValueError, match="legacy"):
         run_report_from_ledger(only_log_and_roster, str(output), day, Rules(legacy=True))
+
+
+def test_a_first_load_shuffles_its_versions_once(tables, output, final_plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        DataFrameWriter, "insertInto", lambda writer, _: plans.append(final_plan(writer._df))
+    )
+    load_versions(tables(), str(output), buckets=3)
+    (plan,) = plans
+    assert plan.count("Exchange hashpartitioning") == 1
