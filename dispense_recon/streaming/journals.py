@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dispense_recon.days import Days
 from dispense_recon.operators.alarms import accepted_alarms
-from dispense_recon.operators.joins import lookup
 from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.operators.versions import split_repeated
 from dispense_recon.rules import Rules
@@ -211,15 +210,17 @@ class VersionJournal:
     def _stubs(self, versions: DataFrame, batch_id: int) -> DataFrame:
         arrived = versions.select("trans_number", *_CELL, "received_ts", self._sharding.block())
         known = self._index.read(self._index.add(arrived, batch_id))
+        # A transaction that has come only once has left no cell.
+        _, repeated = split_repeated(known)
         across_cells = Window.partitionBy("trans_number")
         stubs = (
-            lookup(known, arrived.select("trans_number").distinct(), ["trans_number"], "left_semi")
-            .groupBy("trans_number", *_CELL)
-            .agg(F.max("received_ts").alias("newest_here"))
+            repeated.groupBy("trans_number", *_CELL)
+            .agg(F.max("received_ts").alias("newest_here"), F.max("batch_id").alias("batch_id"))
             .withColumn("received_ts", F.max("newest_here").over(across_cells))
-            .where("newest_here < received_ts")
+            .withColumn("batch_id", F.max("batch_id").over(across_cells))
+            .where(f"newest_here < received_ts AND batch_id >= {batch_id}")
         )
-        return materialize(stubs.drop("newest_here"), "stubs")
+        return materialize(stubs.drop("newest_here", "batch_id"), "stubs")
 
 
 def _newest_per_cell(versions: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from dispense_recon.analytics.audit.report_restatements import (
     restatable_versions,
 )
 from dispense_recon.operators.ordered import first_per_group
+from dispense_recon.operators.versions import split_repeated
 from dispense_recon.sources.store import StoredTable
 from dispense_recon.streaming import journals
 from dispense_recon.streaming.journals import Journal, VersionJournal
+from dispense_recon.streaming.stream_hourly_units import HourlyUnits
 from dispense_recon.streaming.transaction_history import TransactionHistory
 from dispense_recon.streaming.transaction_upsert import CurrentTransactions
 from tests.building import alarm, at, cancellation, issue
@@ -110,3 +112,23 @@ def test_a_block_too_large_for_a_task_is_spread_by_number(feeder, monkeypatch, s
     assert shuffles_of_writes[-1] == ["block", "trans_number"]
     current = fed.rows("trans_number", "trans_ts")
     assert current == [(1, at("2024-03-12")), (100_000, at("2024-03-10"))]
+
+
+def test_moves_are_sought_among_repeated_numbers_and_journals_take_one_shuffle(
+    feeder, monkeypatch, shuffles_of_writes
+):
+    searched = []
+
+    def noted(rows):
+        single, repeated = split_repeated(rows)
+        if "block" in rows.columns:
+            searched.append(set(rows_of(repeated, "trans_number")))
+        return single, repeated
+
+    monkeypatch.setattr(journals, "split_repeated", noted)
+    fed = feeder(HourlyUnits)
+    fed.deliver(crib_transactions=[issue(1, "2024-03-10"), issue(2, "2024-03-10")])
+    assert shuffles_of_writes[:2] == [["block"], ["day"]]
+    fed.deliver(crib_transactions=[issue(1, "2024-03-20"), issue(3, "2024-03-20")])
+    assert searched == [set(), {(1,)}]
+    assert fed.rows("hour_start", "open_issues") == [(at("2024-03-10"), 1), (at("2024-03-20"), 2)]
