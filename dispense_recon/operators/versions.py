@@ -118,21 +118,24 @@ def versions_over_runs(transactions: DataFrame, runs: DataFrame) -> DataFrame:
 
     A run sees the version with `received_ts <= run_ts < superseded_ts`, null meaning never. Of the
     versions that arrive on one day with no run between them only the last is kept, so however
-    often a number repeats, its window holds no more rows than there are days and runs.
+    often a number repeats, its window holds no more rows than there are days and runs. A number
+    that comes once is never superseded, and its row is not shuffled.
     """
+    single, repeated = split_repeated(transactions)
     run_times = runs.groupBy(F.to_date("run_ts").alias("_day")).agg(
         F.collect_set("run_ts").alias("_run_times")
     )
-    dated = transactions.withColumn("_day", F.to_date("received_ts"))
+    dated = repeated.withColumn("_day", F.to_date("received_ts"))
     placed = lookup(dated, run_times, ["_day"], "left").selectExpr(
         "* EXCEPT (_run_times)",
         "size(filter(_run_times, run_ts -> run_ts < received_ts)) AS _runs_missed",
     )
     telling = _one_per(placed, ["trans_number", "_day", "_runs_missed"], F.desc("received_ts"))
     by_arrival = Window.partitionBy("trans_number").orderBy("received_ts")
-    return telling.drop("_day", "_runs_missed").withColumn(
+    ended = telling.drop("_day", "_runs_missed").withColumn(
         "superseded_ts", F.lead("received_ts").over(by_arrival)
     )
+    return single.unionByName(ended, allowMissingColumns=True)
 
 
 def _one_per(versions: DataFrame, group: list[str], preference: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from dispense_recon.analytics.audit.report_restatements import (
     report_restatements,
     restatable_versions,
 )
+from dispense_recon.operators import versions
 from dispense_recon.operators.ordered import first_per_group
 from dispense_recon.operators.versions import split_repeated
 from dispense_recon.sources.store import StoredTable
@@ -132,3 +133,16 @@ def test_moves_are_sought_among_repeated_numbers_and_journals_take_one_shuffle(
     fed.deliver(crib_transactions=[issue(1, "2024-03-20"), issue(3, "2024-03-20")])
     assert searched == [set(), {(1,)}]
     assert fed.rows("hour_start", "open_issues") == [(at("2024-03-10"), 1), (at("2024-03-20"), 2)]
+
+
+def test_runs_put_in_order_only_the_versions_whose_number_repeats(tables, monkeypatch):
+    source = tables(crib_transactions=VERSIONS)
+    ordered = numbers_put_in_order(monkeypatch, versions)
+    seen = versions.versions_over_runs(source["crib_transactions"], source["report_runs"])
+    assert rows_of(seen, "trans_number", "trans_ts", "superseded_ts") == [
+        (1, at("2024-03-10"), at("2024-03-11 00:01")),
+        (1, at("2024-03-11"), at("2024-03-12 00:01")),
+        (1, at("2024-03-12"), None),
+        (100_000, at("2024-03-10"), None),
+    ]
+    assert ordered == {1}
